@@ -29,7 +29,7 @@ from feedmetrics.operators.validation import (
 )
 from feedmetrics.sources.region_warnings import warn_of_regions
 from feedmetrics.sources.reports import read_report, write_report
-from feedmetrics.sources.storage import StoragePath
+from feedmetrics.sources.storage import StoragePath, require_apart
 from feedmetrics.sources.tables import read_table, small_table, write_table
 from feedmetrics.sources.text import read_feed, read_numbered_files, write_feed
 from feedmetrics.sources.workspace import new_folder
@@ -82,9 +82,7 @@ def run_report_job(
     layout: FeedLayout = STORE_FEED,
 ) -> ReportSummary:
     """Report on a text file, a folder of them or a glob. The output must not hold the input."""
-    target = StoragePath(spark, output)
-    if any(target.contains(source) for source in StoragePath(spark, input_path).matches()):
-        raise ValueError(f"replacing {output} would destroy the input {input_path}")
+    require_apart(spark, input_path, output)
     return report_on_lines(read_feed(spark, input_path), output, routing, layout)
 
 

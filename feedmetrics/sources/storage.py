@@ -68,3 +68,10 @@ class StoragePath:
     def discard(self) -> None:
         """Remove a file or folder. Only for what the caller has itself written in this run."""
         self._system.delete(self._path, True)
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output folder whose replacement would take the input, or a part of it, along."""
+    target = StoragePath(spark, output)
+    if any(target.contains(path) for path in StoragePath(spark, source).matches()):
+        raise ValueError(f"the output {output} holds the input {source}")

@@ -46,8 +46,8 @@ def start_hourly_counters(
         hours = classify(batch).groupBy(hour_start("received_at").alias("hour_start"))
         table.merge(hours.agg(*outcome_counters()), _add_counters, version=batch_id)
 
-    needed = lines.select("received_at", "line")
-    return start(needed.writeStream.foreachBatch(add_batch), output, interval)
+    writer = lines.select("received_at", "line").writeStream.foreachBatch(add_batch)
+    return start(lines.sparkSession, writer, output, interval)
 
 
 def _add_counters(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def start_unknown_region_alerts(
             alerts.select("sender", "region", "first_seen_at"), f"{output}/alerts/batch={batch_id}"
         )
 
-    needed = lines.select("sender", "received_at", "line")
-    return start(needed.writeStream.foreachBatch(add_batch), output, interval)
+    writer = lines.select("sender", "received_at", "line").writeStream.foreachBatch(add_batch)
+    return start(lines.sparkSession, writer, output, interval)
 
 
 def _add_sightings(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -59,9 +59,9 @@ def start_daily_metrics(
             write_table(batch.where(is_late), f"{output}/late/batch={batch_id}")
             table.merge(days, _add_days, version=batch_id)
 
-    first_copies = dated_records(records).dropDuplicates(["record_id"])
+    writer = dated_records(records).dropDuplicates(["record_id"]).writeStream
     with overridden(records.sparkSession, _STATE_ON_DISK):
-        return start(first_copies.writeStream.foreachBatch(add_batch), output, interval)
+        return start(records.sparkSession, writer.foreachBatch(add_batch), output, interval)
 
 
 def _add_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def start_latest_per_store(
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, _keep_latest, version=batch_id)
 
-    needed = dated_records(records).drop("opening_date")
-    return start(needed.writeStream.foreachBatch(upsert_batch), output, interval)
+    writer = dated_records(records).drop("opening_date").writeStream.foreachBatch(upsert_batch)
+    return start(records.sparkSession, writer, output, interval)
 
 
 def _keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:

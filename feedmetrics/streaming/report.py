@@ -34,7 +34,7 @@ def start_region_report(
         write_report(pairs, f"{output}/report", routing)
 
     writer = region_pairs(accepted_lines(lines)).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(refresh), output, interval)
+    return start(lines.sparkSession, writer.foreachBatch(refresh), output, interval)
 
 
 def stream_region_report(
@@ -65,8 +65,8 @@ def start_routing(lines: DataFrame, output: str, interval: str | None = None) ->
         rejected_text().alias("line"),
         destination.alias("destination"),
     )
-    writer = routed.writeStream.format("parquet").partitionBy("destination")
-    return start(writer.option("path", f"{output}/lines"), output, interval)
+    writer = routed.writeStream.format("parquet").option("path", f"{output}/lines")
+    return start(lines.sparkSession, writer.partitionBy("destination"), output, interval)
 
 
 def read_routed(spark: SparkSession, output: str) -> DataFrame:

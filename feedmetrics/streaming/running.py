@@ -1,13 +1,29 @@
 """Starting a stream so that it can be resumed."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmetrics.session import overridden
+from feedmetrics.sources.storage import StoragePath
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+# On a local disk, Spark's default manager starts several shell processes per checkpoint file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
+) -> StreamingQuery:
     """Start a stream with its checkpoint in `output`.
 
     With an `interval` such as "1 minute", it looks for new files that often until it is stopped.
     Without one, it works off the files that are there and ends.
     """
+    location = str(StoragePath(spark, f"{output}/checkpoint"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    with overridden(spark, _LOCAL_CHECKPOINTS if location.startswith("file:") else {}):
+        return writer.option("checkpointLocation", location).trigger(**trigger).start()
