@@ -11,7 +11,7 @@ from feedmetrics.sources.storage import StoragePath
 MAX_LINES_PER_FILE = 1_000_000
 
 # Text readers drop this character, of three bytes, at the very start of a file.
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 _TASK_FILE = re.compile(r"part-(\d+)-")
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedmetrics.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +30,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

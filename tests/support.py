@@ -1,14 +1,21 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedmetrics.catalog import Query, expected_sql
+from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import SCHEMAS, small_table, table_path
 
 DAY = date(2024, 1, 10)
@@ -21,6 +28,16 @@ def table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Make `folder` a data folder. The tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name), 500)
+    return str(folder)
+
+
 def feed(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     """Lines as the rows of one delivered file, with ids from 1."""
     rows = [(no, 1, no, "relay", DAY, ARRIVAL, line) for no, line in enumerate(lines, 1)]
@@ -78,5 +95,23 @@ def visible_files(folder: Path) -> dict[str, str]:
     return {file.name: file.read_bytes().decode() for file in sorted(files)}
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stopping_at_version(version: int, *, committed: bool = False) -> AbstractContextManager:
+    """Stop the job just before, or just after, it commits this version of a stored table."""
+    create = StoragePath.create
+
+    def create_or_stop(path: StoragePath, text: str) -> None:
+        is_manifest = str(path).endswith(f"/_versions/{version}")
+        if committed or not is_manifest:
+            create(path, text)
+        if is_manifest:
+            raise Stop
+
+    return patch.object(StoragePath, "create", create_or_stop)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
