@@ -32,7 +32,8 @@ def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, starts: int
     One run of k-means can settle on a poor split, so the best of several `starts` is kept.
     """
     profiles = checkpoint(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails unless it has two different points to tell apart.
+    if profiles.select(*WEEKDAYS).distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("segment_no", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))

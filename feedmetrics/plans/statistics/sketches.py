@@ -23,8 +23,10 @@ _LANES = 256
 _REGISTER_BITS = 14
 # At this size a quantile's rank is off by less than 0.04%, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 8192
-# With this many counters, a store's count is never off by more than 0.035% of all records.
+# With this many counters, a store's count is never off by more than 0.035% of a lane's records,
+# and a store that is not among those reported has at most 0.025% of them.
 _TRACKED_STORES = 10_000
+_REPORTED_STORES = 4_000
 # A task that meets more groups than this sorts its input instead; Spark's default is 128.
 _SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
@@ -86,16 +88,14 @@ def approx_visitor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_hot_stores(lines: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The stores whose estimated records reach `share` of all records (frequent items)."""
-    tracked, most_possible = F.lit(_TRACKED_STORES), F.lit(int(2 / share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("store_id"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    sizes = F.lit(_REPORTED_STORES), F.lit(_TRACKED_STORES)
+    busiest = F.call_function("approx_top_k", F.col("store_id"), *sizes)
+    lanes = _sketch_lanes(accepted_lines(lines).select("store_id"), [], busiest)
     return (
-        _sketch_lanes(accepted_lines(lines).select("store_id"), [], sketch)
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, most_possible).alias("stores"),
-            F.sum("record_count").alias("total_records"),
-        )
-        .select(F.inline("stores").alias("store_id", "approx_records"), "total_records")
+        lanes.select(F.inline("sketch").alias("store_id", "approx_records"))
+        .groupBy("store_id")
+        .agg(*sums("approx_records"))
+        .withColumn("total_records", lanes.agg(F.sum("record_count")).scalar())
         .where(F.col("approx_records") >= F.col("total_records") * share)
     )
 

@@ -1,6 +1,7 @@
 """Streams of arriving files, and stored tables replayed as such streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedmetrics.functions.numbers import part_size
 from feedmetrics.sources.storage import StoragePath
@@ -12,16 +13,14 @@ REPLAY_BATCHES = 3
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that are in a folder or arrive there later."""
-    reader = spark.readStream.format("text")
-    return as_feed_lines(reader.load(folder, maxFilesPerTrigger=files_per_batch))
+    return as_feed_lines(_file_reader(spark, files_per_batch).text(folder))
 
 
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files arriving in a folder, under the schema of an input table."""
-    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
-    return reader.load(folder, maxFilesPerTrigger=files_per_batch)
+    return _file_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
@@ -48,6 +47,11 @@ def replay_as_text(lines: DataFrame, output: str) -> DataFrame:
     return watch_feed(spark, folder, _batch_files(spark.read.text(folder)))
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _is_complete(spark: SparkSession, folder: str) -> bool:
     return StoragePath(spark, f"{folder}/_SUCCESS").exists()
 

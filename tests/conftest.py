@@ -11,11 +11,17 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def shared_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir) -> Iterator[SparkSession]:
     session = build_session(
         "feedmetrics-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": shared_dir,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

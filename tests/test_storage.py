@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.session import overridden
 from feedmetrics.sources import versioned
 from feedmetrics.sources.tables import small_table
 from feedmetrics.sources.versioned import VersionedTable
@@ -77,11 +76,10 @@ def test_a_run_expires_only_its_own_unused_versions(open_table, numbers, tmp_pat
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v1", "v4", "v5"]
 
 
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark, tmp_path):
-    with overridden(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-        folders = {new_folder(spark, "sorted") for _ in range(2)}
+def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark, shared_dir):
+    folders = {new_folder(spark, "sorted") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(f"file:{tmp_path}/") for folder in folders)
+    assert all(folder.startswith(f"file:{shared_dir}/") for folder in folders)
 
 
 def session_without_shared_folder(master):
