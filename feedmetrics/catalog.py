@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from feedmetrics.plans.archive.checking import read_reports, report_audit
 from feedmetrics.plans.archive.combining import consolidate_reports, report_changes
 from feedmetrics.plans.feeds.enlarging import load_test_job
+from feedmetrics.plans.feeds.imitating import synthetic_feed_job
 from feedmetrics.plans.feeds.sizing import feed_profile, split_feed_files
 from feedmetrics.plans.ingest.fixes import replay_line_fixes
 from feedmetrics.plans.ingest.incremental import incremental_daily_metrics
@@ -18,16 +19,14 @@ from feedmetrics.plans.ingest.loading import (
     quarantine_rejects,
     read_one_region,
 )
+from feedmetrics.plans.ingest.repairs import suggested_line_fixes
 from feedmetrics.plans.models.forecast import visitor_forecast
 from feedmetrics.plans.models.revenue import revenue_model
 from feedmetrics.plans.models.segments import store_segments
-from feedmetrics.plans.quality.deliveries import (
-    delivery_completeness,
-    file_quality_audit,
-    resent_files,
-)
+from feedmetrics.plans.quality.deliveries import delivery_completeness, file_quality_audit
 from feedmetrics.plans.quality.lines import reject_breakdown, unchecked_field_audit
 from feedmetrics.plans.quality.regions import region_spelling_suggestions, unknown_regions
+from feedmetrics.plans.quality.resends import redundant_files, resent_files
 from feedmetrics.plans.report.job import job_counters, region_report_job, route_by_table
 from feedmetrics.plans.report.metrics import (
     combined_region_metrics,
@@ -54,7 +53,7 @@ from feedmetrics.plans.statistics.sketches import (
 from feedmetrics.plans.statistics.spread import visitor_outliers, visitor_percentiles
 from feedmetrics.plans.statistics.trend import region_daily_trend
 from feedmetrics.plans.stores.comparisons import opening_cohorts, top_stores
-from feedmetrics.plans.stores.history import store_region_history
+from feedmetrics.plans.stores.history import store_region_history, store_reporting_gaps
 from feedmetrics.plans.stores.register import register_mismatches, store_register_upsert
 from feedmetrics.plans.subtotals.making import file_subtotals, store_subtotals
 from feedmetrics.plans.subtotals.merging import merge_subtotals, subtotal_rollup
@@ -77,9 +76,11 @@ QUERIES: dict[str, Query] = {
         deduplicated_region_metrics,
         combined_region_metrics,
         load_test_job,
+        synthetic_feed_job,
         feed_profile,
         split_feed_files,
         replay_line_fixes,
+        suggested_line_fixes,
         incremental_daily_metrics,
         classify_lines,
         quarantine_rejects,
@@ -87,6 +88,7 @@ QUERIES: dict[str, Query] = {
         read_one_region,
         file_quality_audit,
         resent_files,
+        redundant_files,
         delivery_completeness,
         reject_breakdown,
         unchecked_field_audit,
@@ -110,6 +112,7 @@ QUERIES: dict[str, Query] = {
         top_stores,
         opening_cohorts,
         store_region_history,
+        store_reporting_gaps,
         register_mismatches,
         store_register_upsert,
         clipped_region_average,

@@ -1,23 +1,24 @@
 """The command line. The exit status is 0 on success and 1 on any failure, wrong usage included."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from feedmetrics.catalog import QUERIES
+from feedmetrics.catalog import QUERIES, Query
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.operators.validation import STORE_FEED, FeedLayout
+from feedmetrics.plans.feeds.importing import import_files
 from feedmetrics.plans.report.job import run_report_job
 from feedmetrics.session import build_session
 from feedmetrics.sources.generator import RECIPES, generate_feed
-from feedmetrics.sources.reports import REPORT_FILE_PREFIX
+from feedmetrics.sources.reports import report_file_name
 from feedmetrics.sources.storage import require_apart
 from feedmetrics.sources.tables import SCHEMAS, table_path, write_table
-from feedmetrics.sources.text import MAX_LINES_PER_FILE, numbered_name, write_feed
+from feedmetrics.sources.text import MAX_LINES_PER_FILE, write_feed
 from feedmetrics.streaming.inputs import watch_feed
 from feedmetrics.streaming.report import start_region_report
 
@@ -25,6 +26,7 @@ _log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         arguments = _parser().parse_args(argv)
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _report(arguments: argparse.Namespace) -> None:
+def _report(arguments: Namespace) -> None:
     """Write the region report of a text feed."""
     spark = build_session("region report")
     layout = FeedLayout(arguments.group_field, arguments.measure_field, arguments.min_fields)
@@ -47,12 +49,12 @@ def _report(arguments: argparse.Namespace) -> None:
     print(f"Report written to {summary.output}")
     for file in summary.files:
         others = f" and {file.regions - 1} more" if file.regions > 1 else ""
-        print(f"  {numbered_name(REPORT_FILE_PREFIX, file.file_index)}: {file.main_region}{others}")
+        print(f"  {report_file_name(file.file_index)}: {file.main_region}{others}")
     for name, count in asdict(summary.counters).items():
         print(f"{name}: {count}")
 
 
-def _watch(arguments: argparse.Namespace) -> None:
+def _watch(arguments: Namespace) -> None:
     """Keep the region report current while text files arrive in a folder."""
     spark = build_session("streaming region report")
     require_apart(spark, arguments.input, arguments.output)
@@ -60,23 +62,25 @@ def _watch(arguments: argparse.Namespace) -> None:
     start_region_report(lines, arguments.output, arguments.interval, routing).awaitTermination()
 
 
-def _generate(arguments: argparse.Namespace) -> None:
+def _generate(arguments: Namespace) -> None:
     """Write a synthetic text feed."""
     spark = build_session("feed generator")
     lines = generate_feed(spark, arguments.stores, arguments.seed, RECIPES[arguments.recipe])
     write_feed(lines, arguments.output, arguments.lines_per_file)
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _import(arguments: Namespace) -> None:
+    """Turn delivered text files into the table feed_lines."""
+    lines = import_files(build_session("feed import"), arguments.input, arguments.data_dir)
+    print(f"{lines.count()} lines written to {table_path(arguments.data_dir, 'feed_lines')}")
+
+
+def _run(arguments: Namespace) -> None:
     """Run a query: its result goes to OUTPUT/result, and whatever it stores to OUTPUT/stored."""
     query = QUERIES[arguments.query]
-    parameters = inspect.signature(query).parameters
-    options = {"output": f"{arguments.output}/stored"} if "output" in parameters else {}
-    for setting in arguments.set:
-        name, _, value = setting.partition("=")
-        if name not in parameters:
-            raise ValueError(f"{arguments.query} has no parameter {name!r}")
-        options[name] = value if parameters[name].annotation is str else int(value)
+    options = _parse_settings(query, arguments.set)
+    if "output" in inspect.signature(query).parameters:
+        options["output"] = f"{arguments.output}/stored"
 
     spark = build_session(arguments.query)
     for table in SCHEMAS:
@@ -84,13 +88,33 @@ def _run(arguments: argparse.Namespace) -> None:
     write_table(query(spark, arguments.data_dir, **options), f"{arguments.output}/result").show()
 
 
-def _list(_arguments: argparse.Namespace) -> None:
-    """List the queries."""
+def _list(_arguments: Namespace) -> None:
+    """List the queries with their purposes and parameters."""
     for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        purpose = inspect.getdoc(query).splitlines()[0]
+        print(f"{name}: {purpose}", *(f"[{parameter}]" for parameter in _parameter_types(query)))
+
+
+def _parameter_types(query: Query) -> dict[str, type]:
+    """The parameters that `--set` can give. Each takes either text or a whole number."""
+    return {
+        name: str if parameter.annotation is str else int
+        for name, parameter in inspect.signature(query).parameters.items()
+        if name not in ("spark", "data_dir", "output")
+    }
+
+
+def _parse_settings(query: Query, settings: Sequence[str]) -> dict[str, str | int]:
+    types, options = _parameter_types(query), {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in types:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}")
+        options[name] = types[name](value)
+    return options
 
 
-def _routing(spark: SparkSession, arguments: argparse.Namespace) -> Routing:
+def _routing(spark: SparkSession, arguments: Namespace) -> Routing:
     routes = FIXED_ROUTING.routes
     if arguments.routes:
         require_apart(spark, arguments.routes, arguments.output)
@@ -98,38 +122,57 @@ def _routing(spark: SparkSession, arguments: argparse.Namespace) -> Routing:
     return Routing(routes, arguments.default_route, arguments.outputs)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedmetrics")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="feedmetrics", description="Visitor metrics from store feeds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = []
-    for command in (_report, _watch, _generate, _run, _list):
-        name, purpose = command.__name__.removeprefix("_"), command.__doc__
-        parsers.append(commands.add_parser(name, help=purpose, description=purpose))
-        parsers[-1].set_defaults(command=command)
-    report, watch, generate, run, _ = parsers
 
+    def add_command(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    report = add_command("report", _report)
     report.add_argument("input", help="a text file, a folder of them or a glob")
     report.add_argument("output", help="the report folder; an existing one is replaced")
-    for name, default in asdict(STORE_FEED).items():
-        report.add_argument(f"--{name.replace('_', '-')}", type=int, default=default, metavar="N")
+    _add_number(report, "--group-field", STORE_FEED.group_field, "the field to group by, from 1")
+    _add_number(report, "--measure-field", STORE_FEED.measure_field, "the field to sum, from 1")
+    _add_number(report, "--min-fields", STORE_FEED.min_fields, "the fields that a line must have")
+    _add_routing(report)
 
+    watch = add_command("watch", _watch)
     watch.add_argument("input", help="the folder in which text files arrive")
     watch.add_argument("output", help="the folder for the report and the stream's checkpoint")
     watch.add_argument("--interval", help='such as "1 minute"; without it, catch up once and end')
+    _add_routing(watch)
 
-    for routed in (report, watch):
-        routed.add_argument("--routes", metavar="PATH", help="a Parquet table of region and route")
-        routed.add_argument("--default-route", type=int, default=0, metavar="N")
-        routed.add_argument("--outputs", type=int, default=FIXED_ROUTING.outputs, metavar="N")
-
+    generate = add_command("generate", _generate)
     generate.add_argument("output", help="the feed folder; an existing one is replaced")
-    generate.add_argument("--stores", type=int, default=16_000_000, metavar="N")
-    generate.add_argument("--seed", type=int, default=0, metavar="N")
     generate.add_argument("--recipe", choices=RECIPES, default="varied")
-    generate.add_argument("--lines-per-file", type=int, default=MAX_LINES_PER_FILE, metavar="N")
+    _add_number(generate, "--stores", 16_000_000, "the stores, of one line each")
+    _add_number(generate, "--seed", 0, "the same seed gives the same feed")
+    _add_number(generate, "--lines-per-file", MAX_LINES_PER_FILE, "the most lines in one file")
 
+    importer = add_command("import", _import)
+    importer.add_argument("input", help="a folder with a subfolder of text files per sender")
+    importer.add_argument("data_dir", help="the folder of the tables; feed_lines is replaced")
+
+    run = add_command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="query", help="see the command `list`")
     run.add_argument("data_dir", help="the folder of the input tables")
-    run.add_argument("output")
+    run.add_argument("output", help="the folder for the result and for what the query stores")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+
+    add_command("list", _list)
     return parser
+
+
+def _add_routing(parser: ArgumentParser) -> None:
+    parser.add_argument("--routes", metavar="PATH", help="a Parquet table of region and route")
+    _add_number(parser, "--default-route", FIXED_ROUTING.default_route, "for unlisted regions")
+    _add_number(parser, "--outputs", FIXED_ROUTING.outputs, "the number of report files")
+
+
+def _add_number(parser: ArgumentParser, option: str, default: int, meaning: str) -> None:
+    parser.add_argument(
+        option, type=int, default=default, metavar="N", help=f"{meaning} (default: {default})"
+    )

@@ -1,4 +1,4 @@
-"""Averages, whole-number division and calendar buckets."""
+"""Averages and whole-number division."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,14 +28,3 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
 def part_size(total: int, parts: int) -> int:
     """`total` divided by `parts`, rounded up, and at least 1."""
     return max(1, (total + parts - 1) // parts)
-
-
-def month_number(moment: str) -> Column:
-    """The month of a date or timestamp as YYYYMM, and 0 for null."""
-    return F.coalesce(F.year(moment) * 100 + F.month(moment), F.lit(0))
-
-
-def hour_start(moment: str) -> Column:
-    """The clock hour of a zoneless timestamp. `date_trunc` would go through the session's zone."""
-    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(moment))

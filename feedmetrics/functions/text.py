@@ -13,12 +13,23 @@ _DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x10000))))
 _ASCII_DIGITS = "".join(str(int(digit)) for digit in _DIGITS)
 
 
+def evaluated_once(*results: Column | str) -> Column:
+    """Select the results of a parse in a form that is cheap to filter and join on.
+
+    Spark pushes a filter on a plain column below the projections that compute it, and so repeats
+    the parse for every mention of a field, which is several times slower. A filter on a generated
+    column stays where it is.
+    """
+    return F.inline(F.array(F.struct(*results)))
+
+
 def trim(text: Column) -> Column:
     """Strip padding from both ends.
 
     Trimming a set of characters is slow and few values need it, so the ends are looked at first.
     """
-    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = (text >= "!") & (last_byte >= F.lit(b"!"))
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 

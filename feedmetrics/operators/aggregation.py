@@ -49,6 +49,12 @@ def count_records(records: DataFrame, *keys: str) -> DataFrame:
     return records.groupBy(*keys).agg(F.count("*").alias("record_count"))
 
 
+def rollup_grain(*names: str) -> Column:
+    """The `grain` of each row of a rollup, given a name for every level from the finest up."""
+    columns_rolled_up = F.bit_count(F.grouping_id())
+    return F.get(F.lit([*names]), columns_rolled_up).alias("grain")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
@@ -61,7 +67,11 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in `order`. A task sends at most one row per key."""
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the largest `order` columns. A task sends at most one row per key."""
-    newest_first = [F.desc(name) for name in order]
-    return top_per_key(rows, keys, newest_first, 1, "_rank").drop("_rank")
+    """Each key's row with the largest `order` columns."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])

@@ -1,6 +1,6 @@
 """Joining many rows to a table with few rows per key, when a single key may own most of them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,55 +19,60 @@ _DEFAULTS = {BROADCAST_BYTES: 32 * 2**20, ROWS_PER_SALT: 500_000}
 _SALTED_KEYS = 10_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a join's side once, and mark it for broadcast if its measured size allows."""
-    table = checkpoint(table)
-    return F.broadcast(table) if _is_small(table) else table
+class Lookup:
+    """A table that is computed and measured once, to be joined any number of times."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table = checkpoint(table)
+        self._keys = [*keys]
+        self._is_small = _measure_bytes(self.table) <= _setting(table, BROADCAST_BYTES)
 
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner or left join that never gathers a hot key of `rows` in one task.
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner or left join that never gathers a hot key of `rows` in one task.
+        A small table is broadcast, so `rows` is not shuffled at all. With a large one, the hot
+        keys are salted.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        return _salted_join(rows, self.table, self._keys, how)
 
-    The lookup table is computed once and measured. A small one is broadcast, so `rows` is not
-    shuffled at all; with a large one, the hot keys are salted.
-    """
-    lookup = checkpoint(lookup)
-    return choose_join(lookup)(rows, lookup, [*keys], how)
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a `Lookup` that is needed only once."""
+    return Lookup(table, keys).attach_to(rows, how)
 
-def choose_join(lookup: DataFrame) -> Callable[[DataFrame, DataFrame, list[str], str], DataFrame]:
-    """The join that `attach` uses for a table of this size; a loop needs to measure only once."""
-    return _broadcast_join if _is_small(lookup) else _salted_join
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute one side of a join on unique keys, and broadcast it if its measured size allows."""
+    table = checkpoint(table)
+    is_small = _measure_bytes(table) <= _setting(table, BROADCAST_BYTES)
+    return F.broadcast(table) if is_small else table
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _is_small(table: DataFrame) -> bool:
+def _measure_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(8 * (1 + len(table.columns)))
     for column in table.schema:
         if isinstance(column.dataType, StringType | ArrayType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _setting(table, BROADCAST_BYTES)
-
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
-def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return rows.join(F.broadcast(lookup), keys, how)
 
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    salts = whole_quotient(F.count("*") - 1, _setting(rows, ROWS_PER_SALT)) + 1
-    key_sizes = rows.groupBy(*keys).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # Hot keys are listed by their hashes, so the list has a fixed size however long the keys are.
+    rows, table = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, table))
+    salts_needed = whole_quotient(F.count("*") - 1, _setting(rows, ROWS_PER_SALT)) + 1
+    key_sizes = rows.groupBy("_key").agg(salts_needed.alias("_salts")).where(F.col("_salts") > 1)
     hot_keys = F.broadcast(checkpoint(key_sizes.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+
+    # A row's content and its task give the salt: copies spread out, and a retry deals as before.
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from the row's content, so a retried task deals its rows out as before.
-    dealt = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
-    copied = lookup.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(hot_keys, "_key", "left").withColumn("_salt", own_salt)
+    copied = table.join(hot_keys, "_key", "left").withColumn("_salt", every_salt)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_key", "_salts", "_salt")

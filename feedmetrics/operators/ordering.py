@@ -1,8 +1,7 @@
-"""Positions, running totals and order statistics without sorting a whole group in one task."""
+"""Positions, neighbours and running totals, without sorting a whole group in one task."""
 
-import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +11,8 @@ from feedmetrics.functions.numbers import whole_quotient
 from feedmetrics.sources.tables import small_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
-# Spark names a written file after its task and then its place among that task's files.
-_FILE_NUMBERS = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
-
-# Each scan of `nth_smallest` settles this many bits of the answer.
-_BITS_PER_SCAN = 13
+# `monotonically_increasing_id` counts a task's rows in this many bits; the rest is the task.
+_ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
@@ -35,33 +31,36 @@ def number_rows(
     """Write rows as sorted Parquet files, and read them back with their `position`.
 
     The sort is split by ranges of `order`, which should end in a unique column, so hot values
-    spread over many files. Each value of `folder_keys` gets its own folder and its own numbering.
-    A position is the row's index in its file plus the rows of the files before. It is taken from
-    the committed files, so it holds whichever tasks are lost and run again.
+    spread over many tasks. Each value of `folder_keys`, of which there should be few, gets its own
+    folder and its own numbering. The files gain a column `sort_id` that rises along the order,
+    with a gap after each task; closing those gaps gives the position. As that is done on the
+    committed files, it holds whichever tasks are lost and run again.
     """
-    spark = rows.sparkSession
     keys = [*folder_keys, *order]
-    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    stored = write_table(ranges, path or new_folder(spark, "sorted"), folder_keys).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    in_order = (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("sort_id", F.monotonically_increasing_id())
     )
+    stored = write_table(in_order, path or new_folder(rows.sparkSession, "sorted"), folder_keys)
+    stored = stored.withColumn("_task", F.shiftright("sort_id", _ROW_BITS))
 
-    # One row per file, and so about one per shuffle partition.
-    file_sizes = stored.groupBy("_file").count().collect()
-    folder_sizes, starts = Counter(), []
-    for file, size in sorted(file_sizes, key=lambda row: _file_numbers(row["_file"])):
-        folder = file.rpartition("/")[0]
-        starts.append((file, folder_sizes[folder] + 1))
-        folder_sizes[folder] += size
-
-    file_starts = F.broadcast(small_table(spark, starts, "_file string, _start bigint"))
-    position = (F.col("_start") + F.col("_row")).alias("position")
-    numbered = stored.join(file_starts, "_file").select(*rows.columns, position)
-    return Numbered(numbered, folder_sizes.total())
+    offsets, row_count = _task_offsets(stored, folder_keys)
+    position = (F.col("sort_id") + F.col("_offset")).alias("position")
+    numbered = stored.join(F.broadcast(offsets), [*folder_keys, "_task"])
+    return Numbered(numbered.select(*rows.columns, position), row_count)
 
 
-def _file_numbers(path: str) -> list[int]:
-    return [int(number) for number in _FILE_NUMBERS.match(path.rpartition("/")[2]).groups()]
+def _task_offsets(stored: DataFrame, folder_keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """What turns a `sort_id` into a position, in one row per folder and task; and the row count."""
+    tasks = stored.groupBy(*folder_keys, "_task").agg(F.min("sort_id"), F.count("*"))
+    rows_so_far, offsets = Counter(), []
+    for *folder, task, first_id, row_count in sorted(tasks.collect()):
+        offsets.append((*folder, task, rows_so_far[tuple(folder)] + 1 - first_id))
+        rows_so_far[tuple(folder)] += row_count
+    key_columns = "".join(f"{name} {kind}, " for name, kind in tasks.dtypes[:-2])
+    table = small_table(stored.sparkSession, offsets, f"{key_columns}_offset bigint")
+    return table, rows_so_far.total()
 
 
 def with_previous(
@@ -73,48 +72,32 @@ def with_previous(
     lent the last row of the block before it, so that its own first row can look back too.
     """
     position = F.col("position")
-    home, next_home = (whole_quotient(position + step, block_rows) for step in (0, 1))
+    own_block = whole_quotient(position, block_rows)
+    next_rows_block = whole_quotient(position + 1, block_rows)
     before = F.lag(F.struct(*rows.columns)).over(Window.partitionBy("_block").orderBy(position))
     same_key = F.struct(*(F.col("previous")[key].alias(key) for key in keys)) == F.struct(*keys)
+    numbered = number_rows(rows, [*keys, *order]).rows
     return (
-        number_rows(rows, [*keys, *order])
-        .rows.withColumn("_block", F.explode(F.sequence(home, next_home)))
+        numbered.withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
         .withColumn("previous", before)
-        .where(F.col("_block") == home)
+        .where(F.col("_block") == own_block)
         .select(*rows.columns, F.when(same_key, F.col("previous")).alias("previous"))
     )
 
 
-def nth_smallest(rows: DataFrame, column: str, place: int) -> int:
-    """The value at `place`, from 1, of an integer column in ascending order.
-
-    Nothing is sorted: each scan counts a few thousand slices of the remaining range and keeps the
-    slice that holds the place. Five scans settle any 64-bit range.
-    """
-    value = F.col(column)
-    low, high, count = rows.agg(F.min(value), F.max(value), F.count(value)).first()
-    if not 1 <= place <= count:
-        raise ValueError(f"no place {place} among {count} values")
-    while low < high:
-        shift = max(0, (high - low).bit_length() - _BITS_PER_SCAN)
-        slices = rows.where(value.between(low, high)).groupBy(F.shiftright(value, shift)).count()
-        for number, size in sorted(slices.collect()):
-            if place <= size:
-                low, high = number << shift, ((number + 1) << shift) - 1
-                break
-            place -= size
-    return low
-
-
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, band: Column
 ) -> DataFrame:
     """Add the `running_total` of `weight` along `order` within each key, and its `key_total`.
 
     `band` cuts a key into pieces and must never fall along `order`. Bands are summed apart, and
-    only their totals meet in one task. Keys and bands must not be null. `rows` is read twice.
+    only their totals meet in one task. Keys and bands must not be null.
+
+    `rows` is used twice. If it is an aggregate, both uses read the same shuffle.
     """
-    banded = rows.withColumns({"_band": band, "_weight": weight})
+    # If the band could be null, the join would push a filter into one of the two uses, and Spark
+    # would no longer see that they are the same.
+    banded = rows.withColumns({"_band": F.coalesce(band, F.lit(0)), "_weight": weight})
     key, band_total = Window.partitionBy(*keys), F.sum("_weight")
     bands = banded.groupBy(*keys, "_band").agg(
         (F.sum(band_total).over(key.orderBy("_band")) - band_total).alias("_before"),
@@ -130,38 +113,3 @@ def with_running_total(
         .withColumn("running_total", F.col("_before") + F.sum("_weight").over(so_far))
         .drop("_band", "_weight", "_before")
     )
-
-
-def magnitude_band(value: Column, floor: float) -> Column:
-    """Bands that are 1/1024 of a doubling wide; all values up to `floor` share the lowest."""
-    return F.floor(F.log2(F.greatest(value, F.lit(floor))) * 1024)
-
-
-def weighted_percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band: Column
-) -> DataFrame:
-    """Per key, the smallest `value` at which the summed `weight` reaches each named percentage.
-
-    Nothing is interpolated, so a median is the lower of two middle values.
-    """
-    summed = with_running_total(histogram, keys, [value], F.col("weight"), band)
-    reached = {
-        name: F.col("running_total") * 100 >= F.col("key_total") * percent
-        for name, percent in percents.items()
-    }
-    return summed.groupBy(*keys).agg(
-        *(F.min(F.when(enough, F.col(value))).alias(name) for name, enough in reached.items())
-    )
-
-
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per key, exact percentiles of a column of non-negative whole numbers.
-
-    Rows are first reduced to a count per distinct value. Below some 90 million, a band holds at
-    most 65,536 such values, and no key has more than 50,000 bands.
-    """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
-    band = magnitude_band(F.col(value), floor=2**16)
-    return weighted_percentiles(histogram, keys, value, percents, band)

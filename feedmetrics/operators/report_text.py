@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import rounded_average
+from feedmetrics.functions.text import evaluated_once
 
 # What follows the region and its tab in a report line, as written and as recognised.
 FIGURES_FORMAT = "Total Visitors: %d\tStores: %d\tAverage Daily Visitors: %s"
@@ -41,8 +42,7 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("_figures", F.when(tail.rlike(FIGURES_PATTERN), tail))
         .withColumns(values)
-        # Generated, so that a filter on it cannot be pushed down to repeat the parse.
-        .withColumn("is_readable", F.explode(F.array(in_range & (F.col("region") != ""))))
+        .withColumn("is_readable", evaluated_once(in_range & (F.col("region") != "")))
         .withColumns({name: F.when(F.col("is_readable"), F.col(name)) for name in values})
         .drop("_figures")
     )

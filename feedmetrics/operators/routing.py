@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.lookup import attach
+from feedmetrics.operators.lookup import Lookup
 
 # The known regions and their routes. Names compare exactly: "north" is unknown.
 KNOWN_ROUTES = {"North": 0, "South": 1, "East": 2, "West": 3}
@@ -42,10 +43,15 @@ class Routing:
 
     def _with_listed_route(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.routes, DataFrame):
-            table = self.routes.select("region", F.col("route").alias("_listed_route"))
-            return attach(rows, table, ["region"], "left")
+            return self._route_table.attach_to(rows, "left")
         matches = [F.when(F.col("region") == name, route) for name, route in self.routes.items()]
         return rows.withColumn("_listed_route", F.coalesce(*matches, F.lit(None).cast("int")))
 
+    @cached_property
+    def _route_table(self) -> Lookup:
+        """The table as it was at its first use, so that all steps of a job route alike."""
+        listed = self.routes.select("region", F.col("route").alias("_listed_route"))
+        return Lookup(listed, ["region"])
+
 
 FIXED_ROUTING = Routing()

@@ -6,14 +6,17 @@ A raw line is `store_id,region,visitors,daily_revenue,opening_date`. It is split
 * IGNORED: blank, or a header, wherever it stands.
 * REJECTED, for its first fault: FIELDS, STORE_ID, REGION, VISITORS_NAN, VISITORS_NEGATIVE.
 * ACCEPTED: everything else. Revenue, opening date and extra fields are never checked.
+
+Bytes that are not UTF-8 are no fault. They become U+FFFD, in the fields and in a rejected line.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.text import parse_integer, trim
+from feedmetrics.functions.text import evaluated_once, parse_integer, trim
 
 ACCEPTED = "ACCEPTED"
 REJECTED = "REJECTED"
@@ -24,6 +27,8 @@ HEADER_PREFIX = "store_id"
 # Places of the fields in a line, counted from 1.
 STORE_FIELD, REGION_FIELD, VISITORS_FIELD, REVENUE_FIELD, OPENING_FIELD = range(1, 6)
 
+_PARSED_COLUMNS = ("store_id", "region", "visitors")
+
 
 @dataclass(frozen=True)
 class FeedLayout:
@@ -44,16 +49,26 @@ STORE_FEED = FeedLayout()
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the array `fields` and the trimmed `store_id` to rows that have a `line`."""
     split = lines.withColumn("fields", F.split("line", ","))
-    return split.withColumn("store_id", trim(field(STORE_FIELD)))
+    return split.withColumn("store_id", text_field(STORE_FIELD))
+
+
+# Building the next three expressions takes hundreds of calls into the JVM, hence the caches.
+@cache
+def text_field(number: int) -> Column:
+    """One trimmed field of a split line, or null if the line is shorter."""
+    return trim(F.get("fields", number - 1))
 
 
-def field(number: int) -> Column:
-    """One untrimmed field of a split line, or null if the line is shorter."""
-    return F.get("fields", number - 1)
+@cache
+def integer_field(number: int) -> Column:
+    """One field of a split line as a 64-bit integer, or null if it is none."""
+    return parse_integer(F.get("fields", number - 1))
 
 
-def verdict(group: Column, measure: Column, layout: FeedLayout) -> Column:
+@cache
+def verdict(group_column: str, measure_column: str, layout: FeedLayout) -> Column:
     """IGNORED, ACCEPTED or the first fault of a split line, given its parsed group and measure."""
+    group, measure = F.col(group_column), F.col(measure_column)
     store_id, field_count = F.col("store_id"), F.size("fields")
     blank = store_id.isNull() | ((field_count == 1) & (store_id == ""))
     required = max(layout.min_fields, layout.group_field, layout.measure_field)
@@ -70,15 +85,10 @@ def verdict(group: Column, measure: Column, layout: FeedLayout) -> Column:
 
 def _with_verdict(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     parsed = split_fields(lines).withColumns(
-        {
-            "region": trim(field(layout.group_field)),
-            "visitors": parse_integer(field(layout.measure_field)),
-        }
+        {"region": text_field(layout.group_field), "visitors": integer_field(layout.measure_field)}
     )
-    # A filter on a plain column would be pushed below the projections above and parse each line
-    # several times over. A filter on a generated column stays put, which halves the scan time.
-    result = verdict(F.col("region"), F.col("visitors"), layout)
-    return parsed.withColumn("verdict", F.explode(F.array(result)))
+    result = verdict("region", "visitors", layout).alias("verdict")
+    return parsed.select(*lines.columns, "fields", evaluated_once(*_PARSED_COLUMNS, result))
 
 
 def classify(lines: DataFrame, layout: FeedLayout = STORE_FEED) -> DataFrame:
@@ -88,8 +98,7 @@ def classify(lines: DataFrame, layout: FeedLayout = STORE_FEED) -> DataFrame:
     """
     result = F.col("verdict")
     rejected = ~result.isin(ACCEPTED, IGNORED)
-    parsed = ("store_id", "region", "visitors")
-    columns = {name: F.when(result == ACCEPTED, F.col(name)) for name in parsed}
+    columns = {name: F.when(result == ACCEPTED, F.col(name)) for name in _PARSED_COLUMNS}
     columns["outcome"] = F.when(rejected, REJECTED).otherwise(result)
     columns["reject_reason"] = F.when(rejected, result)
     return _with_verdict(lines, layout).withColumns(columns).drop("verdict")
@@ -103,7 +112,7 @@ def accepted_lines(lines: DataFrame, layout: FeedLayout = STORE_FEED) -> DataFra
 def rejected_lines(lines: DataFrame, layout: FeedLayout = STORE_FEED) -> DataFrame:
     """The rejected lines, trimmed at their ends, with their `reject_reason`."""
     rejected = classify(lines, layout).where(has_outcome(REJECTED))
-    return rejected.select(*lines.columns, "reject_reason").withColumn("line", trim(F.col("line")))
+    return rejected.withColumn("line", rejected_text()).select(*lines.columns, "reject_reason")
 
 
 def has_outcome(outcome: str) -> Column:
@@ -113,7 +122,7 @@ def has_outcome(outcome: str) -> Column:
 
 def rejected_text() -> Column:
     """The trimmed text of a classified line if it was rejected, else null."""
-    return F.when(has_outcome(REJECTED), trim(F.col("line")))
+    return F.when(has_outcome(REJECTED), trim(F.make_valid_utf8("line")))
 
 
 def outcome_counters() -> list[Column]:

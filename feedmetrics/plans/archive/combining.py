@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import (
+    first_per_key,
     latest_per_key,
     merged_pair,
-    top_per_key,
     with_average,
 )
 from feedmetrics.operators.lookup import attach
@@ -20,7 +20,7 @@ from feedmetrics.sources.workspace import checkpoint, new_folder
 def _first_readable_lines(report_lines: DataFrame, scope: str) -> DataFrame:
     """Within each value of the column `scope`, the first readable line of each region."""
     readable = parse_report_lines(report_lines).where("is_readable")
-    return top_per_key(readable, [scope, "region"], ["report_line_id"], 1, "rank").drop("rank")
+    return first_per_key(readable, [scope, "region"], ["report_line_id"])
 
 
 def consolidate(report_lines: DataFrame, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import part_size
-from feedmetrics.operators.ordering import nth_smallest
+from feedmetrics.operators.percentiles import nth_smallest
 from feedmetrics.plans.report.job import ReconciliationError, ReportSummary, run_report_job
 from feedmetrics.sources.reports import read_report
 from feedmetrics.sources.tables import read_table

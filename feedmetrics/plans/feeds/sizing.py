@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import part_size, whole_quotient
 from feedmetrics.operators.ordering import number_rows
+from feedmetrics.sources.numbered_files import describe_numbered_files, write_numbered_files
 from feedmetrics.sources.tables import read_table
-from feedmetrics.sources.text import (
-    MAX_LINES_PER_FILE,
-    describe_numbered_files,
-    line_bytes,
-    write_numbered_files,
-)
+from feedmetrics.sources.text import MAX_LINES_PER_FILE, line_bytes
 from feedmetrics.sources.workspace import new_folder
 
-PIECE_PREFIX = "piece-"
-
 
 def profile_files(lines: DataFrame) -> DataFrame:
     """Lines and bytes per `file_id`, and in a row with null `file_id` for the whole feed.
@@ -47,14 +41,15 @@ def split_feed(
 ) -> None:
     """Replace `output` with the lines, in file and line order, cut into files of equal length.
 
-    The length is the feed's divided by `pieces` and rounded up, but at most `max_lines`.
+    The length is the feed's divided by `pieces` and rounded up, but at most `max_lines`. Piece k
+    is the file `part-0000k-...`. There may be millions, so they keep the names that Spark gives.
     """
     order = ["file_id", "line_no", "line_id"]
     numbered, line_count = number_rows(lines.select(*order, "line"), order)
     length = min(max_lines, part_size(line_count, pieces))
     placed = numbered.withColumn("file_index", whole_quotient(F.col("position") - 1, length))
     file_count = part_size(line_count, length)
-    write_numbered_files(placed, output, PIECE_PREFIX, file_count, ["position"], keep_empty=False)
+    write_numbered_files(placed, output, file_count, ["position"])
 
 
 def split_feed_files(

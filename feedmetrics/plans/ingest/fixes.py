@@ -8,7 +8,7 @@ a record. Ignored and withdrawn lines keep a bare row, which a later fix can sti
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.numbers import month_number
+from feedmetrics.functions.dates import month_number
 from feedmetrics.operators.aggregation import latest_per_key, region_pairs
 from feedmetrics.operators.lookup import broadcast_if_small
 from feedmetrics.operators.validation import (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.numbers import month_number
+from feedmetrics.functions.dates import month_number
 from feedmetrics.operators.aggregation import merged_pair, record_pair, with_average
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.sources.tables import read_table

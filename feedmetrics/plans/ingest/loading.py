@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.text import parse_date, parse_integer, trim
+from feedmetrics.functions.text import parse_date
 from feedmetrics.operators.routing import KNOWN_ROUTES, is_known_region
 from feedmetrics.operators.validation import (
     ACCEPTED,
@@ -15,10 +15,11 @@ from feedmetrics.operators.validation import (
     REVENUE_FIELD,
     accepted_lines,
     classify,
-    field,
     has_outcome,
+    integer_field,
     rejected_lines,
     rejected_text,
+    text_field,
 )
 from feedmetrics.sources.tables import read_table, write_table
 from feedmetrics.sources.workspace import new_folder
@@ -62,8 +63,8 @@ def load_feed(lines: DataFrame, output: str) -> LoadedFeed:
     opening date that cannot be read becomes null and does not reject the line.
     """
     record = {
-        "daily_revenue": parse_integer(field(REVENUE_FIELD)),
-        "opening_date": parse_date(trim(field(OPENING_FIELD))),
+        "daily_revenue": integer_field(REVENUE_FIELD),
+        "opening_date": parse_date(text_field(OPENING_FIELD)),
     }
     origin = {name: F.when(has_outcome(REJECTED), F.col(name)) for name in ("file_id", "line_no")}
     record_columns = ["line_id", "feed_date", "store_id", "region", "visitors", *record]

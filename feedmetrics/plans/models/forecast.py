@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.ordering import exact_percentiles
+from feedmetrics.operators.percentiles import exact_percentiles
 from feedmetrics.operators.validation import dated_records
 from feedmetrics.sources.tables import read_table
 

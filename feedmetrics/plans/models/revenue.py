@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.ordering import magnitude_band, weighted_percentiles
+from feedmetrics.operators.percentiles import weighted_percentiles
 from feedmetrics.operators.validation import valid_records
 from feedmetrics.sources.tables import read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
+_BELOW_ANY_POSITIVE_RATE = 2.0**-64
+
 
 def fit_rates(records: DataFrame) -> DataFrame:
     """The `revenue_rate` of each region that has a record with both revenue and visitors."""
@@ -23,8 +25,9 @@ def fit_rates(records: DataFrame) -> DataFrame:
         .groupBy("region", rate)
         .agg(F.sum(F.col("visitors").cast("decimal(19,0)")).alias("weight"))
     )
-    band = magnitude_band(F.col("rate"), floor=2.0**-64)
-    return weighted_percentiles(rates, ["region"], "rate", {"revenue_rate": 50}, band)
+    return weighted_percentiles(
+        rates, ["region"], "rate", {"revenue_rate": 50}, lowest_band=_BELOW_ANY_POSITIVE_RATE
+    )
 
 
 def model_revenue(records: DataFrame) -> DataFrame:

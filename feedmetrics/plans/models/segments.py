@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.ordering import exact_percentiles
+from feedmetrics.operators.percentiles import exact_percentiles
 from feedmetrics.plans.models.forecast import daily_visits
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.workspace import checkpoint
@@ -13,6 +13,9 @@ from feedmetrics.sources.workspace import checkpoint
 SEGMENTS = 4
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
+# A split is good if it leaves at most this share of the squared distances from the mean profile.
+_GOOD_REMAINING_SPREAD = 0.2
+
 
 def weekly_profiles(records: DataFrame) -> DataFrame:
     """Each weekday's share of a store's median week, for stores with a full week of visitors."""
@@ -26,21 +29,9 @@ def weekly_profiles(records: DataFrame) -> DataFrame:
     return medians.groupBy("store_id").agg(*shares).dropna()
 
 
-def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, starts: int = 3) -> DataFrame:
-    """Each store's k-means segment, and its distance from the segment's mean profile.
-
-    One run of k-means can settle on a poor split, so the best of several `starts` is kept.
-    """
-    profiles = checkpoint(profiles)
-    # Spark's k-means fails unless it has two different points to tell apart.
-    if profiles.select(*WEEKDAYS).distinct().limit(2).count() < 2:
-        assigned = profiles.withColumn("segment_no", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
-        kmeans = KMeans(k=segments, predictionCol="segment_no")
-        models = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
+def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, starts: int = 5) -> DataFrame:
+    """Each store's k-means segment, and its distance from the segment's mean profile."""
+    assigned = _assign_segments(checkpoint(profiles), segments, starts)
     one_row_per_segment = assigned.groupBy("segment_no").agg(
         F.struct(*(F.avg(day).alias(day) for day in WEEKDAYS)).alias("center")
     )
@@ -53,6 +44,22 @@ def segment_profiles(profiles: DataFrame, segments: int = SEGMENTS, starts: int
     )
 
 
+def _assign_segments(profiles: DataFrame, segments: int, starts: int) -> DataFrame:
+    """Add `segment_no`. K-means can settle on a poor split, so it gets up to `starts` tries."""
+    spread = profiles.agg(sum(map(F.var_pop, WEEKDAYS)) * F.count("*")).first()[0]
+    if not spread:
+        # Spark's k-means fails unless it has two different points to tell apart.
+        return profiles.withColumn("segment_no", F.lit(0))
+
+    points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
+    models = []
+    for seed in range(starts):
+        models.append(KMeans(k=segments, seed=seed, predictionCol="segment_no").fit(points))
+        if models[-1].summary.trainingCost <= spread * _GOOD_REMAINING_SPREAD:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stores into four segments by their weekly pattern of visitors."""
     return segment_profiles(weekly_profiles(read_table(spark, data_dir, "store_records")))

@@ -1,10 +1,9 @@
-"""Delivered files that are corrupt, sent twice, late or missing."""
+"""Delivered files that are corrupt, late or missing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.ordering import with_running_total
+from feedmetrics.functions.dates import days_after
 from feedmetrics.operators.validation import classify, outcome_counters, skips_more_than
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.workspace import checkpoint
@@ -30,63 +29,6 @@ def file_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "feed_lines"))
 
 
-def find_resent_files(lines: DataFrame) -> DataFrame:
-    """Each file that repeats an earlier one line for line, with the first file of that content.
-
-    A cheap checksum that ignores order clears nearly all files without shuffling a line. Only the
-    rest are put in order and compared by SHA-256. Files are grouped by content and never paired,
-    so any number of copies of one file is fine.
-    """
-    candidates = attach(
-        lines.select("file_id", "line_no", "line_id", "received_at", "line"),
-        _files_with_lookalike(lines),
-        ["file_id"],
-    )
-    files = checkpoint(_content_digests(candidates))
-    content = ["digest", "line_count"]
-    originals = files.groupBy(*content).agg(
-        F.min(F.struct("arrival", "file_id"))["file_id"].alias("original_file_id")
-    )
-    return (
-        attach(files, originals, content)
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "line_count")
-    )
-
-
-def _files_with_lookalike(lines: DataFrame) -> DataFrame:
-    looks = ["line_count", "checksum"]
-    files = checkpoint(
-        lines.groupBy("file_id").agg(
-            F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line")).alias("checksum")
-        )
-    )
-    shared = files.groupBy(*looks).count().where(F.col("count") > 1)
-    return attach(files, shared, looks).select("file_id")
-
-
-def _content_digests(lines: DataFrame) -> DataFrame:
-    """Per file, the XOR of 240 bits of SHA-256 over each line and its place, found in parallel.
-
-    Places are counted afresh, as gaps in `line_no` are no difference in content.
-    """
-    numbered = with_running_total(
-        lines, ["file_id"], ["line_no", "line_id"], F.lit(1), band=F.shiftright("line_no", 16)
-    )
-    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "running_total", "line"), 256))
-    words = [F.conv(F.substring("hash", start, 15), 16, 10) for start in (1, 16, 31, 46)]
-    return hashed.groupBy("file_id").agg(
-        F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("digest"),
-        F.count("*").alias("line_count"),
-        F.min("received_at").alias("arrival"),
-    )
-
-
-def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were delivered more than once and would inflate the report."""
-    return find_resent_files(read_table(spark, data_dir, "feed_lines"))
-
-
 def check_deliveries(lines: DataFrame) -> DataFrame:
     """For each sender and each day that the feed spans: MISSING, LATE or ON_TIME."""
     delivered = checkpoint(
@@ -100,7 +42,7 @@ def check_deliveries(lines: DataFrame) -> DataFrame:
     )
     calendar = delivered.agg(F.sequence(F.min("feed_date"), F.max("feed_date"))).scalar()
     expected = delivered.select("sender").distinct().withColumn("feed_date", F.explode(calendar))
-    delay = F.date_diff(F.col("first_received_at").cast("date"), "feed_date")
+    delay = days_after("first_received_at", "feed_date")
     status = F.when(delay.isNull(), "MISSING").when(delay > LATE_AFTER_DAYS, "LATE")
     return (
         expected.join(delivered, ["sender", "feed_date"], "left")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.text import parse_date, parse_integer, trim
+from feedmetrics.functions.text import parse_date
 from feedmetrics.operators.validation import (
     OPENING_FIELD,
     REVENUE_FIELD,
     STORE_FEED,
     accepted_lines,
-    field,
+    integer_field,
     rejected_lines,
+    text_field,
 )
 from feedmetrics.sources.tables import read_table
 
@@ -41,10 +42,10 @@ def reject_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_unchecked_fields(lines: DataFrame) -> DataFrame:
     """Per sender, the accepted lines with an empty or bad revenue or date, or with extra fields."""
     revenue, opening = F.col("revenue"), F.col("opening")
-    good_revenue = F.coalesce(parse_integer(revenue) >= 0, F.lit(False))
+    good_revenue = F.coalesce(integer_field(REVENUE_FIELD) >= 0, F.lit(False))
     return (
         accepted_lines(lines)
-        .withColumns({"revenue": trim(field(REVENUE_FIELD)), "opening": trim(field(OPENING_FIELD))})
+        .withColumns({"revenue": text_field(REVENUE_FIELD), "opening": text_field(OPENING_FIELD)})
         .groupBy("sender")
         .agg(
             F.count("*").alias("record_count"),

@@ -27,11 +27,12 @@ from feedmetrics.operators.validation import (
     has_outcome,
     rejected_text,
 )
+from feedmetrics.sources.numbered_files import read_numbered_files
 from feedmetrics.sources.region_warnings import warn_of_regions
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.storage import StoragePath, require_apart
 from feedmetrics.sources.tables import read_table, small_table, write_table
-from feedmetrics.sources.text import read_feed, read_numbered_files, write_feed
+from feedmetrics.sources.text import read_feed, write_feed
 from feedmetrics.sources.workspace import new_folder
 
 REJECTS_TABLE = "_audit/rejects"

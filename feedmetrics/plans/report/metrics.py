@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import average
-from feedmetrics.functions.text import ascii_title, parse_integer, trim
+from feedmetrics.functions.text import ascii_title
 from feedmetrics.operators.aggregation import (
     count_records,
     latest_per_key,
@@ -22,8 +22,9 @@ from feedmetrics.operators.validation import (
     REVENUE_FIELD,
     FeedLayout,
     accepted_lines,
-    field,
+    integer_field,
     split_fields,
+    text_field,
     valid_records,
     valid_subtotals,
     verdict,
@@ -79,9 +80,9 @@ def measure_layouts(lines: DataFrame, layouts: Mapping[str, FeedLayout]) -> Data
     parsed, readings = {}, []
     for name, layout in layouts.items():
         group, measure = f"text_{layout.group_field}", f"number_{layout.measure_field}"
-        parsed[group] = trim(field(layout.group_field))
-        parsed[measure] = parse_integer(field(layout.measure_field))
-        readings += [F.lit(name), group, measure, verdict(F.col(group), F.col(measure), layout)]
+        parsed[group] = text_field(layout.group_field)
+        parsed[measure] = integer_field(layout.measure_field)
+        readings += [F.lit(name), group, measure, verdict(group, measure, layout)]
     one_per_layout = F.stack(F.lit(len(layouts)), *readings)
     return (
         split_fields(lines)

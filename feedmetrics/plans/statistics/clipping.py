@@ -7,7 +7,8 @@ always one range of values, so a pass only joins that histogram with one summary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.lookup import choose_join
+from feedmetrics.operators.lookup import Lookup
+from feedmetrics.operators.percentiles import count_values
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.workspace import checkpoint
@@ -26,49 +27,54 @@ def clip_averages(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError(f"{sigmas} standard deviations could clip a whole region away")
-    histogram = checkpoint(records.groupBy("region", "visitors").agg(F.count("*").alias("weight")))
-    summary = _summarize(histogram, record_count=F.sum("weight"), passes=F.lit(0))
-    join = choose_join(summary)
 
     def is_extreme(value: str) -> Column:
         distance = F.abs(F.col(value) - F.col("mean_whole") - F.col("mean_fraction"))
         return distance > F.col("deviation") * (sigmas * _SLACK)
 
     unsettled = is_extreme("min_kept") | is_extreme("max_kept")
-    stays = F.col("visitors").between(F.col("min_kept"), F.col("max_kept"))
-    stays &= ~is_extreme("visitors")
-    passes = F.max(F.col("rounds") + unsettled.cast("int"))
-    while not summary.where(unsettled).isEmpty():
-        kept = join(histogram, summary, ["region"], "inner").where(stays)
-        summary = _summarize(kept, F.max("record_count"), passes)
+    kept_so_far = F.col("visitors").between(F.col("min_kept"), F.col("max_kept"))
+    stays = kept_so_far & ~is_extreme("visitors")
+
+    moments = _moments()
+    first_pass = [F.sum("weight").alias("record_count"), F.lit(0).alias("rounds"), *moments]
+    next_pass = [
+        F.max("record_count").alias("record_count"),
+        F.max(F.col("rounds") + unsettled.cast("int")).alias("rounds"),
+        *moments,
+    ]
+
+    histogram = checkpoint(count_values(records, ["region"], "visitors"))
+    summary = Lookup(histogram.groupBy("region").agg(*first_pass), ["region"])
+    while not summary.table.where(unsettled).isEmpty():
+        kept = summary.attach_to(histogram).where(stays)
+        summary = Lookup(kept.groupBy("region").agg(*next_pass), ["region"])
 
     mean = (F.col("mean_whole") + F.col("mean_fraction")).alias("clipped_avg")
-    return summary.select("region", "record_count", "kept_records", mean, "max_kept", "rounds")
+    return summary.table.select(
+        "region", "record_count", "kept_records", mean, "max_kept", "rounds"
+    )
 
 
-def _summarize(histogram: DataFrame, record_count: Column, passes: Column) -> DataFrame:
-    """Each region's range, mean and standard deviation.
+def _moments() -> list[Column]:
+    """Aggregates for the size, range, mean and standard deviation of a histogram of visitors.
 
     Squares are summed exactly and centred on the mean's whole part before they become doubles, so
     large counts that lie close together lose no precision.
     """
-    value, count = F.col("visitors").cast("decimal(19,0)"), F.sum("weight")
-    total = F.sum(value * F.col("weight"))
+    value, weight = F.col("visitors").cast("decimal(19,0)"), F.col("weight")
+    count, total = F.sum(weight), F.sum(value * weight)
     whole, remainder = F.call_function("div", total, count), total % count
-    squares = F.sum(value * value * F.col("weight")) - whole * (total + remainder)
+    squares = F.sum(value * value * weight) - whole * (total + remainder)
     fraction = remainder.cast("double") / count
-    return checkpoint(
-        histogram.groupBy("region").agg(
-            record_count.alias("record_count"),
-            count.alias("kept_records"),
-            F.min("visitors").alias("min_kept"),
-            F.max("visitors").alias("max_kept"),
-            whole.alias("mean_whole"),
-            fraction.alias("mean_fraction"),
-            F.sqrt(squares.cast("double") / count - fraction * fraction).alias("deviation"),
-            passes.alias("rounds"),
-        )
-    )
+    return [
+        count.alias("kept_records"),
+        F.min("visitors").alias("min_kept"),
+        F.max("visitors").alias("max_kept"),
+        whole.alias("mean_whole"),
+        fraction.alias("mean_fraction"),
+        F.sqrt(squares.cast("double") / count - fraction * fraction).alias("deviation"),
+    ]
 
 
 def clipped_region_average(spark: SparkSession, data_dir: str) -> DataFrame:

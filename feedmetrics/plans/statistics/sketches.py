@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.aggregation import sums
+from feedmetrics.operators.aggregation import rollup_grain, sums
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.session import overridden
 from feedmetrics.sources.tables import read_table
@@ -47,12 +47,12 @@ def estimate_distinct_stores(lines: DataFrame) -> DataFrame:
         "region", F.trunc("feed_date", "month").alias("month_start"), "store_id"
     )
     keys = ["region", "month_start"]
-    grain = F.get(F.lit(["MONTH", "REGION", "ALL"]), F.bit_count(F.grouping_id()))
+    grain = rollup_grain("MONTH", "REGION", "ALL")
     stores = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         _sketch_lanes(records, keys, F.hll_sketch_agg("store_id", _REGISTER_BITS))
         .rollup(*keys)
-        .agg(grain.alias("grain"), *sums("record_count"), stores.alias("approx_stores"))
+        .agg(grain, *sums("record_count"), stores.alias("approx_stores"))
         .where(F.col("month_start").isNotNull() | (F.col("grain") != "MONTH"))
         .select("grain", *keys, "record_count", "approx_stores")
     )

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.ordering import exact_percentiles
+from feedmetrics.operators.percentiles import count_values, exact_percentiles, weighted_percentiles
 from feedmetrics.operators.validation import valid_records
 from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.workspace import checkpoint
 
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p99": 99}
 OUTLIER_FACTOR = 5
 
 
 def describe_visitors(records: DataFrame) -> DataFrame:
-    """Per region: extremes, exact percentiles and population standard deviation of visitors."""
-    valid = valid_records(records)
-    moments = valid.groupBy("region").agg(
-        F.count("*").alias("record_count"),
-        F.min("visitors").alias("min_visitors"),
-        F.max("visitors").alias("max_visitors"),
-        F.stddev_pop("visitors").alias("stddev_visitors"),
-    )
-    percentiles = exact_percentiles(valid, ["region"], "visitors", PERCENTILES)
-    return moments.join(percentiles, "region").select(
-        "region", "record_count", "min_visitors", *PERCENTILES, "max_visitors", "stddev_visitors"
+    """Per region: extremes, exact percentiles and population standard deviation of visitors.
+
+    The records are read once, into a histogram from which all figures follow.
+    """
+    histogram = checkpoint(count_values(valid_records(records), ["region"], "visitors"))
+    percentiles = weighted_percentiles(histogram, ["region"], "visitors", PERCENTILES)
+
+    # The mean is within one deviation of the median, so moments about it lose no precision.
+    offset, weight = (F.col("visitors") - F.col("p50")).cast("double"), F.col("weight")
+    mean_offset = F.sum(weight * offset) / F.sum(weight)
+    variance = F.sum(weight * offset**2) / F.sum(weight) - mean_offset**2
+    return (
+        attach(histogram, percentiles, ["region"])
+        .groupBy("region")
+        .agg(
+            F.sum(weight).alias("record_count"),
+            F.min("visitors").alias("min_visitors"),
+            *(F.any_value(name).alias(name) for name in PERCENTILES),
+            F.max("visitors").alias("max_visitors"),
+            F.sqrt(variance).alias("stddev_visitors"),
+        )
     )
 
 
@@ -33,14 +44,24 @@ def visitor_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_outliers(records: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """The records with more than `factor` times their store's median visitors, each once."""
-    columns = ["record_id", "store_id", "region", "business_date", "visitors"]
-    distinct = valid_records(records).select(*columns).distinct()
-    medians = exact_percentiles(distinct, ["store_id"], "visitors", {"median_visitors": 50})
+    """The records with more than `factor` times their store's median visitors, each once.
+
+    Only the stores whose peak passes that limit are joined back to the records.
+    """
+    valid = valid_records(records)
+    visits = valid.select("record_id", "store_id", "visitors").distinct()
+    stores = exact_percentiles(
+        visits, ["store_id"], "visitors", {"median_visitors": 50, "peak": 100}
+    )
     # A limit beyond 64 bits is null, and no record exceeds it.
     limit = F.try_multiply("median_visitors", F.lit(factor))
-    flagged = attach(distinct, medians, ["store_id"]).where(F.col("visitors") > limit)
-    return flagged.select(*columns, "median_visitors")
+    columns = ["record_id", "store_id", "region", "business_date", "visitors"]
+    return (
+        attach(valid.select(*columns), stores.where(F.col("peak") > limit), ["store_id"])
+        .where(F.col("visitors") > limit)
+        .select(*columns, "median_visitors")
+        .distinct()
+    )
 
 
 def visitor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The regions that each store has reported under, over time."""
+"""Each store over time: the regions that it reported under, and when it did not report."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,3 +45,21 @@ def store_region_history(
     """Store the dated history of which region each store reported under."""
     history = trace_regions(read_table(spark, data_dir, "store_records"))
     return write_table(history, output or new_folder(spark, "history"))
+
+
+def find_gaps(records: DataFrame, min_days: int) -> DataFrame:
+    """Each stretch of at least `min_days` without a valid record between two days with one."""
+    days = dated_records(records).select("store_id", "business_date").distinct()
+    by_day = Window.partitionBy("store_id").orderBy("business_date")
+    reported_before = F.lag("business_date").over(by_day)
+    return days.select(
+        "store_id",
+        F.date_add(reported_before, 1).alias("first_missing_date"),
+        F.date_sub("business_date", 1).alias("last_missing_date"),
+        (F.date_diff("business_date", reported_before) - 1).alias("missing_days"),
+    ).where(F.col("missing_days") >= min_days)
+
+
+def store_reporting_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """The pauses in each store's reporting, during which its region's totals are short."""
+    return find_gaps(read_table(spark, data_dir, "store_records"), min_days)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.aggregation import merged_pair, with_average
+from feedmetrics.operators.aggregation import merged_pair, rollup_grain, with_average
 from feedmetrics.operators.validation import valid_subtotals
 from feedmetrics.sources.region_warnings import warn_of_regions
 from feedmetrics.sources.tables import read_table, write_table
@@ -37,14 +37,13 @@ def merge_subtotals(spark: SparkSession, data_dir: str, output: str | None = Non
 def roll_up(subtotals: DataFrame) -> DataFrame:
     """Metrics at the grains DAY, MONTH, REGION and ALL. Undated pairs count in the last two."""
     region, day = F.col("region"), F.col("business_date")
-    grain = F.get(F.lit(["DAY", "MONTH", "REGION", "ALL"]), F.bit_count(F.grouping_id()))
     groups = (
         valid_subtotals(subtotals)
         .groupBy(region, day)
         .agg(*merged_pair())
         .withColumn("month", F.trunc(day, "month"))
         .rollup(region, "month", day)
-        .agg(grain.alias("grain"), *merged_pair())
+        .agg(rollup_grain("DAY", "MONTH", "REGION", "ALL"), *merged_pair())
         .where(F.col("month").isNotNull() | F.col("grain").isin("REGION", "ALL"))
     )
     period_start = F.coalesce(day, "month").alias("period_start")

@@ -42,33 +42,39 @@ RECIPES = {
 def generate_feed(
     spark: SparkSession, stores: int, seed: int = 0, recipe: FeedRecipe = RECIPES["varied"]
 ) -> DataFrame:
-    """One valid `line` per store, with the store's number as `line_id`; a header has id 0.
-
-    Every draw is a hash of the seed and the store's number. Unlike `rand`, that gives the same
-    feed however it is partitioned and whichever tasks run again.
-    """
+    """One valid `line` per store, with the store's number as `line_id`; a header has id 0."""
     if stores < 0:
         raise ValueError(f"cannot generate {stores} stores")
+    number = F.col("id")
+    line = F.when(number == 0, HEADER).otherwise(synthetic_line(number, seed, recipe))
+    tasks = max(spark.sparkContext.defaultParallelism, stores // MAX_LINES_PER_FILE + 1)
+    numbers = spark.range(0 if recipe.header else 1, stores + 1, numPartitions=tasks)
+    return numbers.select(number.alias("line_id"), line.alias("line"))
+
+
+def synthetic_line(
+    number: Column, seed: int, recipe: FeedRecipe, region: Column | None = None
+) -> Column:
+    """The line of the store with this number. Its region is drawn too, unless one is given.
+
+    Every draw is a hash of the seed and the number. Unlike `rand`, that gives the same feed
+    however it is partitioned and whichever tasks run again.
+    """
 
     def draw(name: str, bounds: tuple[int, int]) -> Column:
         low, high = bounds
-        return low + F.pmod(F.xxhash64(F.lit(f"{seed}:{name}"), "id"), high - low + 1)
+        return low + F.pmod(F.xxhash64(F.lit(f"{seed}:{name}"), number), high - low + 1)
 
-    regions = F.array(*map(F.lit, recipe.regions))
+    if region is None:
+        choice = draw("region", (0, len(recipe.regions) - 1))
+        region = F.get(F.lit([*recipe.regions]), choice.cast("int"))
+    digits = number.cast("string")
+    zeros = F.repeat(F.lit("0"), recipe.id_digits - F.length(digits))
     visitors = draw("visitors", recipe.visitors)
-    number = F.col("id").cast("string")
-    record = F.concat_ws(
-        ",",
-        F.concat(F.lit("S"), F.repeat(F.lit("0"), recipe.id_digits - F.length(number)), number),
-        F.get(regions, draw("region", (0, len(recipe.regions) - 1)).cast("int")),
-        visitors,
-        visitors * draw("revenue", recipe.revenue_per_visitor),
-        F.make_date(
-            draw("year", recipe.years), draw("month", recipe.months), draw("day", recipe.days)
-        ),
+    revenue = visitors * draw("revenue", recipe.revenue_per_visitor)
+    opening_date = F.make_date(
+        draw("year", recipe.years), draw("month", recipe.months), draw("day", recipe.days)
     )
-    tasks = max(spark.sparkContext.defaultParallelism, stores // MAX_LINES_PER_FILE + 1)
-    return spark.range(0 if recipe.header else 1, stores + 1, numPartitions=tasks).select(
-        F.col("id").alias("line_id"),
-        F.when(F.col("id") == 0, HEADER).otherwise(record).alias("line"),
+    return F.concat_ws(
+        ",", F.concat(F.lit("S"), zeros, digits), region, visitors, revenue, opening_date
     )

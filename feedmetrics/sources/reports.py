@@ -1,13 +1,21 @@
 """The region report on disk: one numbered text file per route, regions in byte order."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.report_text import parse_report_lines, report_line
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
-from feedmetrics.sources.text import read_numbered_files, write_numbered_files
+from feedmetrics.sources.numbered_files import read_numbered_files, write_numbered_files
+from feedmetrics.sources.storage import StoragePath
+
+_TASK_FILE = re.compile(r"part-(\d+)-")
 
-REPORT_FILE_PREFIX = "part-r-"
+
+def report_file_name(route: int) -> str:
+    """The name of a route's file. It is the same in every run, so consumers can rely on it."""
+    return f"part-r-{route:05d}"
 
 
 def write_report(
@@ -16,16 +24,35 @@ def write_report(
     """Replace a folder with the report of one pair per region.
 
     Regions are routed after they are summed, so the number of outputs never limits the
-    parallelism of the work on records.
+    parallelism of the work on records. With `keep_empty`, an idle route has an empty file.
     """
     lines = routing.assign(pairs).select(
         F.col("route").alias("file_index"), "region", report_line().alias("line")
     )
-    write_numbered_files(
-        lines, path, REPORT_FILE_PREFIX, routing.outputs, ["region"], keep_empty=keep_empty
-    )
+    write_numbered_files(lines, path, routing.outputs, ["region"])
+
+    folder = StoragePath(pairs.sparkSession, path)
+    idle_routes = set(range(routing.outputs)) - _name_by_route(folder)
+    if keep_empty:
+        for route in idle_routes:
+            (folder / report_file_name(route)).create("")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of a report folder, or of one of its files, with their places."""
     return parse_report_lines(read_numbered_files(spark, path))
+
+
+def _name_by_route(folder: StoragePath) -> set[int]:
+    """Give the files just written their lasting names, and return the routes that have one."""
+    routes = set()
+    for name, size in folder.sizes().items():
+        task_file = _TASK_FILE.match(name)
+        if task_file and size:
+            route = int(task_file[1])
+            (folder / name).rename(folder / report_file_name(route))
+            routes.add(route)
+        elif task_file:
+            # The first task of a write makes a file even if it has no rows.
+            (folder / name).discard()
+    return routes

@@ -1,38 +1,29 @@
-"""Raw feeds as text files, and folders of numbered text files."""
+"""Raw feeds as text files."""
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.sources.storage import StoragePath
-
 MAX_LINES_PER_FILE = 1_000_000
 
 # Text readers drop this character, of three bytes, at the very start of a file.
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_TASK_FILE = re.compile(r"part-(\d+)-")
 
-
-def as_feed_lines(text: DataFrame) -> DataFrame:
-    """The `line` and `source_file` of a text scan. Bytes that are not UTF-8 become U+FFFD."""
-    return text.select(
-        F.make_valid_utf8("value").alias("line"), F.col("_metadata.file_path").alias("source_file")
-    )
+def feed_columns() -> list[Column]:
+    """The `line` and `source_file` of a text scan."""
+    return [F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file")]
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one text file, a folder of them or a glob."""
-    return as_feed_lines(spark.read.text(path))
+    return spark.read.text(path).select(*feed_columns())
 
 
 def write_feed(lines: DataFrame, path: str, lines_per_file: int = MAX_LINES_PER_FILE) -> None:
     """Write the `line` column as text files of limited length, without a shuffle."""
     # A leading space, which validation trims, saves a line's own mark from being dropped.
     line = F.col("line")
-    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+    guarded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
     writer = lines.select(guarded.alias("line")).write.mode("overwrite")
     writer.option("maxRecordsPerFile", lines_per_file).text(path)
 
@@ -42,87 +33,10 @@ def line_bytes() -> Column:
     return F.octet_length("line").cast("bigint") + 1
 
 
-def numbered_name(prefix: str, file_index: int) -> str:
-    return f"{prefix}{file_index:05d}"
-
+def place_in_file() -> Column:
+    """A value that rises from line to line of a file, to select right after a text scan.
 
-def write_numbered_files(
-    lines: DataFrame,
-    path: str,
-    prefix: str,
-    file_count: int,
-    order: Sequence[str],
-    *,
-    keep_empty: bool,
-) -> None:
-    """Replace a folder with one text file per `file_index`, holding its `line` values in `order`.
-
-    Task k writes file k; hashing the index would let two files collide. The files then get names
-    that are the same in every run. With `keep_empty`, an index without lines has an empty file.
+    Each split of a file is read front to back, so its start and a rising id give the order.
     """
-    placed = lines.repartitionById(file_count, F.col("file_index").cast("int"))
-    writer = placed.sortWithinPartitions(*order).select("line").write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).text(path)
-
-    folder = StoragePath(lines.sparkSession, path)
-    unused = set(range(file_count))
-    for name, size in folder.sizes().items():
-        if task_file := _TASK_FILE.match(name):
-            file_index = int(task_file[1])
-            if size:
-                (folder / name).rename(folder / numbered_name(prefix, file_index))
-                unused.remove(file_index)
-            else:
-                (folder / name).discard()
-    if keep_empty:
-        for file_index in unused:
-            (folder / numbered_name(prefix, file_index)).create("")
-
-
-def _scan_numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path, lineSep="\n")
-    return text.select(
-        F.col("value").alias("line"),
-        "_metadata.file_name",
-        "_metadata.file_size",
-        # A split is read front to back, so its start and a rising id give the order in the file.
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-
-
-def _file_index() -> Column:
-    return F.regexp_extract("file_name", r"\d+", 0).cast("int").alias("file_index")
-
-
-def _whole_first_line(line: Column, bytes_read: Column) -> Column:
-    """A file's first line, with the byte order mark that the reader dropped, if it did."""
-    dropped = F.col("file_size") - bytes_read == len(_BYTE_ORDER_MARK.encode())
-    return F.when(dropped, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-
-
-def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` of a folder of numbered files, with its `file_index` and `line_no` from 1."""
-    file = Window.partitionBy("file_name")
-    line, line_no = F.col("line"), F.row_number().over(file.orderBy("place")).cast("bigint")
-    first_line = _whole_first_line(line, F.sum(line_bytes()).over(file))
-    return _scan_numbered_files(spark, path).select(
-        _file_index(),
-        line_no.alias("line_no"),
-        F.when(line_no == 1, first_line).otherwise(line).alias("line"),
-    )
-
-
-def describe_numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per `file_index`: `line_count`, `byte_count`, `first_line` and `last_line`."""
-    files = _scan_numbered_files(spark, path).groupBy("file_name", "file_size")
-    return files.agg(
-        F.count("*").alias("line_count"),
-        _whole_first_line(F.min_by("line", "place"), F.sum(line_bytes())).alias("first_line"),
-        F.max_by("line", "place").alias("last_line"),
-    ).select(
-        _file_index(),
-        "line_count",
-        F.col("file_size").alias("byte_count"),
-        "first_line",
-        "last_line",
-    )
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return F.struct(split_start, F.monotonically_increasing_id().alias("row_id"))

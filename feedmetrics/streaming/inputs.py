@@ -6,14 +6,16 @@ from pyspark.sql.streaming import DataStreamReader
 from feedmetrics.functions.numbers import part_size
 from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import SCHEMAS, read_table, table_path
-from feedmetrics.sources.text import as_feed_lines, write_feed
+from feedmetrics.sources.text import feed_columns, write_feed
 
 REPLAY_BATCHES = 3
 
+_ROWS_WORTH_A_FILE = 50_000
+
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that are in a folder or arrive there later."""
-    return as_feed_lines(_file_reader(spark, files_per_batch).text(folder))
+    return _file_reader(spark, files_per_batch).text(folder).select(*feed_columns())
 
 
 def watch_table(
@@ -33,7 +35,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str) ->
     if len(table.inputFiles()) < REPLAY_BATCHES:
         folder = f"{output}/replayed"
         if not _is_complete(spark, folder):
-            writer = table.write.option("maxRecordsPerFile", _batch_rows(table))
+            writer = table.write.option("maxRecordsPerFile", _file_rows(table))
             writer.mode("overwrite").parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
     return watch_table(spark, folder, name, _batch_files(table))
@@ -43,7 +45,7 @@ def replay_as_text(lines: DataFrame, output: str) -> DataFrame:
     """Rows with a `line` as a stream of text files below `output`, in several batches."""
     spark, folder = lines.sparkSession, f"{output}/replayed"
     if not _is_complete(spark, folder):
-        write_feed(lines, folder, _batch_rows(lines))
+        write_feed(lines, folder, _file_rows(lines))
     return watch_feed(spark, folder, _batch_files(spark.read.text(folder)))
 
 
@@ -56,8 +58,11 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
     return StoragePath(spark, f"{folder}/_SUCCESS").exists()
 
 
-def _batch_rows(table: DataFrame) -> int:
-    return part_size(table.count(), REPLAY_BATCHES)
+def _file_rows(table: DataFrame) -> int:
+    """A file length that gives each batch a file, and each core one if there are enough rows."""
+    batch_rows = part_size(table.count(), REPLAY_BATCHES)
+    core_rows = part_size(batch_rows, table.sparkSession.sparkContext.defaultParallelism)
+    return min(batch_rows, max(core_rows, _ROWS_WORTH_A_FILE))
 
 
 def _batch_files(table: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmetrics.functions.numbers import hour_start
+from feedmetrics.functions.dates import hour_start
 from feedmetrics.operators.aggregation import sums
 from feedmetrics.operators.validation import (
     accepted_lines,
@@ -16,9 +16,10 @@ from feedmetrics.operators.validation import (
     outcome_counters,
     skips_more_than,
 )
-from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.versioned import VersionedTable
 from feedmetrics.sources.workspace import new_folder
+from feedmetrics.streaming.batches import write_batch
 from feedmetrics.streaming.inputs import replay_table
 from feedmetrics.streaming.running import start
 
@@ -30,9 +31,11 @@ _HOURS_SCHEMA = """
 _SIGHTINGS_SCHEMA = """
     sender string, region string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,
     record_count bigint, first_batch bigint"""
+_ALERT_COLUMNS = ("sender", "region", "first_seen_at")
 
 
 def hourly_counters_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The counters per hour that `start_hourly_counters` keeps in `output`."""
     return VersionedTable(spark, f"{output}/hours", _HOURS_SCHEMA)
 
 
@@ -71,6 +74,7 @@ def stream_hourly_counters(
 
 
 def sightings_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The sightings per sender and region that `start_unknown_region_alerts` keeps in `output`."""
     return VersionedTable(spark, f"{output}/sightings", _SIGHTINGS_SCHEMA)
 
 
@@ -97,9 +101,7 @@ def start_unknown_region_alerts(
         )
         table.merge(sightings.join(routes, "region", "left_anti"), _add_sightings, version=batch_id)
         alerts = table.read().where(F.col("first_batch") == batch_id)
-        write_table(
-            alerts.select("sender", "region", "first_seen_at"), f"{output}/alerts/batch={batch_id}"
-        )
+        write_batch(alerts.select(*_ALERT_COLUMNS), f"{output}/alerts", batch_id)
 
     writer = lines.select("sender", "received_at", "line").writeStream.foreachBatch(add_batch)
     return start(lines.sparkSession, writer, output, interval)

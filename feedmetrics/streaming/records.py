@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmetrics.functions.numbers import month_number
+from feedmetrics.functions.dates import days_after, month_number
 from feedmetrics.operators.aggregation import latest_per_key, merged_pair, sums, with_average
 from feedmetrics.operators.validation import dated_records
-from feedmetrics.session import overridden
-from feedmetrics.sources.tables import write_table
 from feedmetrics.sources.versioned import VersionedTable
-from feedmetrics.sources.workspace import cached, new_folder
+from feedmetrics.sources.workspace import new_folder
+from feedmetrics.streaming.batches import store_new_records, write_batch
 from feedmetrics.streaming.inputs import replay_table
 from feedmetrics.streaming.running import start
 
@@ -23,18 +22,9 @@ _LATEST_SCHEMA = """
     store_id string, record_id bigint, business_date date, region string, visitors bigint,
     daily_revenue bigint, sent_at timestamp_ntz"""
 
-# A copy may follow its record after any time, so no id is ever forgotten. RocksDB keeps the ids
-# on disk rather than on the heap, and a batch uploads only those that it adds.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def daily_metrics_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The metrics per day and region that `start_daily_metrics` keeps in `output`."""
     return VersionedTable(spark, f"{output}/days", _DAYS_SCHEMA, month_number("business_date"))
 
 
@@ -43,25 +33,24 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Keep metrics per day and region, counting each record once.
 
-    A record sent more than three days after its day is only counted as late, and is set aside in
-    `output/late`.
+    `output/records` holds every record once. A record sent more than three days after its day is
+    only counted as late, and is also set aside in `output/late`.
     """
     table = daily_metrics_table(records.sparkSession, output)
-    is_late = F.date_diff(F.col("sent_at").cast("date"), "business_date") > LATE_AFTER_DAYS
+    is_late = days_after("sent_at", "business_date") > LATE_AFTER_DAYS
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("business_date", "region").agg(
+        new = store_new_records(batch, f"{output}/records", batch_id)
+        write_batch(new.where(is_late), f"{output}/late", batch_id)
+        days = new.groupBy("business_date", "region").agg(
             F.sum(F.when(is_late, 0).otherwise(F.col("visitors"))).alias("total_visitors"),
             F.count_if(~is_late).alias("store_count"),
             F.count_if(is_late).alias("late_records"),
         )
-        with cached(batch):
-            write_table(batch.where(is_late), f"{output}/late/batch={batch_id}")
-            table.merge(days, _add_days, version=batch_id)
+        table.merge(days, _add_days, version=batch_id)
 
-    writer = dated_records(records).dropDuplicates(["record_id"]).writeStream
-    with overridden(records.sparkSession, _STATE_ON_DISK):
-        return start(records.sparkSession, writer.foreachBatch(add_batch), output, interval)
+    writer = dated_records(records).writeStream.foreachBatch(add_batch)
+    return start(records.sparkSession, writer, output, interval)
 
 
 def _add_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -80,6 +69,7 @@ def stream_daily_metrics(
 
 
 def latest_records_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The one record per store that `start_latest_per_store` keeps in `output`."""
     return VersionedTable(spark, f"{output}/stores", _LATEST_SCHEMA)
 
 

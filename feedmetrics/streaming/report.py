@@ -16,7 +16,7 @@ from feedmetrics.operators.validation import (
 )
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.tables import read_table
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.workspace import cached, new_folder
 from feedmetrics.streaming.inputs import replay_as_text, replay_table
 from feedmetrics.streaming.running import start
 
@@ -31,7 +31,10 @@ def start_region_report(
     """Rewrite `output/report` after every batch. The stream's state is one pair per region."""
 
     def refresh(pairs: DataFrame, _batch_id: int) -> None:
-        write_report(pairs, f"{output}/report", routing)
+        # The batch is summed first, so that the last report stays in place until then.
+        with cached(pairs):
+            pairs.count()
+            write_report(pairs, f"{output}/report", routing)
 
     writer = region_pairs(accepted_lines(lines)).writeStream.outputMode("complete")
     return start(lines.sparkSession, writer.foreachBatch(refresh), output, interval)

@@ -20,7 +20,8 @@ def spark(shared_dir) -> Iterator[SparkSession]:
     session = build_session(
         "feedmetrics-tests",
         {
-            "spark.master": "local[*]",
+            # Each task gets two attempts, so that retries can be tested.
+            "spark.master": "local[*,2]",
             "spark.checkpoint.dir": shared_dir,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

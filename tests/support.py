@@ -79,6 +79,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_rows(query: Query, data_dir: str) -> list[tuple]:
+    """What DuckDB makes of the query's SQL."""
+    with database(data_dir) as connection:
+        return connection.sql(expected_sql(query)).fetchall()
+
+
 def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
     """The query has the column names, types and rows of its SQL."""
     result = query(spark, data_dir)

@@ -8,7 +8,8 @@ from feedmetrics.session import overridden
 from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)]
+    "query",
+    [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)],
 )
 
 # Several scan tasks, no broadcast and salted joins, as with large tables; and a session whose zone

@@ -1,19 +1,26 @@
-"""Generating, enlarging and recutting feeds."""
+"""Generating, enlarging, recutting and importing feeds."""
 
+import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date, datetime
 from itertools import cycle, islice
 
 import pytest
 
 from feedmetrics.plans.feeds import enlarging
 from feedmetrics.plans.feeds.enlarging import repeat_lines, run_load_test
+from feedmetrics.plans.feeds.imitating import synthetic_feed_job
+from feedmetrics.plans.feeds.importing import import_files
 from feedmetrics.plans.feeds.sizing import split_feed
 from feedmetrics.plans.report.job import ReconciliationError
+from feedmetrics.plans.report.metrics import region_metrics
 from feedmetrics.session import overridden
 from feedmetrics.sources.generator import HEADER, RECIPES, generate_feed
-from feedmetrics.sources.text import describe_numbered_files, write_feed
-from tests.support import feed, line, sorted_rows, visible_files
+from feedmetrics.sources.numbered_files import describe_numbered_files
+from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.text import write_feed
+from tests.support import expected_rows, feed, line, sorted_rows, visible_files
 
 
 def generated(spark, stores, **options):
@@ -31,13 +38,15 @@ def test_the_varied_feed_draws_evenly_from_its_ranges(spark):
         dict.fromkeys(["North", "South", "East", "West"], 15_000), rel=0.04
     )
     assert (min(map(int, visitors)), max(map(int, visitors))) == (100, 5000)
-    assert {int(revenue) / int(count) for revenue, count in zip(revenues, visitors)} == {*range(4, 9)}
+    rates = {int(revenue) / int(count) for revenue, count in zip(revenues, visitors)}
+    assert rates == {*range(4, 9)}
     assert (years, months, days) == ({*range(2018, 2024)}, {*range(1, 13)}, {*range(1, 29)})
 
 
 def test_the_plain_feed_has_one_rate_one_date_and_no_header(spark):
     for text in generated(spark, 200, recipe=RECIPES["plain"]):
-        visitors, revenue = map(int, re.fullmatch(r"S\d{7},\w+,(\d+),(\d+),2020-01-01", text).groups())
+        figures = re.fullmatch(r"S\d{7},\w+,(\d+),(\d+),2020-01-01", text)
+        visitors, revenue = map(int, figures.groups())
         assert 100 <= visitors <= 2000
         assert revenue == 5 * visitors
 
@@ -78,7 +87,7 @@ def test_pieces_join_up_to_the_feed_and_replace_earlier_pieces(spark, tmp_path):
         split_feed(feed(spark, lines).repartition(3), str(tmp_path), pieces=2, max_lines=4)
 
     pieces = visible_files(tmp_path)
-    assert list(pieces) == ["piece-00000", "piece-00001", "piece-00002"]
+    assert [name[:11] for name in pieces] == ["part-00000-", "part-00001-", "part-00002-"]
     assert "".join(pieces.values()) == "".join(f"{text}\n" for text in lines)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
         assert sorted_rows(describe_numbered_files(spark, str(tmp_path))) == [
@@ -86,3 +95,53 @@ def test_pieces_join_up_to_the_feed_and_replace_earlier_pieces(spark, tmp_path):
             (1, 4, 10, mark, "2"),
             (2, 2, 4, "3", "4"),
         ]
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def test_a_synthetic_feed_keeps_only_the_regions_of_the_real_one(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    metrics = synthetic_feed_job(spark, folder, str(tmp_path))
+
+    visitors, stores = defaultdict(list), set()
+    for text in "".join(visible_files(tmp_path).values()).split("\n")[:-1]:
+        store, region, count, _revenue, _opening = text.split(",")
+        assert 100 <= int(count) <= 5000 and store not in stores
+        visitors[region].append(int(count))
+        stores.add(store)
+    written = sorted((region, sum(counts), len(counts)) for region, counts in visitors.items())
+    assert [row[:3] for row in sorted_rows(metrics)] == written
+    real = {row[0]: row[2] for row in expected_rows(region_metrics, folder)}
+    assert {region: count for region, _, count in written} == real
+
+
+def test_imported_files_keep_their_lines_in_order_across_splits(spark, tmp_path):
+    long_file = [line(store=f"S{number}") for number in range(300)]
+    # The corrupted line is made up for the test.
+    files = {
+        "relay 1+2/stores-2024-01-10.csv": "\r\n".join(long_file).encode(),
+        "relay 1+2/stores-2024-02-30.csv": b"same\n\nsame\n \xff \n",
+        "other/empty.csv": b"",
+        "other/2024-01-11": b"alone",
+    }
+    for name, content in files.items():
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (86_400, 86_400))
+
+    settings = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.session.timeZone": "UTC"}
+    with overridden(spark, settings):
+        import_files(spark, f"{tmp_path}/in", f"{tmp_path}/tables")
+    rows = sorted(read_table(spark, f"{tmp_path}/tables", "feed_lines").collect())
+
+    assert [row.line_id for row in rows] == list(range(1, 306))
+    assert {row.received_at for row in rows} == {datetime(1970, 1, 2)}
+    imported = defaultdict(list)
+    for row in rows:
+        imported[row.file_id, row.sender, row.feed_date].append(row.line)
+        assert row.line_no == len(imported[row.file_id, row.sender, row.feed_date])
+    assert {key[1:]: lines for key, lines in imported.items()} == {
+        ("relay 1+2", date(2024, 1, 10)): long_file,
+        ("relay 1+2", None): ["same", "", "same", " \N{REPLACEMENT CHARACTER} "],
+        ("other", date(2024, 1, 11)): ["alone"],
+    }

@@ -8,13 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import BROADCAST_BYTES, ROWS_PER_SALT, attach
-from feedmetrics.operators.ordering import (
-    exact_percentiles,
-    nth_smallest,
-    number_rows,
-    with_previous,
-    with_running_total,
-)
+from feedmetrics.operators.ordering import number_rows, with_previous, with_running_total
+from feedmetrics.operators.percentiles import exact_percentiles, nth_smallest
 from feedmetrics.session import overridden
 from feedmetrics.sources.tables import small_table
 from tests.support import physical_plan, sorted_rows
@@ -72,7 +67,9 @@ def test_the_previous_row_is_found_across_blocks(rows, block_rows):
     assert dict(found.collect()) == expected
 
 
-@pytest.mark.parametrize(("column", "place"), [("id", 1), ("id", 1234), ("value", 3000), ("value", 500)])
+@pytest.mark.parametrize(
+    ("column", "place"), [("id", 1), ("id", 1234), ("value", 3000), ("value", 500)]
+)
 def test_nth_smallest(rows, column, place):
     values = sorted(row[rows.columns.index(column)] for row in ROWS)
     assert nth_smallest(rows, column, place) == values[place - 1]
@@ -115,3 +112,18 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, rows, how):
         assert "SortMergeJoin" in physical_plan(joined)
         assert sorted_rows(joined) == expected
         assert largest_task_share(joined) < 0.25
+
+
+def test_a_salted_lookup_spreads_identical_copies(spark):
+    copies = spark.range(3200, numPartitions=32).select(F.repeat(F.lit("k"), F.col("id") % 1 + 1))
+    labels = small_table(spark, [("k", "label")], "key string, label string")
+    settings = {
+        BROADCAST_BYTES: "0",
+        ROWS_PER_SALT: "10",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
+        joined = attach(copies.toDF("key"), labels, ["key"])
+        assert sorted_rows(joined) == [("k", "label")] * 3200
+        assert largest_task_share(joined) < 0.35

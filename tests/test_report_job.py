@@ -1,5 +1,6 @@
 """The report job from text files to text files."""
 
+import gzip
 from fractions import Fraction
 from random import Random
 
@@ -133,6 +134,30 @@ def test_a_report_reads_back_exactly_with_averages_rounded_half_up(spark, tmp_pa
     assert sorted_rows(one_file) == [(2, "East")]
 
 
+def test_totals_of_sixteen_million_records_are_printed_in_full(spark, tmp_path):
+    # The figures of a report on a generated feed: total, records and printed average.
+    figures = {
+        "North": (10207035327, 4001463, "2550.83"),
+        "South": (10204246197, 4001265, "2550.26"),
+        "East": (10199796501, 3999090, "2550.53"),
+        "West": (10192357382, 3998182, "2549.25"),
+    }
+    pairs = [(region, total, count) for region, (total, count, _) in figures.items()]
+    write_report(small_table(spark, pairs, PAIRS), str(tmp_path))
+    assert list(visible_files(tmp_path).values()) == [
+        f"{region}\tTotal Visitors: {total}\tStores: {count}\tAverage Daily Visitors: {average}\n"
+        for region, (total, count, average) in figures.items()
+    ]
+
+
+def test_compressed_and_plain_files_form_one_feed(spark, tmp_path):
+    first_half, second_half = EIGHT_STORES.split("S005")
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(first_half.encode()))
+    (tmp_path / "b.csv").write_text(f"S005{second_half}")
+    run_report_job(spark, f"{tmp_path}/*.csv*", f"{tmp_path}/report")
+    assert visible_files(tmp_path / "report") == EIGHT_STORES_REPORT
+
+
 def test_a_region_keeps_a_leading_byte_order_mark(spark, tmp_path):
     region = "\N{ZERO WIDTH NO-BREAK SPACE}North"
     write_report(small_table(spark, [(region, 0, 0)], PAIRS), str(tmp_path))

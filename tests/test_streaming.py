@@ -5,7 +5,6 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedmetrics.catalog import expected_sql
 from feedmetrics.sources.reports import read_report
 from feedmetrics.streaming import monitoring, records, report
 from feedmetrics.streaming.inputs import watch_feed, watch_table
@@ -13,7 +12,7 @@ from tests.support import (
     ARRIVAL,
     DAY,
     assert_same_rows,
-    database,
+    expected_rows,
     line,
     sorted_rows,
     stopping_at_version,
@@ -21,11 +20,6 @@ from tests.support import (
 )
 
 
-def expected_rows(query, data_dir):
-    with database(data_dir) as connection:
-        return connection.sql(expected_sql(query)).fetchall()
-
-
 def forget_last_commit(output):
     """Leave the checkpoint as a stop between a batch's output and its commit would."""
     commits = output / "checkpoint/commits"
