@@ -30,6 +30,7 @@ ODD_LINES = [
     *["", " \t\x00", HEADER, f"  {HEADER}", HEADER.upper(), f"\ufeff{HEADER}", "store_id", ","],
     *["store_id_7,North,5,1,d", ",,,,", " , ,-1,1,d", "S1,North,5", "S1,North,5,1", "\u00a0"],
     *['"S,1",North,5,1,d', "S1;North;5;1;d", "\ufeff,North,5,1,d", "S1,\x1f,5,1,d"],
+    *["S1|North|-5|1|d", "S1\t East\t٣\t1\td", 'S1,North,"1,725",1,d', "S1,North,1.000,1,d"],
 ]
 # The second of these hours is skipped by the clocks of New York.
 MOMENTS = [datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30)]

@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from feedmetrics.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,21 +16,8 @@ def shared_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def spark(shared_dir) -> Iterator[SparkSession]:
-    session = build_session(
-        "feedmetrics-tests",
-        {
-            # Each task gets two attempts, so that retries can be tested.
-            "spark.master": "local[*,2]",
-            "spark.checkpoint.dir": shared_dir,
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    with local_session(shared_dir) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmetrics.catalog import Query, expected_sql
+from feedmetrics.session import build_session
 from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import SCHEMAS, small_table, table_path
 
@@ -24,6 +25,25 @@ ARRIVAL = datetime(2024, 1, 11, 6)
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def local_session(shared_dir: str) -> SparkSession:
+    session = build_session(
+        "feedmetrics-tests",
+        {
+            # Each task gets two attempts, so that retries can be tested.
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": shared_dir,
+            "spark.driver.memory": "4g",
+            # The inputs are too small to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
     return small_table(spark, rows, SCHEMAS[name])
 

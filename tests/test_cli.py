@@ -71,3 +71,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(row.split(": ", 1) for row in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys()
+
+
+def test_every_query_is_documented():
+    guide = (Path(feedmetrics.__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}`" not in guide] == []
