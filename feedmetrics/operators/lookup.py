@@ -27,6 +27,10 @@ class Lookup:
         self._keys = [*keys]
         self._is_small = _measure_bytes(self.table) <= _setting(table, BROADCAST_BYTES)
 
+    def refresh(self, table: DataFrame) -> None:
+        """Take on new values for the same keys. The size stays, so it is not measured again."""
+        self.table = checkpoint(table)
+
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join that never gathers a hot key of `rows` in one task.
 

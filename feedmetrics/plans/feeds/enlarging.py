@@ -21,13 +21,17 @@ def repeat_lines(lines: DataFrame, target_lines: int) -> DataFrame:
     They come in no particular order. Every line gets the same number of copies, and those up to
     the id at which the last cycle breaks off get one more, so the feed is never sorted.
     """
-    base_lines = lines.count()
+    first_id, last_id, base_lines = lines.agg(
+        F.min("line_id"), F.max("line_id"), F.count("*")
+    ).first()
     if target_lines < 0 or (target_lines and not base_lines):
         raise ValueError(f"cannot repeat {base_lines} lines up to {target_lines}")
     cycles, rest = divmod(target_lines, max(base_lines, 1))
     copies = F.lit(cycles).cast("bigint")
     if rest:
-        copies += (F.col("line_id") <= nth_smallest(lines, "line_id", rest)).cast("bigint")
+        has_gaps = last_id - first_id >= base_lines
+        cut_id = nth_smallest(lines, "line_id", rest) if has_gaps else first_id + rest - 1
+        copies += (F.col("line_id") <= cut_id).cast("bigint")
     counted = lines.select("line", copies.alias("copies"))
 
     if cycles > _COPIES_PER_BATCH:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.text import parse_date
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_running_total
-from feedmetrics.sources.storage import require_apart
+from feedmetrics.sources.storage import StoragePath, require_apart
 from feedmetrics.sources.tables import table_path, write_table
 from feedmetrics.sources.text import feed_columns, place_in_file
 from feedmetrics.sources.workspace import new_folder
@@ -28,6 +28,9 @@ def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFra
     """
     output = table_path(data_dir, "feed_lines")
     require_apart(spark, input_path, output)
+    if StoragePath(spark, input_path).contains(StoragePath(spark, output)):
+        raise ValueError(f"the next import of {input_path} would take {output} for a delivery")
+
     text = spark.read.text(input_path, recursiveFileLookup=True).select(
         *feed_columns(),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),

@@ -48,7 +48,7 @@ def clip_averages(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     summary = Lookup(histogram.groupBy("region").agg(*first_pass), ["region"])
     while not summary.table.where(unsettled).isEmpty():
         kept = summary.attach_to(histogram).where(stays)
-        summary = Lookup(kept.groupBy("region").agg(*next_pass), ["region"])
+        summary.refresh(kept.groupBy("region").agg(*next_pass))
 
     mean = (F.col("mean_whole") + F.col("mean_fraction")).alias("clipped_avg")
     return summary.table.select(

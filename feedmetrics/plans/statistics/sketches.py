@@ -28,7 +28,7 @@ _QUANTILE_SKETCH_SIZE = 8192
 _TRACKED_STORES = 10_000
 _REPORTED_STORES = 4_000
 # A task that meets more groups than this sorts its input instead; Spark's default is 128.
-_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
 
 
 def _sketch_lanes(records: DataFrame, keys: Sequence[str], sketch: Column) -> DataFrame:

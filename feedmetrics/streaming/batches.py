@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.dates import month_number
 from feedmetrics.sources.tables import write_table
 
-_SEEN_SCHEMA = "record_id bigint, sent_on date, sent_month int, batch bigint"
+_SEEN_SCHEMA = "record_id bigint, sent_day int, sent_month int, batch bigint"
 
 
 def write_batch(
@@ -26,18 +26,17 @@ def store_new_records(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     each task drops its own copies first. As copies agree in `sent_at`, the rest are compared only
     with the stored records of the days on which they were sent.
     """
-    arrived = batch.withColumns(
-        {"sent_on": F.col("sent_at").cast("date"), "sent_month": month_number("sent_at")}
-    )
+    sent_day = F.unix_date(F.col("sent_at").cast("date"))
+    arrived = batch.withColumns({"sent_day": sent_day, "sent_month": month_number("sent_at")})
     new = arrived.dropDuplicates(["record_id"])
     if batch_id > 0:
-        days = arrived.select("sent_month", "sent_on").distinct().collect()
+        days = arrived.select("sent_month", "sent_day").distinct().collect()
         seen = (
             batch.sparkSession.read.schema(_SEEN_SCHEMA)
             .parquet(table)
             .where(F.col("batch") < batch_id)
             .where(F.col("sent_month").isin({day.sent_month for day in days}))
-            .where(F.col("sent_on").isin([day.sent_on for day in days]))
+            .where(F.col("sent_day").isin([day.sent_day for day in days]))
         )
         new = new.join(seen, "record_id", "left_anti")
     return write_batch(new, table, batch_id, ["sent_month"]).select(*batch.columns)

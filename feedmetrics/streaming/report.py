@@ -14,6 +14,7 @@ from feedmetrics.operators.validation import (
     has_outcome,
     rejected_text,
 )
+from feedmetrics.session import overridden
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.workspace import cached, new_folder
@@ -36,8 +37,11 @@ def start_region_report(
             pairs.count()
             write_report(pairs, f"{output}/report", routing)
 
+    spark = lines.sparkSession
     writer = region_pairs(accepted_lines(lines)).writeStream.outputMode("complete")
-    return start(lines.sparkSession, writer.foreachBatch(refresh), output, interval)
+    # Every batch commits every partition of the state, which is no larger than the report.
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(2 * routing.outputs)}):
+        return start(spark, writer.foreachBatch(refresh), output, interval)
 
 
 def stream_region_report(

@@ -36,6 +36,8 @@ ODD_LINES = [
 MOMENTS = [datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30)]
 MOMENTS += [datetime(2024, 2, 1) + timedelta(hours=11 * step) for step in range(12)]
 DAYS = [date(2024, 1, 24) + timedelta(days=step) for step in (0, 1, 2, 3, 5, 6, 7, 8, 9, 11, 15)]
+# This one is never copied: two of them would add up to more than 64 bits.
+VAST_RECORD = (901, "vast", "Vast", 2**62, 2**62, None, DAYS[0], MOMENTS[0])
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -44,7 +46,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "feed_lines": lines,
         "line_fixes": _with_copies(random, _line_fixes(random, [row[0] for row in lines])),
-        "store_records": _with_copies(random, _store_records(random)),
+        "store_records": [*_with_copies(random, _store_records(random)), VAST_RECORD],
         "store_register": [
             (store, _maybe(random, REGIONS), _maybe(random, DAYS), random.choice(MOMENTS))
             for store in [*sorted(set(STORES))[3:], "silent", " S1"]
@@ -120,7 +122,6 @@ def _store_records(random: Random) -> list[tuple]:
         for record_id in range(900)
     ]
     rows.append((900, "alone", "Empty", 0, 5, None, DAYS[0], MOMENTS[1]))
-    rows.append((901, "vast", "Vast", 2**62, 2**62, None, DAYS[0], MOMENTS[0]))
     return rows
 
 

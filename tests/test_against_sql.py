@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedmetrics.catalog import QUERIES, expected_sql
@@ -7,11 +9,6 @@ from feedmetrics.operators.lookup import BROADCAST_BYTES, ROWS_PER_SALT
 from feedmetrics.session import overridden
 from tests.support import assert_matches_sql
 
-pytestmark = pytest.mark.parametrize(
-    "query",
-    [pytest.param(query, id=name) for name, query in QUERIES.items() if expected_sql(query)],
-)
-
 # Several scan tasks, no broadcast and salted joins, as with large tables; and a session whose zone
 # and error handling are not the default ones.
 UNUSUAL_SESSION = {
@@ -25,14 +22,23 @@ UNUSUAL_SESSION = {
 }
 
 
-def test_on_sample_tables(spark, data_dir, query):
-    assert_matches_sql(spark, query, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side because a small query leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(tables, name):
+        session = spark.newSession()
+        with overridden(session, UNUSUAL_SESSION if tables == "awkward" else {}):
+            assert_matches_sql(session, QUERIES[name], folders[tables])
 
-def test_on_awkward_tables(spark, awkward_dir, query):
-    with overridden(spark, UNUSUAL_SESSION):
-        assert_matches_sql(spark, query, awkward_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(spark, query, empty_dir)
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_matches_sql(request, comparisons, tables, name):
+    comparisons[request.node].result()

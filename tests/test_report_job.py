@@ -91,6 +91,13 @@ def test_an_output_that_holds_the_input_is_refused(spark, stores_file, tmp_path,
     assert stores_file.read_text() == EIGHT_STORES
 
 
+def test_a_total_beyond_64_bits_fails_the_run_and_leaves_the_earlier_report(spark, tmp_path):
+    job.report_on_lines(feed(spark, EIGHT_STORES.splitlines()), str(tmp_path))
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        job.report_on_lines(feed(spark, [line(visitors=2**62)] * 2), str(tmp_path))
+    assert visible_files(tmp_path) == EIGHT_STORES_REPORT
+
+
 def test_a_short_report_fails_the_run_and_leaves_no_counters(spark, tmp_path, monkeypatch):
     def lose_north(pairs, *arguments):
         write_report(pairs.where("region <> 'North'"), *arguments)
