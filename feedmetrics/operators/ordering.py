@@ -64,7 +64,7 @@ def _task_offsets(stored: DataFrame, folder_keys: Sequence[str]) -> tuple[DataFr
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 2**16
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = 1024
 ) -> DataFrame:
     """Add the struct `previous`: the row before in `order` with the same keys, or null.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import count_records, latest_per_key
+from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.validation import accepted_lines, valid_records
 from feedmetrics.sources.tables import SCHEMAS, read_table
 from feedmetrics.sources.versioned import VersionedTable
@@ -11,11 +12,15 @@ from feedmetrics.sources.workspace import checkpoint, new_folder
 
 
 def find_mismatches(lines: DataFrame, register: DataFrame) -> DataFrame:
-    """Stores that are UNLISTED or SILENT, or are listed with NO_REGION or an OTHER_REGION."""
-    reported = count_records(accepted_lines(lines), "store_id", "region")
+    """Stores that are UNLISTED or SILENT, or are listed with NO_REGION or an OTHER_REGION.
+
+    It takes two joins, because one full outer join could not split a store with very many regions.
+    """
+    reported = checkpoint(count_records(accepted_lines(lines), "store_id", "region"))
     listed = register.select(
         "store_id", F.col("region").alias("register_region"), F.lit(True).alias("is_listed")
     )
+    silent = listed.join(reported.select("store_id").distinct(), "store_id", "left_anti")
     finding = (
         F.when(F.col("record_count").isNull(), "SILENT")
         .when(F.col("is_listed").isNull(), "UNLISTED")
@@ -23,7 +28,8 @@ def find_mismatches(lines: DataFrame, register: DataFrame) -> DataFrame:
         .when(F.col("register_region") != F.col("region"), "OTHER_REGION")
     )
     return (
-        reported.join(listed, "store_id", "full")
+        attach(reported, listed, ["store_id"], "left")
+        .unionByName(silent, allowMissingColumns=True)
         .select("store_id", "region", finding.alias("finding"), "register_region", "record_count")
         .dropna(subset="finding")
         .fillna(0)
