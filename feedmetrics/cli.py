@@ -52,6 +52,8 @@ def _report(arguments: Namespace) -> None:
         print(f"  {report_file_name(file.file_index)}: {file.main_region}{others}")
     for name, count in asdict(summary.counters).items():
         print(f"{name}: {count}")
+    for reason, count in sorted(summary.reject_reasons.items()):
+        print(f"skipped for {reason}: {count}")
 
 
 def _watch(arguments: Namespace) -> None:

@@ -32,7 +32,7 @@ def weighted_percentiles(
 
     A key's values are sorted in bands that can go to different tasks: one for those up to
     `lowest_band`, and above it one for every 0.07% of growth. The default suits whole numbers:
-    below some 90 million, a band then holds at most 65,536 values, and a key has under 50,000 bands.
+    below some 90 million, a band holds at most 65,536 values, and a key has under 50,000 bands.
     """
     band = F.floor(F.log2(F.greatest(value, F.lit(lowest_band))) * _BANDS_PER_DOUBLING)
     summed = with_running_total(histogram, keys, [value], F.col("weight"), band)

@@ -5,5 +5,8 @@ own code. The function named by a noun is a query of `(spark, data_dir)`: it run
 input tables in `data_dir` and returns the result. A query that writes takes an optional `output`;
 without one, it writes to a scratch folder that lasts until the application ends.
 
+A parameter `lines` takes raw feed lines. A parameter `accepted` takes validated ones, either fresh
+from `accepted_lines` or from the table that `load_feed` has stored.
+
 A `.sql` file beside the code states in DuckDB SQL what the query of that name returns.
 """

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.plans.report.metrics import measure_regions
 from feedmetrics.sources.generator import RECIPES, FeedRecipe, synthetic_line
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted
 from feedmetrics.sources.text import read_feed, write_feed
 from feedmetrics.sources.workspace import new_folder
 
 
-def imitate_feed(lines: DataFrame, seed: int, recipe: FeedRecipe) -> DataFrame:
+def imitate_feed(accepted: DataFrame, seed: int, recipe: FeedRecipe) -> DataFrame:
     """For each accepted line, a synthetic `line` in the same region."""
     line = synthetic_line(F.col("line_id"), seed, recipe, region=F.col("region"))
-    return accepted_lines(lines).select(line.alias("line"))
+    return accepted.select(line.alias("line"))
 
 
 def synthetic_feed_job(
@@ -30,6 +30,5 @@ def synthetic_feed_job(
 ) -> DataFrame:
     """Write a synthetic text feed with the real one's records per region; return its metrics."""
     output = output or new_folder(spark, "feed")
-    lines = read_table(spark, data_dir, "feed_lines")
-    write_feed(imitate_feed(lines, seed, RECIPES[recipe]), output)
-    return measure_regions(read_feed(spark, output))
+    write_feed(imitate_feed(read_accepted(spark, data_dir), seed, RECIPES[recipe]), output)
+    return measure_regions(accepted_lines(read_feed(spark, output)))

@@ -13,7 +13,6 @@ from feedmetrics.operators.validation import (
     OPENING_FIELD,
     REJECTED,
     REVENUE_FIELD,
-    accepted_lines,
     classify,
     has_outcome,
     integer_field,
@@ -21,7 +20,7 @@ from feedmetrics.operators.validation import (
     rejected_text,
     text_field,
 )
-from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.tables import read_accepted, read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
 QUARANTINE_COLUMNS = ("line_id", "file_id", "line_no", "line", "reject_reason")
@@ -33,9 +32,17 @@ _BY_REGION_SCHEMA = """
 
 
 class LoadedFeed(NamedTuple):
-    records: DataFrame
+    """Readers of a loaded feed. Running other jobs on `accepted` spares them the parsing."""
+
+    accepted: DataFrame
     quarantine: DataFrame
 
+    @property
+    def records(self) -> DataFrame:
+        """The five typed fields of each accepted line, with its id and day but not its origin."""
+        fields = ["store_id", "region", "visitors", "daily_revenue", "opening_date"]
+        return self.accepted.select("line_id", "feed_date", *fields)
+
 
 def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line's outcome, its first fault if it has one, and its parsed fields."""
@@ -62,21 +69,15 @@ def load_feed(lines: DataFrame, output: str) -> LoadedFeed:
     One scan and one commit produce both, so they always belong to the same run. A revenue or
     opening date that cannot be read becomes null and does not reject the line.
     """
-    record = {
+    columns = {
         "daily_revenue": integer_field(REVENUE_FIELD),
         "opening_date": parse_date(text_field(OPENING_FIELD)),
+        "line": rejected_text(),
     }
-    origin = {name: F.when(has_outcome(REJECTED), F.col(name)) for name in ("file_id", "line_no")}
-    record_columns = ["line_id", "feed_date", "store_id", "region", "visitors", *record]
-    rows = (
-        classify(lines)
-        .where(~has_outcome(IGNORED))
-        .withColumns({**record, **origin, "line": rejected_text()})
-        .select(*record_columns, *origin, "line", "reject_reason", "outcome")
-    )
+    rows = classify(lines).where(~has_outcome(IGNORED)).withColumns(columns).drop("fields")
     stored = write_table(rows, output, ["outcome"])
     return LoadedFeed(
-        records=stored.where(has_outcome(ACCEPTED)).select(*record_columns),
+        accepted=stored.where(has_outcome(ACCEPTED)).drop("outcome", "line", "reject_reason"),
         quarantine=stored.where(has_outcome(REJECTED)).select(*QUARANTINE_COLUMNS),
     )
 
@@ -87,14 +88,14 @@ def load_store_table(spark: SparkSession, data_dir: str, output: str | None = No
     return load_feed(lines, output or new_folder(spark, "stores")).records
 
 
-def write_by_region(lines: DataFrame, output: str) -> None:
+def write_by_region(accepted: DataFrame, output: str) -> None:
     """Replace `output` with the accepted records, each known region in a folder of its own.
 
     All other regions share one folder: they are free text, may be very many, and need not make
     valid folder names.
     """
     group = F.when(is_known_region(), F.col("region")).otherwise(_OTHER_REGIONS)
-    records = accepted_lines(lines).select(
+    records = accepted.select(
         "line_id", "feed_date", "store_id", "visitors", "region", group.alias("region_group")
     )
     write_table(records, output, ["region_group"])
@@ -113,5 +114,5 @@ def read_one_region(
 ) -> DataFrame:
     """Store the accepted records by region, then read back one region alone."""
     output = output or new_folder(spark, "regions")
-    write_by_region(read_table(spark, data_dir, "feed_lines"), output)
+    write_by_region(read_accepted(spark, data_dir), output)
     return read_region(spark, output, region)

@@ -14,7 +14,7 @@ SEGMENTS = 4
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 # A split is good if it leaves at most this share of the squared distances from the mean profile.
-_GOOD_REMAINING_SPREAD = 0.2
+_GOOD_REMAINING_SPREAD = 0.1
 
 
 def weekly_profiles(records: DataFrame) -> DataFrame:

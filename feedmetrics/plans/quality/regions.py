@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.text import ascii_lower
 from feedmetrics.operators.aggregation import count_records
 from feedmetrics.operators.routing import KNOWN_ROUTES, is_known_region
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted
 
 MAX_EDITS = 2
 
 
-def list_unknown_regions(lines: DataFrame) -> DataFrame:
+def list_unknown_regions(accepted: DataFrame) -> DataFrame:
     """Records, visitors, senders and a first line of each accepted region that is not known."""
     return (
-        accepted_lines(lines)
+        accepted
         .where(~is_known_region())
         .groupBy("region")
         .agg(
@@ -29,10 +28,10 @@ def list_unknown_regions(lines: DataFrame) -> DataFrame:
 
 def unknown_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions outside the four known ones, which fall back to the default route."""
-    return list_unknown_regions(read_table(spark, data_dir, "feed_lines"))
+    return list_unknown_regions(read_accepted(spark, data_dir))
 
 
-def suggest_spellings(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def suggest_spellings(accepted: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each unknown region, the nearest known name within `max_edits`, ignoring ASCII case.
 
     Of equally near names, the one with the lowest route is suggested.
@@ -46,7 +45,7 @@ def suggest_spellings(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame
         for name, route in KNOWN_ROUTES.items()
     ]
     suggestion = F.when(F.col("nearest.edits") <= max_edits, F.col("nearest"))
-    regions = count_records(accepted_lines(lines).where(~is_known_region()), "region")
+    regions = count_records(accepted.where(~is_known_region()), "region")
     return regions.withColumn("nearest", F.least(*options)).select(
         "region",
         "record_count",
@@ -57,4 +56,4 @@ def suggest_spellings(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame
 
 def region_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known region that each unknown spelling probably means, to extend the route table."""
-    return suggest_spellings(read_table(spark, data_dir, "feed_lines"))
+    return suggest_spellings(read_accepted(spark, data_dir))

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from feedmetrics.operators.aggregation import first_per_key, record_pair
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_running_total
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted, read_table
 from feedmetrics.sources.workspace import checkpoint
 
 
@@ -68,18 +67,17 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_resent_files(read_table(spark, data_dir, "feed_lines"))
 
 
-def find_redundant_files(lines: DataFrame) -> DataFrame:
+def find_redundant_files(accepted: DataFrame) -> DataFrame:
     """The files all of whose records had come before in other files, and what they add again.
 
     Two records are the same if they agree in day, store, region and visitors, so this also finds
     copies that are cut short or in another order. An undated record is never taken for a repeat.
     """
-    records = accepted_lines(lines)
     first_deliveries = first_per_key(
-        records, ["store_id", "feed_date", "region", "visitors"], ["received_at", "file_id"]
+        accepted, ["store_id", "feed_date", "region", "visitors"], ["received_at", "file_id"]
     )
     return (
-        records.groupBy("file_id")
+        accepted.groupBy("file_id")
         .agg(*record_pair("record_count"), F.count("feed_date").alias("dated_records"))
         .where(F.col("dated_records") == F.col("record_count"))
         .join(first_deliveries.select("file_id").distinct(), "file_id", "left_anti")
@@ -89,4 +87,4 @@ def find_redundant_files(lines: DataFrame) -> DataFrame:
 
 def redundant_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that bring no new record, such as copies that are cut short or reordered."""
-    return find_redundant_files(read_table(spark, data_dir, "feed_lines"))
+    return find_redundant_files(read_accepted(spark, data_dir))

@@ -4,7 +4,8 @@ WITH marked AS (
                PARTITION BY store_id, feed_date ORDER BY received_at DESC, line_id DESC) = 1 AS kept
     FROM accepted
 )
-SELECT region, count(*) FILTER (kept) AS kept_records, count(*) FILTER (NOT kept) AS dropped_records,
+SELECT region, count(*) FILTER (kept) AS kept_records,
+       count(*) FILTER (NOT kept) AS dropped_records,
        count(DISTINCT store_id) FILTER (kept) AS distinct_stores,
        coalesce(sum(visitors) FILTER (kept), 0)::BIGINT AS total_visitors,
        coalesce(avg(visitors) FILTER (kept), 0) AS avg_visitors

@@ -22,7 +22,6 @@ from feedmetrics.operators.validation import (
     REJECTED,
     STORE_FEED,
     FeedLayout,
-    accepted_lines,
     classify,
     has_outcome,
     rejected_text,
@@ -31,7 +30,7 @@ from feedmetrics.sources.numbered_files import read_numbered_files
 from feedmetrics.sources.region_warnings import warn_of_regions
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.storage import StoragePath, require_apart
-from feedmetrics.sources.tables import read_table, small_table, write_table
+from feedmetrics.sources.tables import read_accepted, read_table, small_table, write_table
 from feedmetrics.sources.text import read_feed, write_feed
 from feedmetrics.sources.workspace import new_folder
 
@@ -70,9 +69,12 @@ class ReportFile:
 
 @dataclass(frozen=True)
 class ReportSummary:
+    """What a finished run read and wrote. `reject_reasons` breaks the skipped lines down."""
+
     output: str
     counters: Counters
     files: list[ReportFile]
+    reject_reasons: dict[str, int]
 
 
 def run_report_job(
@@ -108,9 +110,12 @@ def report_on_lines(
     warn_of_regions(unknown, f"{output}/{UNKNOWN_REGIONS_TABLE}", "Regions without a route")
 
     files = _describe_files(read_report(spark, output), routing)
-    counters = _reconcile(tally, files)
+    verdict = F.coalesce("reject_reason", "outcome")
+    line_counts = dict(tally.groupBy(verdict).sum("line_count").collect())
+    processed, ignored = line_counts.pop(ACCEPTED, 0), line_counts.pop(IGNORED, 0)
+    counters = _reconcile(processed, sum(line_counts.values()), ignored, files)
     StoragePath(spark, f"{output}/{COUNTERS_FILE}").create(json.dumps(asdict(counters)))
-    return ReportSummary(output, counters, files)
+    return ReportSummary(output, counters, files, reject_reasons=line_counts)
 
 
 def read_counters(spark: SparkSession, output: str) -> Counters:
@@ -141,13 +146,12 @@ def _describe_files(report: DataFrame, routing: Routing) -> list[ReportFile]:
     return [ReportFile(**file.asDict()) for file in sorted(files.collect())]
 
 
-def _reconcile(tally: DataFrame, files: list[ReportFile]) -> Counters:
-    lines = dict(tally.groupBy("outcome").sum("line_count").collect())
+def _reconcile(processed: int, skipped: int, ignored: int, files: list[ReportFile]) -> Counters:
     counters = Counters(
-        lines_read=sum(lines.values()),
-        records_processed=lines.get(ACCEPTED, 0),
-        records_skipped=lines.get(REJECTED, 0),
-        records_ignored=lines.get(IGNORED, 0),
+        lines_read=processed + skipped + ignored,
+        records_processed=processed,
+        records_skipped=skipped,
+        records_ignored=ignored,
         unknown_region_records=sum(file.unknown_region_records for file in files),
         regions_written=sum(file.regions for file in files),
         stores_written=sum(file.records for file in files),
@@ -184,7 +188,7 @@ def route_by_table(
     """Write the report by the operator's route table and return each region's place in it."""
     output = output or new_folder(spark, "report")
     routing = Routing(read_table(spark, data_dir, "region_routes"), default_route, outputs)
-    pairs = region_pairs(accepted_lines(read_table(spark, data_dir, "feed_lines")))
+    pairs = region_pairs(read_accepted(spark, data_dir))
     write_report(pairs, output, routing, keep_empty=False)
     report = routing.assign(read_report(spark, output)).select(
         "region", "is_known_region", "file_index", "line_no", "total_visitors", "store_count"

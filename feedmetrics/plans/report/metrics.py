@@ -21,7 +21,6 @@ from feedmetrics.operators.validation import (
     OPENING_FIELD,
     REVENUE_FIELD,
     FeedLayout,
-    accepted_lines,
     integer_field,
     split_fields,
     text_field,
@@ -29,7 +28,7 @@ from feedmetrics.operators.validation import (
     valid_subtotals,
     verdict,
 )
-from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.tables import read_accepted, read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
 ALTERNATIVE_LAYOUTS = {
@@ -39,21 +38,20 @@ ALTERNATIVE_LAYOUTS = {
 }
 
 
-def measure_regions(lines: DataFrame, routing: Routing = FIXED_ROUTING) -> DataFrame:
+def measure_regions(accepted: DataFrame, routing: Routing = FIXED_ROUTING) -> DataFrame:
     """The pair, average and route of each region that has an accepted line."""
-    return routing.assign(with_average(region_pairs(accepted_lines(lines))))
+    return routing.assign(with_average(region_pairs(accepted)))
 
 
 def region_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store visitors, records and average per region in a table with a folder for each route."""
-    metrics = measure_regions(read_table(spark, data_dir, "feed_lines"))
+    metrics = measure_regions(read_accepted(spark, data_dir))
     return write_table(metrics, output or new_folder(spark, "metrics"), ["route"])
 
 
 def salted_region_metrics(spark: SparkSession, data_dir: str, salts: int = 64) -> DataFrame:
     """Region metrics summed in two stages, with each region first spread over groups of stores."""
-    records = accepted_lines(read_table(spark, data_dir, "feed_lines"))
-    return with_average(salted_region_pairs(records, salts))
+    return with_average(salted_region_pairs(read_accepted(spark, data_dir), salts))
 
 
 def merge_case_variants(pairs: DataFrame) -> DataFrame:
@@ -71,8 +69,7 @@ def merge_case_variants(pairs: DataFrame) -> DataFrame:
 
 def normalized_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region metrics in which "north" and "NORTH" count as North."""
-    records = accepted_lines(read_table(spark, data_dir, "feed_lines"))
-    return merge_case_variants(region_pairs(records))
+    return merge_case_variants(region_pairs(read_accepted(spark, data_dir)))
 
 
 def measure_layouts(lines: DataFrame, layouts: Mapping[str, FeedLayout]) -> DataFrame:
@@ -100,12 +97,11 @@ def configured_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_layouts(read_table(spark, data_dir, "feed_lines"), ALTERNATIVE_LAYOUTS)
 
 
-def measure_without_repeats(lines: DataFrame) -> DataFrame:
+def measure_without_repeats(accepted: DataFrame) -> DataFrame:
     """Region metrics over each store's last line of a day; undated lines are all kept."""
-    records = accepted_lines(lines)
     undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
     kept = latest_per_key(
-        records.withColumn("undated_line", undated_line),
+        accepted.withColumn("undated_line", undated_line),
         ["store_id", "feed_date", "undated_line"],
         ["received_at", "line_id"],
     )
@@ -115,7 +111,7 @@ def measure_without_repeats(lines: DataFrame) -> DataFrame:
         F.sum("visitors").alias("total_visitors"),
     )
     return (
-        count_records(records, "region")
+        count_records(accepted, "region")
         .join(kept_figures, "region", "left")
         .fillna(0)
         .select(
@@ -131,13 +127,13 @@ def measure_without_repeats(lines: DataFrame) -> DataFrame:
 
 def deduplicated_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region metrics with each store counted once a day, and how many repeats that drops."""
-    return measure_without_repeats(read_table(spark, data_dir, "feed_lines"))
+    return measure_without_repeats(read_accepted(spark, data_dir))
 
 
-def combine_sources(lines: DataFrame, records: DataFrame, subtotals: DataFrame) -> DataFrame:
+def combine_sources(accepted: DataFrame, records: DataFrame, subtotals: DataFrame) -> DataFrame:
     """Add up each region over raw lines, typed records and subtotals, and count its sources."""
     pairs = (
-        region_pairs(accepted_lines(lines))
+        region_pairs(accepted)
         .unionByName(region_pairs(valid_records(records)))
         .unionByName(valid_subtotals(subtotals).groupBy("region").agg(*merged_pair()))
     )
@@ -149,8 +145,6 @@ def combine_sources(lines: DataFrame, records: DataFrame, subtotals: DataFrame)
 
 def combined_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for the whole chain from the feed, the store records and the subtotals."""
-    return combine_sources(
-        read_table(spark, data_dir, "feed_lines"),
-        read_table(spark, data_dir, "store_records"),
-        read_table(spark, data_dir, "region_subtotals"),
-    )
+    records = read_table(spark, data_dir, "store_records")
+    subtotals = read_table(spark, data_dir, "region_subtotals")
+    return combine_sources(read_accepted(spark, data_dir), records, subtotals)

@@ -16,8 +16,7 @@ from feedmetrics.operators.aggregation import count_records
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import number_rows
 from feedmetrics.operators.routing import FIXED_ROUTING
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table, small_table, write_table
+from feedmetrics.sources.tables import read_accepted, small_table, write_table
 from feedmetrics.sources.workspace import checkpoint, new_folder
 
 
@@ -73,6 +72,6 @@ def balanced_route_plan(
     outputs: int = FIXED_ROUTING.outputs,
 ) -> DataFrame:
     """Write a route table for the report job that keeps unknown regions off the busiest output."""
-    regions = count_records(accepted_lines(read_table(spark, data_dir, "feed_lines")), "region")
+    regions = count_records(read_accepted(spark, data_dir), "region")
     plan = write_table(plan_routes(regions, outputs), output or new_folder(spark, "routes"))
     return plan.withColumnRenamed("route", "planned_route")

@@ -7,43 +7,43 @@ from feedmetrics.functions.numbers import part_size, whole_quotient
 from feedmetrics.operators.aggregation import record_pair, sums
 from feedmetrics.operators.ordering import number_rows
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.tables import read_accepted, write_table
 from feedmetrics.sources.workspace import new_folder
 
 
-def _routed_records(lines: DataFrame, routing: Routing) -> DataFrame:
-    records = accepted_lines(lines).select("line_id", "region", "store_id", "visitors")
+def _routed_records(accepted: DataFrame, routing: Routing) -> DataFrame:
+    records = accepted.select("line_id", "region", "store_id", "visitors")
     return routing.assign(records).drop("is_known_region")
 
 
-def deliver_by_route(lines: DataFrame, output: str, routing: Routing = FIXED_ROUTING) -> DataFrame:
+def deliver_by_route(
+    accepted: DataFrame, output: str, routing: Routing = FIXED_ROUTING
+) -> DataFrame:
     """Replace `output` with a folder of ordered files per route, and read the records back.
 
     A route's files, in the order of their names, hold its records by region, store and line id.
     They are written by as many tasks as the data needs, not by one per route.
     """
     order = ["region", "store_id", "line_id"]
-    stored = number_rows(_routed_records(lines, routing), order, ["route"], output).rows
+    stored = number_rows(_routed_records(accepted, routing), order, ["route"], output).rows
     sort_position = F.col("position").alias("sort_position")
     return stored.select("line_id", "route", sort_position, "region", "store_id", "visitors")
 
 
 def route_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver every accepted record to its route's output, sorted by region and store."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return deliver_by_route(lines, output or new_folder(spark, "routes"))
+    return deliver_by_route(read_accepted(spark, data_dir), output or new_folder(spark, "routes"))
 
 
 def write_shards(
-    lines: DataFrame, output: str, shards: int, routing: Routing = FIXED_ROUTING
+    accepted: DataFrame, output: str, shards: int, routing: Routing = FIXED_ROUTING
 ) -> DataFrame:
     """Replace `output` with a folder per route and shard, and read the records back.
 
     Each route is cut, by store and line id, into shards that hold 1/`shards` of all records. A
     store that floods the feed spans several shards.
     """
-    records = _routed_records(lines, routing)
+    records = _routed_records(accepted, routing)
     numbered, record_count = number_rows(records, ["store_id", "line_id"], ["route"])
     shard_no = whole_quotient(F.col("position") - 1, part_size(record_count, shards))
     sharded = numbered.withColumn("shard_no", shard_no.cast("int")).drop("position")
@@ -65,5 +65,5 @@ def balanced_route_shards(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 32
 ) -> DataFrame:
     """Spread the routes over shards of equal size, so that no consumer gets a far larger load."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return describe_shards(write_shards(lines, output or new_folder(spark, "shards"), shards))
+    output = output or new_folder(spark, "shards")
+    return describe_shards(write_shards(read_accepted(spark, data_dir), output, shards))

@@ -9,16 +9,16 @@ from feedmetrics.functions.text import byte_hash
 from feedmetrics.operators.aggregation import count_records, sums
 from feedmetrics.operators.routing import FIXED_ROUTING
 from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted, read_table
 from feedmetrics.sources.workspace import checkpoint
 
 OUTPUT_COUNTS = (1, 2, 3, 4, 8)
 
 
-def count_by_route(lines: DataFrame) -> DataFrame:
+def count_by_route(accepted: DataFrame) -> DataFrame:
     """The `region_count` and `record_count` of each fixed route, zeros for an idle one."""
-    regions = FIXED_ROUTING.assign(count_records(accepted_lines(lines), "region"))
-    every_route = lines.sparkSession.range(0, FIXED_ROUTING.outputs, numPartitions=1).select(
+    regions = FIXED_ROUTING.assign(count_records(accepted, "region"))
+    every_route = accepted.sparkSession.range(0, FIXED_ROUTING.outputs, numPartitions=1).select(
         F.col("id").cast("int").alias("route"), F.lit(0).alias("record_count")
     )
     return (
@@ -28,10 +28,10 @@ def count_by_route(lines: DataFrame) -> DataFrame:
     )
 
 
-def fold_routes(lines: DataFrame, output_counts: Sequence[int] = OUTPUT_COUNTS) -> DataFrame:
+def fold_routes(accepted: DataFrame, output_counts: Sequence[int] = OUTPUT_COUNTS) -> DataFrame:
     """For each number of outputs, the regions, records and share of records of every output."""
     folded = (
-        count_by_route(lines)
+        count_by_route(accepted)
         .withColumn("output_count", F.explode(F.lit([*output_counts])))
         .withColumn("output_no", F.explode(F.sequence(F.lit(0), F.col("output_count") - 1)))
     )
@@ -48,12 +48,12 @@ def fold_routes(lines: DataFrame, output_counts: Sequence[int] = OUTPUT_COUNTS)
 
 def route_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the routes fold together and load each output with 1, 2, 3, 4 and 8 outputs."""
-    return fold_routes(read_table(spark, data_dir, "feed_lines"))
+    return fold_routes(read_accepted(spark, data_dir))
 
 
 def estimate_route_loads(lines: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Each route's records, scaled up from a random sample. Only sampled lines are parsed."""
-    return count_by_route(lines.sample(1 / one_in, seed)).select(
+    return count_by_route(accepted_lines(lines.sample(1 / one_in, seed))).select(
         "route",
         F.col("record_count").alias("sampled_records"),
         (F.col("record_count") * one_in).alias("approx_records"),
@@ -65,10 +65,10 @@ def sampled_route_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_route_loads(read_table(spark, data_dir, "feed_lines"))
 
 
-def compare_hash_routing(lines: DataFrame) -> DataFrame:
+def compare_hash_routing(accepted: DataFrame) -> DataFrame:
     """Each region's route under default hashing beside its fixed one, and what shares the first."""
     regions = checkpoint(
-        FIXED_ROUTING.assign(count_records(accepted_lines(lines), "region"))
+        FIXED_ROUTING.assign(count_records(accepted, "region"))
         .withColumn("hash_value", byte_hash(F.col("region")))
         .withColumn("hash_route", (F.col("hash_value") % FIXED_ROUTING.outputs).cast("int"))
     )
@@ -88,12 +88,12 @@ def compare_hash_routing(lines: DataFrame) -> DataFrame:
 
 def hash_route_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions would share an output, and under what load, if they were routed by hash."""
-    return compare_hash_routing(read_table(spark, data_dir, "feed_lines"))
+    return compare_hash_routing(read_accepted(spark, data_dir))
 
 
-def measure_skew(lines: DataFrame) -> DataFrame:
+def measure_skew(accepted: DataFrame) -> DataFrame:
     """Each region's share of the records, its ratio to the mean region, and its busiest store."""
-    stores = count_records(accepted_lines(lines), "region", "store_id")
+    stores = count_records(accepted, "region", "store_id")
     busiest_first = F.struct(-F.col("record_count"), "store_id")
     regions = checkpoint(
         stores.groupBy("region").agg(
@@ -115,4 +115,4 @@ def measure_skew(lines: DataFrame) -> DataFrame:
 
 def region_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed records per region, to spot skew and the store that adds most to it."""
-    return measure_skew(read_table(spark, data_dir, "feed_lines"))
+    return measure_skew(read_accepted(spark, data_dir))

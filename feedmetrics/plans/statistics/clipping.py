@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import Lookup
 from feedmetrics.operators.percentiles import count_values
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted
 from feedmetrics.sources.workspace import checkpoint
 
 SIGMAS = 4
@@ -20,7 +19,7 @@ SIGMAS = 4
 _SLACK = 1 + 1e-13
 
 
-def clip_averages(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
+def clip_averages(accepted: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Per region, drop all visitors over `sigmas` deviations from the mean, until there are none.
 
     The column `rounds` counts the passes that dropped something in the region.
@@ -44,7 +43,7 @@ def clip_averages(records: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
         *moments,
     ]
 
-    histogram = checkpoint(count_values(records, ["region"], "visitors"))
+    histogram = checkpoint(count_values(accepted, ["region"], "visitors"))
     summary = Lookup(histogram.groupBy("region").agg(*first_pass), ["region"])
     while not summary.table.where(unsettled).isEmpty():
         kept = summary.attach_to(histogram).where(stays)
@@ -79,4 +78,4 @@ def _moments() -> list[Column]:
 
 def clipped_region_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's average visitors once extreme counts have been removed."""
-    return clip_averages(accepted_lines(read_table(spark, data_dir, "feed_lines")))
+    return clip_averages(read_accepted(spark, data_dir))

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import rollup_grain, sums
-from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.session import overridden
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted
 from feedmetrics.sources.workspace import checkpoint
 
 PERCENTS = (50, 90, 99)
@@ -38,12 +37,12 @@ def _sketch_lanes(records: DataFrame, keys: Sequence[str], sketch: Column) -> Da
         return checkpoint(lanes.agg(sketch.alias("sketch"), F.count("*").alias("record_count")))
 
 
-def estimate_distinct_stores(lines: DataFrame) -> DataFrame:
+def estimate_distinct_stores(accepted: DataFrame) -> DataFrame:
     """Records and estimated stores at the grains MONTH, REGION and ALL (HyperLogLog).
 
     Undated lines count in the last two.
     """
-    records = accepted_lines(lines).select(
+    records = accepted.select(
         "region", F.trunc("feed_date", "month").alias("month_start"), "store_id"
     )
     keys = ["region", "month_start"]
@@ -60,12 +59,12 @@ def estimate_distinct_stores(lines: DataFrame) -> DataFrame:
 
 def approx_distinct_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different stores each region has, per month and overall."""
-    return estimate_distinct_stores(read_table(spark, data_dir, "feed_lines"))
+    return estimate_distinct_stores(read_accepted(spark, data_dir))
 
 
-def estimate_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+def estimate_quantiles(accepted: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per region and percentage, a visitors value that occurs at about that rank (KLL)."""
-    records = accepted_lines(lines).select("region", "visitors")
+    records = accepted.select("region", "visitors")
     sketch = F.kll_sketch_agg_bigint("visitors", _QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(
         F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
@@ -83,14 +82,14 @@ def estimate_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS) ->
 
 def approx_visitor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of visitors per region, from the raw feed."""
-    return estimate_quantiles(read_table(spark, data_dir, "feed_lines"))
+    return estimate_quantiles(read_accepted(spark, data_dir))
 
 
-def find_hot_stores(lines: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+def find_hot_stores(accepted: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The stores whose estimated records reach `share` of all records (frequent items)."""
     sizes = F.lit(_REPORTED_STORES), F.lit(_TRACKED_STORES)
     busiest = F.call_function("approx_top_k", F.col("store_id"), *sizes)
-    lanes = _sketch_lanes(accepted_lines(lines).select("store_id"), [], busiest)
+    lanes = _sketch_lanes(accepted.select("store_id"), [], busiest)
     return (
         lanes.select(F.inline("sketch").alias("store_id", "approx_records"))
         .groupBy("store_id")
@@ -102,4 +101,4 @@ def find_hot_stores(lines: DataFrame, share: float = HOT_SHARE) -> DataFrame:
 
 def approx_hot_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that flood the feed and would defeat spreading the load by store."""
-    return find_hot_stores(read_table(spark, data_dir, "feed_lines"))
+    return find_hot_stores(read_accepted(spark, data_dir))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import record_pair, top_per_key
-from feedmetrics.operators.validation import accepted_lines, valid_records
-from feedmetrics.sources.tables import read_table
+from feedmetrics.operators.validation import valid_records
+from feedmetrics.sources.tables import read_accepted, read_table
 
 
-def rank_stores(lines: DataFrame, places: int) -> DataFrame:
+def rank_stores(accepted: DataFrame, places: int) -> DataFrame:
     """Each region's first `places` stores by total visitors; ties go to the smaller store id."""
-    stores = accepted_lines(lines).groupBy("region", "store_id").agg(*record_pair("record_count"))
+    stores = accepted.groupBy("region", "store_id").agg(*record_pair("record_count"))
     order = [F.desc("total_visitors"), "store_id"]
     return top_per_key(stores, ["region"], order, places, "store_rank").select(
         "region", "store_rank", "store_id", "total_visitors", "record_count"
@@ -19,7 +19,7 @@ def rank_stores(lines: DataFrame, places: int) -> DataFrame:
 
 def top_stores(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The ten stores with the most visitors in each region."""
-    return rank_stores(read_table(spark, data_dir, "feed_lines"), places)
+    return rank_stores(read_accepted(spark, data_dir), places)
 
 
 def compare_cohorts(records: DataFrame) -> DataFrame:

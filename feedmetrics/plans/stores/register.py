@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import count_records, latest_per_key
 from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.validation import accepted_lines, valid_records
-from feedmetrics.sources.tables import SCHEMAS, read_table
+from feedmetrics.operators.validation import valid_records
+from feedmetrics.sources.tables import read_accepted, SCHEMAS, read_table
 from feedmetrics.sources.versioned import VersionedTable
 from feedmetrics.sources.workspace import checkpoint, new_folder
 
 
-def find_mismatches(lines: DataFrame, register: DataFrame) -> DataFrame:
+def find_mismatches(accepted: DataFrame, register: DataFrame) -> DataFrame:
     """Stores that are UNLISTED or SILENT, or are listed with NO_REGION or an OTHER_REGION.
 
     It takes two joins, because one full outer join could not split a store with very many regions.
     """
-    reported = checkpoint(count_records(accepted_lines(lines), "store_id", "region"))
+    reported = checkpoint(count_records(accepted, "store_id", "region"))
     listed = register.select(
         "store_id", F.col("region").alias("register_region"), F.lit(True).alias("is_listed")
     )
@@ -38,9 +38,8 @@ def find_mismatches(lines: DataFrame, register: DataFrame) -> DataFrame:
 
 def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the feed and the store register disagree about a store or its region."""
-    return find_mismatches(
-        read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "store_register")
-    )
+    register = read_table(spark, data_dir, "store_register")
+    return find_mismatches(read_accepted(spark, data_dir), register)
 
 
 def register_table(spark: SparkSession, path: str) -> VersionedTable:

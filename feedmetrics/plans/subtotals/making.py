@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import record_pair
 from feedmetrics.operators.lookup import attach
-from feedmetrics.operators.validation import accepted_lines
-from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.tables import read_accepted, write_table
 from feedmetrics.sources.workspace import checkpoint, new_folder
 
 # How a pair is shown for inspection.
 PAIR_FORMAT = "{totalVisitors=%d, storeCount=%d}"
 
 
-def subtotal_files(lines: DataFrame) -> DataFrame:
+def subtotal_files(accepted: DataFrame) -> DataFrame:
     """One pair per file and region, also as text."""
-    pairs = accepted_lines(lines).groupBy("file_id", "region").agg(*record_pair())
+    pairs = accepted.groupBy("file_id", "region").agg(*record_pair())
     return pairs.withColumn(
         "pair_text", F.format_string(PAIR_FORMAT, "total_visitors", "store_count")
     )
@@ -23,14 +22,14 @@ def subtotal_files(lines: DataFrame) -> DataFrame:
 
 def file_subtotals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each file's pairs per region, so that later runs need not read its lines again."""
-    pairs = subtotal_files(read_table(spark, data_dir, "feed_lines"))
+    pairs = subtotal_files(read_accepted(spark, data_dir))
     return write_table(pairs, output or new_folder(spark, "pairs"))
 
 
-def subtotal_stores(lines: DataFrame) -> DataFrame:
+def subtotal_stores(accepted: DataFrame) -> DataFrame:
     """One pair per region and store, beside the region's pair and the store's share of it."""
     stores = checkpoint(
-        accepted_lines(lines).groupBy("region", "store_id").agg(*record_pair("record_count"))
+        accepted.groupBy("region", "store_id").agg(*record_pair("record_count"))
     )
     regions = stores.groupBy("region").agg(
         F.sum("total_visitors").alias("region_visitors"),
@@ -43,4 +42,4 @@ def subtotal_stores(lines: DataFrame) -> DataFrame:
 
 def store_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region broken down by store, with the stores rolled up to the region again."""
-    return subtotal_stores(read_table(spark, data_dir, "feed_lines"))
+    return subtotal_stores(read_accepted(spark, data_dir))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedmetrics.operators.validation import accepted_lines
+
 SCHEMAS = {
     "feed_lines": """
         line_id bigint, file_id bigint, line_no bigint, sender string, feed_date date,
@@ -36,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the table `feed_lines` that pass validation, with their parsed fields."""
+    return accepted_lines(read_table(spark, data_dir, "feed_lines"))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return a reader of the new files."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(

@@ -8,10 +8,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmetrics.session import overridden
 from feedmetrics.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
@@ -46,7 +51,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Cache rows for the actions in the block. Their lineage stays, to rebuild lost partitions."""
-    rows.persist()
+    with overridden(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield
     finally:

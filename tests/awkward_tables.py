@@ -95,14 +95,15 @@ def _feed_lines(random: Random) -> list[tuple]:
         places = sorted(random.sample(range(1, 300_000), len(lines)))
         day = random.choice(DAYS)
         for place, line in zip(places, lines):
-            rows.append((next(line_ids), file_id, place, sender, _maybe(random, [day]), arrival, line))
+            feed_date = _maybe(random, [day])
+            rows.append((next(line_ids), file_id, place, sender, feed_date, arrival, line))
     return random.sample(rows, len(rows))
 
 
 def _line_fixes(random: Random, line_ids: list[int]) -> list[tuple]:
-    targets = [*line_ids[:200], 1, 2, 3]
+    targets, moments = [*line_ids[:200], 1, 2, 3], MOMENTS[:3]
     return [
-        (fix_id, random.choice(targets), random.choice(MOMENTS[:3]), _maybe(random, [_line(random)]))
+        (fix_id, random.choice(targets), random.choice(moments), _maybe(random, [_line(random)]))
         for fix_id in range(-5, 400)
     ]
 

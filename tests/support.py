@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmetrics.catalog import Query, expected_sql
+from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.session import build_session
 from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import SCHEMAS, small_table, table_path
@@ -64,6 +65,10 @@ def feed(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     return table(spark, "feed_lines", rows)
 
 
+def accepted(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
+    return accepted_lines(feed(spark, lines))
+
+
 def line(store: str = "S1", region: str = "North", visitors: object = 5) -> str:
     return f"{store},{region},{visitors},25,2020-01-15"
 

@@ -17,7 +17,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.fixture
 def small_data_dir(tmp_path):
     regions = ["North", "North", "North", "Central", "Central", "East"]
-    rows = [(no, 1, no, "relay", DAY, ARRIVAL, line(region=name)) for no, name in enumerate(regions)]
+    lines = [line(region=region) for region in regions]
+    rows = [(no, 1, no, "relay", DAY, ARRIVAL, text) for no, text in enumerate(lines)]
     return write_tables(tmp_path / "tables", {"feed_lines": rows})
 
 

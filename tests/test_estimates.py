@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 from math import sqrt
 from random import Random
 
@@ -66,7 +67,7 @@ def test_quantiles_occur_within_a_thousandth_of_their_rank(spark, tables, record
         ascending[region].append(visitors)
 
     rows = sorted(sketches.approx_visitor_quantiles(spark, tables).collect())
-    assert [row[:2] for row in rows] == [(r, pct) for r in sorted(ascending) for pct in (50, 90, 99)]
+    assert [row[:2] for row in rows] == list(product(sorted(ascending), (50, 90, 99)))
     assert rows == sorted(rows, key=lambda row: (row.region, row.approx_visitors))
     for region, percent, count, estimate in rows:
         values, slack = ascending[region], count / 1000 + 1

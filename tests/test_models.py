@@ -57,11 +57,8 @@ def test_the_forecast_learns_nothing_from_held_out_days(spark, held_out_visitors
     training = [("S1", 0, 10), ("S1", 1, 30), ("S1", 8, 30), ("S1", 2, -1), (None, 0, 1)]
     held_out = [(store, day, held_out_visitors) for store in ("S1", "new") for day in (9, 21, 22)]
     forecasts = backtest(visit_records(spark, training + held_out))
-    assert sorted_rows(forecasts.select("record_id", "baseline_visitors", "predicted_visitors")) == [
-        (5, 30, 30.0),
-        (6, 30, 10.0),
-        (7, 30, 30.0),
-    ]
+    figures = forecasts.select("record_id", "baseline_visitors", "predicted_visitors")
+    assert sorted_rows(figures) == [(5, 30, 30.0), (6, 30, 10.0), (7, 30, 30.0)]
 
 
 def test_segments_explain_three_quarters_of_the_spread(spark, data_dir):
@@ -145,7 +142,8 @@ def test_clipping_agrees_with_exact_arithmetic(spark):
 def test_deals_place_regions_as_the_greedy_rule_does_one_by_one(outputs):
     random = Random(outputs)
     for _ in range(200):
-        sizes = {random.randint(1, 40): random.choice([1, 2, 30]) for _ in range(random.randint(0, 6))}
+        size_count = random.randint(0, 6)
+        sizes = {random.randint(1, 40): random.choice([1, 2, 30]) for _ in range(size_count)}
         loads, routes = [0] * outputs, []
         for size in sorted(sizes, reverse=True):
             for _ in range(sizes[size]):

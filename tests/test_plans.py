@@ -16,7 +16,7 @@ from feedmetrics.plans.routes.loads import route_loads, sampled_route_loads
 from feedmetrics.plans.statistics.trend import region_daily_trend
 from feedmetrics.plans.stores.comparisons import top_stores
 from feedmetrics.session import overridden
-from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.tables import read_accepted, read_table
 from tests.support import physical_plan
 
 
@@ -28,7 +28,7 @@ def full_static_plans(spark):
 
 
 def metrics(spark, data_dir):
-    return measure_regions(read_table(spark, data_dir, "feed_lines"))
+    return measure_regions(read_accepted(spark, data_dir))
 
 
 def before_first_shuffle(rows):

@@ -66,20 +66,25 @@ def test_a_folder_of_dirty_files_is_audited(spark, tmp_path, caplog):
     source.mkdir()
     # The corrupted lines are made up for the test.
     (source / "a.txt").write_text(f"{HEADER}\r\n{line()}\r\n\r\n short \r\nshort\r\n", "utf-8-sig")
-    (source / "b.txt").write_bytes(b"S2,Central,9,1,d\nS3,East,-1,1,d\nS4,\xff,1,1,d\nS5,\xfe,2,1,d")
+    not_utf8 = b"S2,Central,9,1,d\nS3,East,-1,1,\xff\nS4,\xff,1,1,d\nS5,\xfe,2,1,d"
+    (source / "b.txt").write_bytes(not_utf8)
 
     summary = run_report_job(spark, str(source), str(output))
 
-    assert summary.counters == Counters(9, 4, 3, 2, 3, 3, 4) == job.read_counters(spark, str(output))
+    assert summary.counters == Counters(9, 4, 3, 2, 3, 3, 4)
+    assert summary.counters == job.read_counters(spark, str(output))
+    assert summary.reject_reasons == {"FIELDS": 2, "VISITORS_NEGATIVE": 1}
     assert regions_by_file(output) == {
         "part-r-00000": ["Central", "North", "\N{REPLACEMENT CHARACTER}"],
         **{f"part-r-0000{route}": [] for route in (1, 2, 3)},
     }
-    rejects = spark.read.parquet(f"{output}/{job.REJECTS_TABLE}").collect()
-    assert {(row.line, row.reject_reason, row.source_file[-5:], row.line_count) for row in rejects} == {
+    rejects = spark.read.parquet(f"{output}/{job.REJECTS_TABLE}").selectExpr(
+        "validate_utf8(line)", "reject_reason", "right(source_file, 5)", "line_count"
+    )
+    assert sorted_rows(rejects) == [
+        ("S3,East,-1,1,\N{REPLACEMENT CHARACTER}", "VISITORS_NEGATIVE", "b.txt", 1),
         ("short", "FIELDS", "a.txt", 2),
-        ("S3,East,-1,1,d", "VISITORS_NEGATIVE", "b.txt", 1),
-    }
+    ]
     assert spark.read.parquet(f"{output}/{job.UNKNOWN_REGIONS_TABLE}").count() == 2
     assert "'Central'" in caplog.text
 
@@ -121,7 +126,8 @@ def test_a_short_report_fails_the_run_and_leaves_no_counters(spark, tmp_path, mo
 def test_routes_fold_onto_the_outputs_in_use(spark, tmp_path, routing, expected):
     pairs = [(region, 1, 1) for region in ("north", "West", "South", "North", "East")]
     write_report(small_table(spark, pairs, PAIRS), str(tmp_path), routing, keep_empty=False)
-    assert regions_by_file(tmp_path) == {f"part-r-0000{no}": names for no, names in expected.items()}
+    by_name = {f"part-r-0000{no}": regions for no, regions in expected.items()}
+    assert regions_by_file(tmp_path) == by_name
 
 
 def test_a_report_reads_back_exactly_with_averages_rounded_half_up(spark, tmp_path):

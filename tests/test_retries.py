@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.plans.feeds.sizing import split_feed
 from feedmetrics.plans.ingest.loading import load_feed, load_store_table
 from feedmetrics.plans.report.job import Counters, job_counters, report_on_lines
@@ -45,7 +46,7 @@ def test_no_record_is_written_twice(flaky_lines, awkward_dir, tmp_path):
 
 
 def test_positions_have_no_gaps(flaky_lines, awkward_dir, tmp_path):
-    records = deliver_by_route(flaky_lines, f"{tmp_path}/routes")
+    records = deliver_by_route(accepted_lines(flaky_lines), f"{tmp_path}/routes")
     assert_same_rows(records, expected_rows(route_records, awkward_dir))
 
 

@@ -79,7 +79,10 @@ def test_random_lines_agree_with_a_plain_reading(spark):
     def field():
         return "".join(random.choices(pieces, k=random.randint(0, 3)))
 
-    lines = [",".join(field() for _ in range(random.choice([1, 4, 5, 5, 6]))) for _ in range(20_000)]
+    def random_line():
+        return ",".join(field() for _ in range(random.choice([1, 4, 5, 5, 6])))
+
+    lines = [random_line() for _ in range(20_000)]
     assert readings(spark, lines) == [read_plainly(text) for text in lines]
 
 
