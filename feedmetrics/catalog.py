@@ -11,6 +11,7 @@ from feedmetrics.plans.archive.combining import consolidate_reports, report_chan
 from feedmetrics.plans.feeds.enlarging import load_test_job
 from feedmetrics.plans.feeds.imitating import synthetic_feed_job
 from feedmetrics.plans.feeds.sizing import feed_profile, split_feed_files
+from feedmetrics.plans.ingest.backlog import quarantine_backlog
 from feedmetrics.plans.ingest.fixes import replay_line_fixes
 from feedmetrics.plans.ingest.incremental import incremental_daily_metrics
 from feedmetrics.plans.ingest.loading import (
@@ -38,6 +39,7 @@ from feedmetrics.plans.report.metrics import (
 )
 from feedmetrics.plans.routes.balancing import balanced_route_plan
 from feedmetrics.plans.routes.delivery import balanced_route_shards, route_records
+from feedmetrics.plans.routes.extending import extended_route_table
 from feedmetrics.plans.routes.loads import (
     hash_route_collisions,
     region_skew_report,
@@ -81,6 +83,7 @@ QUERIES: dict[str, Query] = {
         split_feed_files,
         replay_line_fixes,
         suggested_line_fixes,
+        quarantine_backlog,
         incremental_daily_metrics,
         classify_lines,
         quarantine_rejects,
@@ -95,6 +98,7 @@ QUERIES: dict[str, Query] = {
         unknown_regions,
         region_spelling_suggestions,
         balanced_route_plan,
+        extended_route_table,
         route_records,
         balanced_route_shards,
         route_loads,

@@ -40,13 +40,18 @@ def load_ledger(ledger: VersionedTable, lines: DataFrame) -> None:
     ledger.initialize(_ledger_rows(lines.withColumns(unfixed)))
 
 
+def latest_fixes(fixes: DataFrame) -> DataFrame:
+    """The fix that counts for each line: its latest, and of those the one with the largest id."""
+    return latest_per_key(fixes, ["line_id"], _FIX_ORDER)
+
+
 def apply_fixes(ledger: VersionedTable, fixes: DataFrame) -> None:
     """Replace each line by its latest fix and validate it again; a null fix withdraws the line.
 
     A row remembers its fix and yields only to a later one, so fixes can be applied in any order
     and any number of times. Fixes to lines that the ledger lacks do nothing.
     """
-    latest = broadcast_if_small(latest_per_key(fixes, ["line_id"], _FIX_ORDER))
+    latest = broadcast_if_small(latest_fixes(fixes))
     applied = ledger.read().select("line_id", "received_at", F.struct(*_FIX_ORDER).alias("applied"))
     # The nulls of a line that has no fix yet sort before every fix.
     newer = applied.join(latest, "line_id").where(F.struct(*_FIX_ORDER) > F.col("applied"))

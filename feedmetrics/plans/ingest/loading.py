@@ -20,6 +20,7 @@ from feedmetrics.operators.validation import (
     rejected_text,
     text_field,
 )
+from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import read_accepted, read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
@@ -104,7 +105,10 @@ def write_by_region(accepted: DataFrame, output: str) -> None:
 def read_region(spark: SparkSession, path: str, region: str) -> DataFrame:
     """One region's records from a table of `write_by_region`. Only its folder is read."""
     group = region if region in KNOWN_ROUTES else _OTHER_REGIONS
-    stored = spark.read.schema(_BY_REGION_SCHEMA).parquet(path)
+    folder = f"{path}/region_group={group}"
+    # Naming the folder also saves listing the others. A region without records has none.
+    source = folder if StoragePath(spark, folder).exists() else path
+    stored = spark.read.schema(_BY_REGION_SCHEMA).option("basePath", path).parquet(source)
     wanted = (F.col("region_group") == group) & (F.col("region") == region)
     return stored.where(wanted).drop("region", "region_group")
 
