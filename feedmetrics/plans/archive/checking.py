@@ -25,7 +25,11 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_faults(report_lines: DataFrame, routing: Routing = FIXED_ROUTING) -> DataFrame:
-    """One row per line and fault: UNREADABLE, WRONG_AVERAGE, WRONG_FILE or REPEATED_REGION."""
+    """One row per line and fault: UNREADABLE, WRONG_AVERAGE, WRONG_FILE or REPEATED_REGION.
+
+    A sound line has the average of its own figures, stands in its region's file and is the first of
+    that region in its run. An unreadable line has no further faults.
+    """
     lines = parse_report_lines(
         report_lines.select("report_line_id", "run_id", "file_index", "line")
     )

@@ -24,7 +24,11 @@ def _first_readable_lines(report_lines: DataFrame, scope: str) -> DataFrame:
 
 
 def consolidate(report_lines: DataFrame, output: str) -> DataFrame:
-    """Replace `output` with one report that adds up every site's latest run; return its metrics."""
+    """Replace `output` with one report that adds up every site's latest run; return its metrics.
+
+    Unreadable lines are left out, and a region that a run repeats counts by its first line.
+    Averages are taken afresh from the sums; the printed ones play no part.
+    """
     runs = report_lines.groupBy("site_id", "run_id").agg(F.max("finished_at").alias("finished_at"))
     latest_runs = latest_per_key(runs, ["site_id"], ["finished_at", "run_id"]).drop("finished_at")
     lines = report_lines.select("report_line_id", "site_id", "run_id", "line")
@@ -44,7 +48,11 @@ def consolidate_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def compare_runs(report_lines: DataFrame) -> DataFrame:
-    """Each run's figures per region, and their change since the site last reported the region."""
+    """Each run's figures per region, and their change since the site last reported the region.
+
+    Runs follow each other by their end, then by id; those that lack the region are passed over. The
+    changes are null the first time.
+    """
     figures = ["run_id", "region", "site_id", "total_visitors", "store_count"]
     runs = with_previous(
         _first_readable_lines(report_lines, "run_id").select(*figures, "finished_at"),

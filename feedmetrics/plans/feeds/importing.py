@@ -13,10 +13,9 @@ from feedmetrics.operators.ordering import with_running_total
 from feedmetrics.sources.storage import StoragePath, require_apart
 from feedmetrics.sources.tables import table_path, write_table
 from feedmetrics.sources.text import feed_columns, place_in_file
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.workspace import staging_folder
 
 _SPLIT = ["source_file", "split_start"]
-_FILE_GROUPS = 2**16
 
 
 def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFra
 
     The lines are never sorted. Each is stored with its place in the split that it was read in, and
     the sizes of the splits turn those places into line numbers and ids. A file's id is the id of
-    its first line. Ids are given out anew by every import.
+    its first line. Ids follow arrival, then path, and are given out anew by every import.
     """
     output = table_path(data_dir, "feed_lines")
     require_apart(spark, input_path, output)
@@ -36,10 +35,14 @@ def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFra
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         place_in_file().alias("place"),
     )
-    lines = write_table(text.select("*", "place.*").drop("place"), new_folder(spark, "lines"))
+    with staging_folder(spark, "lines") as staging:
+        lines = write_table(text.select("*", "place.*").drop("place"), staging)
+        return write_table(_with_origins(lines), output)
 
+
+def _with_origins(lines: DataFrame) -> DataFrame:
     line_id = F.col("row_id") + F.col("id_offset")
-    rows = attach(lines, _describe_splits(lines), _SPLIT).select(
+    return attach(lines, _describe_splits(lines), _SPLIT).select(
         line_id.alias("line_id"),
         "file_id",
         (line_id - F.col("file_id") + 1).alias("line_no"),
@@ -48,19 +51,16 @@ def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFra
         F.col("modified_at").alias("received_at"),
         F.make_valid_utf8("line").alias("line"),
     )
-    return write_table(rows, output)
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: what turns its row ids into line ids, and its file's id, sender and date."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("line_count"),
-        F.min("row_id").alias("first_row_id"),
-        F.pmod(F.xxhash64("source_file"), _FILE_GROUPS).alias("file_group"),
-    )
-    counted = with_running_total(
-        splits, [], ["file_group", *_SPLIT], F.col("line_count"), band=F.col("file_group")
+    order = ["modified_at", *_SPLIT]
+    splits = lines.groupBy(*order).agg(
+        F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id")
     )
+    day = F.unix_date(F.col("modified_at").cast("date"))
+    counted = with_running_total(splits, [], order, F.col("line_count"), band=day)
     first_line_id = F.col("running_total") - F.col("line_count") + 1
     date_in_name = F.regexp_extract(_path_part(-1), r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
     return counted.select(

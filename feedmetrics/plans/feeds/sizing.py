@@ -8,7 +8,7 @@ from feedmetrics.operators.ordering import number_rows
 from feedmetrics.sources.numbered_files import describe_numbered_files, write_numbered_files
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.text import MAX_LINES_PER_FILE, line_bytes
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.workspace import new_folder, staging_folder
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -45,18 +45,22 @@ def split_feed(
     is the file `part-0000k-...`. There may be millions, so they keep the names that Spark gives.
     """
     order = ["file_id", "line_no", "line_id"]
-    numbered, line_count = number_rows(lines.select(*order, "line"), order)
-    length = min(max_lines, part_size(line_count, pieces))
-    placed = numbered.withColumn("file_index", whole_quotient(F.col("position") - 1, length))
-    file_count = part_size(line_count, length)
-    write_numbered_files(placed, output, file_count, ["position"])
+    with staging_folder(lines.sparkSession, "sorted") as staging:
+        numbered, line_count = number_rows(lines.select(*order, "line"), order, path=staging)
+        length = min(max_lines, part_size(line_count, pieces))
+        placed = numbered.withColumn("file_index", whole_quotient(F.col("position") - 1, length))
+        write_numbered_files(placed, output, part_size(line_count, length), ["position"])
 
 
 def split_feed_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, pieces: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pieces: int = 8,
+    max_lines: int = MAX_LINES_PER_FILE,
 ) -> DataFrame:
     """Recut the feed into numbered text files of equal length and describe the written files."""
     output = output or new_folder(spark, "pieces")
-    split_feed(read_table(spark, data_dir, "feed_lines"), output, pieces)
+    split_feed(read_table(spark, data_dir, "feed_lines"), output, pieces, max_lines)
     files = describe_numbered_files(spark, output).withColumnRenamed("file_index", "piece_no")
     return files.withColumn("piece_no", F.col("piece_no").cast("bigint"))

@@ -46,7 +46,11 @@ def predict_visitors(model: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def backtest(records: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Forecasts for the records of the last `held_out_days`, learnt from the days before."""
+    """Forecasts for the records of the last `held_out_days`, learnt from the days before.
+
+    A store without earlier days gets none. `baseline_visitors`, the store's overall median, is the
+    guess that the forecast has to beat.
+    """
     last_day = dated_records(records).agg(F.max("business_date")).first()[0]
     held_out = F.col("business_date") > F.date_sub(F.lit(last_day).cast("date"), held_out_days)
     visits = daily_visits(records)

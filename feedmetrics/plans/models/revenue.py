@@ -31,7 +31,10 @@ def fit_rates(records: DataFrame) -> DataFrame:
 
 
 def model_revenue(records: DataFrame) -> DataFrame:
-    """Each region's rate, its mean error, and the revenue of the records that state none."""
+    """Each region's rate, its mean error, and the revenue of the records that state none.
+
+    A negative revenue counts as none, and a record that was delivered twice counts once.
+    """
     columns = ["record_id", "region", "visitors", "daily_revenue"]
     distinct = write_table(
         valid_records(records).select(*columns).distinct().drop("record_id"),

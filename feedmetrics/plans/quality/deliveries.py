@@ -13,7 +13,10 @@ LATE_AFTER_DAYS = 1
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
-    """The counters of each file. It is suspect if it has no record or too many bad lines."""
+    """The counters of each file. It is suspect if it has no record or too many bad lines.
+
+    `skip_rate` is the share of rejected lines among those not ignored, and null if there are none.
+    """
     processed, skipped = F.col("records_processed"), F.col("records_skipped")
     return (
         classify(lines)
@@ -30,7 +33,11 @@ def file_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_deliveries(lines: DataFrame) -> DataFrame:
-    """For each sender and each day that the feed spans: MISSING, LATE or ON_TIME."""
+    """For each sender and each day that the feed spans: MISSING, LATE or ON_TIME.
+
+    A day's first file is due by the end of the next day. Undated files are left out, and what the
+    lines say does not matter.
+    """
     delivered = checkpoint(
         lines.where(F.col("feed_date").isNotNull())
         .groupBy("sender", "feed_date")

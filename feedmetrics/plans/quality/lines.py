@@ -17,7 +17,11 @@ from feedmetrics.sources.tables import read_table
 
 
 def break_down_rejects(lines: DataFrame) -> DataFrame:
-    """Rejected lines per sender and reason; a null sender stands for all senders."""
+    """Rejected lines per sender and reason; a null sender stands for all senders.
+
+    `reject_share` is the reason's share of that sender's rejects, and `example_line_id` the first
+    such line, to look up in the quarantine.
+    """
     by_sender = (
         rejected_lines(lines)
         .groupBy("sender", "reject_reason")
@@ -40,7 +44,11 @@ def reject_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_unchecked_fields(lines: DataFrame) -> DataFrame:
-    """Per sender, the accepted lines with an empty or bad revenue or date, or with extra fields."""
+    """Per sender, the accepted lines with an empty or bad revenue or date, or with extra fields.
+
+    A revenue is bad unless it is an integer of at least 0, and a date unless it is a real one
+    written as YYYY-MM-DD. A line can count in several columns.
+    """
     revenue, opening = F.col("revenue"), F.col("opening")
     good_revenue = F.coalesce(integer_field(REVENUE_FIELD) >= 0, F.lit(False))
     return (

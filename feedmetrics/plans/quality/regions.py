@@ -14,8 +14,7 @@ MAX_EDITS = 2
 def list_unknown_regions(accepted: DataFrame) -> DataFrame:
     """Records, visitors, senders and a first line of each accepted region that is not known."""
     return (
-        accepted
-        .where(~is_known_region())
+        accepted.where(~is_known_region())
         .groupBy("region")
         .agg(
             F.count("*").alias("record_count"),

@@ -32,7 +32,7 @@ from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.storage import StoragePath, require_apart
 from feedmetrics.sources.tables import read_accepted, read_table, small_table, write_table
 from feedmetrics.sources.text import read_feed, write_feed
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.workspace import new_folder, staging_folder
 
 REJECTS_TABLE = "_audit/rejects"
 UNKNOWN_REGIONS_TABLE = "_audit/unknown_regions"
@@ -97,8 +97,27 @@ def report_on_lines(
     The lines are scanned once, and an earlier report stays in place until that scan has succeeded.
     The counters are sums over committed rows, not accumulators, so retries cannot inflate them.
     """
-    spark = lines.sparkSession
-    tally = write_table(_tally(lines, layout), new_folder(spark, "tally"), ["outcome"])
+    with staging_folder(lines.sparkSession, "tally") as staging:
+        tally = write_table(_tally(lines, layout), staging, ["outcome"])
+        return _publish(tally, output, routing)
+
+
+def read_counters(spark: SparkSession, output: str) -> Counters:
+    """The counters that a finished run left in its output folder."""
+    return Counters(**json.loads(StoragePath(spark, f"{output}/{COUNTERS_FILE}").read_text()))
+
+
+def _tally(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+    """One row per accepted region, one per distinct rejected line and one for all ignored lines."""
+    keys = ["outcome", "region", "reject_reason", rejected_text().alias("line")]
+    if "source_file" in lines.columns:
+        keys.append(F.when(has_outcome(REJECTED), F.col("source_file")).alias("source_file"))
+    return classify(lines, layout).groupBy(*keys).agg(*record_pair("line_count"))
+
+
+def _publish(tally: DataFrame, output: str, routing: Routing) -> ReportSummary:
+    """Write the report, then the audit tables, and last the counters once they reconcile."""
+    spark = tally.sparkSession
     pairs = tally.where(has_outcome(ACCEPTED)).select(
         "region", "total_visitors", F.col("line_count").alias("store_count")
     )
@@ -118,19 +137,6 @@ def report_on_lines(
     return ReportSummary(output, counters, files, reject_reasons=line_counts)
 
 
-def read_counters(spark: SparkSession, output: str) -> Counters:
-    """The counters that a finished run left in its output folder."""
-    return Counters(**json.loads(StoragePath(spark, f"{output}/{COUNTERS_FILE}").read_text()))
-
-
-def _tally(lines: DataFrame, layout: FeedLayout) -> DataFrame:
-    """One row per accepted region, one per distinct rejected line and one for all ignored lines."""
-    keys = ["outcome", "region", "reject_reason", rejected_text().alias("line")]
-    if "source_file" in lines.columns:
-        keys.append(F.when(has_outcome(REJECTED), F.col("source_file")).alias("source_file"))
-    return classify(lines, layout).groupBy(*keys).agg(*record_pair("line_count"))
-
-
 def _describe_files(report: DataFrame, routing: Routing) -> list[ReportFile]:
     unknown_records = F.when(F.col("is_known_region"), 0).otherwise(F.col("store_count"))
     files = (
@@ -164,9 +170,9 @@ def _reconcile(processed: int, skipped: int, ignored: int, files: list[ReportFil
 def region_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the feed as text files, run the report job on them and return the report's lines."""
     output = output or new_folder(spark, "report")
-    feed = new_folder(spark, "feed")
-    write_feed(read_table(spark, data_dir, "feed_lines"), feed)
-    run_report_job(spark, feed, output)
+    with staging_folder(spark, "feed") as feed:
+        write_feed(read_table(spark, data_dir, "feed_lines"), feed)
+        run_report_job(spark, feed, output)
     return read_numbered_files(spark, output).withColumnRenamed("line", "report_line")
 
 

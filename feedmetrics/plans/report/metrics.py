@@ -98,7 +98,11 @@ def configured_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_without_repeats(accepted: DataFrame) -> DataFrame:
-    """Region metrics over each store's last line of a day; undated lines are all kept."""
+    """Region metrics over each store's last line of a day; undated lines are all kept.
+
+    The line received last wins, whichever region it names, so a region can be left with dropped
+    records only.
+    """
     undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
     kept = latest_per_key(
         accepted.withColumn("undated_line", undated_line),
@@ -131,7 +135,10 @@ def deduplicated_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def combine_sources(accepted: DataFrame, records: DataFrame, subtotals: DataFrame) -> DataFrame:
-    """Add up each region over raw lines, typed records and subtotals, and count its sources."""
+    """Add up each region over raw lines, typed records and subtotals, and count its sources.
+
+    Repeated lines and records all count, as they do in the report; a retried subtotal counts once.
+    """
     pairs = (
         region_pairs(accepted)
         .unionByName(region_pairs(valid_records(records)))

@@ -52,7 +52,10 @@ def plan_deals(sizes: Iterable[tuple[int, int]], outputs: int) -> tuple[list[Dea
 
 
 def plan_routes(region_counts: DataFrame, outputs: int = FIXED_ROUTING.outputs) -> DataFrame:
-    """For each `region` and its `record_count`, a `route` and that route's `route_records`."""
+    """For each `region` and its `record_count`, a `route` and that route's `route_records`.
+
+    Regions of equal size are placed in byte order, and of equally empty routes the lowest is taken.
+    """
     regions = checkpoint(region_counts)
     deals, loads = plan_deals(regions.groupBy("record_count").count().collect(), outputs)
     ranked = number_rows(regions, [F.desc("record_count"), "region"]).rows

@@ -8,7 +8,7 @@ from feedmetrics.operators.aggregation import record_pair, sums
 from feedmetrics.operators.ordering import number_rows
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.sources.tables import read_accepted, write_table
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.workspace import new_folder, staging_folder
 
 
 def _routed_records(accepted: DataFrame, routing: Routing) -> DataFrame:
@@ -44,10 +44,11 @@ def write_shards(
     store that floods the feed spans several shards.
     """
     records = _routed_records(accepted, routing)
-    numbered, record_count = number_rows(records, ["store_id", "line_id"], ["route"])
-    shard_no = whole_quotient(F.col("position") - 1, part_size(record_count, shards))
-    sharded = numbered.withColumn("shard_no", shard_no.cast("int")).drop("position")
-    return write_table(sharded, output, ["route", "shard_no"])
+    with staging_folder(accepted.sparkSession, "sorted") as staging:
+        numbered, record_count = number_rows(records, ["store_id", "line_id"], ["route"], staging)
+        shard_no = whole_quotient(F.col("position") - 1, part_size(record_count, shards))
+        sharded = numbered.withColumn("shard_no", shard_no.cast("int")).drop("position")
+        return write_table(sharded, output, ["route", "shard_no"])
 
 
 def describe_shards(records: DataFrame) -> DataFrame:

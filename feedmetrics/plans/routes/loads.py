@@ -29,7 +29,10 @@ def count_by_route(accepted: DataFrame) -> DataFrame:
 
 
 def fold_routes(accepted: DataFrame, output_counts: Sequence[int] = OUTPUT_COUNTS) -> DataFrame:
-    """For each number of outputs, the regions, records and share of records of every output."""
+    """For each number of outputs, the regions, records and share of records of every output.
+
+    With n outputs, a route goes to its number modulo n. An output that gets nothing has zeros.
+    """
     folded = (
         count_by_route(accepted)
         .withColumn("output_count", F.explode(F.lit([*output_counts])))
@@ -66,7 +69,11 @@ def sampled_route_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_hash_routing(accepted: DataFrame) -> DataFrame:
-    """Each region's route under default hashing beside its fixed one, and what shares the first."""
+    """Each region's route under default hashing beside its fixed one, and what shares the first.
+
+    `regions_on_route` and `records_on_route` count everything with the same `hash_route`. They show
+    why the routes are fixed: hashing can put two large regions on one output.
+    """
     regions = checkpoint(
         FIXED_ROUTING.assign(count_records(accepted, "region"))
         .withColumn("hash_value", byte_hash(F.col("region")))

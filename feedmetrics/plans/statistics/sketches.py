@@ -15,6 +15,7 @@ from feedmetrics.sources.tables import read_accepted
 from feedmetrics.sources.workspace import checkpoint
 
 PERCENTS = (50, 90, 99)
+# Midway between the 0.5% at which a store must be found and the 0.4% below which it must not.
 HOT_SHARE = 0.0045
 
 _LANES = 256
@@ -42,9 +43,7 @@ def estimate_distinct_stores(accepted: DataFrame) -> DataFrame:
 
     Undated lines count in the last two.
     """
-    records = accepted.select(
-        "region", F.trunc("feed_date", "month").alias("month_start"), "store_id"
-    )
+    records = accepted.withColumn("month_start", F.trunc("feed_date", "month"))
     keys = ["region", "month_start"]
     grain = rollup_grain("MONTH", "REGION", "ALL")
     stores = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
@@ -64,7 +63,6 @@ def approx_distinct_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_quantiles(accepted: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per region and percentage, a visitors value that occurs at about that rank (KLL)."""
-    records = accepted.select("region", "visitors")
     sketch = F.kll_sketch_agg_bigint("visitors", _QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(
         F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
@@ -72,7 +70,7 @@ def estimate_quantiles(accepted: DataFrame, percents: Sequence[int] = PERCENTS)
     )
     by_percent = F.map_from_arrays(F.lit([*percents]), "quantiles")
     return (
-        _sketch_lanes(records, ["region"], sketch)
+        _sketch_lanes(accepted, ["region"], sketch)
         .groupBy("region")
         .agg(*sums("record_count"), quantiles.alias("quantiles"))
         .select("*", F.explode(by_percent).alias("pct", "approx_visitors"))
@@ -89,7 +87,7 @@ def find_hot_stores(accepted: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The stores whose estimated records reach `share` of all records (frequent items)."""
     sizes = F.lit(_REPORTED_STORES), F.lit(_TRACKED_STORES)
     busiest = F.call_function("approx_top_k", F.col("store_id"), *sizes)
-    lanes = _sketch_lanes(accepted.select("store_id"), [], busiest)
+    lanes = _sketch_lanes(accepted, [], busiest)
     return (
         lanes.select(F.inline("sketch").alias("store_id", "approx_records"))
         .groupBy("store_id")

@@ -14,6 +14,7 @@ from feedmetrics.sources.workspace import checkpoint, new_folder
 def find_mismatches(accepted: DataFrame, register: DataFrame) -> DataFrame:
     """Stores that are UNLISTED or SILENT, or are listed with NO_REGION or an OTHER_REGION.
 
+    A silent store is listed but has no accepted line. The others have a row per region reported.
     It takes two joins, because one full outer join could not split a store with very many regions.
     """
     reported = checkpoint(count_records(accepted, "store_id", "region"))

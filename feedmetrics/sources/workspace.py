@@ -37,9 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there ends with the application."""
+    return f"{_create_scratch(spark)}/{purpose}"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `new_folder`, for data that is needed only in the block and is removed after it."""
+    scratch = _create_scratch(spark)
+    try:
+        yield f"{scratch}/{purpose}"
+    finally:
+        scratch.discard()
+
+
+def _create_scratch(spark: SparkSession) -> StoragePath:
     scratch = StoragePath(spark, f"{shared_folder(spark)}/feedmetrics-{uuid4().hex}")
     scratch.create_scratch_folder()
-    return f"{scratch}/{purpose}"
+    return scratch
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

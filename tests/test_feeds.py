@@ -140,8 +140,14 @@ def test_imported_files_keep_their_lines_in_order_across_splits(spark, tmp_path)
     for row in rows:
         imported[row.file_id, row.sender, row.feed_date].append(row.line)
         assert row.line_no == len(imported[row.file_id, row.sender, row.feed_date])
+    assert [file_id for file_id, *_ in imported] == [1, 2, 302]
     assert {key[1:]: lines for key, lines in imported.items()} == {
         ("relay 1+2", date(2024, 1, 10)): long_file,
         ("relay 1+2", None): ["same", "", "same", " \N{REPLACEMENT CHARACTER} "],
         ("other", date(2024, 1, 11)): ["alone"],
     }
+
+
+def test_tables_among_the_deliveries_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="for a delivery"):
+        import_files(spark, str(tmp_path), f"{tmp_path}/tables")

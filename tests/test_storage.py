@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from feedmetrics.sources import versioned
 from feedmetrics.sources.tables import small_table
 from feedmetrics.sources.versioned import VersionedTable
-from feedmetrics.sources.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from feedmetrics.sources.workspace import (
+    SHARED_FOLDER_SETTING,
+    new_folder,
+    shared_folder,
+    staging_folder,
+)
+from tests.support import Stop
 
 SCHEMA = "number int"
 APPEND = DataFrame.unionByName
@@ -82,6 +88,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark, shared_dir)
     assert all(folder.startswith(f"file:{shared_dir}/") for folder in folders)
 
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark, shared_dir, numbers):
+    new_folder(spark, "kept")
+    before = set(Path(shared_dir).iterdir())
+    with pytest.raises(Stop), staging_folder(spark, "sorted") as staging:
+        numbers(1).write.parquet(staging)
+        raise Stop
+    assert set(Path(shared_dir).iterdir()) == before
+
+
 def session_without_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
