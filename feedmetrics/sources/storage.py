@@ -49,11 +49,11 @@ class StoragePath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = StoragePath(self._spark, f"{self._uri.rpartition('/')[0]}/.{uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.exists():
             raise FileExistsError(self._uri)
         draft.rename(self)
