@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only save time and disk.
@@ -16,9 +16,18 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master and sizing are left to `spark-submit` or `settings`."""
-    conf = SparkConf().setAppName(name).setAll([*DEFAULT_SETTINGS.items()])
-    conf.setAll([*(settings or {}).items()])
+    """Get or create a session. Master and sizing are left to `spark-submit` or `settings`.
+
+    The defaults apply only to a new session, and only where neither of those has set a value.
+    """
+    given = [("spark.app.name", name), *(settings or {}).items()]
+    if SparkSession.getActiveSession():
+        return SparkSession.builder.config(map=dict(given)).getOrCreate()
+    # Only a configuration made after the JVM is reached shows what `spark-submit` has set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
