@@ -2,8 +2,11 @@
 
 The feed is read once, into a count per region and visitors value. What is left of a region is
 always one range of values, so a pass only joins that histogram with one summary row per region.
+A region that has settled takes no part in later passes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ SIGMAS = 4
 # the last bit of a square root from deciding otherwise.
 _SLACK = 1 + 1e-13
 
+_HALF_RANGE = 2**32
+
 
 def clip_averages(accepted: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Per region, drop all visitors over `sigmas` deviations from the mean, until there are none.
@@ -39,43 +44,64 @@ def clip_averages(accepted: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     first_pass = [F.sum("weight").alias("record_count"), F.lit(0).alias("rounds"), *moments]
     next_pass = [
         F.max("record_count").alias("record_count"),
-        F.max(F.col("rounds") + unsettled.cast("int")).alias("rounds"),
+        (F.max("rounds") + 1).alias("rounds"),
         *moments,
     ]
 
     histogram = checkpoint(count_values(accepted, ["region"], "visitors"))
     summary = Lookup(histogram.groupBy("region").agg(*first_pass), ["region"])
+    passes = [summary.table]
     while not summary.table.where(unsettled).isEmpty():
-        kept = summary.attach_to(histogram).where(stays)
+        kept = summary.attach_to(histogram).where(unsettled & stays)
         summary.refresh(kept.groupBy("region").agg(*next_pass))
+        passes.append(summary.table)
 
     mean = (F.col("mean_whole") + F.col("mean_fraction")).alias("clipped_avg")
-    return summary.table.select(
-        "region", "record_count", "kept_records", mean, "max_kept", "rounds"
-    )
+    settled = reduce(DataFrame.union, passes).where(~unsettled)
+    return settled.select("region", "record_count", "kept_records", mean, "max_kept", "rounds")
 
 
 def _moments() -> list[Column]:
-    """Aggregates for the size, range, mean and standard deviation of a histogram of visitors.
-
-    Squares are summed exactly and centred on the mean's whole part before they become doubles, so
-    large counts that lie close together lose no precision.
-    """
-    value, weight = F.col("visitors").cast("decimal(19,0)"), F.col("weight")
-    count, total = F.sum(weight), F.sum(value * weight)
-    whole, remainder = F.call_function("div", total, count), total % count
-    squares = F.sum(value * value * weight) - whole * (total + remainder)
-    fraction = remainder.cast("double") / count
+    """Aggregates for the size, range, mean and standard deviation of a histogram of visitors."""
+    count, total = F.sum("weight"), _exact_sum(F.col("visitors"))
+    whole, fraction = F.call_function("div", total, count), (total % count).cast("double") / count
     return [
         count.alias("kept_records"),
         F.min("visitors").alias("min_kept"),
         F.max("visitors").alias("max_kept"),
         whole.alias("mean_whole"),
         fraction.alias("mean_fraction"),
-        F.sqrt(squares.cast("double") / count - fraction * fraction).alias("deviation"),
+        F.sqrt(_squares_around(whole) / count - fraction * fraction).alias("deviation"),
     ]
 
 
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(20,0)") * F.col("weight"))
+
+
+def _squares_around(centre: Column) -> Column:
+    """The sum of (visitors - centre) squared, as a double that is right to its last digits.
+
+    Two squares of 64-bit values overflow even a decimal, and doubles would lose the differences of
+    large values that lie close together. So the products of the 32-bit halves are summed exactly.
+    They are joined exactly too, unless the result is so large that rounding cannot harm it.
+    """
+
+    def halves(value: Column) -> list[Column]:
+        return [h.cast("decimal(10,0)") for h in (F.shiftright(value, 32), value % _HALF_RANGE)]
+
+    values, centres = halves(F.col("visitors")), halves(centre)
+
+    def products(i: int, j: int) -> Column:
+        cross = centres[i] * _exact_sum(values[j]) + centres[j] * _exact_sum(values[i])
+        return _exact_sum(values[i] * values[j]) - cross + centres[i] * centres[j] * F.sum("weight")
+
+    high, mixed, low = products(0, 0), products(0, 1), products(1, 1)
+    scale = F.lit(_HALF_RANGE)
+    exact = F.try_add(F.try_multiply(F.try_add(F.try_multiply(high, scale), mixed * 2), scale), low)
+    return F.coalesce(exact.cast("double"), (high.cast("double") * scale + mixed * 2) * scale + low)
+
+
 def clipped_region_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's average visitors once extreme counts have been removed."""
     return clip_averages(read_accepted(spark, data_dir))

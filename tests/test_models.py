@@ -14,6 +14,7 @@ from feedmetrics.plans.models.revenue import model_revenue
 from feedmetrics.plans.models.segments import segment_profiles, store_segments, weekly_profiles
 from feedmetrics.plans.routes.balancing import plan_deals
 from feedmetrics.plans.statistics.clipping import clip_averages
+from feedmetrics.session import overridden
 from feedmetrics.sources.tables import small_table
 from tests.support import ARRIVAL, DAY, assert_same_rows, database, sorted_rows, table
 
@@ -114,13 +115,19 @@ def test_the_revenue_rate_is_the_smallest_with_the_least_error(spark):
     )
 
 
-def test_clipping_agrees_with_exact_arithmetic(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_clipping_agrees_with_exact_arithmetic(spark, ansi):
     regions = {
         "alone": [7],
         "just beyond the limit": [3] * 17 + [1000],
         "several passes": [*range(100), 10**3, 10**5, 10**7, 10**18],
         "large and close": [0, *(10**15 + no % 3 for no in range(60)), 10**15 + 50],
+        "two of the largest glitch": [500] * 100 + [2**63 - 1] * 2,
+        "all near the largest": [*(2**63 - 1 - no % 3 for no in range(60)), 2**63 - 50],
+        "both extremes": [0, 2**63 - 1] * 40,
+        "around a power of two": [*(2**62 - 1 + no % 3 for no in range(60)), 2**62 + 9],
         **{f"on the limit {odd}": [3] * 16 + [odd] for odd in (0, 4, 10, 977, 10**18 + 7)},
+        "largest on the limit": [3] * 16 + [2**63 - 1],
     }
 
     def clip(values):
@@ -134,8 +141,9 @@ def test_clipping_agrees_with_exact_arithmetic(spark):
             kept, passes = inside, passes + 1
 
     rows = [(region, value) for region, values in regions.items() for value in values]
-    clipped = clip_averages(small_table(spark, rows, "region string, visitors bigint"))
-    assert_same_rows(clipped, [(region, *clip(values)) for region, values in regions.items()])
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        clipped = clip_averages(small_table(spark, rows, "region string, visitors bigint"))
+        assert_same_rows(clipped, [(region, *clip(values)) for region, values in regions.items()])
 
 
 @pytest.mark.parametrize("outputs", [1, 2, 4, 7])
