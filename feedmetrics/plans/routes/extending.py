@@ -1,24 +1,29 @@
 """Extending a route table, so that misspelt regions reach the consumer they were meant for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.routing import is_known_region
-from feedmetrics.plans.quality.regions import suggest_spellings
+from feedmetrics.functions.text import ascii_lower, evaluated_once
+from feedmetrics.operators.routing import KNOWN_ROUTES, is_known_region
 from feedmetrics.sources.tables import read_accepted, read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
 
 def extend_routes(routes: DataFrame, accepted: DataFrame) -> DataFrame:
-    """`routes`, and each misspelling that it lacks on the route of its `suggested_region`.
+    """`routes`, and each clear misspelling that it lacks on the route of its `suggested_region`.
 
+    A wrong route sends records to the wrong consumer, so a spelling is added only if exactly one
+    known name is within a single slip of it. "Sorth" may be North or South, and gets no route.
     Listed routes never change, and have no suggestion. Spellings stay separate in the report.
     """
     one_row_per_known_region = routes.where(is_known_region()).select(
         F.col("region").alias("suggested_region"), "route"
     )
+    near = F.array_compact(F.array(*(F.when(_is_slip_of(name), name) for name in KNOWN_ROUTES)))
+    meant = F.when(F.size(near) == 1, F.get(near, 0)).alias("suggested_region")
+    spellings = accepted.where(~is_known_region()).select("region").distinct()
     additions = (
-        suggest_spellings(accepted)
+        spellings.select("region", evaluated_once(meant))
         .join(F.broadcast(one_row_per_known_region), "suggested_region")
         .join(routes, "region", "left_anti")
         .select("region", "route", "suggested_region")
@@ -26,6 +31,13 @@ def extend_routes(routes: DataFrame, accepted: DataFrame) -> DataFrame:
     return routes.select("region", "route").unionByName(additions, allowMissingColumns=True)
 
 
+def _is_slip_of(name: str) -> Column:
+    """Whether `region` is `name` but for ASCII case and one edit or one swap of neighbours."""
+    region, name = ascii_lower(F.col("region")), name.lower()
+    swaps = [name[:at] + name[at + 1] + name[at] + name[at + 2 :] for at in range(len(name) - 1)]
+    return region.isin(swaps) | (F.levenshtein(region, F.lit(name)) <= 1)
+
+
 def extended_route_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
