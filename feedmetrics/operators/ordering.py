@@ -1,18 +1,19 @@
 """Positions, neighbours and running totals, without sorting a whole group in one task."""
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import whole_quotient
 from feedmetrics.sources.tables import small_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
-# `monotonically_increasing_id` counts a task's rows in this many bits; the rest is the task.
-_ROW_BITS = 33
+# In the name of a written file: the number of its task, and its own number within that task.
+_FILE_NAME = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.")
 
 
 class Numbered(NamedTuple):
@@ -32,33 +33,35 @@ def number_rows(
 
     The sort is split by ranges of `order`, which should end in a unique column, so hot values
     spread over many tasks. Each value of `folder_keys`, of which there should be few, gets its own
-    folder and its own numbering. The files gain a column `sort_id` that rises along the order,
-    with a gap after each task; closing those gaps gives the position. As that is done on the
-    committed files, it holds whichever tasks are lost and run again.
+    folder and its own numbering. A row's position is its place in its file plus the rows of the
+    files before. As that is found on the committed files, it holds whichever tasks are lost and
+    run again.
     """
     keys = [*folder_keys, *order]
-    in_order = (
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("sort_id", F.monotonically_increasing_id())
-    )
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     stored = write_table(in_order, path or new_folder(rows.sparkSession, "sorted"), folder_keys)
-    stored = stored.withColumn("_task", F.shiftright("sort_id", _ROW_BITS))
+    stored = stored.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
 
-    offsets, row_count = _task_offsets(stored, folder_keys)
-    position = (F.col("sort_id") + F.col("_offset")).alias("position")
-    numbered = stored.join(F.broadcast(offsets), [*folder_keys, "_task"])
+    offsets, row_count = _file_offsets(stored, folder_keys)
+    position = (F.col("_row") + F.col("_offset")).alias("position")
+    numbered = stored.join(F.broadcast(offsets), [*folder_keys, "_file"])
     return Numbered(numbered.select(*rows.columns, position), row_count)
 
 
-def _task_offsets(stored: DataFrame, folder_keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """What turns a `sort_id` into a position, in one row per folder and task; and the row count."""
-    tasks = stored.groupBy(*folder_keys, "_task").agg(F.min("sort_id"), F.count("*"))
+def _file_offsets(stored: DataFrame, folder_keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The position of each file's first row, and the number of all rows."""
+
+    def written_order(file: Row) -> list[int]:
+        return [*map(int, _FILE_NAME.match(file["_file"]).groups())]
+
+    files = stored.groupBy(*folder_keys, "_file").count()
     rows_so_far, offsets = Counter(), []
-    for *folder, task, first_id, row_count in sorted(tasks.collect()):
-        offsets.append((*folder, task, rows_so_far[tuple(folder)] + 1 - first_id))
+    for *folder, name, row_count in sorted(files.collect(), key=written_order):
+        offsets.append((*folder, name, rows_so_far[tuple(folder)] + 1))
         rows_so_far[tuple(folder)] += row_count
-    key_columns = "".join(f"{name} {kind}, " for name, kind in tasks.dtypes[:-2])
+    key_columns = "".join(f"{name} {kind}, " for name, kind in files.dtypes[:-1])
     table = small_table(stored.sparkSession, offsets, f"{key_columns}_offset bigint")
     return table, rows_so_far.total()
 
