@@ -10,6 +10,7 @@ from feedmetrics.plans.archive.checking import read_reports, report_audit
 from feedmetrics.plans.archive.combining import consolidate_reports, report_changes
 from feedmetrics.plans.feeds.enlarging import load_test_job
 from feedmetrics.plans.feeds.imitating import synthetic_feed_job
+from feedmetrics.plans.feeds.importing import import_feed_files
 from feedmetrics.plans.feeds.sizing import feed_profile, split_feed_files
 from feedmetrics.plans.ingest.backlog import quarantine_backlog
 from feedmetrics.plans.ingest.fixes import replay_line_fixes
@@ -21,6 +22,7 @@ from feedmetrics.plans.ingest.loading import (
     read_one_region,
 )
 from feedmetrics.plans.ingest.repairs import suggested_line_fixes
+from feedmetrics.plans.ingest.retiring import retire_old_lines
 from feedmetrics.plans.models.forecast import visitor_forecast
 from feedmetrics.plans.models.revenue import revenue_model
 from feedmetrics.plans.models.segments import store_segments
@@ -37,6 +39,7 @@ from feedmetrics.plans.report.metrics import (
     region_metrics,
     salted_region_metrics,
 )
+from feedmetrics.plans.report.publishing import publish_checked_report
 from feedmetrics.plans.routes.balancing import balanced_route_plan
 from feedmetrics.plans.routes.delivery import balanced_route_shards, route_records
 from feedmetrics.plans.routes.extending import extended_route_table
@@ -57,11 +60,17 @@ from feedmetrics.plans.statistics.trend import region_daily_trend
 from feedmetrics.plans.stores.comparisons import opening_cohorts, top_stores
 from feedmetrics.plans.stores.history import store_region_history, store_reporting_gaps
 from feedmetrics.plans.stores.register import register_mismatches, store_register_upsert
+from feedmetrics.plans.stores.weekly_change import same_store_change
 from feedmetrics.plans.subtotals.making import file_subtotals, store_subtotals
 from feedmetrics.plans.subtotals.merging import merge_subtotals, subtotal_rollup
+from feedmetrics.plans.subtotals.zero_counts import zero_count_warnings
 from feedmetrics.streaming.monitoring import stream_hourly_counters, stream_unknown_region_alerts
 from feedmetrics.streaming.records import stream_daily_metrics, stream_latest_per_store
-from feedmetrics.streaming.report import stream_region_report, stream_route_and_quarantine
+from feedmetrics.streaming.report import (
+    stream_delivery_audit,
+    stream_region_report,
+    stream_route_and_quarantine,
+)
 
 Query = Callable[..., DataFrame]
 
@@ -70,6 +79,7 @@ QUERIES: dict[str, Query] = {
     for query in (
         region_report_job,
         job_counters,
+        publish_checked_report,
         route_by_table,
         region_metrics,
         salted_region_metrics,
@@ -81,10 +91,12 @@ QUERIES: dict[str, Query] = {
         synthetic_feed_job,
         feed_profile,
         split_feed_files,
+        import_feed_files,
         replay_line_fixes,
         suggested_line_fixes,
         quarantine_backlog,
         incremental_daily_metrics,
+        retire_old_lines,
         classify_lines,
         quarantine_rejects,
         load_store_table,
@@ -109,6 +121,7 @@ QUERIES: dict[str, Query] = {
         store_subtotals,
         merge_subtotals,
         subtotal_rollup,
+        zero_count_warnings,
         read_reports,
         report_audit,
         consolidate_reports,
@@ -119,6 +132,7 @@ QUERIES: dict[str, Query] = {
         store_reporting_gaps,
         register_mismatches,
         store_register_upsert,
+        same_store_change,
         clipped_region_average,
         approx_distinct_stores,
         approx_visitor_quantiles,
@@ -134,6 +148,7 @@ QUERIES: dict[str, Query] = {
         stream_daily_metrics,
         stream_latest_per_store,
         stream_region_report,
+        stream_delivery_audit,
         stream_route_and_quarantine,
     )
 }

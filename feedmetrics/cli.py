@@ -12,15 +12,25 @@ from feedmetrics.catalog import QUERIES, Query
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.operators.validation import STORE_FEED, FeedLayout
 from feedmetrics.plans.feeds.importing import import_files
-from feedmetrics.plans.report.job import run_report_job
+from feedmetrics.plans.report.job import Counters, ReportSummary, read_counters, run_report_job
+from feedmetrics.plans.report.publishing import (
+    HOLD_ABOVE_PERCENT,
+    MANIFEST_TABLE,
+    publish_deliveries,
+)
 from feedmetrics.session import build_session
+from feedmetrics.sources.deliveries import read_deliveries
 from feedmetrics.sources.generator import RECIPES, generate_feed
 from feedmetrics.sources.reports import report_file_name
-from feedmetrics.sources.storage import require_apart
+from feedmetrics.sources.storage import require_apart, warn_if_replacing
 from feedmetrics.sources.tables import SCHEMAS, table_path, write_table
 from feedmetrics.sources.text import MAX_LINES_PER_FILE, write_feed
-from feedmetrics.streaming.inputs import watch_feed
-from feedmetrics.streaming.report import start_region_report
+from feedmetrics.streaming.inputs import watch_deliveries, watch_feed
+from feedmetrics.streaming.report import (
+    running_totals_table,
+    start_delivery_audit,
+    start_region_report,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -46,35 +56,59 @@ def _report(arguments: Namespace) -> None:
     layout = FeedLayout(arguments.group_field, arguments.measure_field, arguments.min_fields)
     routing = _routing(spark, arguments)
     summary = run_report_job(spark, arguments.input, arguments.output, routing, layout)
+    _print_summary(summary)
+
+
+def _publish(arguments: Namespace) -> None:
+    """Write the region report of delivered files, without those that look corrupt."""
+    spark = build_session("checked region report")
+    require_apart(spark, arguments.input, arguments.output)
+    deliveries, routing = read_deliveries(spark, arguments.input), _routing(spark, arguments)
+    _print_summary(publish_deliveries(deliveries, arguments.output, routing, arguments.hold_above))
+    print(f"Every file's status is in {arguments.output}/{MANIFEST_TABLE}")
+
+
+def _print_summary(summary: ReportSummary) -> None:
     print(f"Report written to {summary.output}")
     for file in summary.files:
         others = f" and {file.regions - 1} more" if file.regions > 1 else ""
         print(f"  {report_file_name(file.file_index)}: {file.main_region}{others}")
-    for name, count in asdict(summary.counters).items():
-        print(f"{name}: {count}")
+    _print_counters(summary.counters)
     for reason, count in sorted(summary.reject_reasons.items()):
         print(f"skipped for {reason}: {count}")
 
 
+def _print_counters(counters: Counters) -> None:
+    for name, count in asdict(counters).items():
+        print(f"{name}: {count}")
+
+
 def _watch(arguments: Namespace) -> None:
-    """Keep the region report current while text files arrive in a folder."""
+    """Keep the region report and its counters current while files arrive in a folder."""
     spark = build_session("streaming region report")
     require_apart(spark, arguments.input, arguments.output)
-    lines, routing = watch_feed(spark, arguments.input), _routing(spark, arguments)
-    start_region_report(lines, arguments.output, arguments.interval, routing).awaitTermination()
+    settings = (arguments.output, arguments.interval, _routing(spark, arguments))
+    if arguments.whole_files:
+        stream = start_delivery_audit(watch_deliveries(spark, arguments.input), *settings)
+    else:
+        stream = start_region_report(watch_feed(spark, arguments.input), *settings)
+    stream.awaitTermination()
+    if running_totals_table(spark, arguments.output).version() >= 0:
+        _print_counters(read_counters(spark, f"{arguments.output}/report"))
 
 
 def _generate(arguments: Namespace) -> None:
     """Write a synthetic text feed."""
     spark = build_session("feed generator")
     lines = generate_feed(spark, arguments.stores, arguments.seed, RECIPES[arguments.recipe])
+    warn_if_replacing(spark, arguments.output)
     write_feed(lines, arguments.output, arguments.lines_per_file)
 
 
 def _import(arguments: Namespace) -> None:
-    """Turn delivered text files into the table feed_lines."""
-    lines = import_files(build_session("feed import"), arguments.input, arguments.data_dir)
-    print(f"{lines.count()} lines written to {table_path(arguments.data_dir, 'feed_lines')}")
+    """Add newly delivered files to the table feed_lines."""
+    added = import_files(build_session("feed import"), arguments.input, arguments.data_dir)
+    print(f"{added} lines added to {table_path(arguments.data_dir, 'feed_lines')}")
 
 
 def _run(arguments: Namespace) -> None:
@@ -87,6 +121,7 @@ def _run(arguments: Namespace) -> None:
     spark = build_session(arguments.query)
     for table in SCHEMAS:
         require_apart(spark, table_path(arguments.data_dir, table), arguments.output)
+    warn_if_replacing(spark, f"{arguments.output}/result")
     write_table(query(spark, arguments.data_dir, **options), f"{arguments.output}/result").show()
 
 
@@ -134,17 +169,28 @@ def _parser() -> ArgumentParser:
         return subparser
 
     report = add_command("report", _report)
-    report.add_argument("input", help="a text file, a folder of them or a glob")
+    report.add_argument("input", help="a text file, a glob, or a folder with its subfolders")
     report.add_argument("output", help="the report folder; an existing one is replaced")
     _add_number(report, "--group-field", STORE_FEED.group_field, "the field to group by, from 1")
     _add_number(report, "--measure-field", STORE_FEED.measure_field, "the field to sum, from 1")
     _add_number(report, "--min-fields", STORE_FEED.min_fields, "the fields that a line must have")
     _add_routing(report)
 
+    publish = add_command("publish", _publish)
+    publish.add_argument("input", help="a folder with a subfolder of files per sender")
+    publish.add_argument("output", help="the report folder; an existing one is replaced")
+    _add_number(publish, "--hold-above", HOLD_ABOVE_PERCENT, "the percent of bad lines tolerated")
+    _add_routing(publish)
+
     watch = add_command("watch", _watch)
     watch.add_argument("input", help="the folder in which text files arrive")
     watch.add_argument("output", help="the folder for the report and the stream's checkpoint")
     watch.add_argument("--interval", help='such as "1 minute"; without it, catch up once and end')
+    watch.add_argument(
+        "--whole-files",
+        action="store_true",
+        help="set damaged archives aside, and give rejected lines their line numbers",
+    )
     _add_routing(watch)
 
     generate = add_command("generate", _generate)
@@ -156,7 +202,7 @@ def _parser() -> ArgumentParser:
 
     importer = add_command("import", _import)
     importer.add_argument("input", help="a folder with a subfolder of text files per sender")
-    importer.add_argument("data_dir", help="the folder of the tables; feed_lines is replaced")
+    importer.add_argument("data_dir", help="the folder of the tables; feed_lines is added to")
 
     run = add_command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="query", help="see the command `list`")

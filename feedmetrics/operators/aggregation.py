@@ -38,10 +38,18 @@ def region_pairs(records: DataFrame) -> DataFrame:
 
 
 def salted_region_pairs(records: DataFrame, salts: int) -> DataFrame:
-    """`region_pairs` in two stages, with each region first spread over `salts` groups by store."""
-    salt = F.pmod(F.xxhash64("store_id"), salts)
+    """`region_pairs` in two stages, with each region first spread over `salts` groups by store.
+
+    Adds `salts_used` and `largest_salt_records`. The salt is the first 32 bits of the MD5 of the
+    store id, modulo `salts`, so that other systems can deal the stores out alike.
+    """
+    salt = F.conv(F.substring(F.md5("store_id"), 1, 8), 16, 10).cast("bigint") % salts
     parts = records.groupBy("region", salt).agg(*record_pair())
-    return parts.groupBy("region").agg(*merged_pair())
+    return parts.groupBy("region").agg(
+        *merged_pair(),
+        F.count("*").alias("salts_used"),
+        F.max("store_count").alias("largest_salt_records"),
+    )
 
 
 def count_records(records: DataFrame, *keys: str) -> DataFrame:

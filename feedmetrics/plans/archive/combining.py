@@ -12,7 +12,9 @@ from feedmetrics.operators.aggregation import (
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_previous
 from feedmetrics.operators.report_text import parse_report_lines
+from feedmetrics.sources.region_warnings import warn_of_empty_regions
 from feedmetrics.sources.reports import write_report
+from feedmetrics.sources.storage import warn_if_replacing
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.workspace import checkpoint, new_folder
 
@@ -23,21 +25,28 @@ def _first_readable_lines(report_lines: DataFrame, scope: str) -> DataFrame:
     return first_per_key(readable, [scope, "region"], ["report_line_id"])
 
 
-def consolidate(report_lines: DataFrame, output: str) -> DataFrame:
-    """Replace `output` with one report that adds up every site's latest run; return its metrics.
+def latest_site_pairs(report_lines: DataFrame) -> DataFrame:
+    """The pair of each site and region in that site's latest run.
 
     Unreadable lines are left out, and a region that a run repeats counts by its first line.
-    Averages are taken afresh from the sums; the printed ones play no part.
     """
     runs = report_lines.groupBy("site_id", "run_id").agg(F.max("finished_at").alias("finished_at"))
     latest_runs = latest_per_key(runs, ["site_id"], ["finished_at", "run_id"]).drop("finished_at")
     lines = report_lines.select("report_line_id", "site_id", "run_id", "line")
-    pairs = checkpoint(
-        _first_readable_lines(attach(lines, latest_runs, ["site_id", "run_id"]), "site_id")
-        .groupBy("region")
-        .agg(*merged_pair(), F.count("*").alias("site_count"))
-    )
+    return _first_readable_lines(attach(lines, latest_runs, ["site_id", "run_id"]), "site_id")
+
+
+def consolidate(report_lines: DataFrame, output: str) -> DataFrame:
+    """Replace `output` with one report that adds up every site's latest run; return its metrics.
+
+    Averages are taken afresh from the sums; the printed ones play no part. Regions that count no
+    record are warned of.
+    """
+    regions = latest_site_pairs(report_lines).groupBy("region")
+    pairs = checkpoint(regions.agg(*merged_pair(), F.count("*").alias("site_count")))
+    warn_if_replacing(pairs.sparkSession, output)
     write_report(pairs, output)
+    warn_of_empty_regions(pairs, output)
     return with_average(pairs)
 
 

@@ -1,78 +1,95 @@
-"""Delivered text files into the table `feed_lines`, which most other jobs read.
+"""Delivered files into the table `feed_lines`, which most other jobs read.
 
-A file's place says where it comes from: in `relay-7/stores-2024-01-10.csv`, the folder names the
-sender and the date is the business day. A file counts as received when it was last modified.
+Each import adds one folder `import_no=N` to the table. Beside the lines, it holds `_import/files`:
+every file of that import with its path, status, problem and line count. The folder is written under
+a hidden name and then renamed, so the lines and the record of their files appear together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.text import parse_date
-from feedmetrics.operators.lookup import attach
+from feedmetrics.operators.lookup import attach, broadcast_if_small
 from feedmetrics.operators.ordering import with_running_total
+from feedmetrics.sources.deliveries import Unpacked, read_deliveries, unpacked
 from feedmetrics.sources.storage import StoragePath, require_apart
-from feedmetrics.sources.tables import table_path, write_table
-from feedmetrics.sources.text import feed_columns, place_in_file
-from feedmetrics.sources.workspace import staging_folder
+from feedmetrics.sources.tables import read_table, small_table, table_path, write_table
+from feedmetrics.sources.workspace import new_folder
 
-_SPLIT = ["source_file", "split_start"]
+_IMPORT, _FILES = "import_no=", "_import/files"
+_FILES_SCHEMA = """
+    file_id bigint, path string, modified_at timestamp_ntz, status string, problem string,
+    line_count bigint, last_line_id bigint"""
+_LINE_COLUMNS = ("file_id", "line_no", "sender", "feed_date", "received_at", "line")
 
 
-def import_files(spark: SparkSession, input_path: str, data_dir: str) -> DataFrame:
-    """Replace the table `feed_lines` in `data_dir` with the lines of all files below `input_path`.
+def import_deliveries(deliveries: DataFrame, data_dir: str) -> int:
+    """Add the lines of the files that no earlier import has seen. Returns how many lines that was.
 
-    The lines are never sorted. Each is stored with its place in the split that it was read in, and
-    the sizes of the splits turn those places into line numbers and ids. A file's id is the id of
-    its first line. Ids follow arrival, then path, and are given out anew by every import.
+    A file is new whatever its time. Its lines get the next free ids, in the order of arrival, and
+    the ids of earlier imports never change.
     """
-    output = table_path(data_dir, "feed_lines")
-    require_apart(spark, input_path, output)
-    if StoragePath(spark, input_path).contains(StoragePath(spark, output)):
-        raise ValueError(f"the next import of {input_path} would take {output} for a delivery")
-
-    text = spark.read.text(input_path, recursiveFileLookup=True).select(
-        *feed_columns(),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        place_in_file().alias("place"),
-    )
-    with staging_folder(spark, "lines") as staging:
-        lines = write_table(text.select("*", "place.*").drop("place"), staging)
-        return write_table(_with_origins(lines), output)
-
-
-def _with_origins(lines: DataFrame) -> DataFrame:
-    line_id = F.col("row_id") + F.col("id_offset")
-    return attach(lines, _describe_splits(lines), _SPLIT).select(
-        line_id.alias("line_id"),
-        "file_id",
-        (line_id - F.col("file_id") + 1).alias("line_no"),
-        "sender",
-        "feed_date",
-        F.col("modified_at").alias("received_at"),
-        F.make_valid_utf8("line").alias("line"),
-    )
-
-
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: what turns its row ids into line ids, and its file's id, sender and date."""
-    order = ["modified_at", *_SPLIT]
-    splits = lines.groupBy(*order).agg(
-        F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id")
-    )
+    spark = deliveries.sparkSession
+    table = StoragePath(spark, table_path(data_dir, "feed_lines"))
+    earlier, known = _earlier_imports(table), imported_files(spark, data_dir)
+    if earlier:
+        key = ["file_id", "path"]
+        new = broadcast_if_small(deliveries.select(*key, "modified_at").join(known, key, "anti"))
+        if new.isEmpty():
+            return 0
+        # The bound on the time spares reading the files from before the oldest new one.
+        oldest = new.agg(F.min("modified_at").cast("string")).first()[0]
+        too_old = F.col("modified_at") < F.lit(oldest).cast("timestamp_ntz")
+        recent = deliveries.where(F.col("modified_at").isNull() | ~too_old)
+        deliveries = recent.join(new, key, "semi")
+
+    draft = table / f"_draft-{uuid4().hex}"
+    with unpacked(deliveries) as found:
+        added = _write_import(found, str(draft), known.agg(F.max("last_line_id")).first()[0] or 0)
+    draft.rename(table / f"{_IMPORT}{max(earlier, default=-1) + 1}")
+    return added
+
+
+def import_files(spark: SparkSession, input_path: str, data_dir: str) -> int:
+    """`import_deliveries` for the files in a folder and its subfolders."""
+    require_apart(spark, input_path, table_path(data_dir, "feed_lines"))
+    return import_deliveries(read_deliveries(spark, input_path), data_dir)
+
+
+def imported_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that was offered for import, with the `problem` of a skipped or damaged one."""
+    table = StoragePath(spark, table_path(data_dir, "feed_lines"))
+    folders = [f"{table}/{_IMPORT}{number}/{_FILES}" for number in _earlier_imports(table)]
+    if not folders:
+        return small_table(spark, [], _FILES_SCHEMA)
+    return spark.read.schema(_FILES_SCHEMA).parquet(*folders)
+
+
+def _earlier_imports(table: StoragePath) -> list[int]:
+    names = [name for name in table.sizes() if not name.startswith(("_", "."))]
+    if not all(name.startswith(_IMPORT) for name in names):
+        raise ValueError(f"{table} holds lines that no import wrote; use a new data folder")
+    return [int(name.removeprefix(_IMPORT)) for name in names]
+
+
+def _write_import(found: Unpacked, folder: str, ids_in_use: int) -> int:
+    """Lines are never sorted: the sizes of the files before its own give each line its id."""
     day = F.unix_date(F.col("modified_at").cast("date"))
-    counted = with_running_total(splits, [], order, F.col("line_count"), band=day)
-    first_line_id = F.col("running_total") - F.col("line_count") + 1
-    date_in_name = F.regexp_extract(_path_part(-1), r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
-    return counted.select(
-        *_SPLIT,
-        (first_line_id - F.col("first_row_id")).alias("id_offset"),
-        F.min(first_line_id).over(Window.partitionBy("source_file")).alias("file_id"),
-        _path_part(-2).alias("sender"),
-        parse_date(date_in_name).alias("feed_date"),
-    )
-
-
-def _path_part(place: int) -> Column:
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    part = F.element_at(F.split("source_file", "/"), place)
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    order = ["modified_at", "path", "file_id"]
+    counted = with_running_total(found.files, [], order, F.col("line_count"), band=day)
+    last_line_id = (F.col("running_total") + ids_in_use).alias("last_line_id")
+    files = write_table(counted.select(*found.files.columns, last_line_id), f"{folder}/{_FILES}")
+
+    id_offsets = files.select("file_id", F.expr("last_line_id - line_count AS id_offset"))
+    line_id = (F.col("id_offset") + F.col("line_no")).alias("line_id")
+    lines = attach(found.lines, id_offsets, ["file_id"]).select(line_id, *_LINE_COLUMNS)
+    lines.write.mode("append").parquet(folder)
+    return files.agg(F.sum("line_count")).first()[0] or 0
+
+
+def import_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import the delivered files as the table `feed_lines` of another data folder, and read it."""
+    output = output or new_folder(spark, "tables")
+    import_deliveries(read_table(spark, data_dir, "feed_files"), output)
+    return read_table(spark, output, "feed_lines")

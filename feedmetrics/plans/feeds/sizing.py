@@ -1,14 +1,19 @@
 """The size of a feed, and recutting it into files of equal length."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import part_size, whole_quotient
-from feedmetrics.operators.ordering import number_rows
+from feedmetrics.operators.lookup import attach
+from feedmetrics.operators.ordering import with_running_total
 from feedmetrics.sources.numbered_files import describe_numbered_files, write_numbered_files
+from feedmetrics.sources.storage import warn_if_replacing
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.text import MAX_LINES_PER_FILE, line_bytes
-from feedmetrics.sources.workspace import new_folder, staging_folder
+from feedmetrics.sources.workspace import checkpoint, new_folder
+
+_ORDER_IN_FILE = ("line_no", "line_id")
+_BAND_BITS = 20
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -44,12 +49,44 @@ def split_feed(
     The length is the feed's divided by `pieces` and rounded up, but at most `max_lines`. Piece k
     is the file `part-0000k-...`. There may be millions, so they keep the names that Spark gives.
     """
-    order = ["file_id", "line_no", "line_id"]
-    with staging_folder(lines.sparkSession, "sorted") as staging:
-        numbered, line_count = number_rows(lines.select(*order, "line"), order, path=staging)
-        length = min(max_lines, part_size(line_count, pieces))
-        placed = numbered.withColumn("file_index", whole_quotient(F.col("position") - 1, length))
-        write_numbered_files(placed, output, part_size(line_count, length), ["position"])
+    placed, piece_count = place_in_pieces(lines, pieces, max_lines)
+    warn_if_replacing(lines.sparkSession, output)
+    write_numbered_files(placed, output, piece_count, ["file_id", *_ORDER_IN_FILE])
+
+
+def place_in_pieces(lines: DataFrame, pieces: int, max_lines: int) -> tuple[DataFrame, int]:
+    """Give each line the `file_index` of its piece, and count the pieces, without sorting any text.
+
+    Lines are counted per band of a file's line numbers. The counts say in which piece each band
+    starts. Only the line numbers of the bands in which a piece ends are then put in order, so that
+    the cuts are exact even if numbers are missing.
+    """
+    band = ["file_id", "band"]
+    banded = lines.withColumn("band", F.shiftright("line_no", _BAND_BITS))
+    sizes = banded.groupBy(*band).agg(F.count("*").alias("size"))
+    bands = checkpoint(
+        with_running_total(sizes, [], band, F.col("size"), F.shiftright("file_id", _BAND_BITS))
+    )
+    line_count = next((row.key_total for row in bands.take(1)), 0)
+    length = min(max_lines, part_size(line_count, pieces))
+
+    lines_before = F.col("running_total") - F.col("size")
+    first_piece = whole_quotient(lines_before, length)
+    divided = bands.where(first_piece != whole_quotient(F.col("running_total") - 1, length))
+    place = F.row_number().over(Window.partitionBy(*band).orderBy(*_ORDER_IN_FILE)) - 1
+    key = F.struct(*_ORDER_IN_FILE)
+    cuts = (
+        attach(banded.select(*band, *_ORDER_IN_FILE), divided, band)
+        .withColumn("starts_piece", (place > 0) & ((lines_before + place) % length == 0))
+        .where("starts_piece")
+        .groupBy(*band)
+        .agg(F.collect_list(key).alias("cuts"))
+    )
+    plan = bands.select(*band, first_piece.alias("first_piece")).join(cuts, band, "left")
+    cuts_passed = F.zeroifnull(F.array_size(F.filter("cuts", lambda cut: cut <= key)))
+    file_index = (F.col("first_piece") + cuts_passed).alias("file_index")
+    placed = attach(banded, plan, band).select("file_id", *_ORDER_IN_FILE, "line", file_index)
+    return placed, part_size(line_count, length)
 
 
 def split_feed_files(

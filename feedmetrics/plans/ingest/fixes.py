@@ -3,13 +3,18 @@
 The ledger has one row per feed line. Its ACCEPTED rows are the stored records and its REJECTED
 rows the quarantine, so one commit changes both: a repaired line leaves the quarantine as it becomes
 a record. Ignored and withdrawn lines keep a bare row, which a later fix can still replace.
+
+The lines as they were delivered are never rewritten. Corrected rows are stored beside them and take
+their place when the ledger is read, so applying fixes writes no more than the fixes.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.dates import month_number
 from feedmetrics.operators.aggregation import latest_per_key, region_pairs
+from feedmetrics.operators.id_sets import id_set, without_ids
 from feedmetrics.operators.lookup import broadcast_if_small
 from feedmetrics.operators.validation import (
     ACCEPTED,
@@ -19,25 +24,43 @@ from feedmetrics.operators.validation import (
     rejected_text,
 )
 from feedmetrics.sources.tables import read_table
-from feedmetrics.sources.versioned import VersionedTable
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.versioned import LayeredTable
+from feedmetrics.sources.workspace import checkpoint, new_folder
 
 _SCHEMA = """
-    line_id bigint, received_at timestamp_ntz, fixed_at timestamp_ntz, fix_id bigint,
-    outcome string, store_id string, region string, visitors bigint, reject_reason string,
-    line string"""
+    line_id bigint, outcome string, store_id string, region string, visitors bigint,
+    reject_reason string, line string"""
 _FIX_ORDER = ["fixed_at", "fix_id"]
 
 
-def line_ledger(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored ledger. Fixes rewrite only the months in which their lines arrived."""
-    return VersionedTable(spark, path, _SCHEMA, section=month_number("received_at"))
+class Ledger(NamedTuple):
+    """The validated lines as `delivered`, and the `corrected` rows that replace some of them."""
+
+    delivered: LayeredTable
+    corrected: LayeredTable
 
+    def read(self) -> DataFrame:
+        """The current row of every line."""
+        corrected = self.corrected.read().drop(*_FIX_ORDER)
+        replaced = broadcast_if_small(corrected.select("line_id"))
+        return self.delivered.read().join(replaced, "line_id", "left_anti").unionByName(corrected)
+
+
+def line_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The ledger that is stored at `path`, or is to be."""
+    with_fix = f"{_SCHEMA}, fixed_at timestamp_ntz, fix_id bigint"
+    return Ledger(
+        LayeredTable(spark, f"{path}/delivered", _SCHEMA),
+        LayeredTable(spark, f"{path}/corrected", with_fix, latest_fixes),
+    )
 
-def load_ledger(ledger: VersionedTable, lines: DataFrame) -> None:
-    """Validate the feed into the ledger's version 0, unless that has been done."""
-    unfixed = {"fixed_at": F.lit(None).cast("timestamp_ntz"), "fix_id": F.lit(None).cast("bigint")}
-    ledger.initialize(_ledger_rows(lines.withColumns(unfixed)))
+
+def load_ledger(ledger: Ledger, lines: DataFrame) -> None:
+    """Validate and add the lines that the ledger lacks."""
+    if ledger.delivered.version() >= 0:
+        lines = without_ids(lines, "line_id", id_set(ledger.delivered.read(), "line_id"))
+    if not lines.isEmpty():
+        ledger.delivered.add(_ledger_rows(lines))
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:
@@ -45,47 +68,39 @@ def latest_fixes(fixes: DataFrame) -> DataFrame:
     return latest_per_key(fixes, ["line_id"], _FIX_ORDER)
 
 
-def apply_fixes(ledger: VersionedTable, fixes: DataFrame) -> None:
+def apply_fixes(ledger: Ledger, fixes: DataFrame) -> None:
     """Replace each line by its latest fix and validate it again; a null fix withdraws the line.
 
     A row remembers its fix and yields only to a later one, so fixes can be applied in any order
     and any number of times. Fixes to lines that the ledger lacks do nothing.
     """
     latest = broadcast_if_small(latest_fixes(fixes))
-    applied = ledger.read().select("line_id", "received_at", F.struct(*_FIX_ORDER).alias("applied"))
-    # The nulls of a line that has no fix yet sort before every fix.
-    newer = applied.join(latest, "line_id").where(F.struct(*_FIX_ORDER) > F.col("applied"))
-    ledger.merge(_ledger_rows(newer), _replace_lines)
+    applied = ledger.corrected.read().select("line_id", F.struct(*_FIX_ORDER).alias("applied"))
+    newer = checkpoint(
+        ledger.delivered.read()
+        .select("line_id")
+        .join(latest, "line_id")
+        .join(applied, "line_id", "left")
+        .where(F.col("applied").isNull() | (F.struct(*_FIX_ORDER) > F.col("applied")))
+    )
+    if not newer.isEmpty():
+        ledger.corrected.add(_ledger_rows(newer, *_FIX_ORDER))
 
 
-def stored_records(ledger: VersionedTable, version: int | None = None) -> DataFrame:
-    """The accepted records, now or in an earlier version."""
-    rows = ledger.read(version).where(has_outcome(ACCEPTED))
+def stored_records(ledger: Ledger) -> DataFrame:
+    """The accepted records, with all fixes applied."""
+    rows = ledger.read().where(has_outcome(ACCEPTED))
     return rows.select("line_id", "store_id", "region", "visitors")
 
 
-def stored_quarantine(ledger: VersionedTable) -> DataFrame:
+def stored_quarantine(ledger: Ledger) -> DataFrame:
     """The lines that are still bad, with their current text and reason."""
     return ledger.read().where(has_outcome(REJECTED)).select("line_id", "line", "reject_reason")
 
 
-def _ledger_rows(lines: DataFrame) -> DataFrame:
-    return classify(lines).select(
-        "line_id",
-        "received_at",
-        *_FIX_ORDER,
-        "outcome",
-        "store_id",
-        "region",
-        "visitors",
-        "reject_reason",
-        rejected_text().alias("line"),
-    )
-
-
-def _replace_lines(stored: DataFrame, fixed: DataFrame) -> DataFrame:
-    fixed_ids = broadcast_if_small(fixed.select("line_id"))
-    return stored.join(fixed_ids, "line_id", "left_anti").unionByName(fixed)
+def _ledger_rows(lines: DataFrame, *more_columns: str) -> DataFrame:
+    parsed = ["outcome", "store_id", "region", "visitors", "reject_reason"]
+    return classify(lines).select("line_id", *parsed, rejected_text().alias("line"), *more_columns)
 
 
 def replay_line_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +108,7 @@ def replay_line_fixes(spark: SparkSession, data_dir: str, output: str | None = N
     ledger = line_ledger(spark, output or new_folder(spark, "ledger"))
     load_ledger(ledger, read_table(spark, data_dir, "feed_lines"))
     apply_fixes(ledger, read_table(spark, data_dir, "line_fixes"))
-    before = region_pairs(stored_records(ledger, version=0))
+    before = region_pairs(ledger.delivered.read().where(has_outcome(ACCEPTED)))
     after = region_pairs(stored_records(ledger))
     return (
         before.toDF("region", "visitors_before", "records_before")

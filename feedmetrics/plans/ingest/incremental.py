@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmetrics.functions.dates import month_number
 from feedmetrics.operators.aggregation import merged_pair, record_pair, with_average
+from feedmetrics.operators.id_sets import ID_SET_SCHEMA, id_set, without_ids
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.versioned import VersionedTable
@@ -13,6 +14,7 @@ from feedmetrics.sources.workspace import checkpoint, new_folder
 _SCHEMA = """
     feed_date date, region string, total_visitors bigint, store_count bigint, avg_visitors double,
     last_received_at timestamp_ntz"""
+_APPLIED = "applied_ids"
 
 
 def daily_metrics_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -21,23 +23,27 @@ def daily_metrics_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def merge_new_lines(table: VersionedTable, lines: DataFrame) -> None:
-    """Add the lines that arrived after the table's latest one, a month of arrivals at a time.
+    """Add the lines that the table has not counted yet, a month of arrivals at a time.
 
-    The table is its own bookmark, so lines that are offered again change nothing and a stopped
-    load resumes after its last commit. Late lines add to their own feed date. Lines with the same
-    `received_at` must be offered together, and none after a later one.
+    Each commit also records the ids of the lines that it took in. Lines may thus be offered in any
+    order and any number of times, and a stopped load resumes after its last commit. Only new lines
+    are parsed. Late lines add to their own feed date.
     """
-    bookmark = table.read().agg(F.max("last_received_at").cast("string")).first()[0]
-    if bookmark is not None:
-        lines = lines.where(F.col("received_at") > F.lit(bookmark).cast("timestamp_ntz"))
+    if table.version() >= 0:
+        lines = without_ids(lines, "line_id", table.read_log(_APPLIED, ID_SET_SCHEMA))
+    month = month_number("received_at").alias("arrival_month")
+    line_ids = checkpoint(id_set(lines, "line_id", month))
     increments = checkpoint(
         accepted_lines(lines)
-        .groupBy(month_number("received_at").alias("arrival_month"), "feed_date", "region")
+        .groupBy(month, "feed_date", "region")
         .agg(*record_pair(), F.max("received_at").alias("last_received_at"))
     )
-    for (month,) in sorted(increments.select("arrival_month").distinct().collect()):
-        increment = increments.where(F.col("arrival_month") == month).drop("arrival_month")
-        table.merge(increment, _add_increment)
+    for (number,) in sorted(line_ids.select("arrival_month").distinct().collect()):
+        increment, applied = (
+            rows.where(F.col("arrival_month") == number).drop("arrival_month")
+            for rows in (increments, line_ids)
+        )
+        table.merge(increment, _add_increment, logs={_APPLIED: applied})
 
 
 def _add_increment(stored: DataFrame, increment: DataFrame) -> DataFrame:

@@ -3,41 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.validation import accepted_lines, rejected_lines
+from feedmetrics.operators.ordering import number_rows
+from feedmetrics.operators.validation import REJECTED, accepted_lines, classify, has_outcome
 from feedmetrics.sources.tables import read_table
+from feedmetrics.sources.workspace import checkpoint
 
-_UP_TO_VISITORS = r"\A([^,]*+,[^,]*+,)"
-_FIVE_FIELDS = r"[;|\t]".join([r"([^,;|\t]*+)"] * 5)
 
-# Each repair's pattern and replacement. No line can be mended by two of them. "1.000" is left
-# alone, because it may mean one or a thousand.
-REPAIRS = {
-    "OTHER_SEPARATOR": (rf"\A{_FIVE_FIELDS}\z", "$1,$2,$3,$4,$5"),
-    "ZERO_DECIMALS": (_UP_TO_VISITORS + r"([0-9]+)\.0{0,2},", "$1$2,"),
-    "QUOTED_THOUSANDS": (_UP_TO_VISITORS + r'"([0-9]{1,3}),([0-9]{3})",', "$1$2$3,"),
-    "NO_BREAK_SPACE": (_UP_TO_VISITORS + r"\xA0*([0-9]+)\xA0*,", "$1$2,"),
-}
+def _separated_by(separator: str) -> tuple[str, str]:
+    five_fields = f"[{separator}]".join([f"([^,;|{separator}]*+)"] * 5)
+    return rf"\A{five_fields}\z", "$1,$2,$3,$4,$5"
 
 
-def suggest_fixes(lines: DataFrame) -> DataFrame:
-    """One fix per rejected line that passes validation after a `repair`, ready for `apply_fixes`.
+def _visitors_written(notation: str, digits: str, padding: str = r"\x00-\x20") -> tuple[str, str]:
+    return rf"\A([^,]*+,[^,]*+,)[{padding}]*+{notation}[{padding}]*+,", f"$1{digits},"
 
-    A fix is dated at its line's arrival, so any correction that someone sends later overrules it.
+
+# Each repair with its pattern and replacement. No line can be mended by two of them. "1.000" is
+# left alone, because it may mean one or a thousand.
+REPAIRS = (
+    *(("OTHER_SEPARATOR", _separated_by(separator)) for separator in ";|\t"),
+    ("ZERO_DECIMALS", _visitors_written(r"([0-9]+)\.0{0,2}", "$2")),
+    ("QUOTED_THOUSANDS", _visitors_written(r'"([0-9]{1,3}),([0-9]{3})"', "$2$3")),
+    ("NO_BREAK_SPACE", _visitors_written(r"([0-9]+)", "$2", padding=r"\x00-\x20\xA0")),
+)
+
+
+def suggest_fixes(lines: DataFrame, fixes: DataFrame) -> DataFrame:
+    """A fix for each rejected line that passes validation after a `repair`, to add to `fixes`.
+
+    The line is repaired as it was delivered, since trimming could take away an empty first field.
+    A line that has a fix already gets none. A suggestion is dated at its line's arrival, so any
+    correction that someone sends later overrules it. Its id is negative and below all in use.
     """
     attempts = [
         F.struct(F.lit(name).alias("repair"), F.regexp_replace("line", *rule).alias("line"))
-        for name, rule in REPAIRS.items()
+        for name, rule in REPAIRS
     ]
-    repaired = rejected_lines(lines).select("line_id", "received_at", F.inline(F.array(*attempts)))
-    return accepted_lines(repaired).select(
-        F.col("line_id").alias("fix_id"),
-        "line_id",
-        F.col("received_at").alias("fixed_at"),
-        "line",
-        "repair",
+    rejects = classify(lines).where(has_outcome(REJECTED))
+    repaired = rejects.select("line_id", "received_at", F.inline(F.array(*attempts)))
+    suggestions = checkpoint(
+        accepted_lines(repaired)
+        .join(fixes.select("line_id").distinct(), "line_id", "left_anti")
+        .select("line_id", F.col("received_at").alias("fixed_at"), "line", "repair")
     )
+    lowest_in_use = min(fixes.agg(F.min("fix_id")).first()[0] or 0, 0)
+    fix_id = (lowest_in_use - F.col("position")).alias("fix_id")
+    return number_rows(suggestions, ["line_id"]).rows.select(fix_id, *suggestions.columns)
 
 
 def suggested_line_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixes for rejected lines that only use another separator or another way to write a number."""
-    return suggest_fixes(read_table(spark, data_dir, "feed_lines"))
+    lines = read_table(spark, data_dir, "feed_lines")
+    return suggest_fixes(lines, read_table(spark, data_dir, "line_fixes"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.aggregation import first_per_key, record_pair
+from feedmetrics.operators.aggregation import record_pair
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_running_total
 from feedmetrics.sources.tables import read_accepted, read_table
@@ -72,15 +72,20 @@ def find_redundant_files(accepted: DataFrame) -> DataFrame:
 
     Two records are the same if they agree in day, store, region and visitors, so this also finds
     copies that are cut short or in another order. An undated record is never taken for a repeat.
+    One pass groups the lines both ways: by record, to find its first file, and by file.
     """
-    first_deliveries = first_per_key(
-        accepted, ["store_id", "feed_date", "region", "visitors"], ["received_at", "file_id"]
+    record = ["store_id", "feed_date", "region", "visitors"]
+    groups = accepted.groupingSets([record, ["file_id"]], *record, "file_id").agg(
+        F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
+        *record_pair("record_count"),
+        F.count("feed_date").alias("dated_records"),
     )
+    figures = ("record_count", "total_visitors", "dated_records")
+    # A file is redundant if its own group is the only one to name it: no record came first in it.
     return (
-        accepted.groupBy("file_id")
-        .agg(*record_pair("record_count"), F.count("feed_date").alias("dated_records"))
-        .where(F.col("dated_records") == F.col("record_count"))
-        .join(first_deliveries.select("file_id").distinct(), "file_id", "left_anti")
+        groups.groupBy(F.col("first_file_id").alias("file_id"))
+        .agg(F.count("*").alias("groups"), *(F.max(name).alias(name) for name in figures))
+        .where((F.col("groups") == 1) & (F.col("dated_records") == F.col("record_count")))
         .select("file_id", "record_count", "total_visitors")
     )
 

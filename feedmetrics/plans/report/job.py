@@ -3,18 +3,20 @@
 The output folder holds the report files `part-r-00000`, `part-r-00001`, ... and `_audit/`, which
 readers of the report pass over:
 
-* `_audit/rejects`: every rejected line with its reason, its file and how often it stood there.
+* `_audit/rejects`: every rejected line with its reason, its origin and how often it stood there.
 * `_audit/unknown_regions`: the regions that fell back to the default route.
 * `_audit/counters.json`: written last, so it exists only after a complete, reconciled run.
 """
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, astuple, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import record_pair, region_pairs, with_average
+from feedmetrics.operators.report_text import parse_report_lines
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.operators.validation import (
     ACCEPTED,
@@ -26,10 +28,10 @@ from feedmetrics.operators.validation import (
     has_outcome,
     rejected_text,
 )
-from feedmetrics.sources.numbered_files import read_numbered_files
+from feedmetrics.sources.numbered_files import read_numbered_files, skim_numbered_files
 from feedmetrics.sources.region_warnings import warn_of_regions
 from feedmetrics.sources.reports import read_report, write_report
-from feedmetrics.sources.storage import StoragePath, require_apart
+from feedmetrics.sources.storage import StoragePath, require_apart, warn_if_replacing
 from feedmetrics.sources.tables import read_accepted, read_table, small_table, write_table
 from feedmetrics.sources.text import read_feed, write_feed
 from feedmetrics.sources.workspace import new_folder, staging_folder
@@ -38,6 +40,10 @@ REJECTS_TABLE = "_audit/rejects"
 UNKNOWN_REGIONS_TABLE = "_audit/unknown_regions"
 COUNTERS_FILE = "_audit/counters.json"
 
+# The columns by which lines may say where they come from. A rejected line keeps those that it has.
+_FILE_ORIGIN = ("source_file", "path", "file_id")
+_LINE_ORIGIN = ("line_no", "line_id")
+
 
 class ReconciliationError(RuntimeError):
     """What a job wrote does not add up to what it read."""
@@ -64,7 +70,6 @@ class ReportFile:
     main_region: str
     regions: int
     records: int
-    unknown_region_records: int
 
 
 @dataclass(frozen=True)
@@ -84,9 +89,12 @@ def run_report_job(
     routing: Routing = FIXED_ROUTING,
     layout: FeedLayout = STORE_FEED,
 ) -> ReportSummary:
-    """Report on a text file, a folder of them or a glob. The output must not hold the input."""
+    """Report on a text file, a glob, or a folder with its subfolders. `output` must lie apart."""
     require_apart(spark, input_path, output)
-    return report_on_lines(read_feed(spark, input_path), output, routing, layout)
+    lines = read_feed(spark, input_path)
+    if lines.isEmpty() and not lines.inputFiles():
+        raise FileNotFoundError(f"there is no file to report on in {input_path}")
+    return report_on_lines(lines, output, routing, layout)
 
 
 def report_on_lines(
@@ -98,8 +106,9 @@ def report_on_lines(
     The counters are sums over committed rows, not accumulators, so retries cannot inflate them.
     """
     with staging_folder(lines.sparkSession, "tally") as staging:
-        tally = write_table(_tally(lines, layout), staging, ["outcome"])
-        return _publish(tally, output, routing)
+        tally = write_table(tally_lines(lines, layout), staging, ["outcome"])
+        warn_if_replacing(lines.sparkSession, output)
+        return publish_totals(tally, output, routing, {REJECTS_TABLE: rejects_of(tally)})
 
 
 def read_counters(spark: SparkSession, output: str) -> Counters:
@@ -107,73 +116,107 @@ def read_counters(spark: SparkSession, output: str) -> Counters:
     return Counters(**json.loads(StoragePath(spark, f"{output}/{COUNTERS_FILE}").read_text()))
 
 
-def _tally(lines: DataFrame, layout: FeedLayout) -> DataFrame:
-    """One row per accepted region, one per distinct rejected line and one for all ignored lines."""
-    keys = ["outcome", "region", "reject_reason", rejected_text().alias("line")]
-    if "source_file" in lines.columns:
-        keys.append(F.when(has_outcome(REJECTED), F.col("source_file")).alias("source_file"))
+def tally_lines(
+    lines: DataFrame, layout: FeedLayout = STORE_FEED, *, per_file: bool = False
+) -> DataFrame:
+    """All that a report and its audit need of the lines, from one scan.
+
+    There is a row with `total_visitors` and `line_count` for each accepted region, for each
+    rejected line with its origin, and for all ignored lines. With `per_file`, no row spans files.
+    """
+    origin = [
+        F.when(has_outcome(REJECTED) | (per_file and name in _FILE_ORIGIN), F.col(name)).alias(name)
+        for name in (*_FILE_ORIGIN, *_LINE_ORIGIN)
+        if name in lines.columns
+    ]
+    keys = ["outcome", "region", "reject_reason", rejected_text().alias("line"), *origin]
     return classify(lines, layout).groupBy(*keys).agg(*record_pair("line_count"))
 
 
-def _publish(tally: DataFrame, output: str, routing: Routing) -> ReportSummary:
-    """Write the report, then the audit tables, and last the counters once they reconcile."""
-    spark = tally.sparkSession
-    pairs = tally.where(has_outcome(ACCEPTED)).select(
+def rejects_of(tally: DataFrame) -> DataFrame:
+    """The rejected lines of a tally, with their reasons and origins."""
+    return tally.where(has_outcome(REJECTED)).drop("outcome", "region", "total_visitors")
+
+
+def publish_totals(
+    totals: DataFrame,
+    output: str,
+    routing: Routing,
+    audit_tables: Mapping[str, DataFrame] | None = None,
+    *,
+    is_draft: bool = False,
+) -> ReportSummary:
+    """Write the report, then the audit tables, and last the counters once they reconcile.
+
+    `totals` is a tally with one row for each accepted region. A draft gives no warnings.
+    """
+    spark = totals.sparkSession
+    pairs = totals.where(has_outcome(ACCEPTED)).select(
         "region", "total_visitors", F.col("line_count").alias("store_count")
     )
     write_report(pairs, output, routing)
 
-    rejects = tally.where(has_outcome(REJECTED)).drop("outcome", "region", "total_visitors")
-    write_table(rejects, f"{output}/{REJECTS_TABLE}")
-    unknown = routing.assign(pairs).where(~F.col("is_known_region")).drop("is_known_region")
-    warn_of_regions(unknown, f"{output}/{UNKNOWN_REGIONS_TABLE}", "Regions without a route")
+    for name, rows in (audit_tables or {}).items():
+        write_table(rows, f"{output}/{name}")
+    if not is_draft:
+        unknown = routing.assign(pairs).where(~F.col("is_known_region")).drop("is_known_region")
+        warn_of_regions(unknown, f"{output}/{UNKNOWN_REGIONS_TABLE}", "Regions without a route")
 
-    files = _describe_files(read_report(spark, output), routing)
-    verdict = F.coalesce("reject_reason", "outcome")
-    line_counts = dict(tally.groupBy(verdict).sum("line_count").collect())
-    processed, ignored = line_counts.pop(ACCEPTED, 0), line_counts.pop(IGNORED, 0)
-    counters = _reconcile(processed, sum(line_counts.values()), ignored, files)
-    StoragePath(spark, f"{output}/{COUNTERS_FILE}").create(json.dumps(asdict(counters)))
-    return ReportSummary(output, counters, files, reject_reasons=line_counts)
+    summary = _reconcile(routing.assign(totals), output)
+    StoragePath(spark, f"{output}/{COUNTERS_FILE}").create(json.dumps(asdict(summary.counters)))
+    return summary
 
 
-def _describe_files(report: DataFrame, routing: Routing) -> list[ReportFile]:
-    unknown_records = F.when(F.col("is_known_region"), 0).otherwise(F.col("store_count"))
-    files = (
-        routing.assign(report)
+def describe_report(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of `ReportFile` for each file of a written report. Only sums are shuffled."""
+    return (
+        parse_report_lines(skim_numbered_files(spark, path))
         .groupBy("file_index")
         .agg(
             F.max_by("region", "store_count").alias("main_region"),
             F.count("*").alias("regions"),
-            F.sum("store_count").alias("records"),
-            F.sum(unknown_records).alias("unknown_region_records"),
+            F.sum(_printed_count()).alias("records"),
         )
     )
-    return [ReportFile(**file.asDict()) for file in sorted(files.collect())]
 
 
-def _reconcile(processed: int, skipped: int, ignored: int, files: list[ReportFile]) -> Counters:
+def _printed_count() -> Column:
+    """A line's records, also where skimming lost its region, a lone byte order mark."""
+    return F.regexp_extract("line", r"\tStores: ([0-9]+)\t[^\t]*\z", 1).try_cast("bigint")
+
+
+def _reconcile(routed_totals: DataFrame, output: str) -> ReportSummary:
+    described = describe_report(routed_totals.sparkSession, output).collect()
+    files = [ReportFile(**file.asDict()) for file in sorted(described)]
+
+    unrouted = has_outcome(ACCEPTED) & ~F.col("is_known_region")
+    verdict = F.coalesce(F.when(unrouted, "UNROUTED"), "reject_reason", "outcome")
+    lines = dict(routed_totals.groupBy(verdict).sum("line_count").collect())
+    lines_read = sum(lines.values())
+    known, unknown, ignored = (lines.pop(name, 0) for name in (ACCEPTED, "UNROUTED", IGNORED))
     counters = Counters(
-        lines_read=processed + skipped + ignored,
-        records_processed=processed,
-        records_skipped=skipped,
+        lines_read=lines_read,
+        records_processed=known + unknown,
+        records_skipped=sum(lines.values()),
         records_ignored=ignored,
-        unknown_region_records=sum(file.unknown_region_records for file in files),
+        unknown_region_records=unknown,
         regions_written=sum(file.regions for file in files),
         stores_written=sum(file.records for file in files),
     )
     if counters.stores_written != counters.records_processed:
         raise ReconciliationError(f"the report does not hold every accepted record: {counters}")
-    return counters
+    return ReportSummary(output, counters, files, reject_reasons=lines)
 
 
 def region_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the feed as text files, run the report job on them and return the report's lines."""
-    output = output or new_folder(spark, "report")
-    with staging_folder(spark, "feed") as feed:
-        write_feed(read_table(spark, data_dir, "feed_lines"), feed)
-        run_report_job(spark, feed, output)
-    return read_numbered_files(spark, output).withColumnRenamed("line", "report_line")
+    """Export the feed as text files, run the report job on them and return the report's lines.
+
+    The files stay in `output/feed`, since the rejects in `output/report` name them as their origin.
+    """
+    output = output or new_folder(spark, "job")
+    write_feed(read_table(spark, data_dir, "feed_lines"), f"{output}/feed")
+    run_report_job(spark, f"{output}/feed", f"{output}/report")
+    return read_numbered_files(spark, f"{output}/report").withColumnRenamed("line", "report_line")
 
 
 def job_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.numbers import average
 from feedmetrics.functions.text import ascii_title
 from feedmetrics.operators.aggregation import (
-    count_records,
-    latest_per_key,
     merged_pair,
     region_pairs,
     salted_region_pairs,
@@ -28,6 +26,7 @@ from feedmetrics.operators.validation import (
     valid_subtotals,
     verdict,
 )
+from feedmetrics.sources.region_warnings import warn_of_empty_regions
 from feedmetrics.sources.tables import read_accepted, read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
@@ -50,8 +49,15 @@ def region_metrics(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def salted_region_metrics(spark: SparkSession, data_dir: str, salts: int = 64) -> DataFrame:
-    """Region metrics summed in two stages, with each region first spread over groups of stores."""
-    return with_average(salted_region_pairs(read_accepted(spark, data_dir), salts))
+    """How evenly each region's load spreads when its stores are dealt out to groups.
+
+    A `largest_salt_share` far above 1 / `salts` means that single stores dominate, so that more
+    consumers of the region's records would not shorten the busiest one's work.
+    """
+    metrics = with_average(salted_region_pairs(read_accepted(spark, data_dir), salts))
+    share = (F.col("largest_salt_records") / F.col("store_count")).alias("largest_salt_share")
+    figures = ["total_visitors", "store_count", "avg_visitors"]
+    return metrics.select("region", *figures, "salts_used", "largest_salt_records", share)
 
 
 def merge_case_variants(pairs: DataFrame) -> DataFrame:
@@ -101,31 +107,27 @@ def measure_without_repeats(accepted: DataFrame) -> DataFrame:
     """Region metrics over each store's last line of a day; undated lines are all kept.
 
     The line received last wins, whichever region it names, so a region can be left with dropped
-    records only.
+    records only. One pass groups the lines both ways: by store and day, and by region.
     """
     undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
-    kept = latest_per_key(
-        accepted.withColumn("undated_line", undated_line),
-        ["store_id", "feed_date", "undated_line"],
-        ["received_at", "line_id"],
-    )
-    kept_figures = kept.groupBy("region").agg(
-        F.count("*").alias("kept_records"),
-        F.count_distinct("store_id").alias("distinct_stores"),
-        F.sum("visitors").alias("total_visitors"),
+    lines = accepted.withColumn("undated_line", undated_line)
+    store_day = ["store_id", "feed_date", "undated_line"]
+    groups = lines.groupingSets([store_day, ["region"]], *store_day, "region").agg(
+        F.max(F.struct("received_at", "line_id", "region", "visitors")).alias("last"),
+        F.count("*").alias("line_count"),
     )
+    is_store_day = F.col("store_id").isNotNull()
+    kept, all_lines = F.count_if(is_store_day), F.sum(F.when(~is_store_day, F.col("line_count")))
+    kept_visitors = F.when(is_store_day, F.col("last.visitors")).otherwise(0)
     return (
-        count_records(accepted, "region")
-        .join(kept_figures, "region", "left")
-        .fillna(0)
-        .select(
-            "region",
-            "kept_records",
-            (F.col("record_count") - F.col("kept_records")).alias("dropped_records"),
-            "distinct_stores",
-            "total_visitors",
-            average("total_visitors", "kept_records").alias("avg_visitors"),
+        groups.groupBy(F.col("last.region").alias("region"))
+        .agg(
+            kept.alias("kept_records"),
+            (all_lines - kept).alias("dropped_records"),
+            F.count_distinct("store_id").alias("distinct_stores"),
+            F.sum(kept_visitors).alias("total_visitors"),
         )
+        .withColumn("avg_visitors", average("total_visitors", "kept_records"))
     )
 
 
@@ -150,8 +152,14 @@ def combine_sources(accepted: DataFrame, records: DataFrame, subtotals: DataFram
     return with_average(merged).select(*pairs.columns, "avg_visitors", "source_count")
 
 
-def combined_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One result for the whole chain from the feed, the store records and the subtotals."""
+def combined_region_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store one result for the whole chain from the feed, the store records and the subtotals."""
+    output = output or new_folder(spark, "metrics")
     records = read_table(spark, data_dir, "store_records")
     subtotals = read_table(spark, data_dir, "region_subtotals")
-    return combine_sources(read_accepted(spark, data_dir), records, subtotals)
+    combined = combine_sources(read_accepted(spark, data_dir), records, subtotals)
+    metrics = write_table(combined, output)
+    warn_of_empty_regions(metrics, output)
+    return metrics

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.aggregation import merged_pair, rollup_grain, with_average
 from feedmetrics.operators.validation import valid_subtotals
-from feedmetrics.sources.region_warnings import warn_of_regions
+from feedmetrics.sources.region_warnings import warn_of_empty_regions
 from feedmetrics.sources.tables import read_table, write_table
 from feedmetrics.sources.workspace import new_folder
 
-EMPTY_REGIONS_TABLE = "_audit/regions_without_records"
-
 
 def merge_by_region(subtotals: DataFrame, output: str) -> DataFrame:
     """Replace `output` with each region's merged pair, and warn of regions that count no record."""
@@ -20,11 +18,7 @@ def merge_by_region(subtotals: DataFrame, output: str) -> DataFrame:
         .agg(*merged_pair(), F.count("*").alias("subtotal_count"))
     )
     metrics = write_table(with_average(merged), output)
-    warn_of_regions(
-        metrics.where(F.col("store_count") == 0),
-        f"{output}/{EMPTY_REGIONS_TABLE}",
-        "Regions with a count of 0, whose average is given as 0",
-    )
+    warn_of_empty_regions(metrics, output)
     return metrics
 
 

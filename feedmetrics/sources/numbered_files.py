@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.sources.text import BYTE_ORDER_MARK, line_bytes, place_in_file
+from feedmetrics.sources.text import BYTE_ORDER_MARK, line_bytes, number_lines, place_in_file
 
 
 def write_numbered_files(
@@ -23,45 +23,51 @@ def write_numbered_files(
 
 def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` of a folder of numbered files, with its `file_index` and `line_no` from 1."""
-    file = Window.partitionBy("file_name")
-    line, line_no = F.col("line"), F.row_number().over(file.orderBy("place")).cast("bigint")
-    first_line = _whole_first_line(line, F.sum(line_bytes()).over(file))
-    return _scan(spark, path).select(
-        _file_index(),
-        line_no.alias("line_no"),
+    line, line_no = F.col("line"), F.col("line_no")
+    first_line = _whole_first_line(line, F.col("unread_bytes"))
+    return number_lines(_scan(spark, path)).select(
+        _file_index(F.substring_index("uri", "/", -1)),
+        line_no,
         F.when(line_no == 1, first_line).otherwise(line).alias("line"),
     )
 
 
-def describe_numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per `file_index`: `line_count`, `byte_count`, `first_line` and `last_line`."""
-    first_line = _whole_first_line(F.min_by("line", "place"), F.sum(line_bytes()))
-    return (
-        _scan(spark, path)
-        .groupBy("byte_count", "file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            first_line.alias("first_line"),
-            F.max_by("line", "place").alias("last_line"),
-        )
-        .select(_file_index(), "line_count", "byte_count", "first_line", "last_line")
-    )
+def skim_numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `file_index`, without a shuffle.
 
+    Like any text reader, this drops a byte order mark at the very start of a file.
+    """
+    index = _file_index(F.col("_metadata.file_name"))
+    return _scan(spark, path).select(index, F.col("value").alias("line"))
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select(
+
+def describe_numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per `file_index`: `line_count`, `byte_count`, `first_line` and `last_line`."""
+    lines = _scan(spark, path).select(
         F.col("value").alias("line"),
         "_metadata.file_name",
         F.col("_metadata.file_size").alias("byte_count"),
         place_in_file().alias("place"),
     )
+    unread_bytes = F.col("byte_count") - F.sum(line_bytes())
+    files = lines.groupBy("byte_count", "file_name").agg(
+        F.count("*").alias("line_count"),
+        _whole_first_line(F.min_by("line", "place"), unread_bytes).alias("first_line"),
+        F.max_by("line", "place").alias("last_line"),
+    )
+    index = _file_index(F.col("file_name"))
+    return files.select(index, "line_count", "byte_count", "first_line", "last_line")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n")
 
 
-def _file_index() -> Column:
-    return F.regexp_extract("file_name", r"\d+", 0).cast("int").alias("file_index")
+def _file_index(file_name: Column) -> Column:
+    return F.regexp_extract(file_name, r"\d+", 0).cast("int").alias("file_index")
 
 
-def _whole_first_line(line: Column, bytes_read: Column) -> Column:
+def _whole_first_line(line: Column, unread_bytes: Column) -> Column:
     """A file's first line, with the byte order mark that the reader dropped, if it did."""
-    dropped = F.col("byte_count") - bytes_read == len(BYTE_ORDER_MARK.encode())
+    dropped = unread_bytes == len(BYTE_ORDER_MARK.encode())
     return F.when(dropped, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)

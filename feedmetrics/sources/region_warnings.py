@@ -3,10 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmetrics.sources.tables import write_table
 
 LOGGED_REGIONS = 10
+EMPTY_REGIONS_TABLE = "_audit/regions_without_records"
 
 _log = logging.getLogger(__name__)
 
@@ -19,3 +21,12 @@ def warn_of_regions(regions: DataFrame, path: str, problem: str) -> None:
         names = ", ".join(repr(row.region) for row in first[:LOGGED_REGIONS])
         more = " and more" if len(first) > LOGGED_REGIONS else ""
         _log.warning("%s: %s%s; all are listed in %s", problem, names, more, path)
+
+
+def warn_of_empty_regions(pairs: DataFrame, output: str) -> None:
+    """Warn of the regions whose pair counts no record, and list them below a job's `output`."""
+    warn_of_regions(
+        pairs.where(F.col("store_count") == 0),
+        f"{output}/{EMPTY_REGIONS_TABLE}",
+        "Regions with a count of 0, whose average is given as 0",
+    )

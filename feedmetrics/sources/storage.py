@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class StoragePath:
     """The few file operations that Spark's readers and writers do not offer."""
@@ -71,7 +74,16 @@ class StoragePath:
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Refuse an output folder whose replacement would take the input, or a part of it, along."""
+    """Refuse an output whose replacement would take input along, or that would be read as input."""
     target = StoragePath(spark, output)
-    if any(target.contains(path) for path in StoragePath(spark, source).matches()):
-        raise ValueError(f"the output {output} holds the input {source}")
+    for path in StoragePath(spark, source).matches():
+        if target.contains(path):
+            raise ValueError(f"the output {output} holds the input {source}")
+        if path.contains(target):
+            raise ValueError(f"a run on {source} would take its output {output} for a delivery")
+
+
+def warn_if_replacing(spark: SparkSession, output: str) -> None:
+    """Log that an earlier output is about to be lost, if there is one."""
+    if StoragePath(spark, output).exists():
+        _log.warning("Replacing the existing output %s", output)

@@ -25,6 +25,7 @@ SCHEMAS = {
         report_line_id bigint, site_id bigint, run_id bigint, finished_at timestamp_ntz,
         file_index int, line_no bigint, line string""",
     "region_routes": "region string, route int",
+    "feed_files": "file_id bigint, path string, modified_at timestamp_ntz, content binary",
 }
 
 
@@ -35,7 +36,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw feeds as text files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_LINES_PER_FILE = 1_000_000
@@ -15,8 +15,8 @@ def feed_columns() -> list[Column]:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one text file, a folder of them or a glob."""
-    return spark.read.text(path).select(*feed_columns())
+    """The lines of one text file, a glob, or a folder with all its subfolders."""
+    return spark.read.text(path, recursiveFileLookup=True).select(*feed_columns())
 
 
 def write_feed(lines: DataFrame, path: str, lines_per_file: int = MAX_LINES_PER_FILE) -> None:
@@ -40,3 +40,29 @@ def place_in_file() -> Column:
     """
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     return F.struct(split_start, F.monotonically_increasing_id().alias("row_id"))
+
+
+def number_lines(scan: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Each `line` of a text scan with its file's `uri` and its `line_no` there, from 1.
+
+    Lines are numbered within their splits, and only the sizes of a file's splits meet in one task.
+    `unread_bytes` is what a file holds beyond its lines with one line feed each. The columns of
+    `files`, which has a row per `uri`, are added to the lines.
+    """
+    lines = scan.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("uri"),
+        "_metadata.file_size",
+        place_in_file().alias("place"),
+    ).select("line", "uri", "file_size", "place.*")
+    split, file, size = ["uri", "split_start"], Window.partitionBy("uri"), F.count("*")
+    splits = lines.groupBy(*split).agg(
+        (F.sum(size).over(file.orderBy("split_start")) - size).alias("lines_before"),
+        (F.max("file_size") - F.sum(F.sum(line_bytes())).over(file)).alias("unread_bytes"),
+    )
+    within_split = F.row_number().over(Window.partitionBy(*split).orderBy("row_id"))
+    return (
+        lines.join(splits if files is None else splits.join(files, "uri"), split)
+        .withColumn("line_no", F.col("lines_before") + within_split)
+        .drop("split_start", "row_id", "file_size", "lines_before")
+    )

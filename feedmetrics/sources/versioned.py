@@ -1,7 +1,14 @@
-"""Parquet tables that jobs merge into, where a stop must never leave half a merge."""
+"""Parquet tables that jobs merge into, where a stop must never leave half a merge.
+
+Every change is a new numbered version. Its files go to a new folder, and it becomes current when
+its manifest, which names the folders in use, appears. There may be one writer at a time.
+
+A stream passes its batch id as the `version` of a change: a batch that is stored already is then
+skipped when it is delivered again.
+"""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,23 +21,18 @@ from feedmetrics.sources.workspace import cached
 # A reader that has started may go on while this many versions, less one, are committed.
 RETAINED_VERSIONS = 10
 
+# So many layers of one generation are compacted into one of the next.
+LAYERS_PER_COMPACTION = 8
 
-class VersionedTable:
-    """A table for one writer at a time, whose every change is a new numbered version.
 
-    A version's files go to a new folder. It becomes current when its manifest, which names the
-    folder of each section, appears. `section` is an integer expression over columns that never
-    change for a row; a merge reads and rewrites only the sections that its changes fall in.
-    """
+class _Manifests:
+    """A folder of data folders, and the numbered manifests that say which of them count."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, section: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._folder = StoragePath(spark, path)
         self._manifests = self._folder / "_versions"
         self._schema = schema
-        self._section = section
         self._own_versions: list[int] = []
         self._own_folders: set[str] = set()
 
@@ -38,9 +40,64 @@ class VersionedTable:
         """The current version, counted from 0, or -1 if nothing is stored yet."""
         return max(map(int, filter(str.isdecimal, self._manifests.sizes())), default=-1)
 
+    def _manifest(self, version: int | None = None) -> dict[str, str]:
+        version = self.version() if version is None else version
+        return json.loads((self._manifests / str(version)).read_text()) if version >= 0 else {}
+
+    def _scan(self, folders: Iterable[str], schema: str | None = None) -> DataFrame:
+        paths = [f"{self._folder}/{folder}" for folder in folders]
+        if not paths:
+            return small_table(self._spark, [], schema or self._schema)
+        return self._spark.read.schema(schema or self._schema).parquet(*paths)
+
+    def _write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> str:
+        name = f"v{version}-{uuid4().hex}"
+        rows.write.parquet(f"{self._folder}/{name}", partitionBy=partition_by)
+        self._own_folders.add(name)
+        return name
+
+    def _commit(self, version: int, manifest: Mapping[str, str]) -> None:
+        (self._manifests / str(version)).create(json.dumps(manifest))
+        self._own_versions.append(version)
+        self._expire_own_versions()
+
+    def _expire_own_versions(self) -> None:
+        """Keep a long-running stream from piling up versions. Those of earlier runs all stay."""
+        if len(self._own_versions) <= RETAINED_VERSIONS:
+            return
+        (self._manifests / str(self._own_versions.pop(0))).discard()
+        in_use = {
+            folder.partition("/")[0]
+            for version in self._own_versions
+            for folder in self._manifest(version).values()
+        }
+        for name in self._own_folders - in_use:
+            (self._folder / name).discard()
+        self._own_folders &= in_use
+
+
+class VersionedTable(_Manifests):
+    """A table whose changes fall in a few of its sections, such as the latest months.
+
+    `section` is an integer expression over columns that never change for a row. A merge reads and
+    rewrites only the sections that its changes fall in.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, section: Column | None = None
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._section = section
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of a retained earlier one."""
-        return self._scan(self._manifest(self.version() if version is None else version))
+        sections, _ = self._contents(version)
+        return self._scan(sections.values())
+
+    def read_log(self, name: str, schema: str) -> DataFrame:
+        """All rows that merges have added to one of their `logs`."""
+        _, logs = self._contents()
+        return self._scan((logs[entry] for entry in logs if entry.startswith(f"{name}@")), schema)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store `rows` as version 0, unless the table exists already."""
@@ -49,68 +106,96 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may derive from the current version, the whole next version."""
-        self._commit(self.version() + 1, rows, untouched={})
+        version, (_, logs) = self.version() + 1, self._contents()
+        self._commit(version, self._write_sections(version, rows) | logs)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         version: int | None = None,
+        logs: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Replace the touched sections by `combine(their stored rows, changes)`.
 
-        A stream passes its batch id as `version`: a batch that is stored already is then skipped
-        when it is delivered again.
+        The rows of `logs` are appended, by name, to side tables in the same commit.
         """
         current = self.version()
         version = current + 1 if version is None else version
         if version <= current:
             return
-        sections = self._manifest(current)
-        if self._section is None or not sections:
-            self._commit(version, combine(self._scan(sections), changes), untouched={})
-            return
-
-        with cached(changes):
-            touched = [str(row[0]) for row in changes.select(self._section).distinct().collect()]
-            if touched:
-                stored = {name: sections.pop(name) for name in touched if name in sections}
-                self._commit(version, combine(self._scan(stored), changes), untouched=sections)
+        sections, logged = self._contents(current)
+        for name, rows in (logs or {}).items():
+            logged[f"{name}@{version}"] = self._write(version, rows)
 
-    def _manifest(self, version: int) -> dict[str, str]:
-        return json.loads((self._manifests / str(version)).read_text()) if version >= 0 else {}
-
-    def _scan(self, sections: dict[str, str]) -> DataFrame:
-        if not sections:
-            return small_table(self._spark, [], self._schema)
-        folders = [f"{self._folder}/{folder}" for folder in sections.values()]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        def rewrite(touched: list[str]) -> None:
+            stored = self._scan([sections.pop(name) for name in touched if name in sections])
+            sections.update(self._write_sections(version, combine(stored, changes)))
 
-    def _commit(self, version: int, rows: DataFrame, untouched: dict[str, str]) -> None:
-        name = f"v{version}-{uuid4().hex}"
+        if self._section is None or not sections:
+            rewrite([*sections])
+        else:
+            with cached(changes):
+                rewrite([str(row[0]) for row in changes.select(self._section).distinct().collect()])
+        self._commit(version, sections | logged)
+
+    def _contents(self, version: int | None = None) -> tuple[dict[str, str], dict[str, str]]:
+        """The folders of the sections, and those of the logs' entries."""
+        manifest = self._manifest(version)
+        logs = {entry: manifest.pop(entry) for entry in [*manifest] if "@" in entry}
+        return manifest, logs
+
+    def _write_sections(self, version: int, rows: DataFrame) -> dict[str, str]:
         section = F.lit(0) if self._section is None else self._section
-        writer = rows.withColumn("section", section).write.partitionBy("section")
-        writer.parquet(f"{self._folder}/{name}")
-        written = {
+        name = self._write(version, rows.withColumn("section", section), "section")
+        return {
             folder.removeprefix("section="): f"{name}/{folder}"
             for folder in (self._folder / name).sizes()
             if folder.startswith("section=")
         }
-        (self._manifests / str(version)).create(json.dumps(untouched | written))
-        self._own_versions.append(version)
-        self._own_folders.add(name)
-        self._expire_own_versions()
 
-    def _expire_own_versions(self) -> None:
-        """Keep a long-running stream from piling up versions. Those of earlier runs all stay."""
-        if len(self._own_versions) <= RETAINED_VERSIONS:
+
+class LayeredTable(_Manifests):
+    """A table whose changes are scattered over its keys, and are therefore stored as they come.
+
+    Each change is a layer. Reading applies `resolve`, which must reduce rows to one per key with
+    the same result in any number of steps. Without it, rows are simply appended. Layers are
+    compacted by generation, so their number, and how often a row is rewritten, grow only with the
+    logarithm of the number of changes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._resolve = resolve
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+        layers = self._manifest()
+        rows = self._scan(layers.values())
+        return self._resolve(rows) if len(layers) > 1 else rows
+
+    def read_unresolved(self) -> DataFrame:
+        """The rows of all layers. This takes no shuffle, and suffices to learn the keys."""
+        return self._scan(self._manifest().values())
+
+    def add(self, changes: DataFrame, version: int | None = None) -> None:
+        """Store `changes` as a new layer."""
+        current = self.version()
+        version = current + 1 if version is None else version
+        if version <= current:
             return
-        (self._manifests / str(self._own_versions.pop(0))).discard()
-        in_use = {
-            folder.partition("/")[0]
-            for version in self._own_versions
-            for folder in self._manifest(version).values()
-        }
-        for name in self._own_folders - in_use:
-            (self._folder / name).discard()
-        self._own_folders &= in_use
+        layers, absorbed, generation = self._manifest(current), [], 0
+        while True:
+            peers = [name for name in layers if name.endswith(f"/{generation}")]
+            if len(peers) + 1 < LAYERS_PER_COMPACTION:
+                break
+            absorbed += map(layers.pop, peers)
+            generation += 1
+        rows = self._resolve(self._scan(absorbed).unionByName(changes))
+        self._commit(version, layers | {f"{version}/{generation}": self._write(version, rows)})

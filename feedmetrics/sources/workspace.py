@@ -1,10 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import re
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +21,8 @@ _MERGE_SMALL_CACHED_PARTITIONS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
 }
 
+_contexts_with_code = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
@@ -71,3 +77,19 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Let the executors' Python import this library, even where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A package that is no folder came as an archive, which `--py-files` has shipped already.
+    if context in _contexts_with_code or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    target = StoragePath(spark, new_folder(spark, f"feedmetrics-{uuid4().hex}.zip"))
+    target.create(content.getvalue())
+    context.addPyFile(str(target))
+    _contexts_with_code.add(context)

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.dates import month_number
+from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import write_table
 
-_SEEN_SCHEMA = "record_id bigint, sent_day int, sent_month int, batch bigint"
-
 
 def write_batch(
     rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()
@@ -24,19 +22,22 @@ def store_new_records(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     A copy may follow its record after any time. Streaming `dropDuplicates` would therefore hold
     every id on the executors for ever, and would send all copies of a record to one task. Here
     each task drops its own copies first. As copies agree in `sent_at`, the rest are compared only
-    with the stored records of the days on which they were sent.
+    with the stored records of the days on which they were sent. Those lie in `sent_day=D/batch=N`,
+    so no other day is listed or opened, however long the stream has run.
     """
-    sent_day = F.unix_date(F.col("sent_at").cast("date"))
-    arrived = batch.withColumns({"sent_day": sent_day, "sent_month": month_number("sent_at")})
-    new = arrived.dropDuplicates(["record_id"])
-    if batch_id > 0:
-        days = arrived.select("sent_month", "sent_day").distinct().collect()
-        seen = (
-            batch.sparkSession.read.schema(_SEEN_SCHEMA)
-            .parquet(table)
-            .where(F.col("batch") < batch_id)
-            .where(F.col("sent_month").isin({day.sent_month for day in days}))
-            .where(F.col("sent_day").isin([day.sent_day for day in days]))
-        )
-        new = new.join(seen, "record_id", "left_anti")
-    return write_batch(new, table, batch_id, ["sent_month"]).select(*batch.columns)
+    spark = batch.sparkSession
+    arrived = batch.withColumn("sent_day", F.unix_date(F.col("sent_at").cast("date")))
+    days = [row.sent_day for row in arrived.select("sent_day").distinct().collect()]
+    dated = arrived.withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+    def stored_on_these_days() -> DataFrame:
+        folders = (f"{table}/sent_day={day}" for day in days)
+        found = [folder for folder in folders if StoragePath(spark, folder).exists()]
+        reader = spark.read.schema(dated.schema).option("basePath", table)
+        return reader.parquet(*found) if found else dated.limit(0)
+
+    seen = stored_on_these_days().where(F.col("batch") < batch_id).select("record_id")
+    new = dated.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
+    writer = new.hint("rebalance", "sent_day").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table, mode="overwrite", partitionBy=["sent_day", "batch"])
+    return stored_on_these_days().where(F.col("batch") == batch_id).select(*batch.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from feedmetrics.functions.numbers import part_size
+from feedmetrics.sources.deliveries import FOLDER_SCHEMA, as_deliveries
 from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import SCHEMAS, read_table, table_path
 from feedmetrics.sources.text import feed_columns, write_feed
@@ -12,10 +13,22 @@ REPLAY_BATCHES = 3
 
 _ROWS_WORTH_A_FILE = 50_000
 
+# By default, Spark passes over files a week older than the newest. A moved file keeps its time.
+_ANY_AGE = "3650000d"
+
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that are in a folder or arrive there later."""
-    return _file_reader(spark, files_per_batch).text(folder).select(*feed_columns())
+    """The lines of the text files that are in or below a folder, or arrive there later."""
+    reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    return reader.text(folder).select(*feed_columns())
+
+
+def watch_deliveries(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files themselves that are in or below a folder or arrive there later, as deliveries."""
+    reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    return as_deliveries(reader.load(folder, "binaryFile", FOLDER_SCHEMA), folder)
 
 
 def watch_table(
@@ -50,7 +63,7 @@ def replay_as_text(lines: DataFrame, output: str) -> DataFrame:
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

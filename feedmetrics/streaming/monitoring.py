@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmetrics.functions.dates import hour_start
 from feedmetrics.operators.aggregation import sums
+from feedmetrics.operators.lookup import broadcast_if_small
 from feedmetrics.operators.validation import (
     accepted_lines,
     classify,
@@ -17,8 +18,8 @@ from feedmetrics.operators.validation import (
     skips_more_than,
 )
 from feedmetrics.sources.tables import read_table
-from feedmetrics.sources.versioned import VersionedTable
-from feedmetrics.sources.workspace import new_folder
+from feedmetrics.sources.versioned import LayeredTable, VersionedTable
+from feedmetrics.sources.workspace import cached, new_folder
 from feedmetrics.streaming.batches import write_batch
 from feedmetrics.streaming.inputs import replay_table
 from feedmetrics.streaming.running import start
@@ -30,8 +31,8 @@ _HOURS_SCHEMA = """
     records_ignored bigint, is_alert boolean"""
 _SIGHTINGS_SCHEMA = """
     sender string, region string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,
-    record_count bigint, first_batch bigint"""
-_ALERT_COLUMNS = ("sender", "region", "first_seen_at")
+    record_count bigint"""
+_SIGHTING = ["sender", "region"]
 
 
 def hourly_counters_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -73,9 +74,9 @@ def stream_hourly_counters(
     return hourly_counters_table(spark, output).read()
 
 
-def sightings_table(spark: SparkSession, output: str) -> VersionedTable:
+def sightings_table(spark: SparkSession, output: str) -> LayeredTable:
     """The sightings per sender and region that `start_unknown_region_alerts` keeps in `output`."""
-    return VersionedTable(spark, f"{output}/sightings", _SIGHTINGS_SCHEMA)
+    return LayeredTable(spark, f"{output}/sightings", _SIGHTINGS_SCHEMA, _add_sightings)
 
 
 def start_unknown_region_alerts(
@@ -83,40 +84,40 @@ def start_unknown_region_alerts(
 ) -> StreamingQuery:
     """Track each sender's regions that `routes` lacks; alert once, in `output/alerts`, of each.
 
-    A batch's alerts are the stored sightings that it was the first to make, and they have a folder
-    of their own. A batch that runs again thus writes the same alerts to the same place.
+    A batch writes its alerts, to a folder of their own, before it commits its sightings. If it
+    has to run again, it thus writes the same alerts to the same place.
     """
     table = sightings_table(lines.sparkSession, output)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.version() >= batch_id:
+            return
         sightings = (
             accepted_lines(batch)
-            .groupBy("sender", "region")
+            .groupBy(*_SIGHTING)
             .agg(
                 F.min("received_at").alias("first_seen_at"),
                 F.max("received_at").alias("last_seen_at"),
                 F.count("*").alias("record_count"),
-                F.lit(batch_id).cast("bigint").alias("first_batch"),
             )
+            .join(routes, "region", "left_anti")
         )
-        table.merge(sightings.join(routes, "region", "left_anti"), _add_sightings, version=batch_id)
-        alerts = table.read().where(F.col("first_batch") == batch_id)
-        write_batch(alerts.select(*_ALERT_COLUMNS), f"{output}/alerts", batch_id)
+        with cached(sightings):
+            keys = broadcast_if_small(sightings.select(*_SIGHTING))
+            seen_before = table.read_unresolved().join(keys, _SIGHTING, "left_semi")
+            alerts = sightings.join(seen_before, _SIGHTING, "left_anti")
+            write_batch(alerts.select(*_SIGHTING, "first_seen_at"), f"{output}/alerts", batch_id)
+            table.add(sightings, version=batch_id)
 
     writer = lines.select("sender", "received_at", "line").writeStream.foreachBatch(add_batch)
     return start(lines.sparkSession, writer, output, interval)
 
 
-def _add_sightings(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(batch)
-        .groupBy("sender", "region")
-        .agg(
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            *sums("record_count"),
-            F.min("first_batch").alias("first_batch"),
-        )
+def _add_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SIGHTING).agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        *sums("record_count"),
     )
 
 
@@ -128,4 +129,4 @@ def stream_unknown_region_alerts(
     lines = replay_table(spark, data_dir, "feed_lines", output)
     routes = read_table(spark, data_dir, "region_routes")
     start_unknown_region_alerts(lines, routes, output).awaitTermination()
-    return sightings_table(spark, output).read().drop("first_batch")
+    return sightings_table(spark, output).read()

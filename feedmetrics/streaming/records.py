@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedmetrics.functions.dates import days_after, month_number
 from feedmetrics.operators.aggregation import latest_per_key, merged_pair, sums, with_average
 from feedmetrics.operators.validation import dated_records
-from feedmetrics.sources.versioned import VersionedTable
+from feedmetrics.sources.versioned import LayeredTable, VersionedTable
 from feedmetrics.sources.workspace import new_folder
 from feedmetrics.streaming.batches import store_new_records, write_batch
 from feedmetrics.streaming.inputs import replay_table
@@ -68,27 +69,26 @@ def stream_daily_metrics(
     return daily_metrics_table(spark, output).read()
 
 
-def latest_records_table(spark: SparkSession, output: str) -> VersionedTable:
+def latest_records_table(spark: SparkSession, output: str) -> LayeredTable:
     """The one record per store that `start_latest_per_store` keeps in `output`."""
-    return VersionedTable(spark, f"{output}/stores", _LATEST_SCHEMA)
+    return LayeredTable(spark, f"{output}/stores", _LATEST_SCHEMA, _keep_latest)
 
 
 def start_latest_per_store(
     records: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's last record of its latest day; a record of an earlier day never wins."""
-    table = latest_records_table(records.sparkSession, output)
-
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, _keep_latest, version=batch_id)
+    """Keep each store's last record of its latest day; a record of an earlier day never wins.
 
-    writer = dated_records(records).drop("opening_date").writeStream.foreachBatch(upsert_batch)
+    A batch writes one row for each of its own stores, and nothing for the others.
+    """
+    table = latest_records_table(records.sparkSession, output)
+    columns = StructType.fromDDL(_LATEST_SCHEMA).names
+    writer = dated_records(records).select(*columns).writeStream.foreachBatch(table.add)
     return start(records.sparkSession, writer, output, interval)
 
 
-def _keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    order = ["business_date", "sent_at", "record_id"]
-    return latest_per_key(stored.unionByName(batch), ["store_id"], order)
+def _keep_latest(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, ["store_id"], ["business_date", "sent_at", "record_id"])
 
 
 def stream_latest_per_store(

@@ -1,47 +1,113 @@
 """The region report and the routed records, kept current while feed files arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmetrics.operators.aggregation import region_pairs, with_average
+from feedmetrics.operators.aggregation import sums, with_average
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.operators.validation import (
     ACCEPTED,
     IGNORED,
-    accepted_lines,
+    REJECTED,
     classify,
     has_outcome,
     rejected_text,
 )
-from feedmetrics.session import overridden
-from feedmetrics.sources.reports import read_report, write_report
-from feedmetrics.sources.tables import read_table
-from feedmetrics.sources.workspace import cached, new_folder
+from feedmetrics.plans.report.job import publish_totals, rejects_of, tally_lines
+from feedmetrics.sources.deliveries import DAMAGED, READ, unpacked
+from feedmetrics.sources.reports import read_report
+from feedmetrics.sources.tables import read_table, write_table
+from feedmetrics.sources.versioned import LayeredTable
+from feedmetrics.sources.workspace import cached, new_folder, staging_folder
+from feedmetrics.streaming.batches import write_batch
 from feedmetrics.streaming.inputs import replay_as_text, replay_table
 from feedmetrics.streaming.running import start
 
+_TOTALS_SCHEMA = """
+    outcome string, region string, reject_reason string,
+    total_visitors bigint, line_count bigint, file_count bigint"""
+_VERDICT = ("outcome", "region", "reject_reason")
 _ROUTED_SCHEMA = """
     line_id bigint, route int, store_id string, region string, visitors bigint,
     reject_reason string, line string, destination string"""
 
+_log = logging.getLogger(__name__)
+
+
+def running_totals_table(spark: SparkSession, output: str) -> LayeredTable:
+    """The visitors, lines and files so far, per outcome and its region or reject reason."""
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*_VERDICT).agg(*sums("total_visitors", "line_count", "file_count"))
+
+    return LayeredTable(spark, f"{output}/totals", _TOTALS_SCHEMA, add_up)
+
 
 def start_region_report(
     lines: DataFrame, output: str, interval: str | None = None, routing: Routing = FIXED_ROUTING
 ) -> StreamingQuery:
-    """Rewrite `output/report` after every batch. The stream's state is one pair per region."""
+    """Keep `output/report` and its counters as the report job would write them for all lines.
+
+    `lines` come from `watch_feed`. The rejected ones are appended to `output/quarantine`. The
+    stream holds no state of its own: each batch adds its sums to `running_totals_table`.
+    """
 
-    def refresh(pairs: DataFrame, _batch_id: int) -> None:
-        # The batch is summed first, so that the last report stays in place until then.
-        with cached(pairs):
-            pairs.count()
-            write_report(pairs, f"{output}/report", routing)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        _add_to_report(batch, "source_file", totals, output, batch_id, routing)
 
-    spark = lines.sparkSession
-    writer = region_pairs(accepted_lines(lines)).writeStream.outputMode("complete")
-    # Every batch commits every partition of the state, which is no larger than the report.
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(2 * routing.outputs)}):
-        return start(spark, writer.foreachBatch(refresh), output, interval)
+    totals = running_totals_table(lines.sparkSession, output)
+    return start(lines.sparkSession, lines.writeStream.foreachBatch(add_batch), output, interval)
+
+
+def start_delivery_audit(
+    deliveries: DataFrame,
+    output: str,
+    interval: str | None = None,
+    routing: Routing = FIXED_ROUTING,
+) -> StreamingQuery:
+    """`start_region_report` for whole delivered files, such as those of `watch_deliveries`.
+
+    A damaged archive does not stop the stream. It is recorded in `output/unread_files`, as skipped
+    files are. The quarantine has the delivered path and the line number of each rejected line.
+    """
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with unpacked(batch) as found:
+            unread = found.files.where(F.col("status") != READ).drop("line_count")
+            unread = write_batch(unread, f"{output}/unread_files", batch_id)
+            if damaged := unread.where(F.col("status") == DAMAGED).count():
+                _log.warning("Damaged files: %d; see %s/unread_files", damaged, output)
+            _add_to_report(found.lines, "file_id", totals, output, batch_id, routing)
+
+    spark = deliveries.sparkSession
+    totals = running_totals_table(spark, output)
+    return start(spark, deliveries.writeStream.foreachBatch(add_batch), output, interval)
+
+
+def _add_to_report(
+    lines: DataFrame, file: str, totals: LayeredTable, output: str, batch_id: int, routing: Routing
+) -> None:
+    """Quarantine, commit and publish one batch. A file lies in one batch, so file counts add up."""
+    if totals.version() < batch_id:
+        with staging_folder(lines.sparkSession, "tally") as staging:
+            tally = write_table(tally_lines(lines, per_file=True), staging)
+            # Skipped lines are counted in the written quarantine, so the two cannot disagree.
+            quarantined = write_batch(rejects_of(tally), f"{output}/quarantine", batch_id)
+            counted = tally.where(~has_outcome(REJECTED)).unionByName(
+                quarantined.withColumn("outcome", F.lit(REJECTED)), allowMissingColumns=True
+            )
+            files = F.count_distinct(file).alias("file_count")
+            batch = counted.groupBy(*_VERDICT).agg(*sums("total_visitors", "line_count"), files)
+            totals.add(batch, version=batch_id)
+
+    # The totals are summed first, so that the last report stays in place until then.
+    current = totals.read()
+    with cached(current):
+        current.count()
+        publish_totals(current, f"{output}/report", routing)
 
 
 def stream_region_report(
@@ -55,6 +121,18 @@ def stream_region_report(
     return with_average(report.select("region", "file_index", "total_visitors", "store_count"))
 
 
+def stream_delivery_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stream the delivered files into the report, and account for every line by its outcome."""
+    output = output or new_folder(spark, "stream")
+    deliveries = replay_table(spark, data_dir, "feed_files", output)
+    start_delivery_audit(deliveries, output).awaitTermination()
+    detail = F.coalesce("region", "reject_reason", F.lit("")).alias("detail")
+    totals = running_totals_table(spark, output).read()
+    return totals.select("outcome", detail, "line_count", "file_count", "total_visitors")
+
+
 def start_routing(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append lines to `output/lines`, below `destination=route-N` or `destination=quarantine`.
 

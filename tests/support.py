@@ -126,6 +126,11 @@ def visible_files(folder: Path) -> dict[str, str]:
     return {file.name: file.read_bytes().decode() for file in sorted(files)}
 
 
+def stored_files(folder: Path) -> set[Path]:
+    """The Parquet files in and below a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

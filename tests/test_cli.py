@@ -9,6 +9,9 @@ import pytest
 import feedmetrics
 from feedmetrics.catalog import QUERIES
 from feedmetrics.cli import main
+from feedmetrics.plans.report.job import Counters, read_counters
+from feedmetrics.session import build_session, overridden
+from feedmetrics.sources.generator import HEADER
 from tests.support import ARRIVAL, DAY, line, visible_files, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -49,6 +52,28 @@ def test_batch_and_stream_report_alike_on_a_generated_feed(tmp_path, capsys):
     assert visible_files(tmp_path / "stream/report") == visible_files(tmp_path / "report")
 
 
+def test_batch_and_resumed_stream_count_flat_and_nested_files_alike(spark, tmp_path):
+    # The corrupted lines are made up for the test.
+    odd = ["", HEADER, "S1,North,5", line(visitors=-1), line(visitors="x"), line(region="Central")]
+    (tmp_path / "in/relay/day=1").mkdir(parents=True)
+    for files, name in enumerate(["a.csv", "relay/b.csv", "relay/day=1/c.csv"], 1):
+        (tmp_path / "in" / name).write_text("\n".join([*odd, line()]))
+        assert main(["report", f"{tmp_path}/in", f"{tmp_path}/report"]) == 0
+        assert main(["watch", f"{tmp_path}/in", f"{tmp_path}/stream"]) == 0
+        expected = Counters(7 * files, 2 * files, 3 * files, 2 * files, files, 2, 2 * files)
+        assert read_counters(spark, f"{tmp_path}/report") == expected
+        assert read_counters(spark, f"{tmp_path}/stream/report") == expected
+
+    rejects = spark.read.parquet(f"{tmp_path}/report/_audit/rejects")
+    quarantine = spark.read.parquet(f"{tmp_path}/stream/quarantine").drop("batch")
+    assert sorted(quarantine.collect()) == sorted(rejects.collect())
+
+
+def test_defaults_never_override_what_a_user_has_set(spark):
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "123"}):
+        assert build_session("again").conf.get("spark.sql.files.openCostInBytes") == "123"
+
+
 def test_a_planned_route_table_drives_the_report(small_data_dir, tmp_path):
     plan = f"{tmp_path}/plan"
     assert main(["run", "balanced_route_plan", small_data_dir, plan, "--set", "outputs=2"]) == 0

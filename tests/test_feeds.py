@@ -1,9 +1,7 @@
 """Generating, enlarging, recutting and importing feeds."""
 
-import os
 import re
 from collections import Counter, defaultdict
-from datetime import date, datetime
 from itertools import cycle, islice
 
 import pytest
@@ -11,16 +9,14 @@ import pytest
 from feedmetrics.plans.feeds import enlarging
 from feedmetrics.plans.feeds.enlarging import repeat_lines, run_load_test
 from feedmetrics.plans.feeds.imitating import synthetic_feed_job
-from feedmetrics.plans.feeds.importing import import_files
 from feedmetrics.plans.feeds.sizing import split_feed
 from feedmetrics.plans.report.job import ReconciliationError
 from feedmetrics.plans.report.metrics import region_metrics
 from feedmetrics.session import overridden
 from feedmetrics.sources.generator import HEADER, RECIPES, generate_feed
 from feedmetrics.sources.numbered_files import describe_numbered_files
-from feedmetrics.sources.tables import read_table
 from feedmetrics.sources.text import write_feed
-from tests.support import expected_rows, feed, line, sorted_rows, visible_files
+from tests.support import ARRIVAL, DAY, expected_rows, feed, line, sorted_rows, table, visible_files
 
 
 def generated(spark, stores, **options):
@@ -97,6 +93,17 @@ def test_pieces_join_up_to_the_feed_and_replace_earlier_pieces(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("max_lines", [1, 3, 7])
+def test_pieces_are_exact_when_line_numbers_have_gaps(spark, tmp_path, max_lines):
+    numbers = [1, 2, 2, 9, 2**20 - 1, 2**20, 2**20 + 5, 2**40]
+    places = [(file_id, line_no) for file_id in (-5, 3, 2**50) for line_no in numbers]
+    rows = [(no, *place, "relay", DAY, ARRIVAL, str(no)) for no, place in enumerate(places)]
+    split_feed(table(spark, "feed_lines", rows[::-1]), str(tmp_path), 1, max_lines)
+    texts = [row[-1] for row in rows]
+    expected = [texts[first : first + max_lines] for first in range(0, len(texts), max_lines)]
+    assert [piece.split() for piece in visible_files(tmp_path).values()] == expected
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 def test_a_synthetic_feed_keeps_only_the_regions_of_the_real_one(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
@@ -112,42 +119,3 @@ def test_a_synthetic_feed_keeps_only_the_regions_of_the_real_one(spark, request,
     assert [row[:3] for row in sorted_rows(metrics)] == written
     real = {row[0]: row[2] for row in expected_rows(region_metrics, folder)}
     assert {region: count for region, _, count in written} == real
-
-
-def test_imported_files_keep_their_lines_in_order_across_splits(spark, tmp_path):
-    long_file = [line(store=f"S{number}") for number in range(300)]
-    # The corrupted line is made up for the test.
-    files = {
-        "relay 1+2/stores-2024-01-10.csv": "\r\n".join(long_file).encode(),
-        "relay 1+2/stores-2024-02-30.csv": b"same\n\nsame\n \xff \n",
-        "other/empty.csv": b"",
-        "other/2024-01-11": b"alone",
-    }
-    for name, content in files.items():
-        file = tmp_path / "in" / name
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content)
-        os.utime(file, (86_400, 86_400))
-
-    settings = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.session.timeZone": "UTC"}
-    with overridden(spark, settings):
-        import_files(spark, f"{tmp_path}/in", f"{tmp_path}/tables")
-    rows = sorted(read_table(spark, f"{tmp_path}/tables", "feed_lines").collect())
-
-    assert [row.line_id for row in rows] == list(range(1, 306))
-    assert {row.received_at for row in rows} == {datetime(1970, 1, 2)}
-    imported = defaultdict(list)
-    for row in rows:
-        imported[row.file_id, row.sender, row.feed_date].append(row.line)
-        assert row.line_no == len(imported[row.file_id, row.sender, row.feed_date])
-    assert [file_id for file_id, *_ in imported] == [1, 2, 302]
-    assert {key[1:]: lines for key, lines in imported.items()} == {
-        ("relay 1+2", date(2024, 1, 10)): long_file,
-        ("relay 1+2", None): ["same", "", "same", " \N{REPLACEMENT CHARACTER} "],
-        ("other", date(2024, 1, 11)): ["alone"],
-    }
-
-
-def test_tables_among_the_deliveries_are_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="for a delivery"):
-        import_files(spark, str(tmp_path), f"{tmp_path}/tables")

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.percentiles import exact_percentiles
 from feedmetrics.operators.validation import valid_records
-from feedmetrics.plans.feeds.sizing import feed_profile
+from feedmetrics.plans.feeds.sizing import feed_profile, place_in_pieces
 from feedmetrics.plans.ingest.loading import read_one_region
 from feedmetrics.plans.quality.lines import reject_breakdown
 from feedmetrics.plans.quality.regions import unknown_regions
-from feedmetrics.plans.report.metrics import configured_feed_metrics, measure_regions
+from feedmetrics.plans.quality.resends import redundant_files
+from feedmetrics.plans.report.job import describe_report
+from feedmetrics.plans.report.metrics import (
+    configured_feed_metrics,
+    deduplicated_region_metrics,
+    measure_regions,
+)
 from feedmetrics.plans.routes.loads import route_loads, sampled_route_loads
 from feedmetrics.plans.statistics.trend import region_daily_trend
 from feedmetrics.plans.stores.comparisons import top_stores
@@ -44,7 +50,16 @@ def test_metrics_read_one_column_and_shuffle_only_sums(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [metrics, configured_feed_metrics, reject_breakdown, unknown_regions, route_loads, top_stores],
+    [
+        metrics,
+        configured_feed_metrics,
+        deduplicated_region_metrics,
+        redundant_files,
+        reject_breakdown,
+        route_loads,
+        top_stores,
+        unknown_regions,
+    ],
 )
 def test_a_line_is_split_once_and_in_the_jvm(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))
@@ -81,3 +96,16 @@ def test_the_checks_on_typed_records_reach_the_scan(spark, data_dir):
 def test_reading_one_region_prunes_the_other_folders(spark, data_dir):
     plan = physical_plan(read_one_region(spark, data_dir))
     assert re.search(r"PartitionFilters: \[[^]]*region_group#\d+ = North", plan)
+
+
+def test_lines_reach_the_shuffle_to_their_pieces_without_an_earlier_one(spark, data_dir):
+    placed, _ = place_in_pieces(read_table(spark, data_dir, "feed_lines"), 8, 10**6)
+    steps = re.findall(r"\w*Exchange|FileScan", physical_plan(placed))
+    assert steps == ["FileScan", "BroadcastExchange"]
+
+
+def test_reconciling_a_report_shuffles_only_sums(spark, tmp_path):
+    (tmp_path / "part-r-00000").touch()
+    plan = physical_plan(describe_report(spark, str(tmp_path)))
+    assert "Window" not in plan and plan.count("Exchange") == 1
+    assert "partial_sum" in plan.partition("Exchange")[2]

@@ -11,10 +11,11 @@ from feedmetrics.operators.routing import FIXED_ROUTING, Routing
 from feedmetrics.operators.validation import accepted_lines
 from feedmetrics.plans.report import job
 from feedmetrics.plans.report.job import Counters, ReconciliationError, run_report_job
+from feedmetrics.session import overridden
 from feedmetrics.sources.generator import HEADER, generate_feed
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.tables import small_table
-from tests.support import feed, line, sorted_rows, visible_files
+from tests.support import ARRIVAL, DAY, feed, line, sorted_rows, visible_files, write_tables
 
 PAIRS = "region string, total_visitors bigint, store_count bigint"
 
@@ -182,5 +183,39 @@ def test_salting_or_routing_before_the_sum_changes_no_figure(spark):
     records = accepted_lines(generate_feed(spark, 5000))
     routed_first = FIXED_ROUTING.assign(records).repartitionById(4, "route")
     expected = sorted_rows(region_pairs(records))
-    assert sorted_rows(salted_region_pairs(records, 7)) == expected
+    assert [row[:3] for row in sorted_rows(salted_region_pairs(records, 7))] == expected
     assert sorted_rows(region_pairs(routed_first)) == expected
+
+
+def test_an_output_inside_the_input_is_refused(spark, stores_file, tmp_path):
+    with pytest.raises(ValueError, match="for a delivery"):
+        run_report_job(spark, str(tmp_path), f"{tmp_path}/reports/today")
+
+
+def test_a_folder_without_files_leaves_the_earlier_report(spark, stores_file, tmp_path, caplog):
+    for runs_before in range(2):
+        run_report_job(spark, str(stores_file), f"{tmp_path}/report")
+        assert caplog.text.count("Replacing the existing output") == runs_before
+    (tmp_path / "in/relay").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        run_report_job(spark, f"{tmp_path}/in", f"{tmp_path}/report")
+    assert visible_files(tmp_path / "report") == EIGHT_STORES_REPORT
+
+
+def test_rejects_can_be_traced_after_the_run(spark, tmp_path):
+    tables = write_tables(tmp_path, {"feed_lines": [(70, 7, 3, "relay", DAY, ARRIVAL, "bad")]})
+    job.job_counters(spark, tables, f"{tmp_path}/counted")
+    (reject,) = spark.read.parquet(f"{tmp_path}/counted/{job.REJECTS_TABLE}").collect()
+    assert (reject.line_id, reject.file_id, reject.line_no) == (70, 7, 3)
+
+    job.region_report_job(spark, tables, f"{tmp_path}/exported")
+    (reject,) = spark.read.parquet(f"{tmp_path}/exported/report/{job.REJECTS_TABLE}").collect()
+    assert spark.read.text(reject.source_file).collect() == [("bad",)]
+
+
+def test_a_long_report_file_is_numbered_split_by_split(spark, tmp_path):
+    pairs = [(f"\ufeff{no:03}", no, 1) for no in range(1, 200)]
+    write_report(small_table(spark, pairs, PAIRS), str(tmp_path))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
+        found = sorted_rows(read_report(spark, str(tmp_path)).select("region", "line_no"))
+    assert found == [pair[:2] for pair in pairs]

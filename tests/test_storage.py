@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from feedmetrics.sources import versioned
 from feedmetrics.sources.tables import small_table
-from feedmetrics.sources.versioned import VersionedTable
+from feedmetrics.sources.versioned import LayeredTable, VersionedTable
 from feedmetrics.sources.workspace import (
     SHARED_FOLDER_SETTING,
     new_folder,
     shared_folder,
     staging_folder,
 )
-from tests.support import Stop
+from tests.support import Stop, sorted_rows, stopping_at_version
 
 SCHEMA = "number int"
 APPEND = DataFrame.unionByName
@@ -82,6 +82,30 @@ def test_a_run_expires_only_its_own_unused_versions(open_table, numbers, tmp_pat
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v1", "v4", "v5"]
 
 
+def test_logs_are_committed_with_their_merge(open_table, numbers):
+    open_table().merge(numbers(1), APPEND, logs={"seen": numbers(10)})
+    with stopping_at_version(1), pytest.raises(Stop):
+        open_table().merge(numbers(2), APPEND, logs={"seen": numbers(20)})
+    open_table().merge(numbers(), APPEND, logs={"seen": numbers(30), "other": numbers(40)})
+    open_table().replace(numbers(5))
+    assert stored(open_table()) == [5]
+    assert sorted_rows(open_table().read_log("seen", SCHEMA)) == [(10,), (30,)]
+
+
+def test_layers_are_resolved_and_compacted_by_generation(spark, numbers, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "LAYERS_PER_COMPACTION", 2)
+    monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 2)
+    total = F.sum("number").cast("int").alias("number")
+    table = LayeredTable(spark, str(tmp_path), SCHEMA, lambda rows: rows.agg(total))
+    layer_counts = []
+    for batch in range(7):
+        for _ in range(2):
+            table.add(numbers(10**batch), version=batch)
+        assert sorted_rows(table.read()) == [(int("1" * (batch + 1)),)]
+        layer_counts.append(table.read_unresolved().count())
+    assert layer_counts == [1, 1, 2, 1, 2, 2, 3]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark, shared_dir):
     folders = {new_folder(spark, "sorted") for _ in range(2)}
     assert len(folders) == 2

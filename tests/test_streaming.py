@@ -1,7 +1,10 @@
 """Streams that are stopped at the worst moments still count every row once."""
 
+import os
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +19,9 @@ from tests.support import (
     line,
     sorted_rows,
     stopping_at_version,
+    stored_files,
     table,
+    write_tables,
 )
 
 
@@ -36,6 +41,7 @@ def forget_last_commit(output):
         monitoring.stream_unknown_region_alerts,
         records.stream_daily_metrics,
         records.stream_latest_per_store,
+        report.stream_region_report,
     ],
 )
 def test_a_table_survives_stops_on_both_sides_of_a_commit(spark, awkward_dir, tmp_path, query):
@@ -110,3 +116,62 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp
     assert_same_rows(result, expected_rows(query, awkward_dir))
     assert records.latest_records_table(spark, f"{tmp_path}/out").version() == 2
     assert not (tmp_path / "out/replayed").exists()
+
+
+def rows_of_stores(stores):
+    """One feed line and one record for each of these stores, each in a region of its own."""
+    return {
+        "feed_lines": [(n, n, 1, "relay", DAY, ARRIVAL, line(f"S{n}", f"R{n}", n)) for n in stores],
+        "store_records": [(n, f"S{n}", f"R{n}", n, 1, None, DAY, ARRIVAL) for n in stores],
+    }
+
+
+def resume_with_old_file(spark, query, tmp_path):
+    """Run a stream on 30 stores, and again once a file of one more has come, dated a month ago."""
+    name = "store_records" if query.__module__ == records.__name__ else "feed_lines"
+    tables, output = write_tables(tmp_path / "first", rows_of_stores(range(30))), tmp_path / "out"
+    query(spark, tables, str(output))
+    before = stored_files(output) - stored_files(output / "report")
+
+    late, late_rows = output / "replayed/late", rows_of_stores([30])
+    if query is report.stream_region_report:
+        late.write_text(late_rows[name][0][-1])
+    else:
+        write_tables(tmp_path / "late", late_rows)
+        late.write_bytes((tmp_path / f"late/{name}.parquet").read_bytes())
+    os.utime(late, (time.time() - 30 * 86_400,) * 2)
+    return query(spark, tables, str(output)), before
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        monitoring.stream_hourly_counters,
+        monitoring.stream_unknown_region_alerts,
+        records.stream_daily_metrics,
+        records.stream_latest_per_store,
+        report.stream_region_report,
+        report.stream_route_and_quarantine,
+    ],
+)
+def test_a_file_counts_however_old_and_costs_only_its_own_rows(spark, tmp_path, query):
+    result, files_before = resume_with_old_file(spark, query, tmp_path)
+    all_files = write_tables(tmp_path / "all", rows_of_stores(range(31)))
+    assert_same_rows(result, expected_rows(query, all_files))
+
+    assert files_before < stored_files(tmp_path / "out")
+    for state in ("sightings", "stores", "totals", "records"):
+        added = stored_files(tmp_path / "out" / state) - files_before
+        assert sum(pq.read_metadata(file).num_rows for file in added) <= 1
+
+
+def test_a_batch_opens_only_the_stored_records_of_its_own_days(spark, tmp_path):
+    for no in range(2):
+        record = (no, "S1", "North", 5, 20, None, DAY, ARRIVAL + timedelta(days=no))
+        table(spark, "store_records", [record]).write.parquet(f"{tmp_path}/in", mode="append")
+        arriving = watch_table(spark, f"{tmp_path}/in", "store_records")
+        records.start_daily_metrics(arriving, f"{tmp_path}/out").awaitTermination()
+        for file in stored_files(tmp_path / "out/records"):
+            file.write_text("spoilt for the test: reading this file would fail")
+    metrics = records.daily_metrics_table(spark, f"{tmp_path}/out").read()
+    assert sorted_rows(metrics) == [(DAY, "North", 10, 2, 5.0, 0)]
