@@ -44,12 +44,13 @@ _FOREIGN_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe"
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related share sidebar social sponsor sponsored subscribe"
 )
+_COMMENT_WORDS = _names("comment commentlist comments disqus replies respond")
 _ARTICLE_WORDS = _names("article content entry main post story")
-_MODIFIER = re.compile(r"(has|with|no|is|tag|category)[-_]")
+_MODIFIER = re.compile(r"(has|with|no|is|tag|category)[-_]|.*[-_](open|closed|enabled|with[-_].*)$")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of its score that a container passes to the one around it, so that the tightest wins;
@@ -155,11 +156,11 @@ def _classify(tag: str, classes: str, name: str, role: str) -> tuple[Kind, str]:
     lasting = next((n for n in names if re.fullmatch(r"[a-z_-]+", n)), None)
     step = f"{tag}.{lasting}" if lasting else tag
     words = set(re.findall(r"[a-z]+(?![a-z0-9])", " ".join(names)))
-    if tag in _FOREIGN_TAGS or role in _FOREIGN_ROLES:
-        return Kind.FOREIGN, step
     if tag in _HEADINGS:
         # The id of a heading only repeats its text.
         words = set(re.findall(r"[a-z]+", classes.lower())) - {"header"}
+    if tag in _FOREIGN_TAGS or role in _FOREIGN_ROLES or words & _COMMENT_WORDS:
+        return Kind.FOREIGN, step
     if tag == "form" or words & _FURNITURE_WORDS:
         return (Kind.FURNITURE if tag in _BLOCKS else Kind.FOREIGN), step
     if tag == "header" or "header" in words:
