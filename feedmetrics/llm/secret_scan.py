@@ -91,7 +91,8 @@ WEAK_RULES = (
         "endpoint",
         ENDPOINT,
         rf"(?i)(?:://(?:{_URL_USER}(?::{_URL_PASSWORD})?@)?"
-        rf"|(?<![a-z0-9])(?:host(?:_?name)?|server|endpoint){_IS}(?![a-z0-9+]{{1,20}}://))({_HOST})",
+        rf"|(?<![a-z0-9])(?:host(?:_?name)?|server|endpoint){_IS}(?![a-z0-9+]{{1,20}}://))"
+        rf"({_HOST})",
         group=1,
         min_length=2,
         needs=(SECRET,),
@@ -227,8 +228,9 @@ def _matches(number: int, rule: Rule) -> Column:
 def _with_partner(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a needed part within reach, some of them more than once.
 
-    This interval join is an equi-join on cells of the text. Matches of one rule do not overlap, so
-    a cell holds a bounded number of parts even if a document consists of nothing else.
+    A partner that is weak itself counts only if the two complete each other. The interval join is
+    an equi-join on cells of the text. Matches of one rule do not overlap, so a cell holds a bounded
+    number of parts even if a document consists of nothing else.
     """
 
     def cells(first: Column, last: Column) -> Column:
@@ -241,12 +243,14 @@ def _with_partner(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
         cells(start - reach, end + reach).alias("partner_cell"),
         start.alias("partner_start"),
         end.alias("partner_end"),
+        F.col("needs").alias("partner_needs"),
     )
     seekers = weak.withColumn("needed", F.explode("needs")).withColumn("cell", cells(start, end))
     sought = F.struct("doc_id", "scope", F.col("needed").alias("role"))
     distance = F.greatest(F.col("partner_start") - end, start - F.col("partner_end"))
     meets = (sought == F.col("offered")) & (F.col("cell") == F.col("partner_cell"))
-    return seekers.join(partners, meets & distance.between(0, reach), "left_semi")
+    is_mutual = (F.size("partner_needs") == 0) | F.array_contains("partner_needs", F.col("role"))
+    return seekers.join(partners, meets & is_mutual & distance.between(0, reach), "left_semi")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
