@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import whole_quotient
-from feedmetrics.llm.cluster import Staging, ship_code, staging
+from feedmetrics.llm.cluster import Staging, staging
 from feedmetrics.llm.components import connected_components, smallest_linked
 from feedmetrics.llm.tables import digest, identified, read_corpus_table
-from feedmetrics.operators.lookup import attach
+from feedmetrics.llm.vectors import count_partners, unit_vectors
+from feedmetrics.operators.lookup import Lookup, attach
 from feedmetrics.operators.ordering import number_rows
-from feedmetrics.sources.workspace import checkpoint
+from feedmetrics.sources.workspace import checkpoint, ship_code
 
 _KEY_BITS = 64
 
@@ -62,7 +63,7 @@ def group_near_vectors(
     Each pass sorts the distinct vectors by the signs of random projections and checks neighbours by
     their cosine in double precision. Tasks return counts and spanning links, never pairs; a pair is
     counted by the first pass in which it is close. Copies are compared as one and counted exactly.
-    Among distinct near copies that fill several windows, `n_links` may miss some pairs.
+    A component that overflows the window has its links counted again, exactly.
     """
     ship_code(embeddings.sparkSession)
     vectors = identified(embeddings, "vec_id").select(
@@ -80,13 +81,14 @@ def group_near_vectors(
         )
         found = _compare_neighbours(distinct, search, tables)
         roots = connected_components(found.where("node != other"), tables)
-        partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        linked = distinct.join(partners, "node", "left").join(roots, "node", "left")
-        linked = linked.select(
-            "digest",
-            (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root", "node").alias("root"),
-        ).where("n_links > 0")
+        members = distinct.join(roots, "node", "left")
+        members = members.withColumn("root", F.coalesce("root", "node"))
+        n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
+        linked = (
+            members.join(_partners(members, found, search, tables), "node", "left")
+            .select("digest", "root", n_links)
+            .where("n_links > 0")
+        )
         component_id = F.coalesce("root", "vec_id")
         return checkpoint(
             attach(vectors.select("vec_id", "digest"), linked, ["digest"], "left").select(
@@ -104,10 +106,24 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
 
 
+def _partners(
+    members: DataFrame, found: DataFrame, search: ProjectionPasses, tables: Staging
+) -> DataFrame:
+    """How many vectors other than its own copies each `node` is linked to."""
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    sizes = members.groupBy("root").count()
+    crowded = Lookup(sizes.where(F.col("count") > search.window).select("root"), ["root"])
+    if crowded.table.isEmpty():
+        return partners
+    crowds = tables.store(crowded.attach_to(members.select("root", "node", "embedding", "copies")))
+    exact = count_partners(crowds, search.threshold, 4 * search.window, tables)
+    return partners.union(exact).groupBy("node").agg(F.max("partners").alias("partners"))
+
+
 def _compare_neighbours(
     distinct: DataFrame, search: ProjectionPasses, tables: Staging
 ) -> DataFrame:
-    """What the tiles found: a `node`, how many new `partners` it has, and an `other` linked node."""
+    """Per tile and `node`: how many new `partners` it found, and an `other` node linked to it."""
     largest = distinct.groupBy("label", "length").count().agg(F.max("count")).first()[0]
     passes = search.passes_for(largest or 0)
     ranked = distinct.drop("digest").join(_ranks(distinct, passes, search.seed, tables), "node")
@@ -143,7 +159,7 @@ def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> Data
         lengths = vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             (rows,) = (lengths == length).nonzero()
-            units, rng = _unit_vectors(vectors.take(rows)), np.random.default_rng(seed)
+            units, rng = unit_vectors(vectors.take(rows)), np.random.default_rng(seed)
             for pass_no in range(passes):
                 signs = units @ rng.standard_normal((length, _KEY_BITS)) > 0
                 keys[rows, pass_no] = np.packbits(signs, axis=1).view(">i8").ravel()
@@ -160,16 +176,9 @@ def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> Data
     return numbered.groupBy("node").agg(F.sort_array(F.collect_list("position")).alias("ranks"))
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _compare_tile(tile: pa.Table, search: ProjectionPasses) -> pa.Table:
     """Hold the tile's own vectors against those that follow them within the window."""
-    units = _unit_vectors(tile["embedding"].combine_chunks())
+    units = unit_vectors(tile["embedding"].combine_chunks())
     ranks = tile["ranks"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
     (own,) = tile["is_own"].to_numpy().nonzero()
     left, right = np.divmod(np.flatnonzero(units[own] @ units.T >= search.threshold), len(tile))
