@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.arrays import GOLDEN_GAMMA, mix, portions
-from feedmetrics.llm.cluster import Staging, ship_code
+from feedmetrics.llm.cluster import Staging
 from feedmetrics.llm.components import connected_components
 from feedmetrics.llm.shingles import Bag, unite_similar
 from feedmetrics.llm.tables import digest
 from feedmetrics.operators.lookup import Lookup, attach
+from feedmetrics.sources.workspace import ship_code
 
 # Bytes of text that are shingled at a time, so that the arrays stay in the processor's cache.
 _PORTION_BYTES = 2**17
@@ -156,7 +157,7 @@ def _by_shard(hashes: np.ndarray, shards: int, *columns: np.ndarray | None) -> p
 
 
 def _shared_buckets(entries: pa.Table) -> pa.Table:
-    """The heads that share a bucket, with the least as their leader, and the batches' own groups."""
+    """The heads that share a bucket, led by the least of them, and the batches' own groups."""
 
     def values(rows: pa.Table, *names: str) -> list[np.ndarray]:
         return [rows[name].combine_chunks().flatten().to_numpy() for name in names]

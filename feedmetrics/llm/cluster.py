@@ -1,26 +1,18 @@
-"""What the operators need from the cluster's shared folder: staged tables, and their own code."""
+"""Intermediate tables in the cluster's shared folder."""
 
-import io
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
-from pathlib import Path
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-import feedmetrics
 from feedmetrics.session import overridden
-from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import write_table
-from feedmetrics.sources.workspace import new_folder, staging_folder
+from feedmetrics.sources.workspace import staging_folder
 
 # Once a table is written, the shuffles that led to it are of no more use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_supplied_contexts = WeakSet()
-
 
 class Staging:
     """Intermediate tables of one operator. They cut the lineage and outlive any executor."""
@@ -41,19 +33,3 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Staging]:
     """Tables that are removed after the block. What is needed later must be checkpointed."""
     with staging_folder(spark, purpose) as folder:
         yield Staging(folder)
-
-
-def ship_code(spark: SparkSession) -> None:
-    """Let the executors' Python import this library, even where it is not installed."""
-    context, package = spark.sparkContext, Path(feedmetrics.__file__).parent
-    # A package that is no folder came as an archive, which `--py-files` has shipped already.
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    target = StoragePath(spark, new_folder(spark, "feedmetrics-code.zip"))
-    target.create(content.getvalue())
-    context.addPyFile(str(target))
-    _supplied_contexts.add(context)

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.llm.cluster import Staging, ship_code
+from feedmetrics.llm.cluster import Staging
 from feedmetrics.operators.lookup import Lookup
+from feedmetrics.sources.workspace import ship_code
 
 _EDGES = "node bigint, parent bigint"
 
@@ -47,7 +48,7 @@ def smallest_linked(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with both a parent and children, and their least parent."""
+    """The least parent of each node that has several, or has both a parent and children."""
     ends = F.array(
         F.struct(F.col("node").alias("end"), F.col("parent").alias("above")),
         F.struct(F.col("parent").alias("end"), F.lit(None).cast("bigint").alias("above")),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from feedmetrics.llm import gru
 from feedmetrics.llm.arrays import offsets_of, owners_of, text_bytes
-from feedmetrics.llm.cluster import ship_code
 from feedmetrics.llm.tables import read_corpus_table, whole_text
+from feedmetrics.sources.workspace import ship_code
 
 UNDETERMINED = "und"
 

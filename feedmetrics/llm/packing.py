@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.arrays import offsets_of, owners_of, portions
-from feedmetrics.llm.cluster import ship_code
 from feedmetrics.llm.tables import identified, read_corpus_table, whole_text
 from feedmetrics.llm.words import BYTE_BPE_FILE, PORTION_BYTES, byte_bpe, read_vocabulary
+from feedmetrics.sources.workspace import ship_code
 
 WINDOW = 2048
 
@@ -102,7 +102,7 @@ class OpenWindows:
         self._with_room = defaultdict(list)
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece where it leaves the least room. Returns the window's number and the offset."""
+        """Put a piece where it leaves the least room. Returns that window and the offset."""
         if self._tree[1] >= length:
             room = self._tightest(length)
             number = self._with_room[room].pop()

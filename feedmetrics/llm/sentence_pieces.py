@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from feedmetrics.llm.arrays import portions
-from feedmetrics.llm.cluster import ship_code
 from feedmetrics.llm.tables import read_corpus_table, whole_text
 from feedmetrics.llm.words import (
     ID_LISTS,
@@ -24,6 +23,7 @@ from feedmetrics.llm.words import (
     read_vocabulary,
     split_words,
 )
+from feedmetrics.sources.workspace import ship_code
 
 MODEL_FILE = "piece_bpe_32k.model"
 

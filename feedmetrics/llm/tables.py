@@ -51,7 +51,7 @@ def identified(rows: DataFrame, key: str) -> DataFrame:
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. Spark would otherwise compute a value anew in each call of a lambda in `use`."""
+    """`use(value)`. Spark would otherwise compute the value anew in each call of a lambda."""
     return F.transform(F.array(value), use)[0]
 
 
@@ -71,7 +71,7 @@ def rewrite_texts(
 
 
 def unpack_documents(rewritten: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
-    """The documents of `rewrite_texts` with their new texts, and `n_chars` to match if they had it."""
+    """The documents of `rewrite_texts` with their new texts, and any `n_chars` to match."""
     fields = rewritten.schema["doc"].dataType
     columns = {name: F.col("doc")[name] for name in fields.names}
     columns["text"] = F.col("text")

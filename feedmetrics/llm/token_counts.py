@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmetrics.llm.arrays import offsets_of, portions
-from feedmetrics.llm.cluster import ship_code
 from feedmetrics.llm.tables import identified, whole_text
 from feedmetrics.llm.words import BYTE_BPE_FILE, PORTION_BYTES, ByteBpe, byte_bpe, read_vocabulary
+from feedmetrics.sources.workspace import ship_code
 
 # Pre-token runs in a new leaf, and in the largest leaf that edits may leave behind.
 _LEAF_WORDS, _MOST_LEAF_WORDS = 24, 96
