@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from feedmetrics.functions.numbers import whole_quotient
 from feedmetrics.sources.workspace import checkpoint
@@ -61,7 +61,7 @@ def _setting(rows: DataFrame, name: str) -> int:
 def _measure_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(8 * (1 + len(table.columns)))
     for column in table.schema:
-        if isinstance(column.dataType, StringType | ArrayType | StructType):
+        if isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
