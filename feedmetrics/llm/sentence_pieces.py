@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding: an Aho-Corasick automaton drives one Viterbi pass."""
 
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -41,6 +41,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add `piece_ids`, the best split of each whole `text` into the model's pieces.
 
+    Also adds `round_trip`: whether decoding those ids gives the text back.
+
     The scores of a unigram model are log probabilities, and the best split has the highest sum.
     Those of a BPE model are merge ranks, and its language model knows only the split that merging
     gives. With `follow_merges`, the default for such a model, the search therefore takes only
@@ -53,13 +55,15 @@ def encode_pieces(
     ship_code(docs.sparkSession)
     definition = read_vocabulary(model_path, MODEL_FILE)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition, follow_merges)
-        return pa.concat_arrays([encoder.encode(some) for some in portions(texts, PORTION_BYTES)])
+    @F.arrow_udf("struct<piece_ids: array<int>, round_trip: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (some for batch in batches for some in portions(batch, PORTION_BYTES)):
+            ids = _encoder(definition, follow_merges).encode(texts)
+            round_trip = pc.equal(_decoder(definition).decode(ids), texts)
+            yield pa.StructArray.from_arrays([ids, round_trip], ["piece_ids", "round_trip"])
 
-    # The flag keeps the optimizer from repeating the call for each use of its result.
-    return docs.withColumn("piece_ids", encode.asNondeterministic()(whole_text()))
+    encoded = encode(whole_text())
+    return docs.withColumns({name: encoded[name] for name in ("piece_ids", "round_trip")})
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -73,10 +77,10 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     definition = read_vocabulary(model_path, MODEL_FILE)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        decoder, step = _decoder(definition), _ROWS_PER_DECODE
-        starts = range(0, max(len(ids), 1), step)
-        return pa.concat_arrays([decoder.decode(ids[first : first + step]) for first in starts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for first in range(0, len(id_lists), _ROWS_PER_DECODE):
+                yield _decoder(definition).decode(id_lists[first : first + _ROWS_PER_DECODE])
 
     ids = F.coalesce(F.col("piece_ids").cast("array<int>"), F.array())
     return encoded.withColumn("decoded_text", decode(ids))
@@ -244,9 +248,5 @@ def _decoder(definition: bytes) -> PieceDecoder:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs)).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        (F.col("decoded_text") == whole_text()).alias("round_trip"),
-    )
+    n_pieces = F.size("piece_ids").cast("bigint").alias("n_pieces")
+    return encode_pieces(docs).select("doc_id", "piece_ids", n_pieces, "round_trip")

@@ -73,6 +73,8 @@ class WordCache:
         ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:].to_pylist())])
         kept = len(ids) if len(ids) <= self._capacity else self._capacity // 2
         self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+        # Arrow would hold on to the memory of the hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return ids.take(coded.indices[known:])
 
 
