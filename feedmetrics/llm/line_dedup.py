@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmetrics.functions.text import evaluated_once, trim
 from feedmetrics.llm.arrays import mix, offsets_of, text_bytes
 from feedmetrics.llm.banding import BlockSize, with_class_keys
 from feedmetrics.llm.cluster import staging
@@ -24,8 +25,6 @@ from feedmetrics.llm.tables import (
 from feedmetrics.operators.lookup import attach
 from feedmetrics.sources.workspace import checkpoint
 
-_PADDING = " \t\v\f\r"
-
 
 @dataclass(frozen=True)
 class CharacterShingles:
@@ -68,10 +67,10 @@ def find_repeated_lines(
 ) -> DataFrame:
     """The lines to remove: doc_id and line_no (from 0), with kept_doc_id and kept_line_no.
 
-    Lines end at a line feed and are compared without the ASCII white space around them. Of lines
-    that are linked, directly or through others, the first by doc_id and line_no stays. Blank lines
-    are layout and always stay. A line shorter than a shingle matches only its exact copies. Rows
-    without an id are left out, and rows that share one count once.
+    Lines end at a line feed and are compared without the spaces and control characters around
+    them. Of lines that are linked, directly or through others, the first by doc_id and line_no
+    stays. Blank lines are layout and always stay. A line shorter than a shingle matches only its
+    exact copies. Rows without an id are left out, and rows that share one count once.
     """
     return _find(identified(docs, "doc_id"), measure, block)
 
@@ -102,7 +101,7 @@ def remove_repeated_lines(
 def _find(docs: DataFrame, measure: CharacterShingles, block: BlockSize) -> DataFrame:
     lines = (
         docs.select("doc_id", F.posexplode(_lines_of(whole_text())).alias("line_no", "text"))
-        .withColumn("text", F.btrim("text", F.lit(_PADDING)))
+        .select("doc_id", "line_no", evaluated_once(trim(F.col("text")).alias("text")))
         .where(F.col("text") != "")
     )
     place = F.struct("doc_id", "line_no")
