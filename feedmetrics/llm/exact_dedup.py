@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmetrics.functions.text import evaluated_once
 from feedmetrics.llm.cluster import staging
 from feedmetrics.llm.tables import identified, read_corpus_table
 from feedmetrics.operators.lookup import attach
@@ -45,7 +46,8 @@ def group_copies(
     rows, and then `salts` rows, to any one place. Every level compares the full content: texts
     with the same `digest` are never taken for copies.
     """
-    contents = _contents(identified(docs, "doc_id")).withColumn("digest", digest(F.col("content")))
+    contents = _contents(identified(docs, "doc_id"))
+    contents = contents.select("*", evaluated_once(digest(F.col("content")).alias("digest")))
     with staging(docs.sparkSession, "exact-dedup") as tables:
         groups = tables.store(_one_row_per_group(_combine(contents, salts)))
         lone = checkpoint(groups.where("group_size = 1").select("keep_id", "group_size", "digest"))
