@@ -46,11 +46,12 @@ def pack_documents(
     definition = read_vocabulary(tokenizer_path, BYTE_BPE_FILE)
     docs = identified(docs, "doc_id")
     shards = docs.count() // docs_per_shard + 1
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .mapInArrow(partial(_cut_pieces, definition, window, end_id), _PIECES)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start")
         .mapInArrow(
             partial(_place_pieces, window, shards), f"{_PIECES}, sequence_id bigint, offset bigint"
