@@ -40,7 +40,7 @@ class CharacterShingles:
     rows_per_band: int = 6
 
     def bags(self, texts: pa.Array) -> Iterator[Bag]:
-        return self._shingles(texts).bags(counted=False)
+        return self._shingles(texts).bags(weighted=False)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """MinHash. Each multiplication by an odd number permutes the 32-bit hashes anew."""

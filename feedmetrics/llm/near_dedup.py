@@ -28,8 +28,9 @@ from feedmetrics.sources.workspace import checkpoint
 class WordShingles:
     """Probability Jaccard of the runs of `width` words, each weighted by how often it occurs.
 
-    Words are separated by white space and compared in lower case. With the default bands, a pair
-    at the threshold shares one with a chance of 99.99%.
+    The weight grows only with the logarithm, or else one phrase that both repeat would make
+    otherwise unrelated texts similar. Words are separated by white space and compared in lower
+    case. With the default bands, a pair at the threshold shares one with a chance of 99.99%.
     """
 
     threshold: float = 0.8
@@ -43,7 +44,7 @@ class WordShingles:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         units = hashes[coded.indices.to_numpy()]
-        return shingle(units, words.offsets.to_numpy(), self.width).bags(counted=True)
+        return shingle(units, words.offsets.to_numpy(), self.width).bags(weighted=True)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         return prob_min_hash([*self.bags(texts)], self.bands * self.rows_per_band)

@@ -20,7 +20,7 @@ _COLUMNS_AT_ONCE = 2048
 
 
 class Bag(NamedTuple):
-    """The distinct shingles of a text in ascending order, and their whole, positive weights."""
+    """The distinct shingles of a text in ascending order, and their weights of at least 1."""
 
     shingles: np.ndarray
     weights: np.ndarray
@@ -32,14 +32,14 @@ class Shingles(NamedTuple):
     hashes: np.ndarray
     offsets: np.ndarray
 
-    def bags(self, counted: bool) -> Iterator[Bag]:
-        """Each text's shingles, weighted by how often they occur or else all alike."""
+    def bags(self, weighted: bool) -> Iterator[Bag]:
+        """Each text's shingles. One that occurs n times weighs 1 + log10(n), or else just 1."""
         for first, end in pairwise(self.offsets.tolist()):
             ordered = np.sort(self.hashes[first:end])
             is_bound = np.ones(len(ordered) + 1, bool)
             np.not_equal(ordered[1:], ordered[:-1], out=is_bound[1:-1])
             (bounds,) = is_bound.nonzero()
-            weights = bounds[1:] - bounds[:-1] if counted else np.ones(len(bounds) - 1, np.int8)
+            weights = 1 + np.log10(np.diff(bounds)) if weighted else np.ones(len(bounds) - 1)
             yield Bag(ordered[bounds[:-1]], weights)
 
 
@@ -67,7 +67,7 @@ def probability_jaccard(one: Bag, other: Bag) -> float:
     """
     places = other.shingles.searchsorted(one.shingles)
     shared = other.shingles.take(places, mode="clip") == one.shingles
-    x_total, y_total = int(one.weights.sum()), int(other.weights.sum())
+    x_total, y_total = float(one.weights.sum()), float(other.weights.sum())
     if x_total == len(one.weights) and y_total == len(other.weights):
         common = np.count_nonzero(shared)
         return common / (x_total + y_total - common)

@@ -1,4 +1,5 @@
 from collections import Counter
+from math import log10
 from random import Random
 
 import numpy as np
@@ -26,15 +27,16 @@ from tests.llm.support import (
 )
 
 
-def shingle_counts(text):
+def shingle_weights(text):
     words = (text or "").lower().split()
-    return Counter(" ".join(words[first : first + 5]) for first in range(max(len(words) - 4, 1)))
+    counts = Counter(" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    return {shingle: 1 + log10(count) for shingle, count in counts.items()}
 
 
 def are_similar(x, y):
     if x.keys().isdisjoint(y):
         return False
-    weights = Counter((x[shingle], y[shingle]) for shingle in x | y)
+    weights = Counter((x.get(shingle, 0), y.get(shingle, 0)) for shingle in x | y)
     similarity = sum(
         count / sum(n * max(xj / xi, yj / yi) for (xj, yj), n in weights.items())
         for (xi, yi), count in weights.items()
@@ -44,7 +46,7 @@ def are_similar(x, y):
 
 
 def brute_force(texts):
-    return dict(enumerate(first_of_class([*map(shingle_counts, texts)], are_similar)))
+    return dict(enumerate(first_of_class([*map(shingle_weights, texts)], are_similar)))
 
 
 @pytest.mark.parametrize("shingles", [3, 40, 3000])
@@ -72,17 +74,18 @@ def test_the_threshold_weights_and_odd_texts(spark):
         " ".join(words[:12]),  # 8 of the 10 shingles
         " ".join(words[3:]),  # 7 of them
         "\n  ".join(words).upper(),
-        f"{refrain} " * 200 + prose(random, 30),
-        f"{refrain} " * 200 + prose(random, 30),  # few of the shingles, but most of the weight
+        f"{refrain} " * 200 + "one",
+        f"{refrain} " * 200 + "other",  # 5 of the 7 shingles, but more of the weight
         None,
         "",
         " \n",
         "two words",
         "Two  words",
         "two words more",
+        f"{refrain} " * 200 + prose(random, 30),  # most of the words, but a text of its own
     ]
     groups = by_id(group_near_copies(documents(spark, texts)), "class_id", "class_size", "kept")
-    classes = [0, 0, 2, 0, 4, 4, 6, 6, 6, 9, 9, 11]
+    classes = [0, 0, 2, 0, 4, 4, 6, 6, 6, 9, 9, 11, 12]
     expected = [(first, classes.count(first), no == first) for no, first in enumerate(classes)]
     assert groups == dict(enumerate(expected))
 
