@@ -5,7 +5,8 @@ reported wherever they stand. Weak ones, such as a user name or a short password
 harmless text and count only when a complementary part is near.
 """
 
-from functools import reduce
+from codecs import BOM_UTF32_BE
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -131,18 +132,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
         .groupBy("doc_id")
         .agg(change.alias("change"))
     )
-
-    def redacted(text: Column, change: Column) -> Column:
-        def masked(valid: Column) -> Column:
-            def between(gap: Column) -> Column:
-                return F.substr(valid, gap["covered"] + 1, gap["start"] - gap["covered"])
-
-            rest = F.substr(valid, change["rest"] + 1)
-            return F.array_join(F.array_append(F.transform(change["gaps"], between), rest), mask)
-
-        return computed_once(F.make_valid_utf8(text), masked)
-
-    return unpack_documents(rewrite_texts(docs, changes, redacted))
+    return unpack_documents(rewrite_texts(docs, changes, partial(_masked, mask)))
 
 
 def summarize_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -170,6 +160,25 @@ def summarize_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
+def _masked(mask: str, text: Column, change: Column) -> Column:
+    """The gaps between a text's spans, joined by `mask`.
+
+    They are cut from its UTF-32, where finding a code point takes no scan from the text's start.
+    """
+
+    def joined(utf32: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The decoder takes one byte order mark away, so it is given one.
+            piece = F.concat(F.lit(BOM_UTF32_BE), F.substr(utf32, 4 * start + 1, 4 * (end - start)))
+            return F.decode(piece, "UTF-32")
+
+        gaps = F.transform(change["gaps"], lambda gap: between(gap["covered"], gap["start"]))
+        rest = between(change["rest"], whole_quotient(F.length(utf32), 4))
+        return F.array_join(F.array_append(gaps, rest), mask)
+
+    return computed_once(F.encode(F.make_valid_utf8(text), "UTF-32"), joined)
+
+
 def _find(docs: DataFrame, reach: int) -> DataFrame:
     parts = checkpoint(_parts(docs))
     base = parts.where(~F.col("is_weak"))

@@ -103,6 +103,11 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_nothing_to_find(spark
     assert find_secrets(redacted).collect() == []
 
 
+def test_a_long_text_that_is_dense_with_secrets_is_redacted_whole(spark):
+    (row,) = redact_secrets(documents(spark, [f"\ufeff🙂 {HEX}" * 100_000])).collect()
+    assert row.text == "\ufeff🙂 [REDACTED]" * 100_000
+
+
 def test_an_empty_table(spark):
     assert summarize_secrets(documents(spark, [])).collect() == []
 
