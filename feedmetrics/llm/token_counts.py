@@ -10,12 +10,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedmetrics.llm.arrays import offsets_of, portions
-from feedmetrics.llm.tables import identified, whole_text
+from feedmetrics.llm.tables import identified, read_corpus_table, whole_text
 from feedmetrics.llm.words import BYTE_BPE_FILE, PORTION_BYTES, ByteBpe, byte_bpe, read_vocabulary
 from feedmetrics.sources.workspace import ship_code
 
@@ -195,3 +195,8 @@ def _edit_document(doc: dict, edits: Iterator[dict], tokenizer: ByteBpe) -> dict
         text = text[:start] + inserted + text[end:]
     state = {"text": text, "n_tokens": tree.n_tokens, "tree": tree.to_bytes()}
     return {"doc_id": doc["doc_id"], **state, **figures}
+
+
+def token_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its token count, and the tree that keeps the count exact under edits."""
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"))
