@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.arrays import GOLDEN_GAMMA, mix, portions
-from feedmetrics.llm.cluster import Staging
 from feedmetrics.llm.components import connected_components
 from feedmetrics.llm.shingles import Bag, unite_similar
+from feedmetrics.llm.staging import Staging
 from feedmetrics.llm.tables import digest
 from feedmetrics.operators.lookup import Lookup, attach
 from feedmetrics.sources.workspace import ship_code

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.llm.cluster import Staging
+from feedmetrics.llm.staging import Staging
 from feedmetrics.operators.lookup import Lookup
 from feedmetrics.sources.workspace import ship_code
 

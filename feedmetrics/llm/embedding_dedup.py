@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import whole_quotient
-from feedmetrics.llm.cluster import Staging, staging
 from feedmetrics.llm.components import connected_components, smallest_linked
+from feedmetrics.llm.staging import Staging, staging
 from feedmetrics.llm.tables import digest, identified, read_corpus_table
 from feedmetrics.llm.vectors import count_partners, unit_vectors
 from feedmetrics.operators.lookup import Lookup, attach

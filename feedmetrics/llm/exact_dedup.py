@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.text import evaluated_once
-from feedmetrics.llm.cluster import staging
+from feedmetrics.llm.staging import staging
 from feedmetrics.llm.tables import identified, read_corpus_table
 from feedmetrics.operators.lookup import attach
 from feedmetrics.sources.workspace import checkpoint

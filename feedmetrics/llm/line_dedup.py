@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.text import evaluated_once, trim
 from feedmetrics.llm.arrays import mix, offsets_of, text_bytes
 from feedmetrics.llm.banding import BlockSize, with_class_keys
-from feedmetrics.llm.cluster import staging
 from feedmetrics.llm.shingles import Bag, Shingles, shingle
+from feedmetrics.llm.staging import staging
 from feedmetrics.llm.tables import (
     computed_once,
     identified,

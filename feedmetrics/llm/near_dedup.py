@@ -17,8 +17,8 @@ from xxhash import xxh3_64_intdigest
 
 from feedmetrics.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, owners_of
 from feedmetrics.llm.banding import BlockSize, with_class_keys
-from feedmetrics.llm.cluster import staging
 from feedmetrics.llm.shingles import Bag, shingle
+from feedmetrics.llm.staging import staging
 from feedmetrics.llm.tables import identified, read_corpus_table, whole_text
 from feedmetrics.operators.lookup import attach, broadcast_if_small
 from feedmetrics.sources.workspace import checkpoint

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmetrics.llm.cluster import Staging
+from feedmetrics.llm.staging import Staging
 from feedmetrics.operators.lookup import attach
 
 # The core stops this far short of half the linking angle, which covers all rounding.

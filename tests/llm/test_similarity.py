@@ -6,9 +6,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from feedmetrics.llm.cluster import staging
 from feedmetrics.llm.components import connected_components
 from feedmetrics.llm.shingles import Bag, probability_jaccard, unite_similar
+from feedmetrics.llm.staging import staging
 from feedmetrics.sources.tables import small_table
 from tests.llm.support import by_id, first_of_class
 
