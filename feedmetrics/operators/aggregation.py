@@ -6,7 +6,7 @@ and in any number of stages; the average is taken last, never from other average
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import average
@@ -57,6 +57,14 @@ def count_records(records: DataFrame, *keys: str) -> DataFrame:
     return records.groupBy(*keys).agg(F.count("*").alias("record_count"))
 
 
+def group_both_ways(rows: DataFrame, fine: Sequence[str], coarse: Sequence[str]) -> GroupedData:
+    """Group by each of two sets of keys in one pass. A group has nulls for the other set's keys."""
+    # Where the aggregate sorts, a leading hash settles most comparisons by itself.
+    fine_keys = ["_hash", *fine]
+    hashed = rows.withColumn("_hash", F.xxhash64(*fine))
+    return hashed.groupingSets([fine_keys, coarse], *fine_keys, *coarse)
+
+
 def rollup_grain(*names: str) -> Column:
     """The `grain` of each row of a rollup, given a name for every level from the finest up."""
     columns_rolled_up = F.bit_count(F.grouping_id())

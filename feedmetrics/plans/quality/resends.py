@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.aggregation import record_pair
+from feedmetrics.operators.aggregation import group_both_ways, record_pair
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_running_total
 from feedmetrics.sources.tables import read_accepted, read_table
@@ -75,7 +75,7 @@ def find_redundant_files(accepted: DataFrame) -> DataFrame:
     One pass groups the lines both ways: by record, to find its first file, and by file.
     """
     record = ["store_id", "feed_date", "region", "visitors"]
-    groups = accepted.groupingSets([record, ["file_id"]], *record, "file_id").agg(
+    groups = group_both_ways(accepted, record, ["file_id"]).agg(
         F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
         *record_pair("record_count"),
         F.count("feed_date").alias("dated_records"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.numbers import average
 from feedmetrics.functions.text import ascii_title
 from feedmetrics.operators.aggregation import (
+    group_both_ways,
     merged_pair,
     region_pairs,
     salted_region_pairs,
@@ -112,7 +113,7 @@ def measure_without_repeats(accepted: DataFrame) -> DataFrame:
     undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
     lines = accepted.withColumn("undated_line", undated_line)
     store_day = ["store_id", "feed_date", "undated_line"]
-    groups = lines.groupingSets([store_day, ["region"]], *store_day, "region").agg(
+    groups = group_both_ways(lines, store_day, ["region"]).agg(
         F.max(F.struct("received_at", "line_id", "region", "visitors")).alias("last"),
         F.count("*").alias("line_count"),
     )
