@@ -3,7 +3,8 @@
 No pairs are ever listed. Texts that share a band meet in a neighbourhood, named after the band's
 smallest member, and the task that gets a neighbourhood returns only the links that span it. A
 neighbourhood too large for one task is first linked block by block. Whatever then lies outside its
-largest class is held against all of its members, tile by tile, so that no link is lost.
+largest class is held against all of its members, tile by tile, so that no link is lost. Where such
+outsiders are many, the neighbourhood is first broken up by its members' rare shingles.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedmetrics.llm.arrays import GOLDEN_GAMMA, mix, portions
 from feedmetrics.llm.components import connected_components
+from feedmetrics.llm.rare_shingles import neighbourhoods_by_rare_shingles
 from feedmetrics.llm.shingles import Bag, unite_similar
 from feedmetrics.llm.staging import Staging
 from feedmetrics.llm.tables import digest
@@ -34,6 +36,9 @@ _SHARDS_PER_PARTITION = 4
 # One in so many members of a large neighbourhood visits a second block, which ties blocks together.
 _VISITING = 8
 
+# With more blocks of outsiders than this, counting shingles costs less than comparing everything.
+_MOST_OUTSIDER_BLOCKS = 8
+
 _LINKS_PER_BATCH = 50_000
 
 
@@ -51,7 +56,7 @@ class Measure(Protocol):
 
 
 class BlockSize(NamedTuple):
-    """About how much of a neighbourhood is compared in one piece. No result depends on it."""
+    """About how much of a neighbourhood is compared in one piece. No size loses a link."""
 
     texts: int = 512
     text_bytes: int = 2**20
@@ -206,8 +211,13 @@ def _link_candidates(
         return roots
 
     labelled = large.attach_to(members).join(roots, "node", "left")
-    labelled = tables.store(labelled.withColumn("label", F.coalesce("root", "node")).drop("root"))
-    more_links = links_within(_outsider_tiles(labelled, block))
+    label = F.coalesce("root", "node").alias("label")
+    labelled = tables.store(labelled.select("leader", "node", "size", label))
+    grids = _grids(labelled, block)
+    if not grids.table.where(F.col("rows") > _MOST_OUTSIDER_BLOCKS).isEmpty():
+        labelled = _break_up_crowds(grids.attach_to(labelled), candidates, measure, tables)
+        grids = _grids(labelled, block)
+    more_links = links_within(_outsider_tiles(grids.attach_to(labelled)))
     if more_links.isEmpty():
         return roots
     return connected_components(more_links.union(roots), tables)
@@ -230,15 +240,34 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _outsider_tiles(labelled: DataFrame, block: BlockSize) -> DataFrame:
-    """A grid per neighbourhood: its outsiders in rows of tiles, and all its members in columns."""
+def _grids(labelled: DataFrame, block: BlockSize) -> Lookup:
+    """Per neighbourhood of several classes: the largest, `inside`, and the size of its grid."""
     classes = labelled.groupBy("leader", "label").agg(
         F.count("*").alias("texts"), F.sum("size").alias("size")
     )
-    largest = F.max(F.struct("texts", "size", "label"))
-    rows = block.blocks_for(F.sum("texts") - largest["texts"], F.sum("size") - largest["size"])
-    grids = classes.groupBy("leader").agg(largest["label"].alias("inside"), rows.alias("rows"))
-    members = attach(labelled, grids.where("rows > 0"), ["leader"])
+    texts, size, largest = F.sum("texts"), F.sum("size"), F.max(F.struct("texts", "size", "label"))
+    grids = classes.groupBy("leader").agg(
+        largest["label"].alias("inside"),
+        block.blocks_for(texts - largest["texts"], size - largest["size"]).alias("rows"),
+        block.blocks_for(texts, size).alias("columns"),
+    )
+    return Lookup(grids.where("rows > 0"), ["leader"])
+
+
+def _break_up_crowds(
+    members: DataFrame, candidates: DataFrame, measure: Measure, tables: Staging
+) -> DataFrame:
+    """Replace the neighbourhoods that have many outsiders by those of their rare shingles."""
+    is_crowd = F.col("rows") > _MOST_OUTSIDER_BLOCKS
+    crowd = members.where(is_crowd).select("node", "size", "label").distinct()
+    texts = candidates.join(crowd, "node", "left_semi").select("node", "text").repartition("node")
+    groups = neighbourhoods_by_rare_shingles(texts, measure.bags, measure.threshold, tables)
+    others = members.where(~is_crowd).select("leader", *crowd.columns)
+    return tables.store(others.unionByName(groups.join(crowd, "node")))
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """A grid per neighbourhood: its outsiders in rows of tiles, and all its members in columns."""
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -247,8 +276,8 @@ def _outsider_tiles(labelled: DataFrame, block: BlockSize) -> DataFrame:
         place = (row.alias("row"), column.alias("column"), F.lit(is_probe).alias("is_probe"))
         return some.select("leader", *place, "node", "label")
 
-    outsiders = placed(members.where("label != inside"), _block("rows"), every("blocks"), True)
-    return outsiders.union(placed(members, every("rows"), _block("blocks"), False))
+    outsiders = placed(members.where("label != inside"), _block("rows"), every("columns"), True)
+    return outsiders.union(placed(members, every("rows"), _block("columns"), False))
 
 
 def _link_tiles(measure: Measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,7 +67,8 @@ def test_the_first_line_of_a_class_stays_and_layout_is_kept(spark):
     assert by_id(remove_repeated_lines(docs, drop_emptied=True), "text").keys() == {0, 1, 3, 4, 5}
 
 
-def test_crowded_lines_match_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("block_texts", [12, 3])
+def test_crowded_lines_match_brute_force(spark, as_if_large, block_texts):
     random = Random(2)
     originals = [prose(random, words) for words in (12, 20, 20, 45)]
 
@@ -83,7 +84,7 @@ def test_crowded_lines_match_brute_force(spark, as_if_large):
     expected = [(*places[no], *places[first]) for no, first in enumerate(firsts) if no != first]
 
     rows = documents(spark, map("\n".join, docs))
-    assert sorted_rows(find_repeated_lines(rows, block=BlockSize(texts=12))) == expected
+    assert sorted_rows(find_repeated_lines(rows, block=BlockSize(block_texts))) == expected
 
 
 def test_tables_without_lines(spark):

@@ -90,7 +90,7 @@ def test_the_threshold_weights_and_odd_texts(spark):
     assert groups == dict(enumerate(expected))
 
 
-@pytest.mark.parametrize("block", [BlockSize(), BlockSize(texts=9), BlockSize(text_bytes=4000)])
+@pytest.mark.parametrize("block", [*map(BlockSize, (512, 9, 2)), BlockSize(text_bytes=4000)])
 def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_large, block):
     random = Random(3)
     original, passage, chain = prose(random, 120), prose(random, 80), [prose(random, 100)]

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from feedmetrics.llm.components import connected_components
+from feedmetrics.llm.near_dedup import WordShingles
+from feedmetrics.llm.rare_shingles import neighbourhoods_by_rare_shingles
 from feedmetrics.llm.shingles import Bag, probability_jaccard, unite_similar
 from feedmetrics.llm.staging import staging
 from feedmetrics.sources.tables import small_table
-from tests.llm.support import by_id, first_of_class
+from tests.llm.support import by_id, first_of_class, prose
 
 
 def random_bags(count, most_weight):
@@ -38,6 +40,17 @@ def test_screening_loses_no_link(most_weight, threshold):
     assert unite_similar(bags, np.arange(80), 80, threshold).tolist() == expected
 
 
+def test_rare_shingles_bring_together_only_the_similar_texts_of_a_template(spark):
+    random = Random(2)
+    template = prose(random, 90)
+    texts = [f"{template} {prose(random, 15)}" for _ in range(300)]
+    texts.append(f"{texts[7]} again")
+    rows = small_table(spark, [*enumerate(texts)], "node bigint, text string")
+    with staging(spark, "test") as tables:
+        groups = neighbourhoods_by_rare_shingles(rows, WordShingles().bags, 0.8, tables).collect()
+    assert sorted(groups) == [(7, 7), (7, 300)]
+
+
 def test_components_span_many_tasks(spark, as_if_large):
     random = Random(1)
     shuffled_path, rising_path = random.sample(range(300), 300), range(300, 500)
