@@ -30,7 +30,10 @@ def merge_new_lines(table: VersionedTable, lines: DataFrame) -> None:
     are parsed. Late lines add to their own feed date.
     """
     if table.version() >= 0:
-        lines = without_ids(lines, "line_id", table.read_log(_APPLIED, ID_SET_SCHEMA))
+        counted = table.read_log(_APPLIED, ID_SET_SCHEMA)
+        if counted.isEmpty():
+            raise ValueError("the table does not say which lines it has counted; load a new one")
+        lines = without_ids(lines, "line_id", counted)
     month = month_number("received_at").alias("arrival_month")
     line_ids = checkpoint(id_set(lines, "line_id", month))
     increments = checkpoint(
