@@ -4,13 +4,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.llm.html_page import Page
+from feedmetrics.llm.html_page import Page, Place
 from feedmetrics.llm.tables import read_corpus_table, whole_text
 from feedmetrics.operators.lookup import attach
 from feedmetrics.sources.workspace import checkpoint, ship_code
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
+_PLACE = pa.struct({"path": pa.string(), "marks": pa.list_(pa.string())})
+
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
     """The article of each page: page_id, url, text and n_chars, one row for each row given.
@@ -23,14 +25,15 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     """
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        rows = zip(htmls, paths.to_pylist())
-        return pa.array([Page(h.as_py()).main_text(p or ()) for h, p in rows], pa.string())
+    def main_text(htmls: pa.Array, paths: pa.Array, marks: pa.Array) -> pa.Array:
+        rows = zip(htmls, paths.to_pylist(), marks.to_pylist())
+        texts = (Page(h.as_py()).main_text([*map(Place, p or (), m or ())]) for h, p, m in rows)
+        return pa.array(texts, pa.string())
 
     winners = winning_paths(pages, min_votes, min_share)
     return (
         attach(_with_hosts(pages), winners, ["host"], "left")
-        .select("page_id", "url", main_text("html", "paths").alias("text"))
+        .select("page_id", "url", main_text("html", "paths", "marks").alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
 
@@ -41,26 +44,36 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
     Every page with text votes for its best container, named by tags and classes without the parts
     that change from page to page. A path wins with `min_votes` and `min_share` of its host's votes,
     so a host may have several layouts but never more than 1 / `min_share`.
+
+    `marks` lists for each path the classes on which over half of its voters agree. They tell the
+    article from its neighbours where only a number differs, as in col-8 and col-4.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     ship_code(pages.sparkSession)
 
-    @F.arrow_udf("string")
-    def best_path(htmls: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<path: string, marks: array<string>>")
+    def best_place(htmls: pa.Array) -> pa.Array:
         best = (Page(html.as_py()).best_container() for html in htmls)
-        return pa.array([container and container.path for container in best], pa.string())
+        return pa.array([found.place if found else (None, []) for found in best], _PLACE)
+
+    # A page casts one vote for each mark, and one without a mark for the path itself.
+    ballots = _with_hosts(pages).where("host != ''").select("host", best_place("html").alias("at"))
+    mark = F.explode(F.array_append("at.marks", F.lit(None).cast("string"))).alias("mark")
+    tally = ballots.select("host", "at.path", mark).groupBy("host", "path", "mark").count()
+    tally = checkpoint(tally).where(F.col("path").isNotNull())
 
-    ballots = _with_hosts(pages).where("host != ''").select("host", best_path("html").alias("path"))
-    votes = checkpoint(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
-    votes = votes.where(F.col("path").isNotNull())
+    votes = tally.where(F.col("mark").isNull()).selectExpr("host", "path", "count AS votes")
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    winners = attach(votes, turnout, ["host"]).where(F.col("votes") / F.col("turnout") >= min_share)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path", "marks")))
     return (
-        attach(votes, turnout, ["host"])
-        .where((F.col("votes") >= min_votes) & (F.col("votes") / F.col("turnout") >= min_share))
+        attach(tally.where(F.col("count") >= min_votes), winners, ["host", "path"])
+        .where(2 * F.col("count") > F.col("votes"))
+        .groupBy("host", "path", "votes")
+        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
+        .agg(ranked["path"].alias("paths"), ranked["marks"].alias("marks"))
     )
 
 

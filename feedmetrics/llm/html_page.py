@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 
 def _names(names: str) -> frozenset[str]:
@@ -57,6 +58,20 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # and the share that counts for an article that stands within furniture.
 _PASSED_UP, _WITHIN_FURNITURE = 0.85, 0.1
 
+# Outside any marked article, containers of different classes side by side are regions of the page.
+# They pass up so little that the one around them seldom beats the largest.
+_PASSED_UP_BY_REGIONS = 1 / 3
+
+
+class Place(NamedTuple):
+    """Where an article stands: a path such as /div/article.post, and marks such as 1:col-8.
+
+    A mark is a class of the step with that number. Marks tell apart what shares a path.
+    """
+
+    path: str
+    marks: Collection[str] = ()
+
 
 class Kind(Enum):
     PLAIN = auto()
@@ -72,7 +87,9 @@ class Element:
     step: str
     kind: Kind
     parent: Element | None
+    classes: frozenset[str] = frozenset()
     in_furniture: bool = False
+    in_marked: bool = False
     article: Element | None = None
     chars: int = 0
     link_chars: int = 0
@@ -85,13 +102,18 @@ class Element:
         return is_menu or self.kind is Kind.FURNITURE
 
     @property
-    def path(self) -> str:
-        """The steps from the body to here, such as /div.page/article.post."""
+    def place(self) -> Place:
+        """The steps from the body to here, with all their classes as marks."""
         steps, element = [], self
         while element.parent:
-            steps.append(element.step)
+            steps.append(element)
             element = element.parent
-        return "/" + "/".join(reversed(steps))
+        steps.reverse()
+        marks = [mark for depth, step in enumerate(steps, 1) for mark in step.marks(depth)]
+        return Place("/" + "/".join(step.step for step in steps), marks)
+
+    def marks(self, depth: int) -> list[str]:
+        return [f"{depth}:{name}" for name in self.classes]
 
 
 class Page:
@@ -102,34 +124,47 @@ class Page:
         reader.feed(html)
         reader.close()
         self._elements, self._blocks = reader.elements, reader.blocks
-        for element in reversed(self._elements[1:]):
-            if not element.is_left_out:
-                parent = element.parent
+        regions = defaultdict(Counter)
+        for element in reversed(self._elements):
+            if inner := regions.pop(element, None):
+                share = _PASSED_UP_BY_REGIONS if len(inner) > 1 else _PASSED_UP
+                element.score += inner.total() * share
+            if (parent := element.parent) and not element.is_left_out:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.links += element.links
-                parent.score += element.score * (_PASSED_UP if element.tag in _CONTAINERS else 1)
+                if element.tag not in _CONTAINERS:
+                    parent.score += element.score
+                elif element.in_marked:
+                    parent.score += element.score * _PASSED_UP
+                elif element.score > 0:
+                    regions[parent][element.classes] += element.score
 
     def best_container(self) -> Element | None:
         """Where this page by itself would put its article; None if it has no text for one."""
         best = max(self._elements, key=_merit)
         return (best.article or best) if _merit(best) > 0 else None
 
-    def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The text at the first of `paths` that has some. If none occurs, the page decides."""
-        found = [containers for containers in map(self._at, paths) if containers]
+    def main_text(self, places: Sequence[Place] = ()) -> str:
+        """The text at the first of `places` that has some. If none occurs, the page decides."""
+        found = [containers for containers in map(self._at, places) if containers]
         if not found and (best := self.best_container()):
-            found = [self._at(best.path)]
+            found = [self._at(best.place)]
         return next(filter(None, map(self._text_in, found)), "")
 
-    def _at(self, path: str) -> list[Element]:
-        steps = path.split("/")[1:] if path != "/" else []
-        depths = {self._elements[0]: 0}
+    def _at(self, place: Place) -> list[Element]:
+        """Of the containers at the place's path, those that have the most of its marks."""
+        steps, marks = place.path.split("/")[1:] if place.path != "/" else [], set(place.marks)
+        depths, agreed = {self._elements[0]: 0}, Counter()
         for element in self._elements:
             depth = depths.get(element.parent, len(steps))
             if depth < len(steps) and element.step == steps[depth]:
                 depths[element] = depth + 1
+                own = marks.intersection(element.marks(depth + 1))
+                agreed[element] = agreed[element.parent] + len(own)
         found = [e for e, depth in depths.items() if depth == len(steps) and not e.is_left_out]
+        most = max((agreed[element] for element in found), default=0)
+        found = [element for element in found if agreed[element] == most]
         # A bare div or cell says too little about its siblings to take them all.
         return [max(found, key=_merit)] if found and found[0].step in ("div", "td") else found
 
@@ -170,6 +205,13 @@ def _classify(tag: str, classes: str, name: str, role: str) -> tuple[Kind, str]:
     return Kind.PLAIN, step
 
 
+@lru_cache(maxsize=4096)
+def _region_classes(tag: str, classes: str, name: str) -> frozenset[str]:
+    """All classes, digits too. An id stands in for them, except on a section, which it titles."""
+    names = classes.lower().split() or ([] if tag == "section" else name.lower().split())
+    return frozenset(n for n in names if not _MODIFIER.match(n))
+
+
 @dataclass(slots=True)
 class _Open:
     """An open tag, with what it inherits from those around it."""
@@ -203,13 +245,15 @@ class _Reader(HTMLParser):
             return
 
         outer, given = self._open[-1], dict(attrs)
-        names = (given.get("class") or "", given.get("id") or "", given.get("role") or "")
-        kind, step = _classify(tag, *names)
+        classes, name = given.get("class") or "", given.get("id") or ""
+        kind, step = _classify(tag, classes, name, given.get("role") or "")
         is_foreign = outer.is_foreign or kind is Kind.FOREIGN or _is_hidden(given)
         opened = _Open(tag, outer.block, is_foreign, outer.in_link, outer.in_header)
         if tag in _BLOCKS:
             opened.block = self._new_element(tag, step, kind, outer.block)
             opened.in_header |= opened.block.kind is Kind.HEADER
+            if not opened.block.in_marked:
+                opened.block.classes = _region_classes(tag, classes, name)
         elif tag == "a" and "href" in given and not is_foreign:
             opened.in_link = True
             outer.block.links += 1
@@ -250,7 +294,9 @@ class _Reader(HTMLParser):
     def _new_element(self, tag: str, step: str, kind: Kind, parent: Element) -> Element:
         if kind is Kind.HEADER and not (parent.article or parent.kind is Kind.ARTICLE):
             kind = Kind.FURNITURE
-        element = Element(tag, step, kind, parent, parent.in_furniture or kind is Kind.FURNITURE)
+        element = Element(tag, step, kind, parent)
+        element.in_furniture = parent.in_furniture or kind is Kind.FURNITURE
+        element.in_marked = parent.in_marked or kind is Kind.ARTICLE
         if kind is not Kind.FURNITURE:
             element.article = parent.article or (element if tag == "article" else None)
         self.elements.append(element)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedmetrics.llm.html_extraction import extract_main_text, html_extraction, winning_paths
-from feedmetrics.llm.html_page import Page
+from feedmetrics.llm.html_page import Page, Place
 from feedmetrics.llm.tables import SCHEMAS, read_corpus_table
 from feedmetrics.sources.tables import small_table
 from tests.llm.support import by_id, disordered
@@ -34,6 +34,9 @@ PAGES = {
     f"<article><h1>T</h1><section><p>{LONG}</section><section>End</section></article>": (
         f"T\n\n{LONG.strip()}\n\nEnd"
     ),
+    f"<div class=k1><p>{LONG}</div><div class=k2><p>{LONG[:300]}</div>": LONG.strip(),
+    f"<div class=post><div><div class=a>Lead</div><div class=b>{LONG}": f"Lead\n\n{LONG.strip()}",
+    "<section id=one>First part</section><section id=two>Last part": "First part\n\nLast part",
     "<div>" * 20_000 + "deep": "deep",
 }
 
@@ -51,7 +54,7 @@ def test_a_page_by_itself(html, text):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.from_regex(FRAGMENT, fullmatch=True)))
 def test_no_tag_soup_fails(parts):
-    text = Page("".join(parts)).main_text(["/div", "/"])
+    text = Page("".join(parts)).main_text([Place("/div"), Place("/")])
     assert text == text.strip()
 
 
@@ -67,12 +70,27 @@ def test_the_host_overrules_a_page_that_is_misled(spark, as_if_large):
     ]
     pages = small_table(spark, rows, SCHEMAS["pages"])
     (winners,) = winning_paths(pages).collect()
-    assert winners == ("blog.example.com", ["/div.wrap/div.txt", "/article"])
+    assert winners[:2] == ("blog.example.com", ["/div.wrap/div.txt", "/article"])
+    assert winners.marks == [["1:wrap", "2:txt"], []]
     texts = by_id(extract_main_text(pages), "text", key="page_id")
     expected = ["Video", "Short news.", LONG.strip(), "About us", ""]
     assert [texts[no] for no in range(79, 84)] == expected
 
 
+def test_the_host_tells_apart_regions_whose_classes_differ_only_in_a_number(spark, as_if_large):
+    def grid_page(number, story):
+        return f"""<div class="row r{number}"><div class="col col-4"><p>{LONG[:300]}</div>
+            <div class="col col-8"><h1>Title</h1><p>{story}</div></div>"""
+
+    stories = {no: "Short news." if no % 3 == 0 else LONG.strip() for no in range(30)}
+    rows = [(no, "https://grid.example.com", grid_page(no, text)) for no, text in stories.items()]
+    pages = small_table(spark, rows, SCHEMAS["pages"])
+    (winners,) = winning_paths(pages).collect()
+    assert winners[1:] == (["/div.row/div.col"], [["1:row", "2:col", "2:col-8"]])
+    texts = by_id(extract_main_text(pages), "text", key="page_id")
+    assert texts == {no: f"Title\n\n{story}" for no, story in stories.items()}
+
+
 def test_every_row_gets_a_result(spark):
     rows = [(1, None, "<p>é🙂"), (2, "no url", None), (3, "http://a.example", "<p>word" * 100_000)]
     result = extract_main_text(disordered(small_table(spark, rows, SCHEMAS["pages"]), "page_id"))
