@@ -23,8 +23,8 @@ from feedmetrics.sources.workspace import checkpoint, ship_code
 
 _KEY_BITS = 64
 
-# Each pass shuffles the vectors once. So many run together, which bounds the disk in use.
-_PASSES_AT_ONCE = 4
+# A tile owns so many windows of a pass's order, and borrows one more from the tile after it.
+_WINDOWS_PER_TILE = 4
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,8 @@ class ProjectionPasses:
 
     A pass compares each vector with the `window` vectors on either side of it. There are at least
     `min_passes`, and more for large labels, until a pair at the very threshold is found with the
-    chance `recall`, given vectors that are spread evenly.
+    chance `recall`, given vectors that are spread evenly. A label that fits in one window is
+    compared completely by the first pass, and takes no part in the others.
     """
 
     threshold: float = 0.93
@@ -124,34 +125,36 @@ def _compare_neighbours(
     distinct: DataFrame, search: ProjectionPasses, tables: Staging
 ) -> DataFrame:
     """Per tile and `node`: how many new `partners` it found, and an `other` node linked to it."""
-    largest = distinct.groupBy("label", "length").count().agg(F.max("count")).first()[0]
-    passes = search.passes_for(largest or 0)
-    ranked = distinct.drop("digest").join(_ranks(distinct, passes, search.seed, tables), "node")
-    ranked = tables.store(ranked)
+    ranked = tables.store(distinct.drop("digest").join(_ranks(distinct, search, tables), "node"))
+    tile_rows = _WINDOWS_PER_TILE * search.window
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, search)
 
-    def found_in(some_passes: range) -> DataFrame:
-        rank = F.col("ranks")[F.col("pass_no")]
-        own_tile = whole_quotient(rank, 2 * search.window)
-        lent_to = whole_quotient(rank - search.window, 2 * search.window)
-        return tables.store(
-            ranked.withColumn("pass_no", F.explode(F.lit([*some_passes])))
+    def found_in(pass_no: int) -> DataFrame:
+        rank = F.get("ranks", pass_no)
+        own_tile = whole_quotient(rank, tile_rows)
+        lent_to = whole_quotient(rank - search.window, tile_rows)
+        return (
+            ranked.where(rank.isNotNull())
             .withColumn("tile", F.explode(F.sequence(lent_to, own_tile)))
             .withColumn("is_own", F.col("tile") == own_tile)
-            .withColumn("ranks", F.slice("ranks", 1, F.col("pass_no") + 1))
-            .groupBy("pass_no", "label", "length", "tile")
+            .withColumn("ranks", F.slice("ranks", 1, pass_no + 1))
+            .groupBy("label", "length", "tile")
             .applyInArrow(compare, "node bigint, other bigint, partners bigint")
         )
 
-    firsts = range(0, passes, _PASSES_AT_ONCE)
-    parts = [found_in(range(first, min(first + _PASSES_AT_ONCE, passes))) for first in firsts]
-    return reduce(DataFrame.union, parts)
+    # Storing a pass releases its shuffle, so the disk in use does not grow with their number.
+    passes = ranked.agg(F.max(F.size("ranks"))).first()[0] or 1
+    return reduce(DataFrame.union, (tables.store(found_in(no)) for no in range(passes)))
 
 
-def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> DataFrame:
-    """Each node's place in the order of every pass. Only the keys are sorted, not the vectors."""
+def _ranks(distinct: DataFrame, search: ProjectionPasses, tables: Staging) -> DataFrame:
+    """Each node's place in the order of each of its passes. Only keys are sorted, not vectors."""
+    sizes = distinct.groupBy("label", "length").count()
+    large = Lookup(sizes.where(F.col("count") > search.window), ["label", "length"])
+    largest = large.table.agg(F.max("count")).first()[0]
+    passes = search.passes_for(largest) if largest else 1
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -159,7 +162,7 @@ def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> Data
         lengths = vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             (rows,) = (lengths == length).nonzero()
-            units, rng = unit_vectors(vectors.take(rows)), np.random.default_rng(seed)
+            units, rng = unit_vectors(vectors.take(rows)), np.random.default_rng(search.seed)
             for pass_no in range(passes):
                 signs = units @ rng.standard_normal((length, _KEY_BITS)) > 0
                 keys[rows, pass_no] = np.packbits(signs, axis=1).view(">i8").ravel()
@@ -167,8 +170,9 @@ def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> Data
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
     keys = distinct.select("node", "label", "length", sort_keys("embedding").alias("keys"))
-    entries = tables.store(keys).select(
-        "node", "label", "length", F.posexplode("keys").alias("pass_no", "key")
+    own_keys = F.when(F.col("count").isNull(), F.slice("keys", 1, 1)).otherwise(F.col("keys"))
+    entries = large.attach_to(tables.store(keys), "left").select(
+        "node", "label", "length", F.posexplode(own_keys).alias("pass_no", "key")
     )
     # Vectors with the same key are shuffled anew in every pass, so that they meet other neighbours.
     order = ["pass_no", "label", "length", "key", F.xxhash64("pass_no", "node"), "node"]
@@ -178,15 +182,11 @@ def _ranks(distinct: DataFrame, passes: int, seed: int, tables: Staging) -> Data
 
 def _compare_tile(tile: pa.Table, search: ProjectionPasses) -> pa.Table:
     """Hold the tile's own vectors against those that follow them within the window."""
-    units = unit_vectors(tile["embedding"].combine_chunks())
     ranks = tile["ranks"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
-    (own,) = tile["is_own"].to_numpy().nonzero()
-    left, right = np.divmod(np.flatnonzero(units[own] @ units.T >= search.threshold), len(tile))
-    left = own[left]
-
-    distance = ranks[-1][right] - ranks[-1][left]
-    is_new = (distance > 0) & (distance <= search.window)
-    left, right = left[is_new], right[is_new]
+    order = np.argsort(ranks[-1])
+    tile, ranks = tile.take(order), ranks[:, order]
+    units = unit_vectors(tile["embedding"].combine_chunks())
+    left, right = _close_followers(units, np.count_nonzero(tile["is_own"].to_numpy()), search)
     for earlier in ranks[:-1]:
         is_new = np.abs(earlier[right] - earlier[left]) > search.window
         left, right = left[is_new], right[is_new]
@@ -199,6 +199,18 @@ def _compare_tile(tile: pa.Table, search: ProjectionPasses) -> pa.Table:
     return pa.table({"node": nodes, "other": others, "partners": partners}).filter(partners > 0)
 
 
+def _close_followers(units: np.ndarray, own: int, search: ProjectionPasses) -> np.ndarray:
+    """Both ends of the links from the first `own` rows to the `window` rows after each."""
+    links = [np.empty((2, 0), np.intp)]
+    for first in range(0, own, search.window):
+        end = min(first + search.window, own)
+        cosines = units[first:end] @ units[first : end + search.window].T
+        ends = np.array(np.divmod(np.flatnonzero(cosines >= search.threshold), cosines.shape[1]))
+        distance = ends[1] - ends[0]
+        links.append(ends[:, (distance > 0) & (distance <= search.window)] + first)
+    return np.concatenate(links, axis=1)
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, its group of near copies and whether it is the one that stays."""
     return group_near_vectors(read_corpus_table(spark, data_dir, "embeddings"))

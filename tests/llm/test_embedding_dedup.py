@@ -63,6 +63,15 @@ def test_groups_far_larger_than_the_window_lose_no_link(spark, as_if_large):
     assert found == brute_force(matrix, [0] * 800)
 
 
+def test_labels_around_the_size_of_a_window_lose_no_link(spark, as_if_large):
+    rng = np.random.default_rng(3)
+    labels = np.repeat(np.arange(21), [1, 2, 15, 16, 17] * 4 + [90])
+    matrix = 1 + 0.3 * rng.standard_normal((len(labels), 16))
+    rows = vectors(spark, matrix.tolist(), labels.tolist())
+    found = grouped(group_near_vectors(rows, ProjectionPasses(window=16)))
+    assert found == brute_force(matrix, labels)
+
+
 def test_larger_labels_get_more_passes():
     passes = [ProjectionPasses().passes_for(size) for size in (0, 5000, 10**6, 10**9)]
     assert passes[0] == passes[1] < passes[2] < passes[3] < 150
