@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmetrics.operators.lookup import broadcast_if_small
 from feedmetrics.sources.tables import table_path
+from feedmetrics.sources.workspace import checkpoint
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,12 +16,28 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Fewer stored bytes than this are not worth a task of their own.
+_LEAST_TASK_BYTES = 2**20
+
 _log = logging.getLogger(__name__)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that it has, which should include those of `SCHEMAS`."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return _spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def _spread(stored: DataFrame) -> DataFrame:
+    """Deal the rows out anew if the table has too few row groups to keep half of the cores busy.
+
+    A row group is read by one task, however large it is. Counting those tasks reads no column.
+    """
+    size = stored.metadataColumn("_metadata")["file_size"].alias("size")
+    readers = stored.select(F.spark_partition_id().alias("task"), size).distinct()
+    tasks, stored_bytes = readers.agg(F.count_distinct("task"), F.sum_distinct("size")).first()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, (stored_bytes or 0) // _LEAST_TASK_BYTES)
+    return checkpoint(stored.repartition(wanted)) if 2 * tasks < wanted else stored
 
 
 def whole_text(column: str = "text") -> Column:
