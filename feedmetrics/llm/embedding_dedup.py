@@ -26,6 +26,30 @@ _KEY_BITS = 64
 # A tile owns so many windows of a pass's order, and borrows one more from the tile after it.
 _WINDOWS_PER_TILE = 4
 
+# The same groups by trying all pairs, in DuckDB. It is for checking small tables.
+VECTOR_GROUPS_SQL = """
+WITH RECURSIVE comparable AS (
+    SELECT vec_id, label, len(embedding) AS length, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x != 0 FOR x IN embedding])
+), links AS (
+    SELECT one.vec_id, other.vec_id AS partner
+    FROM comparable AS one JOIN comparable AS other USING (label, length)
+    WHERE one.vec_id != other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.93
+), paths AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION
+    SELECT paths.vec_id, partner FROM paths JOIN links ON links.vec_id = reached
+)
+SELECT vec_id,
+       (SELECT count(*) FROM links WHERE links.vec_id = paths.vec_id) AS n_links,
+       min(reached) AS component_id,
+       vec_id = min(reached) AS kept
+FROM paths
+GROUP BY vec_id
+"""
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:

@@ -1,8 +1,14 @@
 from math import inf, nan
 
+import duckdb
 import numpy as np
 
-from feedmetrics.llm.embedding_dedup import ProjectionPasses, embedding_dedup, group_near_vectors
+from feedmetrics.llm.embedding_dedup import (
+    VECTOR_GROUPS_SQL,
+    ProjectionPasses,
+    embedding_dedup,
+    group_near_vectors,
+)
 from feedmetrics.llm.tables import read_corpus_table
 from feedmetrics.sources.tables import small_table
 from tests.llm.support import by_id, disordered, first_of_class
@@ -24,6 +30,12 @@ def brute_force(matrix, labels):
     return {no: (linked[no].sum() - 1, first, no == first) for no, first in enumerate(firsts)}
 
 
+def by_sql(embeddings):
+    with duckdb.connect() as database:
+        database.register("embeddings", embeddings.toArrow())
+        return {row[0]: row[1:] for row in database.sql(VECTOR_GROUPS_SQL).fetchall()}
+
+
 def test_odd_vectors_labels_and_rows(spark):
     linked = [[1.0, 0.0], [1.0, 0.0], [1e300, 3.9e299], [1e-300, 9e-301]]
     apart = [[1.0, -0.4], [1.0, 0.0, 0.0]]
@@ -86,3 +98,4 @@ def test_the_sample_vectors_match_brute_force(spark, data_dir):
     expected = brute_force(np.array([row.embedding for row in rows]), [row.label for row in rows])
     assert [row.vec_id for row in rows] == list(expected)
     assert grouped(embedding_dedup(spark, data_dir)) == expected
+    assert by_sql(read_corpus_table(spark, data_dir, "embeddings")) == expected
