@@ -21,7 +21,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     of them, or without a host in its url, uses its own best container. Menus, headers, footers,
     sidebars, notices, adverts, forms, scripts, styles and comments are left out there too.
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by a blank line. Null html, or a page without an article, gives the empty text.
+    joined by a blank line. Null html, or a page without an article, gives the empty text. A tag or
+    comment that never ends takes the rest of its page, as in a browser.
     """
 
     @F.arrow_udf("string")

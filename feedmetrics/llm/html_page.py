@@ -45,13 +45,19 @@ _FOREIGN_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
-    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related share sidebar social sponsor sponsored subscribe"
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
+    "consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe"
 )
 _COMMENT_WORDS = _names("comment commentlist comments disqus replies respond")
 _ARTICLE_WORDS = _names("article content entry main post story")
 _MODIFIER = re.compile(r"(has|with|no|is|tag|category)[-_]|.*[-_](open|closed|enabled|with[-_].*)$")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+# A word may be numbered, as in comment12. A short one only by one digit, or hashes would hold some.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])(?:[a-z]{3,}(?=\d*(?![a-z0-9]))|[a-z]+(?=\d?(?![a-z0-9])))")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
+# Python refuses to read numbers of thousands of digits. Eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of its score that a container passes to the one around it, so that the tightest wins;
@@ -121,7 +127,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         reader = _Reader()
-        reader.feed(html)
+        reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         reader.close()
         self._elements, self._blocks = reader.elements, reader.blocks
         regions = defaultdict(Counter)
@@ -143,7 +149,7 @@ class Page:
     def best_container(self) -> Element | None:
         """Where this page by itself would put its article; None if it has no text for one."""
         best = max(self._elements, key=_merit)
-        return (best.article or best) if _merit(best) > 0 else None
+        return (best.article or self._leading_article(best) or best) if _merit(best) > 0 else None
 
     def main_text(self, places: Sequence[Place] = ()) -> str:
         """The text at the first of `places` that has some. If none occurs, the page decides."""
@@ -168,11 +174,20 @@ class Page:
         # A bare div or cell says too little about its siblings to take them all.
         return [max(found, key=_merit)] if found and found[0].step in ("div", "td") else found
 
-    def _text_in(self, containers: list[Element]) -> str:
+    def _leading_article(self, container: Element) -> Element | None:
+        """The article element that holds most of a container's text, if there is one."""
+        articles = (element for element in self._inside([container]) if element.article is element)
+        return next((found for found in articles if 2 * found.chars > container.chars), None)
+
+    def _inside(self, containers: list[Element]) -> set[Element]:
         inside = set(containers)
         for element in self._elements:
             if element.parent in inside and not element.is_left_out:
                 inside.add(element)
+        return inside
+
+    def _text_in(self, containers: list[Element]) -> str:
+        inside = self._inside(containers)
         return "\n\n".join(text for element, text in self._blocks if element in inside)
 
 
@@ -187,10 +202,11 @@ def _merit(element: Element) -> float:
 @lru_cache(maxsize=4096)
 def _classify(tag: str, classes: str, name: str, role: str) -> tuple[Kind, str]:
     """An element's kind, and its step in a path: the tag with its first class that has no digit."""
-    names = [n for n in f"{classes} {name}".lower().split() if not _MODIFIER.match(n)]
+    names = _CAMEL_HUMP.sub("-", f"{classes} {name}").lower().split()
+    names = [n for n in names if not _MODIFIER.match(n)]
     lasting = next((n for n in names if re.fullmatch(r"[a-z_-]+", n)), None)
     step = f"{tag}.{lasting}" if lasting else tag
-    words = set(re.findall(r"[a-z]+(?![a-z0-9])", " ".join(names)))
+    words = set(_NAME_WORD.findall(" ".join(names)))
     if tag in _HEADINGS:
         # The id of a heading only repeats its text.
         words = set(re.findall(r"[a-z]+", classes.lower())) - {"header"}
@@ -279,6 +295,11 @@ class _Reader(HTMLParser):
             if here.in_link:
                 here.block.link_chars += len(" ".join(data.split()))
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Skip a comment. Unlike browsers, the base class finds no end in <!--> or in --!>."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Take <![...]> as a comment, as browsers do. The base class fails on unknown ones."""
         return self.parse_bogus_comment(i)
@@ -288,6 +309,12 @@ class _Reader(HTMLParser):
         return j
 
     def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do.
+
+        The base class would search for its end again from every later "<", in quadratic time.
+        """
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         self._end_block()
 

@@ -37,6 +37,15 @@ PAGES = {
     f"<div class=k1><p>{LONG}</div><div class=k2><p>{LONG[:300]}</div>": LONG.strip(),
     f"<div class=post><div><div class=a>Lead</div><div class=b>{LONG}": f"Lead\n\n{LONG.strip()}",
     "<section id=one>First part</section><section id=two>Last part": "First part\n\nLast part",
+    "<article><p>Text<div class=ad1>Buy</div><div id=comment12>Hi</div><p id=ad12-f3ad>More": (
+        "Text\n\nMore"
+    ),
+    "<article class=hasSidebar><p>Text<div class=userComment>Hi</div><p id=cookieNotice>No": "Text",
+    f"<main><article>{LONG}</article><section><article>{LONG[:300]}</article>": LONG.strip(),
+    "<p>a<!-->b<!-- c --!>d <": "abd <",
+    "<p>cut short" + "<a " * 200_000: "cut short",
+    "<p>cut short" + "<!-- >" * 200_000: "cut short",
+    f"<p>&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     "<div>" * 20_000 + "deep": "deep",
 }
 
