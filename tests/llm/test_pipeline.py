@@ -34,6 +34,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, token_ids,
     assert sum(piece.length for piece in pieces) == n_tokens
 
 
+def test_long_runs_of_one_pattern_pass_through_all_stages(spark, token_ids, tmp_path):
+    # The credentials are made up for the test.
+    patterns = ["a", " ", "\n", "\x00", "🙂", "'s", "://a:", "token=", "user=ab pwd=abcd "]
+    texts = [f"begin{no}{pattern * 20_000}end{no}" for no, pattern in enumerate(patterns)]
+    pieces = run_on(spark, documents(spark, texts), tmp_path)
+    final = by_id(spark.read.parquet(f"{tmp_path}/out/secret_scan"), "text")
+    assert final[0] == "begin[REDACTED]nd0", "0aa...ae is a hex key"
+    assert [final[no] for no in range(1, 7)] == texts[1:7]
+    assert final[7] == "begin7token=[REDACTED]" and "abcd" not in final[8]
+    packed = by_id(pieces.groupBy("doc_id").sum("length"), "sum(length)")
+    assert packed == {no: len(token_ids(text)) + 1 for no, text in final.items()}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run_on(spark, documents(spark, []), tmp_path).collect() == []
 
