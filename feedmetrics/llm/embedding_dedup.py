@@ -1,31 +1,16 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by sorted projection passes."""
 
-See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
-"""
-
-import math
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.numbers import whole_quotient
-from feedmetrics.llm.components import connected_components, smallest_linked
+from feedmetrics.llm.components import connected_components
+from feedmetrics.llm.projections import ProjectionPasses, find_links
 from feedmetrics.llm.staging import Staging, staging
 from feedmetrics.llm.tables import digest, identified, read_corpus_table
-from feedmetrics.llm.vectors import count_partners, unit_vectors
+from feedmetrics.llm.vectors import count_partners
 from feedmetrics.operators.lookup import Lookup, attach
-from feedmetrics.operators.ordering import number_rows
 from feedmetrics.sources.workspace import checkpoint, ship_code
 
-_KEY_BITS = 64
-
-# A tile owns so many windows of a pass's order, and borrows one more from the tile after it.
-_WINDOWS_PER_TILE = 4
-
 # The same groups by trying all pairs, in DuckDB. It is for checking small tables.
 VECTOR_GROUPS_SQL = """
 WITH RECURSIVE comparable AS (
@@ -51,30 +36,6 @@ GROUP BY vec_id
 """
 
 
-@dataclass(frozen=True)
-class ProjectionPasses:
-    """What counts as a link, and how hard to look for links.
-
-    A pass compares each vector with the `window` vectors on either side of it. There are at least
-    `min_passes`, and more for large labels, until a pair at the very threshold is found with the
-    chance `recall`, given vectors that are spread evenly. A label that fits in one window is
-    compared completely by the first pass, and takes no part in the others.
-    """
-
-    threshold: float = 0.93
-    window: int = 512
-    min_passes: int = 12
-    recall: float = 0.999
-    seed: int = 0
-
-    def passes_for(self, vectors: int) -> int:
-        # Two vectors are within a window if they agree on the bits that single out half a window.
-        bits = math.log2(max(2 * vectors / self.window, 1))
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        needed = math.ceil(math.log(1 - self.recall, missed)) if missed else 1
-        return max(needed, self.min_passes)
-
-
 def group_near_vectors(
     embeddings: DataFrame, search: ProjectionPasses = ProjectionPasses()
 ) -> DataFrame:
@@ -86,9 +47,9 @@ def group_near_vectors(
     without an id are left out, and rows that share one count once.
 
     Each pass sorts the distinct vectors by the signs of random projections and checks neighbours by
-    their cosine in double precision. Tasks return counts and spanning links, never pairs; a pair is
-    counted by the first pass in which it is close. Copies are compared as one and counted exactly.
-    A component that overflows the window has its links counted again, exactly.
+    their cosine in double precision; vectors in dense surroundings get more passes. Tasks return
+    counts and spanning links, never pairs. Copies are compared as one and counted exactly. A
+    component that overflows the window has its links counted again, exactly.
     """
     ship_code(embeddings.sparkSession)
     vectors = identified(embeddings, "vec_id").select(
@@ -104,7 +65,7 @@ def group_near_vectors(
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
             .withColumn("length", F.size("embedding"))
         )
-        found = _compare_neighbours(distinct, search, tables)
+        found = find_links(distinct.drop("digest"), search, tables)
         roots = connected_components(found.where("node != other"), tables)
         members = distinct.join(roots, "node", "left")
         members = members.withColumn("root", F.coalesce("root", "node"))
@@ -141,100 +102,10 @@ def _partners(
     if crowded.table.isEmpty():
         return partners
     crowds = tables.store(crowded.attach_to(members.select("root", "node", "embedding", "copies")))
-    exact = count_partners(crowds, search.threshold, 4 * search.window, tables)
+    exact = count_partners(crowds, search.threshold, search.tile_rows, tables)
     return partners.union(exact).groupBy("node").agg(F.max("partners").alias("partners"))
 
 
-def _compare_neighbours(
-    distinct: DataFrame, search: ProjectionPasses, tables: Staging
-) -> DataFrame:
-    """Per tile and `node`: how many new `partners` it found, and an `other` node linked to it."""
-    ranked = tables.store(distinct.drop("digest").join(_ranks(distinct, search, tables), "node"))
-    tile_rows = _WINDOWS_PER_TILE * search.window
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, search)
-
-    def found_in(pass_no: int) -> DataFrame:
-        rank = F.get("ranks", pass_no)
-        own_tile = whole_quotient(rank, tile_rows)
-        lent_to = whole_quotient(rank - search.window, tile_rows)
-        return (
-            ranked.where(rank.isNotNull())
-            .withColumn("tile", F.explode(F.sequence(lent_to, own_tile)))
-            .withColumn("is_own", F.col("tile") == own_tile)
-            .withColumn("ranks", F.slice("ranks", 1, pass_no + 1))
-            .groupBy("label", "length", "tile")
-            .applyInArrow(compare, "node bigint, other bigint, partners bigint")
-        )
-
-    # Storing a pass releases its shuffle, so the disk in use does not grow with their number.
-    passes = ranked.agg(F.max(F.size("ranks"))).first()[0] or 1
-    return reduce(DataFrame.union, (tables.store(found_in(no)) for no in range(passes)))
-
-
-def _ranks(distinct: DataFrame, search: ProjectionPasses, tables: Staging) -> DataFrame:
-    """Each node's place in the order of each of its passes. Only keys are sorted, not vectors."""
-    sizes = distinct.groupBy("label", "length").count()
-    large = Lookup(sizes.where(F.col("count") > search.window), ["label", "length"])
-    largest = large.table.agg(F.max("count")).first()[0]
-    passes = search.passes_for(largest) if largest else 1
-
-    @F.arrow_udf("array<bigint>")
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        keys = np.zeros((len(vectors), passes), np.int64)
-        lengths = vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            (rows,) = (lengths == length).nonzero()
-            units, rng = unit_vectors(vectors.take(rows)), np.random.default_rng(search.seed)
-            for pass_no in range(passes):
-                signs = units @ rng.standard_normal((length, _KEY_BITS)) > 0
-                keys[rows, pass_no] = np.packbits(signs, axis=1).view(">i8").ravel()
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * passes
-        return pa.ListArray.from_arrays(offsets, keys.ravel())
-
-    keys = distinct.select("node", "label", "length", sort_keys("embedding").alias("keys"))
-    own_keys = F.when(F.col("count").isNull(), F.slice("keys", 1, 1)).otherwise(F.col("keys"))
-    entries = large.attach_to(tables.store(keys), "left").select(
-        "node", "label", "length", F.posexplode(own_keys).alias("pass_no", "key")
-    )
-    # Vectors with the same key are shuffled anew in every pass, so that they meet other neighbours.
-    order = ["pass_no", "label", "length", "key", F.xxhash64("pass_no", "node"), "node"]
-    numbered = number_rows(entries, order, path=tables.new_path()).rows
-    return numbered.groupBy("node").agg(F.sort_array(F.collect_list("position")).alias("ranks"))
-
-
-def _compare_tile(tile: pa.Table, search: ProjectionPasses) -> pa.Table:
-    """Hold the tile's own vectors against those that follow them within the window."""
-    ranks = tile["ranks"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
-    order = np.argsort(ranks[-1])
-    tile, ranks = tile.take(order), ranks[:, order]
-    units = unit_vectors(tile["embedding"].combine_chunks())
-    left, right = _close_followers(units, np.count_nonzero(tile["is_own"].to_numpy()), search)
-    for earlier in ranks[:-1]:
-        is_new = np.abs(earlier[right] - earlier[left]) > search.window
-        left, right = left[is_new], right[is_new]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    partners = np.zeros(len(tile), np.int64)
-    np.add.at(partners, left, copies[right])
-    np.add.at(partners, right, copies[left])
-    others = nodes[smallest_linked(len(tile), left, right)]
-    return pa.table({"node": nodes, "other": others, "partners": partners}).filter(partners > 0)
-
-
-def _close_followers(units: np.ndarray, own: int, search: ProjectionPasses) -> np.ndarray:
-    """Both ends of the links from the first `own` rows to the `window` rows after each."""
-    links = [np.empty((2, 0), np.intp)]
-    for first in range(0, own, search.window):
-        end = min(first + search.window, own)
-        cosines = units[first:end] @ units[first : end + search.window].T
-        ends = np.array(np.divmod(np.flatnonzero(cosines >= search.threshold), cosines.shape[1]))
-        distance = ends[1] - ends[0]
-        links.append(ends[:, (distance > 0) & (distance <= search.window)] + first)
-    return np.concatenate(links, axis=1)
-
-
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, its group of near copies and whether it is the one that stays."""
     return group_near_vectors(read_corpus_table(spark, data_dir, "embeddings"))

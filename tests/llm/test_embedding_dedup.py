@@ -3,12 +3,8 @@ from math import inf, nan
 import duckdb
 import numpy as np
 
-from feedmetrics.llm.embedding_dedup import (
-    VECTOR_GROUPS_SQL,
-    ProjectionPasses,
-    embedding_dedup,
-    group_near_vectors,
-)
+from feedmetrics.llm.embedding_dedup import VECTOR_GROUPS_SQL, embedding_dedup, group_near_vectors
+from feedmetrics.llm.projections import ProjectionPasses
 from feedmetrics.llm.tables import read_corpus_table
 from feedmetrics.sources.tables import small_table
 from tests.llm.support import by_id, disordered, first_of_class
@@ -84,6 +80,18 @@ def test_labels_around_the_size_of_a_window_lose_no_link(spark, as_if_large):
     assert found == brute_force(matrix, labels)
 
 
+def test_vectors_that_all_point_much_the_same_way_lose_no_link(spark):
+    # Unrelated vectors have a cosine of about 0.86. The larger label takes a second series.
+    rng = np.random.default_rng(4)
+    cone = 1 + 0.4 * rng.standard_normal((1400, 256))
+    matrix = np.concatenate([cone, cone[:200] + 0.39 * rng.standard_normal((200, 256))])
+    labels = (np.arange(len(matrix)) % 4 == 0).astype(int)
+    rows = vectors(spark, matrix.tolist(), labels.tolist())
+    found = grouped(group_near_vectors(rows, ProjectionPasses(window=16)))
+    assert found == brute_force(matrix, labels)
+    assert sum(not kept for *_, kept in found.values()) > 150
+
+
 def test_larger_labels_get_more_passes():
     passes = [ProjectionPasses().passes_for(size) for size in (0, 5000, 10**6, 10**9)]
     assert passes[0] == passes[1] < passes[2] < passes[3] < 150
