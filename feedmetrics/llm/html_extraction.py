@@ -58,26 +58,40 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
         best = (Page(html.as_py()).best_container() for html in htmls)
         return pa.array([found.place if found else (None, []) for found in best], _PLACE)
 
-    # A page casts one vote for each mark, and one without a mark for the path itself.
     ballots = _with_hosts(pages).where("host != ''").select("host", best_place("html").alias("at"))
-    mark = F.explode(F.array_append("at.marks", F.lit(None).cast("string"))).alias("mark")
-    tally = ballots.select("host", "at.path", mark).groupBy("host", "path", "mark").count()
-    tally = checkpoint(tally).where(F.col("path").isNotNull())
+    tally = checkpoint(_tally(ballots))
 
-    votes = tally.where(F.col("mark").isNull()).selectExpr("host", "path", "count AS votes")
+    votes = tally.where(F.col("path").isNotNull()).selectExpr("host", "key", "count AS votes")
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
     winners = attach(votes, turnout, ["host"]).where(F.col("votes") / F.col("turnout") >= min_share)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path", "marks")))
     return (
-        attach(tally.where(F.col("count") >= min_votes), winners, ["host", "path"])
+        attach(tally.where(F.col("count") >= min_votes), winners, ["host", "key"])
         .where(2 * F.col("count") > F.col("votes"))
-        .groupBy("host", "path", "votes")
-        .agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        .groupBy("host", "key", "votes")
+        .agg(F.max("path").alias("path"), F.sort_array(F.collect_list("mark")).alias("marks"))
         .groupBy("host")
         .agg(ranked["path"].alias("paths"), ranked["marks"].alias("marks"))
     )
 
 
+def _tally(ballots: DataFrame) -> DataFrame:
+    """Count a vote for each page's `path`, and one for each `mark` along it.
+
+    Marks name their path by its hash, `key`. The path of a deeply nested page is long and has a
+    mark for every step, so repeating it would take the square of the page's size.
+    """
+    nothing = F.lit(None).cast("string")
+    for_marks = F.transform("at.marks", lambda m: F.struct(nothing.alias("path"), m.alias("mark")))
+    for_path = F.struct(F.col("at.path").alias("path"), nothing.alias("mark"))
+    return (
+        ballots.withColumn("key", F.xxhash64("at.path"))
+        .select("host", "key", F.inline(F.array_append(for_marks, for_path)))
+        .groupBy("host", "key", "path", "mark")
+        .count()
+    )
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
     return pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
