@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,30 @@ _WINDOWS_AT_ONCE = 1024
 # Positions that count when probabilities are pooled: ASCII letters and all other scripts.
 _IS_POOLED = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)] + [False])
 
+# The first bytes, in UTF-8, of the letters of each family of scripts. Symbols and emoji have none.
+_SCRIPTS = {
+    "Latin": [*ascii_letters.encode(), *range(0xC3, 0xCA)],
+    "Greek": range(0xCE, 0xD0),
+    "Cyrillic": range(0xD0, 0xD4),
+    "Armenian": range(0xD4, 0xD7),
+    "Hebrew": [0xD7],
+    "Arabic": range(0xD8, 0xDE),
+    "Indic and Thai": [0xE0],
+    "Georgian, Ethiopic and Khmer": [0xE1],
+    "Han and Kana": range(0xE3, 0xEA),
+    "Hangul": range(0xEA, 0xEE),
+}
+
+# A script is learned once its letters start this share of the bytes of some language's sample.
+_LEAST_SCRIPT_SHARE = 0.01
+
 
 class LanguageModel(NamedTuple):
-    """The network, and the language of each of its labels. Plain data that can be pickled."""
+    """The network, the language of each label, and the scripts learned. It can be pickled."""
 
     languages: tuple[str, ...]
     network: gru.Network
+    scripts: tuple[str, ...]
 
 
 def fit_language_model(
@@ -53,16 +72,16 @@ def fit_language_model(
     network = gru.Network.random(max(len(sample), 1), hidden, rng)
     if len(sample) > 1:
         gru.train(network, _training_batches([*sample.values()], rng), steps)
-    return LanguageModel(tuple(sample), network)
+    return LanguageModel(tuple(sample), network, _scripts_in_use(sample))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`: the most probable language of the whole text, from 0 to 1.
 
     A language's probability is the mean of its probabilities at all letters, so a text that mixes
-    languages scores about its main language's share. Ties go to the first in alphabetical order.
-    A text that is null or has no letter is `und` with score 0. Only `text` is looked at, and every
-    row is kept.
+    languages scores about its main language's share. Letters of a script that the model has not
+    learned count for no language. Ties go to the first in alphabetical order. A text that is null
+    or has no letter is `und` with score 0. Only `text` is looked at, and every row is kept.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -72,7 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def most_probable(texts: pa.Array) -> pa.Array:
         pooled = _pooled_probabilities(model.network, texts)
         languages = pa.array(model.languages).take(pooled.argmax(axis=1))
-        return pa.StructArray.from_arrays([languages, pooled.max(axis=1)], ["lang", "score"])
+        scores = pooled.max(axis=1) * _share_in_scripts(model.scripts, texts)
+        return pa.StructArray.from_arrays([languages, scores], ["lang", "score"])
 
     best = most_probable(whole_text())
     return docs.withColumns(
@@ -155,6 +175,17 @@ def _draw_sample(
     return dict(sorted(sample.items()))
 
 
+def _scripts_in_use(sample: dict[str, list[bytes]]) -> tuple[str, ...]:
+    """The scripts in which some language is written. A stray quotation does not add one."""
+    texts = (np.frombuffer(b"".join(excerpts), np.uint8) for excerpts in sample.values())
+    byte_shares = [np.bincount(text, minlength=256) / len(text) for text in texts]
+    return tuple(
+        name
+        for name, first_bytes in _SCRIPTS.items()
+        if any(shares[first_bytes].sum() >= _LEAST_SCRIPT_SHARE for shares in byte_shares)
+    )
+
+
 def _training_batches(
     excerpts: list[list[bytes]], rng: np.random.Generator, size: int = 96
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,6 +229,19 @@ def _pooled_probabilities(network: gru.Network, texts: pa.Array) -> np.ndarray:
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30)
 
 
+def _share_in_scripts(scripts: tuple[str, ...], texts: pa.Array) -> np.ndarray:
+    """For each text, the share of its letters that are in no other script than these."""
+    is_letter, is_foreign = np.zeros((2, 256), bool)
+    for name, first_bytes in _SCRIPTS.items():
+        is_letter[first_bytes], is_foreign[first_bytes] = True, name not in scripts
+    data, offsets = text_bytes(texts)
+    shares = np.ones(len(texts))
+    for row, (first, end) in enumerate(pairwise(offsets.tolist())):
+        if foreign := np.count_nonzero(is_foreign.take(data[first:end])):
+            shares[row] -= foreign / np.count_nonzero(is_letter.take(data[first:end]))
+    return shares
+
+
 def _character_labels(network: gru.Network, texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, the likeliest label at the first byte of each character."""
     parts = [np.empty(0, np.int16)]

@@ -89,6 +89,21 @@ def test_filtering_keeps_clear_texts_unchanged(spark, model):
     assert keep_identified(docs, model).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_scripts_that_were_never_seen_count_for_no_language(spark, model):
+    known = written_in("up", 40)
+    texts = ["Привет, мир", "漢字かな", "مرحبا", f"{known} да 🙂 “…”", "한국어 " * 400 + known]
+    docs = documents(spark, texts)
+    scores = by_id(identify_languages(docs, model), "score")
+    assert model.scripts == ("Latin", "Greek")
+    assert scores[0] == scores[1] == scores[2] == 0 < scores[4] < 0.5 < 0.9 < scores[3]
+    assert by_id(keep_identified(docs, model), "text") == {3: texts[3]}
+
+
+def test_a_stray_quotation_teaches_no_script(spark):
+    docs = documents(spark, [f"{written_in('up', 40)} да"])
+    assert fit_language_model(docs).scripts == ("Latin",)
+
+
 def test_the_model_does_not_depend_on_partitions(labelled, model):
     again = fit_language_model(labelled.repartition(5), sample_rows=60, steps=80)
     assert all(map(np.array_equal, model.network, again.network))
