@@ -29,7 +29,7 @@ from feedmetrics.operators.validation import (
     rejected_text,
 )
 from feedmetrics.sources.numbered_files import read_numbered_files, skim_numbered_files
-from feedmetrics.sources.region_warnings import warn_of_regions
+from feedmetrics.sources.region_warnings import log_regions
 from feedmetrics.sources.reports import read_report, write_report
 from feedmetrics.sources.storage import StoragePath, require_apart, warn_if_replacing
 from feedmetrics.sources.tables import read_accepted, read_table, small_table, write_table
@@ -156,17 +156,23 @@ def publish_totals(
     )
     write_report(pairs, output, routing)
 
-    for name, rows in (audit_tables or {}).items():
+    unknown = routing.assign(pairs).where(~F.col("is_known_region")).drop("is_known_region")
+    for name, rows in {**(audit_tables or {}), UNKNOWN_REGIONS_TABLE: unknown}.items():
         write_table(rows, f"{output}/{name}")
     if not is_draft:
-        unknown = routing.assign(pairs).where(~F.col("is_known_region")).drop("is_known_region")
-        warn_of_regions(unknown, f"{output}/{UNKNOWN_REGIONS_TABLE}", "Regions without a route")
+        warn_of_unknown_regions(spark, output)
 
     summary = _reconcile(routing.assign(totals), output)
     StoragePath(spark, f"{output}/{COUNTERS_FILE}").create(json.dumps(asdict(summary.counters)))
     return summary
 
 
+def warn_of_unknown_regions(spark: SparkSession, output: str) -> None:
+    """Log the regions that the report in `output` has sent down the default route."""
+    path = f"{output}/{UNKNOWN_REGIONS_TABLE}"
+    log_regions(spark.read.schema("region string").parquet(path), path, "Regions without a route")
+
+
 def describe_report(spark: SparkSession, path: str) -> DataFrame:
     """The columns of `ReportFile` for each file of a written report. Only sums are shuffled."""
     return (

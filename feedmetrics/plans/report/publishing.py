@@ -6,6 +6,8 @@ the held files would have added to each region. The rejects are those of all fil
 while `counters.json` accounts for the files that were used.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ from feedmetrics.plans.report.job import (
     publish_totals,
     rejects_of,
     tally_lines,
+    warn_of_unknown_regions,
 )
 from feedmetrics.sources.deliveries import READ, SKIPPED, unpacked
 from feedmetrics.sources.reports import read_report
-from feedmetrics.sources.storage import warn_if_replacing
+from feedmetrics.sources.storage import replacing
 from feedmetrics.sources.tables import read_table, write_table
 from feedmetrics.sources.workspace import new_folder, staging_folder
 
@@ -49,13 +52,14 @@ def publish_deliveries(
 ) -> ReportSummary:
     """Replace `output` with the report of the files whose share of rejected lines is tolerable.
 
-    A draft of the report is written, read back and reconciled with the manifest first. If anything
-    fails until then, or there is no file but skipped ones, the earlier report stays.
+    The report and its audit are written beside `output`, read back, reconciled with the manifest,
+    and only then renamed. If anything fails, or there is no file but skipped ones, the earlier
+    report stays in place. Otherwise it is kept as `OUTPUT.replaced-...`.
     """
     spark = deliveries.sparkSession
-    with unpacked(deliveries) as found, staging_folder(spark, "draft") as draft:
-        tally = write_table(tally_lines(found.lines, per_file=True), f"{draft}/tally", ["outcome"])
-        manifest = write_table(_manifest(found.files, tally, hold_above_percent), f"{draft}/files")
+    with unpacked(deliveries) as found, staging_folder(spark, "publishing") as work:
+        tally = write_table(tally_lines(found.lines, per_file=True), f"{work}/tally", ["outcome"])
+        manifest = write_table(_manifest(found.files, tally, hold_above_percent), f"{work}/files")
         records = dict(manifest.groupBy("status").sum("records_processed").collect())
         if not records.keys() - {SKIPPED}:
             raise FileNotFoundError("there is no delivered file to report on")
@@ -64,21 +68,21 @@ def publish_deliveries(
             attach(tally, manifest.select("file_id", "status"), ["file_id"])
             .groupBy("status", "outcome", "region", "reject_reason")
             .agg(*sums("total_visitors", "line_count")),
-            f"{draft}/totals",
+            f"{work}/totals",
         )
         used = totals.where(F.col("status") == USED)
-        drafted = publish_totals(used, f"{draft}/report", routing, is_draft=True).counters
-        if drafted.stores_written != records.get(USED, 0):
-            raise ReconciliationError(f"the manifest has {records}, but the report {drafted}")
-
         held = totals.where((F.col("status") == HELD) & has_outcome(ACCEPTED)).select(
             "region",
             F.col("total_visitors").alias("held_visitors"),
             F.col("line_count").alias("held_records"),
         )
         audit = {MANIFEST_TABLE: manifest, HELD_TABLE: held, REJECTS_TABLE: rejects_of(tally)}
-        warn_if_replacing(spark, output)
-        return publish_totals(used, output, routing, audit)
+        with replacing(spark, output) as draft:
+            summary = publish_totals(used, draft, routing, audit, is_draft=True)
+            if (drafted := summary.counters).stores_written != records.get(USED, 0):
+                raise ReconciliationError(f"the manifest has {records}, but the report {drafted}")
+    warn_of_unknown_regions(spark, output)
+    return replace(summary, output=output)
 
 
 def _manifest(files: DataFrame, tally: DataFrame, hold_above_percent: int) -> DataFrame:

@@ -15,7 +15,11 @@ _log = logging.getLogger(__name__)
 
 def warn_of_regions(regions: DataFrame, path: str, problem: str) -> None:
     """Write every row of `regions` to a table, and log the first names with a pointer to it."""
-    written = write_table(regions, path)
+    log_regions(write_table(regions, path), path, problem)
+
+
+def log_regions(written: DataFrame, path: str, problem: str) -> None:
+    """Log the first names of the regions that are `written` at `path`, if there are any."""
     first = written.select("region").orderBy("region").take(LOGGED_REGIONS + 1)
     if first:
         names = ", ".join(repr(row.region) for row in first[:LOGGED_REGIONS])

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -83,6 +84,28 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
             raise ValueError(f"a run on {source} would take its output {output} for a delivery")
 
 
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[str]:
+    """A new path beside `output`, whose folder takes that name only if the block succeeds.
+
+    An earlier output is not removed. It stays beside the new one, as `OUTPUT.replaced-...`.
+    """
+    target, mark = StoragePath(spark, output), uuid4().hex
+    draft = StoragePath(spark, f"{target}.draft-{mark}")
+    earlier = StoragePath(spark, f"{target}.replaced-{mark}")
+    try:
+        yield str(draft)
+        if target.exists():
+            _log.warning("Replacing the existing output %s; it is kept as %s", output, earlier)
+            target.rename(earlier)
+        draft.rename(target)
+    except BaseException:
+        if earlier.exists() and not target.exists():
+            earlier.rename(target)
+        draft.discard()
+        raise
+
+
 def warn_if_replacing(spark: SparkSession, output: str) -> None:
     """Log that an earlier output is about to be lost, if there is one."""
     if StoragePath(spark, output).exists():
