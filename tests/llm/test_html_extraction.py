@@ -109,7 +109,8 @@ def test_every_row_gets_a_result(spark):
 
 def test_pages_whose_containers_are_never_closed_vote_at_the_cost_of_their_size(spark):
     html = '<div class="row wide">' * 30_000 + "<p>The only words."
-    pages = small_table(spark, [(no, "http://a.example", html) for no in (1, 2)], SCHEMAS["pages"])
+    rows = [(no, "http://a.example", html) for no in (1, 2)]
+    pages = small_table(spark, rows, SCHEMAS["pages"])
     texts = by_id(extract_main_text(pages), "text", key="page_id")
     assert texts == {1: "The only words.", 2: "The only words."}
 
