@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.llm.components import connected_components
 from feedmetrics.llm.projections import ProjectionPasses, find_links
 from feedmetrics.llm.staging import Staging, staging
 from feedmetrics.llm.tables import digest, identified, read_corpus_table
@@ -65,13 +64,12 @@ def group_near_vectors(
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
             .withColumn("length", F.size("embedding"))
         )
-        found = find_links(distinct.drop("digest"), search, tables)
-        roots = connected_components(found.where("node != other"), tables)
+        partners, roots = find_links(distinct.drop("digest"), search, tables)
         members = distinct.join(roots, "node", "left")
         members = members.withColumn("root", F.coalesce("root", "node"))
         n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
         linked = (
-            members.join(_partners(members, found, search, tables), "node", "left")
+            members.join(_recount_crowds(members, partners, search, tables), "node", "left")
             .select("digest", "root", n_links)
             .where("n_links > 0")
         )
@@ -92,11 +90,10 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _partners(
-    members: DataFrame, found: DataFrame, search: ProjectionPasses, tables: Staging
+def _recount_crowds(
+    members: DataFrame, partners: DataFrame, search: ProjectionPasses, tables: Staging
 ) -> DataFrame:
-    """How many vectors other than its own copies each `node` is linked to."""
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    """The `partners` of each `node`, made exact in the components that overflow the window."""
     sizes = members.groupBy("root").count()
     crowded = Lookup(sizes.where(F.col("count") > search.window).select("root"), ["root"])
     if crowded.table.isEmpty():

@@ -10,6 +10,7 @@ by which a vector stops, Aumüller et al., "PUFFINN" (2019).
 import math
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,17 @@ class ProjectionPasses:
         return units @ rng.standard_normal((units.shape[1], _KEY_BITS)) > 0
 
 
-def find_links(vectors: DataFrame, search: ProjectionPasses, tables: Staging) -> DataFrame:
-    """Compare stored, distinct vectors (node, label, length, embedding, copies).
+class Links(NamedTuple):
+    """Each linked `node` with its number of `partners`, and with its `root` unless it is one."""
+
+    partners: DataFrame
+    roots: DataFrame
 
-    Returns any number of rows per `node`: the `partners` newly found, counted by their copies, and
-    an `other` node that they link it to. A pair is counted by the first pass in which it is close.
 
+def find_links(vectors: DataFrame, search: ProjectionPasses, tables: Staging) -> Links:
+    """Compare stored, distinct vectors (node, label, length, embedding, copies).
+
+    A partner counts with all its copies, and a pair only in the first pass in which it is close.
     Once comparing all the doubtful vectors of a label would shuffle no more than their passes have
     already, that is done instead of another series.
     """
@@ -83,17 +89,36 @@ def find_links(vectors: DataFrame, search: ProjectionPasses, tables: Staging) ->
     while True:
         ranked, passes = _with_more_ranks(searching, done, search, tables)
         # Storing a pass releases its shuffle, so the disk in use does not grow with their number.
-        found.append(_union([tables.store(_compare_in_pass(ranked, no, search)) for no in passes]))
+        series = _union([tables.store(_compare_in_pass(ranked, no, search)) for no in passes])
+        found.append(tables.store(_per_node(series)))
         doubtful, done = tables.store(_in_doubt(ranked, found[-1], search)), passes.stop
-        if doubtful.isEmpty():
+        roots = _roots(_union(found), tables)
+        if doubtful.isEmpty() or (labels := _open_labels(doubtful, roots, search)).table.isEmpty():
             break
-        roots = connected_components(_union(found).where("node != other"), tables)
-        doubtful = attach(doubtful, _open_labels(doubtful, roots, search), _SPACE)
-        found.append(tables.store(_compare_all(doubtful.where(F.col("blocks") <= done), search)))
+        doubtful = labels.attach_to(doubtful)
+        few = doubtful.where(F.col("blocks") <= done)
+        found.append(tables.store(_per_node(_compare_all(few, search))))
         searching = doubtful.where(F.col("blocks") > done).drop("blocks")
         if searching.isEmpty():
+            roots = _roots(_union(found), tables)
             break
-    return _union(found).where("partners > 0").drop("depth")
+    linked = _union(found).where("partners > 0")
+    return Links(linked.groupBy("node").agg(F.sum("partners").alias("partners")), roots)
+
+
+def _roots(found: DataFrame, tables: Staging) -> DataFrame:
+    links = found.select("node", F.explode("others").alias("other"))
+    return connected_components(links.where("node != other"), tables)
+
+
+def _per_node(findings: DataFrame) -> DataFrame:
+    """Sum up the tiles of a series, each of which has at most one row for a node."""
+    return findings.groupBy("node").agg(
+        F.sum("partners").alias("partners"),
+        F.collect_set("other").alias("others"),
+        F.avg("depth").alias("depth"),
+        F.count("depth").alias("passes"),
+    )
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -203,8 +228,8 @@ def _findings(
 
 def _in_doubt(ranked: DataFrame, series: DataFrame, search: ProjectionPasses) -> DataFrame:
     """The vectors whose `doubt`, the chance to have missed a partner, a series leaves too high."""
-    per_pass = 1 - F.pow(search.agreement, F.avg("depth"))
-    missed = series.groupBy("node").agg(F.pow(per_pass, F.count("depth")).alias("missed"))
+    per_pass = 1 - F.pow(search.agreement, "depth")
+    missed = series.select("node", F.pow(per_pass, "passes").alias("missed"))
     return (
         ranked.join(missed.where(F.col("missed") > 1 - search.recall), "node")
         .withColumn("doubt", F.col("doubt") * F.col("missed"))
@@ -213,7 +238,7 @@ def _in_doubt(ranked: DataFrame, series: DataFrame, search: ProjectionPasses) ->
     )
 
 
-def _open_labels(doubtful: DataFrame, roots: DataFrame, search: ProjectionPasses) -> DataFrame:
+def _open_labels(doubtful: DataFrame, roots: DataFrame, search: ProjectionPasses) -> Lookup:
     """The labels to search further, with the `blocks` that their doubtful vectors fill.
 
     The members of a component that overflows the window fill each other's windows, and so stay in
@@ -221,16 +246,15 @@ def _open_labels(doubtful: DataFrame, roots: DataFrame, search: ProjectionPasses
     """
     crowds = roots.groupBy("root").count().where(F.col("count") >= search.window)
     members = doubtful.select("node", *_SPACE).join(roots, "node", "left")
-    return (
+    labels = (
         attach(members.withColumn("root", F.coalesce("root", "node")), crowds, ["root"], "left")
         .groupBy(_SPACE)
         .agg(
             F.ceil(F.count("*") / search.tile_rows).alias("blocks"),
             F.bool_or(F.col("count").isNull()).alias("has_outsider"),
         )
-        .where("has_outsider")
-        .drop("has_outsider")
     )
+    return Lookup(labels.where("has_outsider").drop("has_outsider"), _SPACE)
 
 
 def _compare_all(doubtful: DataFrame, search: ProjectionPasses) -> DataFrame:
