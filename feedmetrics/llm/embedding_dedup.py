@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmetrics.llm.components import connected_components
 from feedmetrics.llm.projections import ProjectionPasses, find_links
 from feedmetrics.llm.staging import Staging, staging
 from feedmetrics.llm.tables import digest, identified, read_corpus_table
-from feedmetrics.llm.vectors import count_partners
+from feedmetrics.llm.vectors import count_partners, link_groups
 from feedmetrics.operators.lookup import Lookup, attach
 from feedmetrics.sources.workspace import checkpoint, ship_code
 
@@ -48,7 +49,8 @@ def group_near_vectors(
     Each pass sorts the distinct vectors by the signs of random projections and checks neighbours by
     their cosine in double precision; vectors in dense surroundings get more passes. Tasks return
     counts and spanning links, never pairs. Copies are compared as one and counted exactly. A
-    component that overflows the window has its links counted again, exactly.
+    component that overflows the window has its links counted again, exactly, and is compared
+    exactly with every other such component of its label.
     """
     ship_code(embeddings.sparkSession)
     vectors = identified(embeddings, "vec_id").select(
@@ -69,7 +71,7 @@ def group_near_vectors(
         members = members.withColumn("root", F.coalesce("root", "node"))
         n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
         linked = (
-            members.join(_recount_crowds(members, partners, search, tables), "node", "left")
+            _settle_crowds(members, partners, search, tables)
             .select("digest", "root", n_links)
             .where("n_links > 0")
         )
@@ -90,17 +92,35 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _recount_crowds(
+def _settle_crowds(
     members: DataFrame, partners: DataFrame, search: ProjectionPasses, tables: Staging
 ) -> DataFrame:
-    """The `partners` of each `node`, made exact in the components that overflow the window."""
-    sizes = members.groupBy("root").count()
-    crowded = Lookup(sizes.where(F.col("count") > search.window).select("root"), ["root"])
+    """The members with `partners` and `root`, exact among components that overflow the window.
+
+    Each is counted around its own centre before they are united, so a tight one keeps its core.
+    No pass has counted a link between two of them, or they would be one component already.
+    """
+    space = ["label", "length"]
+    sizes = members.groupBy("root", *space).count()
+    crowded = Lookup(sizes.where(F.col("count") > search.window).drop("count"), ["root"])
     if crowded.table.isEmpty():
-        return partners
+        return members.join(partners, "node", "left")
     crowds = tables.store(crowded.attach_to(members.select("root", "node", "embedding", "copies")))
-    exact = count_partners(crowds, search.threshold, search.tile_rows, tables)
-    return partners.union(exact).groupBy("node").agg(F.max("partners").alias("partners"))
+    exact = count_partners(crowds.drop(*space), search.threshold, search.tile_rows, tables)
+    partners = partners.union(exact).groupBy("node").agg(F.max("partners").alias("partners"))
+
+    shared = Lookup(crowded.table.groupBy(space).count().where("count > 1").drop("count"), space)
+    if shared.table.isEmpty():
+        return members.join(partners, "node", "left")
+    crowds = shared.attach_to(crowds)
+    across = link_groups(crowds, space, search.threshold, search.tile_rows, tables)
+    partners = partners.union(across.select("node", "partners"))
+    united = connected_components(across.selectExpr("root AS node", "other"), tables)
+    return (
+        attach(members, united.selectExpr("node AS root", "root AS united"), ["root"], "left")
+        .withColumn("root", F.coalesce("united", "root"))
+        .join(partners.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    )
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,7 +242,8 @@ def _open_labels(doubtful: DataFrame, roots: DataFrame, search: ProjectionPasses
     """The labels to search further, with the `blocks` that their doubtful vectors fill.
 
     The members of a component that overflows the window fill each other's windows, and so stay in
-    doubt for ever. They keep no label open, but remain in it for others to find.
+    doubt for ever. They keep no label open, but remain in it for others to find. Links within and
+    between such components are left to `count_partners` and `link_groups`, which are exact.
     """
     crowds = roots.groupBy("root").count().where(F.col("count") >= search.window)
     members = doubtful.select("node", *_SPACE).join(roots, "node", "left")

@@ -1,4 +1,4 @@
-"""Unit vectors, and exact counts of close neighbours within groups of any size."""
+"""Unit vectors, and exact counts of close neighbours within and between groups of any size."""
 
 import math
 
@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.staging import Staging
+from feedmetrics.llm.tables import computed_once
 from feedmetrics.operators.lookup import attach
 
 # The core stops this far short of half the linking angle, which covers all rounding.
 _MARGIN = 1e-9
 
+# An angle rules a link out only if it is this much too wide. Near 0, arc cosines lose half their
+# digits.
+_ANGLE_MARGIN = 1e-5
+
 
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Non-zero vectors of one length as the rows of a matrix of doubles, scaled to norm 1."""
@@ -31,8 +36,7 @@ def count_partners(members: DataFrame, threshold: float, block: int, tables: Sta
     """
     core_cosine = math.cos(math.acos(threshold) / 2) + _MARGIN
     with_centres = attach(members, _centres(members), ["root"])
-    products = F.zip_with(_unit("embedding"), "centre", lambda x, y: x * y)
-    in_core = F.coalesce(_sum(products) >= core_cosine, F.lit(False))
+    in_core = F.coalesce(_cosine_to_centre() >= core_cosine, F.lit(False))
     members = tables.store(with_centres.withColumn("in_core", in_core).drop("centre"))
     groups = members.groupBy("root").agg(
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
@@ -41,12 +45,6 @@ def count_partners(members: DataFrame, threshold: float, block: int, tables: Sta
     )
     members = attach(members, groups, ["root"])
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
     def placed(some: DataFrame, row: Column, column: Column, is_probe: bool) -> DataFrame:
         place = (row.alias("row"), column.alias("column"), F.lit(is_probe).alias("is_probe"))
         return some.select("root", *place, "node", "embedding", "copies", "in_core")
@@ -55,8 +53,8 @@ def count_partners(members: DataFrame, threshold: float, block: int, tables: Sta
         return _count_in_tile(tile, threshold)
 
     with_fringe = (
-        placed(members.where("NOT in_core"), own("rows"), every("columns"), True)
-        .union(placed(members.where("rows > 0"), every("rows"), own("columns"), False))
+        placed(members.where("NOT in_core"), _own("rows"), _every("columns"), True)
+        .union(placed(members.where("rows > 0"), _every("rows"), _own("columns"), False))
         .groupBy("root", "row", "column")
         .applyInArrow(count, "node bigint, partners bigint")
     )
@@ -64,6 +62,105 @@ def count_partners(members: DataFrame, threshold: float, block: int, tables: Sta
     return with_fringe.union(within_core).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def link_groups(
+    members: DataFrame, space: list[str], threshold: float, block: int, tables: Staging
+) -> DataFrame:
+    """All links between groups that agree in `space`: node, root, other root and `partners` there.
+
+    A group lies within its radius of its centre. By the triangle inequality, a vector that is more
+    than the linking angle beyond that radius has no link into it. All others are compared, in tiles
+    of about `block` by `block` vectors. A node gets a row from each tile in which it has partners.
+    """
+    angle = math.acos(threshold) + _ANGLE_MARGIN
+    neighbours = _neighbouring_groups(members, space, angle, block, tables)
+    pair = {"low": F.least("root", "other"), "high": F.greatest("root", "other")}
+    facing = tables.store(
+        attach(members.drop(*space), neighbours, ["root"])
+        .where(F.coalesce(_angle_to_centre() <= F.col("radius") + angle, F.lit(True)))
+        .drop("centre", "radius")
+        .withColumns(pair)
+    )
+    is_low = F.col("root") == F.col("low")
+    grids = facing.groupBy(*pair).agg(
+        F.ceil(F.count_if(is_low) / block).alias("rows"),
+        F.ceil(F.count_if(~is_low) / block).alias("columns"),
+    )
+    facing = attach(facing, grids.where("rows > 0 AND columns > 0"), [*pair])
+
+    def count(tile: pa.Table) -> pa.Table:
+        units, copies = unit_vectors(tile["embedding"].combine_chunks()), tile["copies"].to_numpy()
+        low = tile["root"].to_numpy() == tile["low"].to_numpy()
+        linked = units[low] @ units[~low].T >= threshold
+        partners = np.empty(len(tile), np.int64)
+        partners[low], partners[~low] = linked @ copies[~low], copies[low] @ linked
+        ends = tile.select(["node", "root", "other"])
+        return ends.append_column("partners", pa.array(partners)).filter(partners > 0)
+
+    def placed(some: DataFrame, row: Column, column: Column) -> DataFrame:
+        return some.select("*", row.alias("row"), column.alias("column"))
+
+    return tables.store(
+        placed(facing.where(is_low), _own("rows"), _every("columns"))
+        .union(placed(facing.where(~is_low), _every("rows"), _own("columns")))
+        .groupBy(*pair, "row", "column")
+        .applyInArrow(count, "node bigint, root bigint, other bigint, partners bigint")
+    )
+
+
+def _neighbouring_groups(
+    members: DataFrame, space: list[str], angle: float, block: int, tables: Staging
+) -> DataFrame:
+    """For each `root`, the `centre` and `radius` of every `other` that may come within `angle`."""
+    radius = F.max(F.coalesce(_angle_to_centre(), F.lit(math.pi)))
+    groups = tables.store(
+        attach(members, _centres(members), ["root"])
+        .groupBy("root", *space)
+        .agg(F.first("centre").alias("centre"), radius.alias("radius"))
+    )
+    blocks = groups.groupBy(space).agg(F.ceil(F.count("*") / block).alias("blocks"))
+
+    def neighbours(tile: pa.Table) -> pa.Table:
+        roots, radii, own = (tile[name].to_numpy() for name in ("root", "radius", "block"))
+        axes = tile["centre"].combine_chunks().flatten().fill_null(0)
+        centres = axes.to_numpy().reshape(len(tile), -1)
+        low, high = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+        apart = np.arccos(np.clip(centres[low] @ centres[high].T, -1, 1))
+        in_low, in_high = np.nonzero(apart <= radii[low, None] + radii[high] + angle)
+        left, right = low[in_low], high[in_high]
+        ends = roots[np.array([left, right])[:, (own[left] != own[right]) | (left < right)]]
+        return pa.table({"root": ends.ravel(), "other": ends[::-1].ravel()})
+
+    sides = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    return (
+        attach(groups, blocks, space)
+        .select("*", _own("blocks", "root").alias("block"), _every("blocks").alias("met"))
+        .withColumns(sides)
+        .groupBy(*space, *sides)
+        .applyInArrow(neighbours, "root bigint, other bigint")
+        .join(groups.select(F.col("root").alias("other"), "centre", "radius"), "other")
+    )
+
+
+def _own(count: str, key: str = "node") -> Column:
+    return F.pmod(F.xxhash64(key), count)
+
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _cosine_to_centre() -> Column:
+    """Null if the group's vectors cancel out, so that it has no mean direction."""
+    return _sum(F.zip_with(_unit("embedding"), "centre", lambda x, y: x * y))
+
+
+def _angle_to_centre() -> Column:
+    def angle(cosine: Column) -> Column:
+        return F.acos(F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine))
+
+    return computed_once(_cosine_to_centre(), angle)
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from math import inf, nan
 
 import duckdb
@@ -5,8 +6,11 @@ import numpy as np
 
 from feedmetrics.llm.embedding_dedup import VECTOR_GROUPS_SQL, embedding_dedup, group_near_vectors
 from feedmetrics.llm.projections import ProjectionPasses
+from feedmetrics.llm.staging import staging
 from feedmetrics.llm.tables import read_corpus_table
+from feedmetrics.llm.vectors import link_groups
 from feedmetrics.sources.tables import small_table
+from feedmetrics.sources.workspace import ship_code
 from tests.llm.support import by_id, disordered, first_of_class
 
 
@@ -71,6 +75,44 @@ def test_groups_far_larger_than_the_window_lose_no_link(spark, as_if_large):
     assert found == brute_force(matrix, [0] * 800)
 
 
+def test_lone_links_unite_groups_far_larger_than_the_window(spark):
+    # Four tight groups lie on a circle, each just too far from the next. One member of each of two
+    # neighbours leans towards the other, which chains the first three groups by a link each.
+    rng = np.random.default_rng(5)
+    angles = np.repeat(np.arange(4) * (np.arccos(0.93) + 0.002), 300)
+    angles[[150, 450, 451, 750]] += [0.0012, -0.0012, 0.0012, -0.0012]
+    noise = 1e-4 * rng.standard_normal((1200, 14))
+    groups = np.column_stack([np.cos(angles), np.sin(angles), noise])
+    matrix = np.concatenate([groups, groups[[150, 150]], groups[300:600]])
+    labels = [0] * 1202 + [1] * 300
+    rows = vectors(spark, matrix.tolist(), labels)
+    found = grouped(group_near_vectors(rows, ProjectionPasses(window=16)))
+    assert sorted(no for no, (*_, kept) in found.items() if kept) == [0, 900, 1202]
+    assert found == brute_force(matrix, labels)
+
+
+def test_links_between_groups_are_counted_once_over_many_tiles(spark, as_if_large):
+    # The vectors of the last group cancel out, so it has no centre.
+    rng = np.random.default_rng(6)
+    loose = np.repeat(rng.standard_normal((12, 3)), 10, axis=0) + rng.normal(0, 0.2, (120, 3))
+    matrix = np.concatenate([loose, np.eye(3), -np.eye(3)])
+    roots, copies = np.arange(126) // 10 * 10, rng.integers(1, 4, 126)
+    rows = [*zip(range(126), roots.tolist(), [0] * 126, matrix.tolist(), copies.tolist())]
+    schema = "node bigint, root bigint, label int, embedding array<double>, copies bigint"
+    ship_code(spark)
+    with staging(spark, "groups") as tables:
+        links = link_groups(small_table(spark, rows, schema), ["label"], 0.93, 4, tables).collect()
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    found, expected = Counter(), Counter()
+    for link in links:
+        found[link.node, link.other] += link.partners
+    for one, other in np.argwhere((units @ units.T >= 0.93) & (roots[:, None] != roots)):
+        expected[one, roots[other]] += copies[other]
+    assert found == expected
+    assert any(other == 120 for _, other in found)
+
+
 def test_labels_around_the_size_of_a_window_lose_no_link(spark, as_if_large):
     rng = np.random.default_rng(3)
     labels = np.repeat(np.arange(21), [1, 2, 15, 16, 17] * 4 + [90])
