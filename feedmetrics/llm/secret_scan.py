@@ -47,8 +47,8 @@ class Rule(NamedTuple):
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _NAME_START = r"(?i)(?<![a-z0-9])"
 _HOST = r"[a-z0-9][a-z0-9.-]*(?<![.-])(?::[0-9]{1,5})?"
-_URL_USER = r"""[^\s/:@"']{1,256}"""
-_URL_PASSWORD = r"""[^\s/@"'\[]{1,256}"""
+_URL_USER = r"""[^\s/:@"']++"""
+_URL_PASSWORD = r"""[^\s/@"'\[]++"""
 
 BASE_RULES = (
     Rule(
@@ -85,7 +85,7 @@ WEAK_RULES = (
         "bare_key",
         SECRET,
         r"""(?<![^\s"',;:])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"""
-        r"(?=[A-Za-z]*+[0-9+/])[A-Za-z0-9+/]{32,128}+={0,2}(?![A-Za-z0-9+/])",
+        r"(?=[A-Za-z]*+[0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/])",
         needs=(IDENTIFIER,),
     ),
     Rule(

@@ -78,6 +78,19 @@ def test_weak_parts_count_only_beside_a_complement(spark):
     assert found == LINKED
 
 
+def test_parts_of_any_length_are_masked_whole(spark):
+    # The tokens, the key and the user name are made up for the test.
+    masked_url = "https://aws:[REDACTED]@[REDACTED]/x"
+    masked = {
+        f"https://aws:{'MadeUp+1' * 125}@db.example/x": masked_url,
+        f"https://aws:{'MadeUp+1' * 10**5}@db.example/x": masked_url,
+        f"https://{'u' * 300}:s3cr@db.example": f"https://{'u' * 300}:[REDACTED]@[REDACTED]",
+        f"{ACCESS} {BARE_KEY * 5}": "[REDACTED] [REDACTED]",
+    }
+    found = by_id(redact_secrets(documents(spark, [*masked])), "text")
+    assert found == dict(enumerate(masked.values()))
+
+
 def test_links_are_found_wherever_they_stand_in_a_text_of_nothing_else(spark):
     spans = find_secrets(documents(spark, ["user=ab      pwd=wxyz         \n" * 3000]), reach=10)
     assert dict(spans.groupBy("kind").count().collect()) == {"account": 3000, "password": 3000}
