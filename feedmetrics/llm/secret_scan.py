@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some shapes are
 reported wherever they stand. Weak ones, such as a user name or a short password, are common in
-harmless text and count only when a complementary part is near.
+harmless text and count only when a complementary part is in the same scope.
 """
 
 from codecs import BOM_UTF32_BE
@@ -26,14 +26,12 @@ from feedmetrics.sources.workspace import checkpoint
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-REACH = 200
-
 
 class Rule(NamedTuple):
     """One shape of a part. Its span is the pattern's `group`, which must end where the match ends.
 
     Matches are leftmost and do not overlap. Those with a span under `min_length` are then dropped.
-    A rule that `needs` roles is weak: a part with one of them must be near.
+    A rule that `needs` roles is weak: a part with one of them must be in its scope.
     """
 
     kind: str
@@ -105,18 +103,18 @@ RULES = (*BASE_RULES, *WEAK_RULES)
 _SCOPE_END = Rule("scope_end", "", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\]\r?\n|```)")
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per span found: doc_id, kind, role, start, end and is_weak.
 
     Positions count code points from 0, and `end` is exclusive. Spans of different kinds may
-    overlap. A weak span is reported if a part that it needs lies in the same scope with at most
-    `reach` code points between them, unless a base rule reports the very same span. Null and empty
+    overlap. A weak span is reported if a part that it needs lies anywhere before or after it in
+    the same scope, however far away, unless a base rule reports the very same span. Null and empty
     texts have no spans. Rows without an id are left out, and rows that share one count once.
     """
-    return _find(identified(docs, "doc_id"), reach)
+    return _find(identified(docs, "doc_id"))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """All documents, with `mask` in place of each run of overlapping spans of `find_secrets`.
 
     A text without spans, null included, stays as it is. Other columns are passed on.
@@ -127,7 +125,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
     gap = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start"))
     change = F.struct(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("rest"))
     changes = (
-        _find(docs, reach)
+        _find(docs)
         .withColumn("covered", F.coalesce(covered, F.lit(0)))
         .groupBy("doc_id")
         .agg(change.alias("change"))
@@ -135,7 +133,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
     return unpack_documents(rewrite_texts(docs, changes, partial(_masked, mask)))
 
 
-def summarize_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def summarize_secrets(docs: DataFrame) -> DataFrame:
     """For every document: a count per base kind, `spans` as text, and a digest of the base spans.
 
     Spans are written kind:start:end and joined by commas, ordered by start and then as in `RULES`.
@@ -150,7 +148,7 @@ def summarize_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     counts = [F.count_if(F.col("kind") == r.kind).alias(f"n_{r.kind}") for r in BASE_RULES]
     return (
         docs.select("doc_id")
-        .join(_find(docs, reach), "doc_id", "left")
+        .join(_find(docs), "doc_id", "left")
         .groupBy("doc_id")
         .agg(
             *counts,
@@ -179,12 +177,12 @@ def _masked(mask: str, text: Column, change: Column) -> Column:
     return computed_once(F.encode(F.make_valid_utf8(text), "UTF-32"), joined)
 
 
-def _find(docs: DataFrame, reach: int) -> DataFrame:
+def _find(docs: DataFrame) -> DataFrame:
     parts = checkpoint(_parts(docs))
     base = parts.where(~F.col("is_weak"))
     weak = parts.where("is_weak").join(base, ["doc_id", "start", "end"], "left_anti")
     columns = ["doc_id", "kind", "role", "start", "end", "is_weak"]
-    return base.select(columns).union(_with_partner(weak, parts, reach).select(columns).distinct())
+    return base.select(columns).union(_with_partner(weak, parts).select(columns).distinct())
 
 
 def _parts(docs: DataFrame) -> DataFrame:
@@ -234,32 +232,22 @@ def _matches(number: int, rule: Rule) -> Column:
     return F.transform(F.filter(pieces, lambda piece: piece["whole"].isNotNull()), measured)
 
 
-def _with_partner(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a needed part within reach, some of them more than once.
+def _with_partner(weak: DataFrame, parts: DataFrame) -> DataFrame:
+    """The weak parts that have a needed part before or after them in their scope, once per role.
 
-    A partner that is weak itself counts only if the two complete each other. The interval join is
-    an equi-join on cells of the text. Matches of one rule do not overlap, so a cell holds a bounded
-    number of parts even if a document consists of nothing else.
+    A partner that is weak itself counts only if the two complete each other. The first end and the
+    last start of a role's parts tell whether any lies clear of a weak part, so no pairs are formed.
     """
-
-    def cells(first: Column, last: Column) -> Column:
-        width = 2 * reach + 1
-        return F.explode(F.sequence(whole_quotient(first, width), whole_quotient(last, width)))
-
-    start, end = F.col("start"), F.col("end")
-    partners = parts.select(
-        F.struct("doc_id", "scope", "role").alias("offered"),
-        cells(start - reach, end + reach).alias("partner_cell"),
-        start.alias("partner_start"),
-        end.alias("partner_end"),
-        F.col("needs").alias("partner_needs"),
+    keys = ["doc_id", "scope", "needed", "role"]
+    any_role = F.lit([IDENTIFIER, SECRET, ENDPOINT])
+    partners = (
+        parts.withColumnRenamed("role", "needed")
+        .withColumn("role", F.explode(F.when(F.col("is_weak"), F.col("needs")).otherwise(any_role)))
+        .groupBy(keys)
+        .agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
     )
-    seekers = weak.withColumn("needed", F.explode("needs")).withColumn("cell", cells(start, end))
-    sought = F.struct("doc_id", "scope", F.col("needed").alias("role"))
-    distance = F.greatest(F.col("partner_start") - end, start - F.col("partner_end"))
-    meets = (sought == F.col("offered")) & (F.col("cell") == F.col("partner_cell"))
-    is_mutual = (F.size("partner_needs") == 0) | F.array_contains("partner_needs", F.col("role"))
-    return seekers.join(partners, meets & is_mutual & distance.between(0, reach), "left_semi")
+    is_clear = (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end"))
+    return weak.withColumn("needed", F.explode("needs")).join(partners, keys).where(is_clear)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ LINKED = {
     "user=alice\n \r\npwd=hunter2": [],
     "[one]\nuser=alice\n[two]\npwd=hunter2": [],
     f"user=alice{'pwd=':>200}hunter2": [("account", "alice"), ("password", "hunter2")],
-    f"user=alice{'pwd=':>201}hunter2": [],
+    f"user=alice{'pwd=':>201}hunter2": [("account", "alice"), ("password", "hunter2")],
+    "pwd=user=alice": [],
     f"{ACCESS}\n\n{BARE_KEY}": [("access", ACCESS)],
 }
 
@@ -91,8 +92,20 @@ def test_parts_of_any_length_are_masked_whole(spark):
     assert found == dict(enumerate(masked.values()))
 
 
+def test_parts_are_linked_across_their_whole_scope_and_no_further(spark):
+    # The account and its password are made up for the test.
+    settings = "retries=3\n" * 1000
+    apart = f"user=alice\n{settings}\npwd=hunter2"
+    texts = [f"user=alice\n{settings}pwd=hunter2", f"pwd=hunter2\n{settings}{ACCESS}", apart]
+    assert by_id(redact_secrets(documents(spark, texts)), "text") == {
+        0: f"user=[REDACTED]\n{settings}pwd=[REDACTED]",
+        1: f"pwd=[REDACTED]\n{settings}[REDACTED]",
+        2: apart,
+    }
+
+
 def test_links_are_found_wherever_they_stand_in_a_text_of_nothing_else(spark):
-    spans = find_secrets(documents(spark, ["user=ab      pwd=wxyz         \n" * 3000]), reach=10)
+    spans = find_secrets(documents(spark, ["user=ab      pwd=wxyz         \n" * 3000]))
     assert dict(spans.groupBy("kind").count().collect()) == {"account": 3000, "password": 3000}
 
 
