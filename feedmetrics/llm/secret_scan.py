@@ -104,8 +104,9 @@ _SCOPE_END = Rule("scope_end", "", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\]\r?\n|
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """One row per span found: doc_id, kind, role, start, end and is_weak.
+    """One row per span found: doc_id, kind, role, start, end, is_weak and match_start.
 
+    A span is the value alone. Its match begins at `match_start`, with any name that leads up to it.
     Positions count code points from 0, and `end` is exclusive. Spans of different kinds may
     overlap. A weak span is reported if a part that it needs lies anywhere before or after it in
     the same scope, however far away, unless a base rule reports the very same span. Null and empty
@@ -137,8 +138,10 @@ def summarize_secrets(docs: DataFrame) -> DataFrame:
     """For every document: a count per base kind, `spans` as text, and a digest of the base spans.
 
     Spans are written kind:start:end and joined by commas, ordered by start and then as in `RULES`.
+    A base span is listed as its whole match, so that of an assignment starts at its name.
     """
     docs = identified(docs, "doc_id")
+    start = F.when(F.col("is_weak"), F.col("start")).otherwise(F.col("match_start"))
     order = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("text"))
 
@@ -148,7 +151,7 @@ def summarize_secrets(docs: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("kind") == r.kind).alias(f"n_{r.kind}") for r in BASE_RULES]
     return (
         docs.select("doc_id")
-        .join(_find(docs), "doc_id", "left")
+        .join(_find(docs).withColumn("start", start), "doc_id", "left")
         .groupBy("doc_id")
         .agg(
             *counts,
@@ -181,7 +184,7 @@ def _find(docs: DataFrame) -> DataFrame:
     parts = checkpoint(_parts(docs))
     base = parts.where(~F.col("is_weak"))
     weak = parts.where("is_weak").join(base, ["doc_id", "start", "end"], "left_anti")
-    columns = ["doc_id", "kind", "role", "start", "end", "is_weak"]
+    columns = ["doc_id", "kind", "role", "start", "end", "is_weak", "match_start"]
     return base.select(columns).union(_with_partner(weak, parts).select(columns).distinct())
 
 
@@ -200,20 +203,22 @@ def _parts(docs: DataFrame) -> DataFrame:
     document = Window.partitionBy("doc_id")
     end = F.sum("advance").over(Window.partitionBy("doc_id", "rule").orderBy("match_no"))
     scope = F.count_if(F.col("rule") == rules.index(_SCOPE_END)).over(document.orderBy("start"))
+    place = ("scope", "match_start", "start", "end")
     return (
         suspects.select("doc_id", F.inline(matches))
         .repartition("doc_id")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", scope)
         .where((F.col("rule") < len(RULES)) & (F.col("length") >= of_rule("min_length")))
-        .select("doc_id", "scope", "start", "end", *map(of_rule, ("kind", "role", "needs")))
+        .select("doc_id", *place, *map(of_rule, ("kind", "role", "needs")))
         .withColumn("is_weak", F.size("needs") > 0)
     )
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """For each match, the `length` of its span and its `advance` from the end of the one before."""
+    """Per match: `match_length`, its span's `length`, and its `advance` from the previous end."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern, -1).alias("gap"),
@@ -226,6 +231,7 @@ def _matches(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             match_no.alias("match_no"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
+            F.length(piece["whole"]).alias("match_length"),
             F.length(piece["span"]).alias("length"),
         )
 

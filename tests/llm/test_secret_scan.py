@@ -47,7 +47,7 @@ LINKED = {
 
 def base_summary(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(BASE_SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -111,7 +111,22 @@ def test_links_are_found_wherever_they_stand_in_a_text_of_nothing_else(spark):
 
 def test_spans_are_listed_by_start_and_then_by_kind(spark):
     spans = by_id(summarize_secrets(documents(spark, [f"uid=me token={HEX}", None])), "spans")
-    assert spans == {0: "account:4:6,assign:13:45,hex:13:45", 1: ""}
+    assert spans == {0: "account:4:6,assign:7:45,hex:13:45", 1: ""}
+
+
+def test_spans_with_the_same_start_are_listed_by_kind(spark):
+    spans = by_id(summarize_secrets(documents(spark, [f"{ACCESS} {HEX}Z"])), "spans")
+    assert spans == {0: "access:0:20,hex:21:53,bare_key:21:54"}
+
+
+def test_an_assignment_is_listed_from_its_name_but_only_its_value_is_masked(spark):
+    # The keys are made up for the test. The second value is too short, though its match is not.
+    docs = documents(spark, ['🙂 "Api_Key" : "made.up1" password=made.up'])
+    found = by_id(summarize_secrets(docs), "n_assign", "spans", "base_sha256")
+    assert found == {0: (1, "assign:3:23", sha256(b"assign:3:23").hexdigest())}
+    assert by_id(find_secrets(docs), "match_start", "start", "end") == {0: (3, 15, 23)}
+    masked = by_id(redact_secrets(docs), "text")
+    assert masked == {0: '🙂 "Api_Key" : "[REDACTED]" password=made.up'}
 
 
 def test_redaction_masks_overlapping_spans_once_and_leaves_nothing_to_find(spark):
