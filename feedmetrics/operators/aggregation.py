@@ -6,10 +6,11 @@ and in any number of stages; the average is taken last, never from other average
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import average
+from feedmetrics.operators.task_sizes import sorting_tasks
 
 
 def record_pair(count_name: str = "store_count") -> list[Column]:
@@ -57,12 +58,37 @@ def count_records(records: DataFrame, *keys: str) -> DataFrame:
     return records.groupBy(*keys).agg(F.count("*").alias("record_count"))
 
 
-def group_both_ways(rows: DataFrame, fine: Sequence[str], coarse: Sequence[str]) -> GroupedData:
-    """Group by each of two sets of keys in one pass. A group has nulls for the other set's keys."""
+def group_both_ways(
+    lines: DataFrame,
+    fine: Sequence[str],
+    coarse: Sequence[str],
+    partial: Sequence[Column],
+    merged: Sequence[Column],
+) -> DataFrame:
+    """Group by each of two sets of keys in one pass. A group has nulls for the other set's keys.
+
+    Each task reduces its lines by the aggregates `partial`, and `merged` combines their results.
+    Fine groups are nearly as many as lines, so both steps run in tasks of a fixed size. The lines
+    are dealt out to them by `line_id`, whatever their keys, which keeps a hot key spread.
+    """
+    tasks, keys = sorting_tasks(lines), ["_is_fine", *fine, *coarse]
+    # Neighbouring lines travel together, as they compress better.
+    task = F.pmod(F.xxhash64(F.shiftright("line_id", 10)), tasks).cast("int")
+    dealt = lines.withColumn("_task", task).repartitionById(tasks, "_task")
+
+    is_fine = F.col("_is_fine")
+    own_keys = [F.when(is_fine, F.col(key)).alias(key) for key in fine]
+    own_keys += [F.when(~is_fine, F.col(key)).alias(key) for key in coarse]
     # Where the aggregate sorts, a leading hash settles most comparisons by itself.
-    fine_keys = ["_hash", *fine]
-    hashed = rows.withColumn("_hash", F.xxhash64(*fine))
-    return hashed.groupingSets([fine_keys, coarse], *fine_keys, *coarse)
+    return (
+        dealt.withColumn("_is_fine", F.explode(F.lit([True, False])))
+        .groupBy(F.xxhash64(*own_keys), "_task", is_fine, *own_keys)
+        .agg(*partial)
+        .repartition(tasks, *keys)
+        .groupBy(F.xxhash64(*fine, *coarse).alias("_hash"), *keys)
+        .agg(*merged)
+        .drop("_hash", "_is_fine")
+    )
 
 
 def rollup_grain(*names: str) -> Column:

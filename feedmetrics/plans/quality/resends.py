@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmetrics.operators.aggregation import group_both_ways, record_pair
+from feedmetrics.operators.aggregation import group_both_ways, record_pair, sums
 from feedmetrics.operators.lookup import attach
 from feedmetrics.operators.ordering import with_running_total
 from feedmetrics.sources.tables import read_accepted, read_table
@@ -75,12 +75,14 @@ def find_redundant_files(accepted: DataFrame) -> DataFrame:
     One pass groups the lines both ways: by record, to find its first file, and by file.
     """
     record = ["store_id", "feed_date", "region", "visitors"]
-    groups = group_both_ways(accepted, record, ["file_id"]).agg(
-        F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
+    figures = ("record_count", "total_visitors", "dated_records")
+    partial = [
+        F.min(F.struct("received_at", "file_id")).alias("first"),
         *record_pair("record_count"),
         F.count("feed_date").alias("dated_records"),
-    )
-    figures = ("record_count", "total_visitors", "dated_records")
+    ]
+    merged = [F.min("first")["file_id"].alias("first_file_id"), *sums(*figures)]
+    groups = group_both_ways(accepted, record, ["file_id"], partial, merged)
     # A file is redundant if its own group is the only one to name it: no record came first in it.
     return (
         groups.groupBy(F.col("first_file_id").alias("file_id"))

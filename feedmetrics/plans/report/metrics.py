@@ -12,6 +12,7 @@ from feedmetrics.operators.aggregation import (
     merged_pair,
     region_pairs,
     salted_region_pairs,
+    sums,
     with_average,
 )
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
@@ -113,9 +114,13 @@ def measure_without_repeats(accepted: DataFrame) -> DataFrame:
     undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
     lines = accepted.withColumn("undated_line", undated_line)
     store_day = ["store_id", "feed_date", "undated_line"]
-    groups = group_both_ways(lines, store_day, ["region"]).agg(
-        F.max(F.struct("received_at", "line_id", "region", "visitors")).alias("last"),
-        F.count("*").alias("line_count"),
+    line = F.struct("received_at", "line_id", "region", "visitors")
+    groups = group_both_ways(
+        lines,
+        store_day,
+        ["region"],
+        partial=[F.max(line).alias("last"), F.count("*").alias("line_count")],
+        merged=[F.max("last").alias("last"), *sums("line_count")],
     )
     is_store_day = F.col("store_id").isNotNull()
     kept, all_lines = F.count_if(is_store_day), F.sum(F.when(~is_store_day, F.col("line_count")))
