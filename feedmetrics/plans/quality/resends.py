@@ -72,7 +72,8 @@ def find_redundant_files(accepted: DataFrame) -> DataFrame:
 
     Two records are the same if they agree in day, store, region and visitors, so this also finds
     copies that are cut short or in another order. An undated record is never taken for a repeat.
-    One pass groups the lines both ways: by record, to find its first file, and by file.
+    One pass groups the lines both ways: by record, to find its first file, and by file. A larger
+    feed gets more tasks for that, not larger ones.
     """
     record = ["store_id", "feed_date", "region", "visitors"]
     figures = ("record_count", "total_visitors", "dated_records")

@@ -6,6 +6,7 @@ from math import ceil
 
 import pytest
 
+from feedmetrics.plans.quality.resends import redundant_files
 from feedmetrics.plans.report.metrics import deduplicated_region_metrics
 from feedmetrics.session import overridden
 from tests.support import ARRIVAL, DAY, assert_matches_sql, line, physical_plan, write_tables
@@ -47,3 +48,9 @@ def tasks_of_sorts(rows):
 def test_repeats_are_dropped_in_as_many_tasks_as_the_feed_needs(spark, feed_dir, tasks):
     assert tasks_of_sorts(deduplicated_region_metrics(spark, str(feed_dir))) == [tasks, tasks]
     assert_matches_sql(spark, deduplicated_region_metrics, str(feed_dir))
+
+
+def test_files_are_compared_in_as_many_tasks_as_the_feed_needs(spark, feed_dir, tasks):
+    found = redundant_files(spark, str(feed_dir))
+    assert tasks_of_sorts(found) == [tasks, tasks]
+    assert sorted(found.collect()) == [(4, 999, 0), (5, 999, 999)]
