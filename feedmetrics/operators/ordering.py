@@ -39,7 +39,8 @@ def number_rows(
     """
     keys = [*folder_keys, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    stored = write_table(in_order, path or new_folder(rows.sparkSession, "sorted"), folder_keys)
+    path = path or new_folder(rows.sparkSession, "sorted")
+    stored = write_table(in_order, path, folder_keys, is_sorted=True)
     stored = stored.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )

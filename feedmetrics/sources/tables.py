@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmetrics.operators.validation import accepted_lines
+from feedmetrics.session import overridden
 
 SCHEMAS = {
     "feed_lines": """
@@ -28,6 +29,9 @@ SCHEMAS = {
     "feed_files": "file_id bigint, path string, modified_at timestamp_ntz, content binary",
 }
 
+# A task that meets more folders than this sorts the rest of its rows by folder.
+_OPEN_FILES_PER_TASK = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -45,11 +49,20 @@ def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_lines(read_table(spark, data_dir, "feed_lines"))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return a reader of the new files."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=[*partition_by] or None
-    )
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, is_sorted: bool = False
+) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and return a reader of the new files.
+
+    A task keeps a file open for each folder, instead of sorting all its rows by folder first.
+    `is_sorted` says that its rows come in that order already, and that their order must be kept.
+    """
+    open_files = 0 if is_sorted else _OPEN_FILES_PER_TASK
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)} if partition_by else {}
+    with overridden(rows.sparkSession, settings):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            path, partitionBy=[*partition_by] or None
+        )
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

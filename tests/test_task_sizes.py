@@ -6,6 +6,7 @@ from math import ceil
 
 import pytest
 
+from feedmetrics.plans.ingest.loading import load_store_table
 from feedmetrics.plans.quality.resends import redundant_files
 from feedmetrics.plans.report.metrics import deduplicated_region_metrics
 from feedmetrics.session import overridden
@@ -54,3 +55,19 @@ def test_files_are_compared_in_as_many_tasks_as_the_feed_needs(spark, feed_dir,
     found = redundant_files(spark, str(feed_dir))
     assert tasks_of_sorts(found) == [tasks, tasks]
     assert sorted(found.collect()) == [(4, 999, 0), (5, 999, 999)]
+
+
+def last_plan(spark):
+    """The physical plan of the session's latest action, such as a write."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return actions.last().physicalPlanDescription()
+
+
+def test_the_feed_is_loaded_without_a_sort_or_a_shuffle(spark, feed_dir):
+    settings = spark.conf.getAll
+    records = load_store_table(spark, str(feed_dir))
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and not re.search(r"\bSort\b|Exchange", plan)
+    assert records.count() == 6 * 999
+    assert spark.conf.getAll == settings
