@@ -28,6 +28,7 @@ def number_rows(
     order: Sequence[Column | str],
     folder_keys: Sequence[str] = (),
     path: str | None = None,
+    tasks: int | None = None,
 ) -> Numbered:
     """Write rows as sorted Parquet files, and read them back with their `position`.
 
@@ -35,10 +36,11 @@ def number_rows(
     spread over many tasks. Each value of `folder_keys`, of which there should be few, gets its own
     folder and its own numbering. A row's position is its place in its file plus the rows of the
     files before. As that is found on the committed files, it holds whichever tasks are lost and
-    run again.
+    run again. `tasks` sets the number of ranges, which is otherwise left to the session.
     """
     keys = [*folder_keys, *order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    in_order = ranges.sortWithinPartitions(*keys)
     path = path or new_folder(rows.sparkSession, "sorted")
     stored = write_table(in_order, path, folder_keys, is_sorted=True)
     stored = stored.select(

@@ -7,6 +7,7 @@ from feedmetrics.functions.numbers import part_size, whole_quotient
 from feedmetrics.operators.aggregation import record_pair, sums
 from feedmetrics.operators.ordering import number_rows
 from feedmetrics.operators.routing import FIXED_ROUTING, Routing
+from feedmetrics.operators.task_sizes import sorting_tasks
 from feedmetrics.sources.tables import read_accepted, write_table
 from feedmetrics.sources.workspace import new_folder, staging_folder
 
@@ -25,7 +26,8 @@ def deliver_by_route(
     They are written by as many tasks as the data needs, not by one per route.
     """
     order = ["region", "store_id", "line_id"]
-    stored = number_rows(_routed_records(accepted, routing), order, ["route"], output).rows
+    records = _routed_records(accepted, routing)
+    stored = number_rows(records, order, ["route"], output, sorting_tasks(accepted)).rows
     sort_position = F.col("position").alias("sort_position")
     return stored.select("line_id", "route", sort_position, "region", "store_id", "visitors")
 
@@ -44,8 +46,9 @@ def write_shards(
     store that floods the feed spans several shards.
     """
     records = _routed_records(accepted, routing)
+    order, tasks = ["store_id", "line_id"], sorting_tasks(accepted)
     with staging_folder(accepted.sparkSession, "sorted") as staging:
-        numbered, record_count = number_rows(records, ["store_id", "line_id"], ["route"], staging)
+        numbered, record_count = number_rows(records, order, ["route"], staging, tasks)
         shard_no = whole_quotient(F.col("position") - 1, part_size(record_count, shards))
         sharded = numbered.withColumn("shard_no", shard_no.cast("int")).drop("position")
         return write_table(sharded, output, ["route", "shard_no"])

@@ -3,14 +3,28 @@
 import re
 from datetime import timedelta
 from math import ceil
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedmetrics.plans.ingest.loading import load_store_table
 from feedmetrics.plans.quality.resends import redundant_files
 from feedmetrics.plans.report.metrics import deduplicated_region_metrics
+from feedmetrics.plans.routes.delivery import balanced_route_shards, route_records
 from feedmetrics.session import overridden
-from tests.support import ARRIVAL, DAY, assert_matches_sql, line, physical_plan, write_tables
+from feedmetrics.sources.tables import write_table
+from tests.support import (
+    ARRIVAL,
+    DAY,
+    assert_matches_sql,
+    assert_same_rows,
+    expected_rows,
+    line,
+    physical_plan,
+    stored_files,
+    write_tables,
+)
 
 TASK_BYTES = "spark.feedmetrics.sort.taskInputBytes"
 
@@ -71,3 +85,22 @@ def test_the_feed_is_loaded_without_a_sort_or_a_shuffle(spark, feed_dir):
     assert "WriteFiles" in plan and not re.search(r"\bSort\b|Exchange", plan)
     assert records.count() == 6 * 999
     assert spark.conf.getAll == settings
+
+
+def test_shards_are_written_without_a_second_sort(spark, feed_dir):
+    balanced_route_shards(spark, str(feed_dir))
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "shard_no" in plan and not re.search(r"\bSort\b", plan)
+
+
+def test_shards_are_cut_from_as_many_ranges_as_the_feed_needs(spark, feed_dir, tasks):
+    with patch("feedmetrics.operators.ordering.write_table", wraps=write_table) as write:
+        assert_matches_sql(spark, balanced_route_shards, str(feed_dir))
+    assert tasks_of_sorts(write.call_args.args[0]) == [tasks]
+
+
+def test_routes_are_sorted_in_as_many_tasks_as_the_feed_needs(spark, feed_dir, tasks, tmp_path):
+    records = route_records(spark, str(feed_dir), str(tmp_path))
+    assert_same_rows(records, expected_rows(route_records, str(feed_dir)))
+    sizes = [pq.read_metadata(file).num_rows for file in stored_files(tmp_path)]
+    assert len(sizes) >= tasks and max(sizes) < 2 * sum(sizes) / tasks
