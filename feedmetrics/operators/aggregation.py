deduplicated_region_metrics: shuffle the lines once

Symptom: The job shuffled 313 MB for a feed of 0.09 GB.
Evidence: Lines were dealt out by id (123 MB), which left nearly one group per line, and those groups were shuffled again by store and day (174 MB) and by store (16 MB).
Fix: Deal lines out by store and pick each day's last line in that task, so only sums per store and region travel on. Hot stores, found by a light first scan, stay spread by line id and have their days merged afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 423 s, shuffle 3.69 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.75 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 152 MB; at 6 GB of input CPU 3230 -> 1468 s, shuffle 23.69 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 10.49 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 670 -> 380 s, shuffle 3.70 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 152 MB.

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from feedmetrics.functions.numbers import average
 from feedmetrics.operators.task_sizes import sorting_tasks
 
+# The column in which `deal_lines` names the task of each line.
+TASK = "_task"
+
+# A value with more lines than this is too much for one task, which holds some ten times as many.
+_HOT_LINES = 50_000
+# Only this many of the largest values count as hot. Every other has under 1/10,000 of the lines.
+_HOT_VALUES = 10_000
+_LINES_PER_PROBE = 500
+
 
 def record_pair(count_name: str = "store_count") -> list[Column]:
     """Aggregates that turn records into a pair. Records are counted, not distinct stores."""
@@ -58,31 +67,58 @@ def count_records(records: DataFrame, *keys: str) -> DataFrame:
     return records.groupBy(*keys).agg(F.count("*").alias("record_count"))
 
 
+def is_hot(lines: DataFrame, key: str) -> Column:
+    """Whether a line's value of `key` is null, or has too many lines to gather in one task.
+
+    This is an estimate from one line in 500, which Spark picks before it parses any. Use it only to
+    place lines, never in a way that a result depends on.
+    """
+    value = F.xxhash64(key)
+    probes = lines.where(F.pmod(F.xxhash64("line_id"), _LINES_PER_PROBE) == 0)
+    hot = probes.groupBy(value).count().where(F.col("count") * _LINES_PER_PROBE > _HOT_LINES)
+    largest = [row[0] for row in hot.orderBy(F.desc("count")).take(_HOT_VALUES)]
+    return F.col(key).isNull() | value.isin(largest)
+
+
+def deal_lines(lines: DataFrame, together: Column | None = None) -> DataFrame:
+    """Deal lines out to tasks of a fixed size. Grouping by keys with `TASK` then takes no shuffle.
+
+    Lines with the same value of `together` meet in one task. Those without one are dealt out by
+    `line_id`, which keeps a hot key spread.
+    """
+    tasks = sorting_tasks(lines)
+    # Neighbouring lines travel together, as they compress better.
+    lot = F.xxhash64(F.shiftright("line_id", 10))
+    if together is not None:
+        lot = F.when(together.isNull(), lot).otherwise(F.xxhash64(together))
+    return lines.withColumn(TASK, F.pmod(lot, tasks).cast("int")).repartitionById(tasks, TASK)
+
+
 def group_both_ways(
     lines: DataFrame,
     fine: Sequence[str],
     coarse: Sequence[str],
     partial: Sequence[Column],
     merged: Sequence[Column],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Group by each of two sets of keys in one pass. A group has nulls for the other set's keys.
 
     Each task reduces its lines by the aggregates `partial`, and `merged` combines their results.
-    Fine groups are nearly as many as lines, so both steps run in tasks of a fixed size. The lines
-    are dealt out to them by `line_id`, whatever their keys, which keeps a hot key spread.
+    The columns `carried` are fine keys of the first step only, for `merged` to choose among.
+    Fine groups can be nearly as many as lines, so both steps run in tasks of a fixed size: the
+    lines pass through `deal_lines`, unless they come from it.
     """
     tasks, keys = sorting_tasks(lines), ["_is_fine", *fine, *coarse]
-    # Neighbouring lines travel together, as they compress better.
-    task = F.pmod(F.xxhash64(F.shiftright("line_id", 10)), tasks).cast("int")
-    dealt = lines.withColumn("_task", task).repartitionById(tasks, "_task")
+    dealt = lines if TASK in lines.columns else deal_lines(lines)
 
     is_fine = F.col("_is_fine")
-    own_keys = [F.when(is_fine, F.col(key)).alias(key) for key in fine]
+    own_keys = [F.when(is_fine, F.col(key)).alias(key) for key in (*fine, *carried)]
     own_keys += [F.when(~is_fine, F.col(key)).alias(key) for key in coarse]
     # Where the aggregate sorts, a leading hash settles most comparisons by itself.
     return (
         dealt.withColumn("_is_fine", F.explode(F.lit([True, False])))
-        .groupBy(F.xxhash64(*own_keys), "_task", is_fine, *own_keys)
+        .groupBy(F.xxhash64(*own_keys), TASK, is_fine, *own_keys)
         .agg(*partial)
         .repartition(tasks, *keys)
         .groupBy(F.xxhash64(*fine, *coarse).alias("_hash"), *keys)

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.numbers import average
 from feedmetrics.functions.text import ascii_title
 from feedmetrics.operators.aggregation import (
+    TASK,
+    deal_lines,
     group_both_ways,
+    is_hot,
     merged_pair,
     region_pairs,
     salted_region_pairs,
@@ -109,34 +112,57 @@ def measure_without_repeats(accepted: DataFrame) -> DataFrame:
     """Region metrics over each store's last line of a day; undated lines are all kept.
 
     The line received last wins, whichever region it names, so a region can be left with dropped
-    records only. One pass groups the lines both ways: by store and day, and by region.
+    records only. The lines are shuffled once, and then summed both ways: by store, and by region.
     """
-    undated_line = F.when(F.col("feed_date").isNull(), F.col("line_id"))
-    lines = accepted.withColumn("undated_line", undated_line)
-    store_day = ["store_id", "feed_date", "undated_line"]
-    line = F.struct("received_at", "line_id", "region", "visitors")
     groups = group_both_ways(
-        lines,
-        store_day,
+        _mark_last_lines(accepted),
+        ["kept_store", "settled_region", "open_day"],
         ["region"],
-        partial=[F.max(line).alias("last"), F.count("*").alias("line_count")],
-        merged=[F.max("last").alias("last"), *sums("line_count")],
+        partial=[F.count("*").alias("line_count"), *sums("kept_visitors")],
+        merged=[F.max("contender").alias("last"), *sums("line_count", "kept_visitors")],
+        carried=["contender"],
     )
-    is_store_day = F.col("store_id").isNotNull()
-    kept, all_lines = F.count_if(is_store_day), F.sum(F.when(~is_store_day, F.col("line_count")))
-    kept_visitors = F.when(is_store_day, F.col("last.visitors")).otherwise(0)
+    is_kept, line_count = F.col("kept_store").isNotNull(), F.col("line_count")
+    records = F.when(F.col("open_day").isNull(), line_count).otherwise(1)
+    visitors = F.coalesce("last.visitors", "kept_visitors")
+    kept = F.sum(F.when(is_kept, records).otherwise(0))
+    all_lines = F.sum(F.when(F.col("region").isNotNull(), line_count))
     return (
-        groups.groupBy(F.col("last.region").alias("region"))
+        groups.groupBy(F.coalesce("region", "settled_region", "last.region").alias("region"))
         .agg(
             kept.alias("kept_records"),
             (all_lines - kept).alias("dropped_records"),
-            F.count_distinct("store_id").alias("distinct_stores"),
-            F.sum(kept_visitors).alias("total_visitors"),
+            F.count_distinct("kept_store").alias("distinct_stores"),
+            F.sum(F.when(is_kept, visitors).otherwise(0)).alias("total_visitors"),
         )
         .withColumn("avg_visitors", average("total_visitors", "kept_records"))
     )
 
 
+def _mark_last_lines(accepted: DataFrame) -> DataFrame:
+    """Gather each store in one task, and mark there which of its lines are kept.
+
+    A hot store is spread over all tasks instead. Its days stay open, and each task names its own
+    last line of such a day as a `contender`. The marks are null where they do not apply.
+    """
+    is_spread, is_dated = is_hot(accepted, "store_id"), F.col("feed_date").isNotNull()
+    lines = deal_lines(accepted, together=F.when(~is_spread, F.col("store_id")))
+    store_day, line = ["store_id", "feed_date"], ["received_at", "line_id", "region", "visitors"]
+    own_day = Window.partitionBy(F.xxhash64(*store_day), TASK, *store_day)
+    place = F.row_number().over(own_day.orderBy(*map(F.desc, line)))
+    is_last = ~is_dated | (F.col("place") == 1)
+    is_open = is_last & is_dated & is_spread
+    return lines.withColumn("place", place).withColumns(
+        {
+            "kept_store": F.when(is_last, F.col("store_id")),
+            "kept_visitors": F.when(is_last & ~is_open, F.col("visitors")),
+            "settled_region": F.when(~is_open, F.col("region")),
+            "open_day": F.when(is_open, F.col("feed_date")),
+            "contender": F.when(is_open, F.struct(*line)),
+        }
+    )
+
+
 def deduplicated_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region metrics with each store counted once a day, and how many repeats that drops."""
     return measure_without_repeats(read_accepted(spark, data_dir))
