retire_old_lines: store the feed by day without sorting it

Symptom: Storing a large feed spilled to disk, because a task's memory grew with its share of the input.
Evidence: The write into day folders sorted all raw lines of each task by day: 84 MB a task on 6 million lines, which is too few to spill.
Fix: Versioned tables with sections keep one file open per section instead of sorting, with small pages and no dictionaries so that open files stay cheap. Only a task that meets over 128 sections sorts the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 565 s, shuffle 0.01 -> 0.01 GB, spill 1.90 -> 0.00 GB, read 4.16 -> 4.42 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 839 -> 135 MB; at 6 GB of input CPU 2283 -> 1703 s, shuffle 0.05 -> 0.05 GB, spill 13.12 -> 0.00 GB, read 24.84 -> 26.46 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 705 -> 135 MB; with hot keys, at 1 GB of input CPU 617 -> 530 s, shuffle 0.01 -> 0.01 GB, spill 1.45 -> 0.00 GB, read 4.21 -> 4.47 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 839 -> 135 MB.

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmetrics.session import overridden
 from feedmetrics.sources.storage import StoragePath
 from feedmetrics.sources.tables import small_table
 from feedmetrics.sources.workspace import cached
@@ -24,6 +25,15 @@ RETAINED_VERSIONS = 10
 # So many layers of one generation are compacted into one of the next.
 LAYERS_PER_COMPACTION = 8
 
+# A task keeps a file open for each section, and so holds compressed pages instead of sorting whole
+# rows by section. Past the limit, it sorts what is left. Large pages and dictionaries would take
+# several MB for each open file.
+_WRITE_WITHOUT_SORT = {
+    "spark.sql.maxConcurrentOutputFileWriters": "128",
+    "parquet.page.size": str(32 * 2**10),
+    "parquet.enable.dictionary": "false",
+}
+
 
 class _Manifests:
     """A folder of data folders, and the numbered manifests that say which of them count."""
@@ -147,7 +157,8 @@ class VersionedTable(_Manifests):
 
     def _write_sections(self, version: int, rows: DataFrame) -> dict[str, str]:
         section = F.lit(0) if self._section is None else self._section
-        name = self._write(version, rows.withColumn("section", section), "section")
+        with overridden(rows.sparkSession, {} if self._section is None else _WRITE_WITHOUT_SORT):
+            name = self._write(version, rows.withColumn("section", section), "section")
         return {
             folder.removeprefix("section="): f"{name}/{folder}"
             for folder in (self._folder / name).sizes()

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmetrics.plans.ingest.loading import load_store_table
+from feedmetrics.plans.ingest.retiring import retire, retired_pairs, store_new_lines, stored_feed
 from feedmetrics.plans.quality.resends import redundant_files
 from feedmetrics.plans.report.metrics import deduplicated_region_metrics
 from feedmetrics.plans.routes.delivery import balanced_route_shards, route_records
 from feedmetrics.session import overridden
-from feedmetrics.sources.tables import write_table
+from feedmetrics.sources.tables import read_table, write_table
 from tests.support import (
     ARRIVAL,
     DAY,
@@ -23,6 +24,7 @@ from tests.support import (
     line,
     physical_plan,
     stored_files,
+    table,
     write_tables,
 )
 
@@ -87,6 +89,31 @@ def test_the_feed_is_loaded_without_a_sort_or_a_shuffle(spark, feed_dir):
     assert spark.conf.getAll == settings
 
 
+def test_the_feed_is_stored_by_day_without_a_sort_or_a_shuffle(spark, feed_dir, tmp_path):
+    settings, stored = spark.conf.getAll, stored_feed(spark, str(tmp_path))
+    store_new_lines(stored, read_table(spark, str(feed_dir), "feed_lines"))
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "section" in plan and not re.search(r"\bSort\b|Exchange", plan)
+    assert stored.read().count() == 6000
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("days", [5, 270])
+def test_unordered_and_odd_lines_of_any_number_of_days_are_stored_whole(spark, tmp_path, days):
+    rows = [
+        (no, 1, no, "relay", DAY, ARRIVAL - timedelta(days=no % days), line())
+        for no in range(2 * days)
+    ]
+    rows += [rows[0], (-1, 1, 1, None, None, None, line()), (None, 1, 1, "", DAY, ARRIVAL, None)]
+    stored = stored_feed(spark, str(tmp_path))
+    store_new_lines(stored, table(spark, "feed_lines", rows).coalesce(1))
+    assert_same_rows(stored.read(), rows)
+
+    retire(stored, keep_days=0)
+    assert_same_rows(stored.read(), [rows[0], rows[days], *rows[-3:]])
+    assert_same_rows(retired_pairs(stored), [(DAY, "North", 10 * (days - 1), 2 * (days - 1))])
+
+
 def test_shards_are_written_without_a_second_sort(spark, feed_dir):
     balanced_route_shards(spark, str(feed_dir))
     plan = last_plan(spark)
