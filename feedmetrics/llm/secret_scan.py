secret_scan: try a rule only on texts that could match it

Symptom: Scanning for credentials took 618 CPU seconds per GB, although few documents hold one.
Evidence: The reading stage took 59 CPU seconds on 0.10 GB, nearly all of the job's. It tried eight patterns at every character of every clean text.
Fix: Each rule names cheap clues that any match must have: a known name before ":" or "=", "://", "AKIA", or 32 base64 characters in a row. Texts are filtered on these first, and spans are extracted only for rules that match. Redaction uses the same filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 534 -> 213 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3837 -> 871 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 84 -> 18 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 234 -> 136 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,6 +5,7 @@ reported wherever they stand. Weak ones, such as a user name or a short password
 harmless text and count only when a complementary part is in the same scope.
 """
 
+import re
 from codecs import BOM_UTF32_BE
 from functools import partial, reduce
 from operator import or_
@@ -32,6 +33,9 @@ class Rule(NamedTuple):
 
     Matches are leftmost and do not overlap. Those with a span under `min_length` are then dropped.
     A rule that `needs` roles is weak: a part with one of them must be in its scope.
+
+    `clues` are cheap patterns, one of which must be found in every text that has a match. Only
+    such texts are searched. A rule without clues is tried on all texts.
     """
 
     kind: str
@@ -40,6 +44,7 @@ class Rule(NamedTuple):
     group: int = 0
     min_length: int = 1
     needs: tuple[str, ...] = ()
+    clues: tuple[str, ...] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -48,53 +53,79 @@ _HOST = r"[a-z0-9][a-z0-9.-]*(?<![.-])(?::[0-9]{1,5})?"
 _URL_USER = r"""[^\s/:@"']++"""
 _URL_PASSWORD = r"""[^\s/@"'\[]++"""
 
+_ASSIGN_NAMES = "password|passwd|secret|token|api_?key"
+_ACCOUNT_NAMES = (
+    "user(?:_?name|_?id)?|uid|login|account(?:_?name|_?s?id)?|(?:client|app|tenant|key)_?id"
+)
+_PASSWORD_NAMES = (
+    "pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|secret|account|private)_?key"
+)
+_HOST_NAMES = "host(?:_?name)?|server|endpoint"
+_NAMES = "|".join((_ASSIGN_NAMES, _ACCOUNT_NAMES, _PASSWORD_NAMES, _HOST_NAMES))
+
+# Looks back for a name from each separator, instead of trying all names at each character. A look
+# back must be bounded, so two spaces before a separator count as a clue by themselves.
+_NAMED_VALUE = rf"""[:=](?i)(?<=[a-z"'\x20].)(?<=(?:{_NAMES})["']?\x20?.|\x20\x20.)"""
+# 32 base64 characters in a row. It leaps to the last other character within 32 until there is none.
+_LONG_RUN = r"(?s)\A(?:.{0,31}[^A-Za-z0-9+/])*+.{32}"
+
 BASE_RULES = (
     Rule(
         "assign",
         SECRET,
-        rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        rf"(?i)({_ASSIGN_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
+        clues=(_NAMED_VALUE,),
     ),
-    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
-    Rule("hex", SECRET, r"[0-9a-f]{32,}"),
+    Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", clues=("AKIA",)),
+    Rule("hex", SECRET, r"[0-9a-f]{32,}", clues=(_LONG_RUN,)),
 )
 WEAK_RULES = (
     Rule(
         "account",
         IDENTIFIER,
-        rf"{_NAME_START}(?:user(?:_?name|_?id)?|uid|login|account(?:_?name|_?s?id)?"
-        rf"|(?:client|app|tenant|key)_?id){_IS}([a-z0-9][a-z0-9_.@-]*(?<!\.))",
+        rf"{_NAME_START}(?:{_ACCOUNT_NAMES}){_IS}([a-z0-9][a-z0-9_.@-]*(?<!\.))",
         group=1,
         min_length=2,
         needs=(SECRET,),
+        clues=(_NAMED_VALUE,),
     ),
     Rule(
         "password",
         SECRET,
-        rf"{_NAME_START}(?:pass(?:word|wd|phrase)?|pwd|secret|token"
-        rf"""|(?:api|access|secret|account|private)_?key){_IS}([^\s"',;<>\[\]]+)""",
+        rf"""{_NAME_START}(?:{_PASSWORD_NAMES}){_IS}([^\s"',;<>\[\]]+)""",
         group=1,
         min_length=4,
         needs=(IDENTIFIER, ENDPOINT),
+        clues=(_NAMED_VALUE,),
+    ),
+    Rule(
+        "url_password",
+        SECRET,
+        rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)",
+        group=1,
+        needs=(ENDPOINT,),
+        clues=("://",),
     ),
-    Rule("url_password", SECRET, rf"://{_URL_USER}:({_URL_PASSWORD})(?=@)", 1, needs=(ENDPOINT,)),
     Rule(
         "bare_key",
         SECRET,
         r"""(?<![^\s"',;:])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"""
         r"(?=[A-Za-z]*+[0-9+/])[A-Za-z0-9+/]{32,}+={0,2}(?![A-Za-z0-9+/])",
         needs=(IDENTIFIER,),
+        clues=(_LONG_RUN,),
     ),
     Rule(
         "endpoint",
         ENDPOINT,
         rf"(?i)(?:://(?:{_URL_USER}(?::{_URL_PASSWORD})?@)?"
-        rf"|(?<![a-z0-9])(?:host(?:_?name)?|server|endpoint){_IS}(?![a-z0-9+]{{1,20}}://))"
+        rf"|(?<![a-z0-9])(?:{_HOST_NAMES}){_IS}(?![a-z0-9+]{{1,20}}://))"
         rf"({_HOST})",
         group=1,
         min_length=2,
         needs=(SECRET,),
+        clues=("://", _NAMED_VALUE),
     ),
 )
 RULES = (*BASE_RULES, *WEAK_RULES)
@@ -191,8 +222,8 @@ def _find(docs: DataFrame) -> DataFrame:
 def _parts(docs: DataFrame) -> DataFrame:
     """All candidate parts with their scopes. Only their lengths and positions are shuffled."""
     rules = (*RULES, _SCOPE_END)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    suspects = texts.where(reduce(or_, (F.col("text").rlike(rule.pattern) for rule in RULES)))
+    texts = docs.where(_has_clue(*RULES)).select("doc_id", whole_text().alias("text"))
+    suspects = texts.where(reduce(or_, map(_has_match, RULES)))
     matches = F.concat(*(_matches(number, rule) for number, rule in enumerate(rules)))
 
     def of_rule(field: str) -> Column:
@@ -217,6 +248,20 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_clue(*rules: Rule) -> Column:
+    """Whether any of the rules may match. Clues are ASCII, so invalid UTF-8 needs no repair."""
+    if not all(rule.clues for rule in rules):
+        return F.lit(True)
+    text = F.col("text").cast("string")
+    clues = dict.fromkeys(clue for rule in rules for clue in rule.clues)
+    found = (text.contains(clue) if re.escape(clue) == clue else text.rlike(clue) for clue in clues)
+    return reduce(or_, found)
+
+
+def _has_match(rule: Rule) -> Column:
+    return _has_clue(rule) & F.col("text").rlike(rule.pattern)
+
+
 def _matches(number: int, rule: Rule) -> Column:
     """Per match: `match_length`, its span's `length`, and its `advance` from the previous end."""
     pattern = F.lit(rule.pattern)
@@ -235,7 +280,8 @@ def _matches(number: int, rule: Rule) -> Column:
             F.length(piece["span"]).alias("length"),
         )
 
-    return F.transform(F.filter(pieces, lambda piece: piece["whole"].isNotNull()), measured)
+    matches = F.transform(F.filter(pieces, lambda piece: piece["whole"].isNotNull()), measured)
+    return F.when(_has_match(rule), matches).otherwise(F.array())
 
 
 def _with_partner(weak: DataFrame, parts: DataFrame) -> DataFrame:

@@ -4,7 +4,18 @@ import re
 from hashlib import sha256
 from random import Random
 
-from feedmetrics.llm.secret_scan import find_secrets, redact_secrets, secret_scan, summarize_secrets
+from pyspark.sql import functions as F
+
+from feedmetrics.llm.secret_scan import (
+    RULES,
+    _has_clue,
+    _parts,
+    find_secrets,
+    redact_secrets,
+    secret_scan,
+    summarize_secrets,
+)
+from feedmetrics.llm.tables import whole_text
 from tests.llm.support import ODD_TEXTS, by_id, disordered, documents
 from tests.support import physical_plan
 
@@ -71,6 +82,41 @@ def test_base_spans_match_a_plain_scan(spark, as_if_large):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(result))
 
 
+def test_plain_prose_is_set_aside_before_any_rule_is_tried(spark, tmp_path):
+    prose = ["Note: the user has a secret, and x = 3 at 10:30. " * 10**4, "é🙂" * 99, "", None]
+    documents(spark, prose).write.parquet(f"{tmp_path}/prose")
+    docs = spark.read.parquet(f"{tmp_path}/prose")
+    assert docs.where(_has_clue(*RULES)).isEmpty()
+    first_filter = physical_plan(_parts(docs)).rpartition("Filter (")[2]
+    last_clue = max(first_filter.index(clue) for rule in RULES for clue in rule.clues)
+    assert last_clue < min(first_filter.index(rule.pattern) for rule in RULES)
+
+
+def test_every_match_has_a_clue(spark):
+    # The credentials and the corrupted bytes are made up for the test.
+    names = "Password passwd passphrase pass PWD secret token apikey private_key user user_name uid"
+    names += " userid login account account_sid accountName client_id tenantid host server endpoint"
+    signs = [q + " " * n + sign for q in ("", '"', "'") for n in (0, 1, 2, 50) for sign in ":="]
+    parts = [f"{name}{sign} made.up1" for name in names.split() for sign in signs]
+    parts += [HEX, BARE_KEY[:32], ACCESS, "db://me:pw@example"] * 200
+    noise, random = [b"a", b"word", b" ", b"\n", "é".encode(), "🙂".encode(), b"\xf0"], Random(1)
+
+    def padding():
+        return b"".join(random.choices(noise, k=random.randrange(40)))
+
+    rows = [(padding() + part.encode() + padding(),) for part in parts]
+    texts = spark.createDataFrame(rows, "text binary")
+    for rule in RULES:
+        matching = texts.where(whole_text().rlike(rule.pattern))
+        assert matching.agg(F.bool_and(_has_clue(rule))).first()[0], rule.kind
+
+
+def test_null_texts_and_null_or_repeated_ids_are_scanned_once_at_most(spark):
+    rows = [(1, HEX), (1, HEX), (None, HEX), (2, None), (3, ""), (4, "token:")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert by_id(summarize_secrets(docs), "spans") == {1: "hex:0:32", 2: "", 3: "", 4: ""}
+
+
 def test_weak_parts_count_only_beside_a_complement(spark):
     texts = [*LINKED]
     found = {text: [] for text in texts}
